@@ -1,0 +1,70 @@
+"""Parquet tables that are updated by writing new folders, for clusters without a table format that merges."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roompulse.sources.folders import Folder
+
+_PREFIX = "version="
+_FINISHED = "_FINISHED"
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, in a form that the optimiser removes from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+class VersionedTable:
+    """A table whose versions are numbered folders; one counts once it is marked as finished.
+
+    Readers therefore never see half an update, and a crash never harms the version before. Numbering
+    versions by batch or load makes updates idempotent. With a ``partition`` column, a version holds only the
+    partitions that it changed, and the others are read from earlier versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None):
+        self.spark, self.schema, self.partition = spark, schema, partition
+        self._root = Folder(spark, path)
+        self._written: list[Folder] = []
+
+    def _folder(self, version: int) -> Folder:
+        return self._root / f"{_PREFIX}{version}"
+
+    def has(self, version: int) -> bool:
+        return (self._folder(version) / _FINISHED).exists()
+
+    def versions(self) -> list[int]:
+        """The finished versions, oldest first."""
+        numbers = [int(name.removeprefix(_PREFIX)) for name in self._root.names() if name.startswith(_PREFIX)]
+        return sorted(filter(self.has, numbers))
+
+    def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version; optionally only some of its partitions."""
+        folders = [self._folder(version) for version in self.versions() if before is None or version < before]
+        if self.partition is None:
+            paths = [folder.path for folder in folders[-1:]]
+        else:
+            newest = {name: folder for folder in folders for name in folder.names() if name.startswith("part=")}
+            wanted = newest if partitions is None else newest.keys() & {f"part={value}" for value in partitions}
+            paths = [f"{newest[name].path}/{name}" for name in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store rows as a version, by default the next one. Nothing happens if it is already finished."""
+        version = max(self.versions(), default=-1) + 1 if version is None else version
+        if self.has(version):
+            return
+        folder = self._folder(version)
+        if self.partition is None:
+            rows.write.parquet(folder.path, mode="overwrite")
+            self._written.append(folder)
+        else:
+            by_part = rows.withColumn("part", F.col(self.partition)).hint("rebalance", "part")
+            by_part.write.parquet(folder.path, mode="overwrite", partitionBy="part")
+        folder.touch(_FINISHED)
+        # A retried batch needs the version before the last; older ones that this object wrote can go.
+        while len(self._written) > 2:
+            self._written.pop(0).delete()
