@@ -1,4 +1,8 @@
-"""Strict reading of JSON payloads with ``from_json``.
+"""Strict reading of JSON payloads with Spark's built-in functions.
+
+Fields come out as *tokens*: the text of their value, which for a string starts with a space. Devices
+nearly always send a compact object of plain numbers, whose tokens are cut straight out of the text at a
+third of the cost. Anything else goes to ``from_json``.
 
 On its own, ``from_json`` ignores whatever follows the first value, and a field read as text no longer
 shows whether it was quoted. Two small changes to its input settle both in a single parse:
@@ -7,8 +11,6 @@ shows whether it was quoted. Two small changes to its input settle both in a sin
   name and every string now starts with a space, so ``"21.5"`` stays distinct from ``21.5``.
 * The payload becomes the first item of a two-item list. The second is an end mark without that space,
   which no payload can imitate, so the list parses only if the payload is exactly one JSON value.
-
-Fields come out as *tokens*: their JSON text, null for a missing field or a JSON null.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,55 +24,65 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_PLAIN_FIELD = r'"[a-z]++":(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|null)'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{0,7}}+\}}\z"
+
 # Epoch seconds that a sensor's clock may plausibly show: 1970 to 2100.
 EARLIEST_CLOCK = 0
 LATEST_CLOCK = 4_102_444_800
 
 
-def _parse(payload: Column, item_type: str, end_mark: str = '{"end":""}') -> Column:
+def _parse(payload: Column, item_type: str, read: Callable[[Column], Column]) -> Column:
+    """``read`` applied to the payload as an ``item_type``; null unless it is exactly one such JSON value."""
+    is_text = item_type == "string"
     marked = F.replace(payload, F.lit('"'), F.lit('" '))
-    document = F.concat(F.lit('{"items":['), marked, F.lit(f",{end_mark}]}}"))
-    return F.from_json(document, f"items array<{item_type}>, corrupt string", _STANDARD_JSON)
+    document = F.concat(F.lit('{"items":['), marked, F.lit(',"end"]}' if is_text else ',{"end":"end"}]}'))
+    parsed = F.from_json(document, f"items array<{item_type}>, corrupt string", _STANDARD_JSON)
 
+    def checked(result: Column) -> Column:
+        item, mark = F.get(result["items"], 0), F.get(result["items"], 1)
+        return F.when(result["corrupt"].isNull() & ((mark if is_text else mark["end"]) == "end"), read(item))
 
-def _is_whole(parsed: Column, is_end_mark: Callable[[Column], Column]) -> Column:
-    items = parsed["items"]
-    return parsed["corrupt"].isNull() & is_end_mark(F.get(items, 1))
+    # A one-item array gives the result a name, so that it is parsed once however often it is used.
+    return F.transform(F.array(parsed), checked)[0]
 
 
 def parse_fields(payload: Column, names: Sequence[str]) -> Column:
-    """Parse a payload for ``is_object`` and ``token``. A repeated name keeps its last value."""
-    fields = ", ".join(f"` {name}`: string" for name in names)
-    return _parse(payload, f"struct<{fields}, end: string>")
+    """A struct of the named top-level tokens, or null unless the payload is one well-formed JSON object.
 
+    A repeated name keeps its last value.
+    """
 
-def parse_entries(payload: Column) -> Column:
-    """Parse a payload whose field names are unknown, for ``is_object`` and ``entries``."""
-    return _parse(payload, "map<string, string>")
+    def cut_out(name: str) -> Column:
+        rest = F.substring_index(payload, f'"{name}":', -1)
+        text = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+        return F.when(payload.contains(f'"{name}":'), text).alias(name)
 
+    def rename(item: Column) -> Column:
+        return F.when(item.isNotNull(), F.struct(*[item[f" {name}"].alias(name) for name in names]))
 
-def is_object(parsed: Column) -> Column:
-    """Whether the parsed payload was exactly one well-formed JSON object. Never null."""
-    return _is_whole(parsed, lambda mark: mark["end"].isNotNull()) & F.get(parsed["items"], 0).isNotNull()
+    fields = ", ".join(f"` {name}`: string" for name in names)
+    general = _parse(payload, f"struct<{fields}, end: string>", rename)
+    return F.when(payload.rlike(_PLAIN_OBJECT), F.struct(*map(cut_out, names))).otherwise(general)
 
 
 def is_json(payload: Column) -> Column:
     """Whether text is exactly one well-formed JSON value of any type. Never null."""
-    return _is_whole(_parse(payload, "string", '"end"'), lambda mark: mark.eqNullSafe("end"))
+    return _parse(payload, "string", lambda _item: F.lit(True)).isNotNull()
 
 
-def token(parsed: Column, name: str) -> Column:
-    """The token of a top-level field."""
-    return F.get(parsed["items"], 0)[f" {name}"]
+def entries(payload: Column) -> Column:
+    """An object's top-level ``(field, token)`` pairs in order, repeated names included; null for anything else."""
 
+    def unmark(entry: Column) -> Column:
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), entry["value"].alias("token"))
 
-def entries(parsed: Column) -> Column:
-    """An object's top-level ``(field, token)`` pairs; a repeated name appears once, with its last value."""
-    last_first = F.reverse(F.map_entries(F.get(parsed["items"], 0)))
-    final = F.filter(last_first, lambda entry, i: F.array_position(last_first["key"], entry["key"]) == i + 1)
-    return F.transform(
-        final, lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), entry["value"].alias("token"))
-    )
+    return _parse(payload, "map<string, string>", lambda item: F.transform(F.map_entries(item), unmark))
+
+
+def outline(payload: Column) -> Column:
+    """A payload with the same fields and types. Plain objects that differ only in their digits get the same."""
+    return F.when(payload.rlike(_PLAIN_OBJECT), F.regexp_replace(payload, "[0-9]++", "1")).otherwise(payload)
 
 
 def is_integer(value: Column) -> Column:
@@ -91,15 +103,19 @@ def json_type(value: Column) -> Column:
     )
 
 
+def _if_number(value: Column) -> Column:
+    return F.when(F.ascii(value).between(ord("-"), ord("9")), value)
+
+
 def as_float(value: Column) -> Column:
     """A number token as a finite 32-bit float, otherwise null."""
-    number = value.try_cast("float")
-    return F.when(~value.startswith(" ") & (F.abs(number) < float("inf")), number)
+    number = _if_number(value).try_cast("float")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def as_integer(value: Column, integer_type: str) -> Column:
     """An integer token as ``int`` or ``bigint`` if it fits, otherwise null."""
-    return F.when(~value.startswith(" "), value.try_cast(integer_type))
+    return _if_number(value).try_cast(integer_type)
 
 
 def as_clock_time(epoch_seconds: Column) -> Column:

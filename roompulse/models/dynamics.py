@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.times import MICROS, micros_between
 from roompulse.models.regression import fit_huber, solve_scaled
 from roompulse.operators.context import with_context, with_weather
-from roompulse.operators.timeline import with_overlap, within_span
+from roompulse.operators.timeline import gather_spans, with_overlap, within_span
 from roompulse.schemas import BUILDING, REPORT_SECONDS, ROOM, SENSOR
 
 # The standard room formula, written as regression weights.
@@ -30,7 +30,7 @@ def steps(readings: DataFrame, reports: DataFrame, commands: DataFrame, measure:
     in_context = with_context(measured, reports, commands).withColumn("phase", F.pmod(F.unix_micros("ts"), period))
     same_phase = within_span(SENSOR).orderBy("phase", "ts", "seq")
     return (
-        with_overlap(in_context, look_back=REPORT_SECONDS)
+        gather_spans(with_overlap(in_context, look_back=REPORT_SECONDS), SENSOR)
         .withColumn("superseded", F.lead("ts").over(same_phase).eqNullSafe(F.col("ts")))
         .where(~F.col("superseded"))
         .withColumns(

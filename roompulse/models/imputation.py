@@ -7,7 +7,7 @@ from roompulse.functions.climate import clamp
 from roompulse.functions.times import MINUTE, period_number, period_start, seconds_between
 from roompulse.models.regression import fit_huber
 from roompulse.operators.context import with_weather
-from roompulse.operators.timeline import with_overlap, within_span
+from roompulse.operators.timeline import gather_spans, with_overlap, within_span
 from roompulse.schemas import DEFAULT_HUMIDITY, REPORT_SECONDS, ROOM
 from roompulse.sources.folders import saved
 
@@ -75,7 +75,7 @@ def _slots_with_neighbours(readings: DataFrame) -> DataFrame:
     progress = seconds_between("before.ts", "ts") / seconds_between("before.ts", "after.ts")
     line = F.coalesce(before + (after - before) * progress, before, after).alias("line")
     return (
-        with_overlap(slots, look_back=REACH_SECONDS, look_ahead=REACH_SECONDS)
+        gather_spans(with_overlap(slots, look_back=REACH_SECONDS, look_ahead=REACH_SECONDS), _PLACEMENT)
         .withColumns(around)
         .where("is_own")
         .select(*_PLACEMENT, "ts", "humidity", "has_gap", line, *[value(name).alias(name) for name in _NEIGHBOURS])

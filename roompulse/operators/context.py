@@ -89,9 +89,11 @@ def worst_sensors(residuals: DataFrame, places: int = 5, min_residuals: int = 20
 
 
 def latest_state(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("ts", "seq")) -> DataFrame:
-    """The last row of each key. As an aggregate, it sheds all other rows before the shuffle."""
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    return rows.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("latest")).select(*key, "latest.*")
+    """The last row of each key in an ``order`` without ties. All other rows are shed before the shuffle."""
+    values = [name for name in rows.columns if name not in key]
+    if len(order) == 1:
+        return rows.groupBy(*key).agg(*[F.max_by(name, order[0]).alias(name) for name in values])
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("last")).select(*key, "last.*")
 
 
 def room_snapshot(readings: DataFrame, reports: DataFrame, commands: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from roompulse.functions import totals
 from roompulse.functions.climate import demanded_levels
 from roompulse.functions.times import MICROS, period_number
 from roompulse.operators.slices import slice_means, to_instants
-from roompulse.operators.timeline import SPAN, carry_forward, within_span
+from roompulse.operators.timeline import SPAN, carry_forward, gather_spans, within_span
 from roompulse.schemas import BUILDING, DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM, SLICE_SECONDS
 
 
@@ -88,7 +88,7 @@ def with_trailing_means(events: DataFrame, readings: DataFrame, seconds: int = S
         + F.sum(F.when(age == 1, F.col(name)).otherwise(0)).over(tail)
         for name in totals.TOTALS
     }
-    return both.repartition(*ROOM, SPAN).withColumns(sums).where(age.isNull()).select(*events.columns, *totals.means())
+    return gather_spans(both, ROOM).withColumns(sums).where(age.isNull()).select(*events.columns, *totals.means())
 
 
 def audit_commands(commands: DataFrame, readings: DataFrame, ranges: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import DAY, MICROS, micros_between, round_down, seconds_between, utc_date
-from roompulse.operators.timeline import Fold, Track, running, runs, with_next_time, with_overlap, within_span
+from roompulse.operators.timeline import (
+    Fold,
+    Track,
+    gather_spans,
+    running,
+    runs,
+    with_next_time,
+    with_overlap,
+    within_span,
+)
 from roompulse.schemas import BUILDING, EQUIPMENT, ROOM
 from roompulse.sources.folders import saved
 
@@ -65,8 +74,8 @@ def conflict_periods(commands: DataFrame) -> DataFrame:
     """The periods in which some room of a building was heating while some room was cooling."""
     sides = ["heating", "cooling"]
     active = commands.select("seq", *ROOM, "ts", *[(F.col(side) > 0).cast("int").alias(side) for side in sides])
-    before = Track(ROOM, {"before": Fold("last", F.struct(*sides))}, inclusive=False)
-    change = {side: F.col(side) - F.coalesce(F.col("before")[side], F.lit(0)) for side in sides}
+    before = Track(ROOM, {f"was_{side}": Fold("last", F.col(side)) for side in sides}, inclusive=False)
+    change = {side: F.col(side) - F.coalesce(f"was_{side}", F.lit(0)) for side in sides}
     steps = (
         running(active, before, dense=True)
         .where((change["heating"] != 0) | (change["cooling"] != 0))
@@ -96,7 +105,8 @@ def response_times(readings: DataFrame, commands: DataFrame, patience_seconds: i
     wait, n = F.when(F.col("wait") <= patience_seconds * MICROS, F.col("wait")), F.col("n")
     answered = F.sum(F.when(wait.isNotNull(), n).otherwise(0))
     return (
-        both.withColumn("wait", micros_between("ts", F.min("answer_ts").over(later)))
+        gather_spans(both, ROOM)
+        .withColumn("wait", micros_between("ts", F.min("answer_ts").over(later)))
         .where(F.col("is_own") & n.isNotNull())
         .groupBy(*ROOM, utc_date("ts").alias("utc_date"))
         .agg(

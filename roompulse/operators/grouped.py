@@ -66,7 +66,9 @@ def map_groups(
             table = pa.table({**dict(zip(copied, columns)), **values})
             yield from table.select(arrow_schema.names).cast(arrow_schema).to_batches()
 
-    return rows.repartition(*key).sortWithinPartitions(F.xxhash64(*key), *key, *order).mapInArrow(run, schema)
+    # Sorting by a hash first spares the sort most string comparisons.
+    shuffled = rows.repartition(*key).withColumn("_hash", F.xxhash64(*key))
+    return shuffled.sortWithinPartitions("_hash", *key, *order).drop("_hash").mapInArrow(run, schema)
 
 
 def split_by_size(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -31,19 +31,19 @@ _MEASURE_FIELDS = ["temperature", "humidity", "timestamp"]
 _WEATHER_FIELDS = ["tempc", "humidity"]
 
 
-def with_parsed(messages: DataFrame, parsed: Column) -> DataFrame:
-    """Add ``parsed`` as the output of a generator, so that later filters cannot each repeat the parse."""
-    return messages.withColumn("parsed", F.explode(F.array(parsed)))
-
-
 def _with_fields(messages: DataFrame, names: Sequence[str], payload: Column) -> DataFrame:
-    """Add ``is_object`` and the named fields; one that is missing or of the wrong type is null."""
-    parsed = F.col("parsed")
-    columns = {"is_object": payloads.is_object(parsed)}
+    """Add ``is_object``, the ``tokens`` and the named fields; one that is missing or of the wrong type is null."""
+    tokens = F.col("tokens")
+    columns = {"is_object": tokens.isNotNull()}
     for name in names:
-        value, wanted = payloads.token(parsed, name), _FIELD_TYPES[name]
+        value, wanted = tokens[name], _FIELD_TYPES[name]
         columns[name] = payloads.as_float(value) if wanted == "float" else payloads.as_integer(value, wanted)
-    return with_parsed(messages, payloads.parse_fields(payload, names)).withColumns(columns)
+    return _with_computed_once(messages, "tokens", payloads.parse_fields(payload, names)).withColumns(columns)
+
+
+def _with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column through a generator. Filters on it would otherwise be pushed down, each with its own copy."""
+    return rows.withColumn(name, F.array(costly)).withColumn(name, F.explode_outer(name))
 
 
 def _has_all(names: Sequence[str]) -> Column:
@@ -57,9 +57,9 @@ def decode_envelope(records: DataFrame) -> DataFrame:
 
 def parse_location(records: DataFrame) -> DataFrame:
     """Add the four ids in a qualified measure ``topic``; all are null for any other topic."""
-    topic = F.when(topics.is_qualified_measure(F.col("topic")), F.col("topic"))
-    positions = {"area": 2, "building": 4, "room": 6, "sensor": 8}
-    return records.withColumns({name: topics.level(topic, position) for name, position in positions.items()})
+    levels = F.when(topics.is_qualified_measure(F.col("topic")), F.split("topic", "/"))
+    ids = {name: F.col("levels")[2 * i + 1] for i, name in enumerate([*ROOM, "sensor"])}
+    return _with_computed_once(records, "levels", levels).withColumns(ids).drop("levels")
 
 
 def parse_measure(messages: DataFrame, zero_fill: bool = False) -> DataFrame:
@@ -67,7 +67,7 @@ def parse_measure(messages: DataFrame, zero_fill: bool = False) -> DataFrame:
 
     An unusable field is null. With ``zero_fill`` it is 0 instead, and ``n_filled`` counts such fields.
     """
-    measures = _with_fields(messages, _MEASURE_FIELDS, F.col("payload")).drop("parsed")
+    measures = _with_fields(messages, _MEASURE_FIELDS, F.col("payload")).drop("tokens")
     if not zero_fill:
         return measures
     filled = {name: F.coalesce(name, F.lit(0).cast(_FIELD_TYPES[name])) for name in _MEASURE_FIELDS}
@@ -190,7 +190,7 @@ def parse_weather(messages: DataFrame, strict: bool = False) -> DataFrame:
     Sensors refuse numbers written as integers; ``strict_ok`` marks the messages they accept, and
     ``strict`` keeps only those.
     """
-    whole = [payloads.is_integer(payloads.token(F.col("parsed"), name)) for name in _WEATHER_FIELDS]
+    whole = [payloads.is_integer(F.col("tokens")[name]) for name in _WEATHER_FIELDS]
     weather = (
         _with_fields(_of_kind(messages, "weather"), _WEATHER_FIELDS, F.col("payload"))
         .where(F.col("is_object") & _has_all(_WEATHER_FIELDS))
@@ -219,7 +219,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         .when(incomplete, "bad_fields")
     )
     parsed = _with_fields(classify_messages(messages), list(_FIELD_TYPES), F.when(has_json, F.col("payload")))
-    return parsed.drop("parsed").withColumn("reason", reason)
+    return parsed.drop("tokens").withColumn("reason", reason)
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.times import MICROS, round_down, utc_date
 from roompulse.operators.averages import minute_temperatures
 from roompulse.operators.grouped import Groups, map_groups
-from roompulse.operators.timeline import SPAN, runs, with_overlap, within_span
+from roompulse.operators.timeline import SPAN, gather_spans, runs, with_overlap, within_span
 from roompulse.schemas import REPORT_SECONDS, ROOM, SENSOR
 
 
@@ -33,7 +33,7 @@ def resample(points: DataFrame, step_seconds: int = REPORT_SECONDS, max_gap_seco
     last = F.when(gap <= max_gap_seconds * MICROS, at + gap - 1).otherwise(at)
     between = value + (F.col("next_value") - value) * (grid - at) / gap
     return (
-        with_overlap(points, look_ahead=max_gap_seconds)
+        gather_spans(with_overlap(points, look_ahead=max_gap_seconds), SENSOR)
         .withColumns({"gap": F.lead(at).over(in_order) - at, "next_value": F.lead(value).over(in_order)})
         .where(F.col("is_own") & (first <= last))
         .withColumn("grid", F.explode(F.sequence(first, last, F.lit(step).cast("bigint"))))

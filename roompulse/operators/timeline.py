@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import HOUR, MICROS, micros_between, round_down
-from roompulse.sources.folders import saved
 
 SPAN = "_span"
 SPAN_SECONDS = HOUR
@@ -26,7 +25,7 @@ SPAN_ROWS = 200_000
 # is processed whole, and holds less than one part in this many of all rows.
 MAX_CROWDED_HOURS = 100_000
 
-_AT, _TIE, _ROLE = "_at", "_tie", "_role"
+_AT, _TIE, _ROLE, _HASH = "_at", "_tie", "_role", "_hash"
 _BEFORE, _ROW, _AFTER = -1, 0, 1
 
 
@@ -89,9 +88,10 @@ def running(rows: DataFrame, *tracks: Track, time: str = "ts", backward: bool =
             frames.append(_carried_in(updates, track, "seq" in track.source.columns, readers=own))
 
     timeline = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    if len(tracks) > 1:
-        timeline = timeline.repartition(*shared, SPAN)
+    timeline, sorted_by = timeline.repartition(*shared, SPAN), None
     for track in tracks:
+        if track.key != sorted_by:
+            timeline, sorted_by = _with_sort_hash(timeline, track.key), track.key
         so_far = within_span(track.key).orderBy(_AT, _ROLE, _TIE)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if track.inclusive else -1)
         timeline = timeline.withColumns({name: fold.in_order(name).over(so_far) for name, fold in track.folds.items()})
@@ -99,9 +99,19 @@ def running(rows: DataFrame, *tracks: Track, time: str = "ts", backward: bool =
     return timeline.where(F.col(_ROLE) == _ROW).select(*rows.columns, *added)
 
 
+def gather_spans(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring each key's rows of one span together, for any number of ``within_span`` windows."""
+    return _with_sort_hash(rows.repartition(*key, SPAN), key)
+
+
 def within_span(key: Sequence[str]) -> WindowSpec:
-    """A window over one key's rows in one span. The leading hash spares the sort most string comparisons."""
-    return Window.partitionBy(F.xxhash64(*key, SPAN), *key, SPAN)
+    """A window over one key's gathered rows in one span."""
+    return Window.partitionBy(_HASH, *key, SPAN)
+
+
+def _with_sort_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sorting by a hash first spares the sort most string comparisons."""
+    return rows.withColumn(_HASH, F.xxhash64(*key, SPAN))
 
 
 def _placed(frame: DataFrame, time: str, backward: bool) -> DataFrame:
@@ -116,8 +126,8 @@ def _crowded_hours(placed: DataFrame, key: Sequence[str]) -> DataFrame | None:
     limit = int(placed.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS)))
     hours = placed.groupBy(*key, SPAN).agg(F.count("*").alias("n"), (F.max(_AT) - F.min(_AT) + 1).alias("extent"))
     fullest = hours.where(F.col("n") > limit).orderBy(F.desc("n")).limit(MAX_CROWDED_HOURS)
-    crowded = saved(fullest.select(*key, SPAN, F.ceil(F.col("extent") / F.col("n") * limit).alias("_width")))
-    return None if crowded.isEmpty() else crowded
+    crowded = fullest.select(*key, SPAN, F.ceil(F.col("extent") / F.col("n") * limit).alias("_width")).toArrow()
+    return placed.sparkSession.createDataFrame(crowded) if crowded.num_rows else None
 
 
 def _cut(placed: DataFrame, key: Sequence[str], crowded: DataFrame | None) -> DataFrame:
@@ -130,7 +140,8 @@ def _cut(placed: DataFrame, key: Sequence[str], crowded: DataFrame | None) -> Da
 
 def _carried_in(updates: DataFrame, track: Track, has_ties: bool, readers: DataFrame | None = None) -> DataFrame:
     """One row for each span, holding the folds of all earlier spans. It has no time, so it sorts first."""
-    position = F.struct(_AT, _TIE) if has_ties else F.col(_AT)
+    # Time and tie-breaker as one number: a struct would turn the hash aggregation into a sort of all updates.
+    position = F.expr(f"CAST({_AT} - {SPAN} AS DECIMAL(10)) * {2**64} + {_TIE}") if has_ties else F.col(_AT)
     spans = updates.groupBy(*track.key, SPAN).agg(
         *[fold.of_span(name, position).alias(name) for name, fold in track.folds.items()],
         F.lit(readers is None).alias("_read"),
@@ -183,46 +194,51 @@ def runs(
     Runs are first found inside each span. Only the first and last of a span can go on in another, so only
     those two meet the rest of their key.
     """
-    aggregates = {"last_ts": F.max, "n_rows": F.sum, **(aggregates or {})}
-    keep = F.lit(True) if keep is None else keep
-
-    def merge_neighbours(pieces: DataFrame) -> DataFrame:
-        order = within_span(key).orderBy("start_ts", "start_seq")
-        previous_end, following = F.lag("last_ts").over(order), F.lead("start_ts").over(order)
-        continues = previous_end.isNotNull() & F.lag("next_ts").over(order).isNull()
-        for name in same:
-            continues &= F.lag(name).over(order).eqNullSafe(F.col(name))
-        if max_gap_seconds is not None:
-            continues &= micros_between(previous_end, "start_ts") <= max_gap_seconds * MICROS
-        marked = pieces.repartition(*key, SPAN).withColumns(
-            {
-                "_opens": ~continues,
-                "_at_border": previous_end.isNull() | following.isNull(),
-                "next_ts": F.coalesce("next_ts", following),
-            }
-        )
-        number = F.count_if("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            marked.withColumn("_run", number)
-            .groupBy(*key, SPAN, "_run", *same)
-            .agg(
-                F.min("start_ts").alias("start_ts"),
-                F.max(F.when(F.col("_opens"), F.col("start_seq"))).alias("start_seq"),
-                F.when(F.bool_and(F.col("next_ts").isNotNull()), F.max("next_ts")).alias("next_ts"),
-                F.bool_or("_at_border").alias("_at_border"),
-                *[aggregate(name).alias(name) for name, aggregate in aggregates.items()],
-            )
-        )
+    aggregates, keep = aggregates or {}, F.lit(True) if keep is None else keep
+    placed = _placed(rows, "ts", backward=False).select(*key, SPAN, "ts", _TIE, *same, *aggregates)
+    single_rows = {"start_ts": F.col("ts"), "start_seq": F.col(_TIE), "last_ts": F.col("ts"), "n_rows": F.lit(1)}
+    in_spans = _merge_pieces(placed, key, same, aggregates, max_gap_seconds, single_rows)
 
-    single_rows = _placed(rows, "ts", backward=False).withColumns(
-        {
-            "start_ts": F.col("ts"),
-            "start_seq": F.col(_TIE),
-            "last_ts": F.col("ts"),
-            "n_rows": F.lit(1),
-            "next_ts": F.lit(None).cast("timestamp"),
-        }
+    at_border = F.col("_is_first") | F.col("next_ts").isNull()
+    pieces = in_spans.where(at_border | keep).withColumn(SPAN, F.when(~at_border, F.col(SPAN)))
+    whole = _merge_pieces(pieces, key, same, aggregates, max_gap_seconds, {name: F.col(name) for name in single_rows})
+    return whole.where(keep).drop(SPAN, "_is_first")
+
+
+def _merge_pieces(
+    pieces: DataFrame,
+    key: Sequence[str],
+    same: Sequence[str],
+    aggregates: Mapping[str, Callable[[str], Column]],
+    max_gap_seconds: int | None,
+    piece: Mapping[str, Column],
+) -> DataFrame:
+    """Join neighbouring pieces of runs within each span. A piece that has a ``next_ts`` has already ended."""
+    order = within_span(key).orderBy(piece["start_ts"], piece["start_seq"])
+    ended_at = F.col("next_ts") if "next_ts" in pieces.columns else F.lit(None).cast("timestamp")
+    open_end = F.when(ended_at.isNull(), piece["last_ts"]).alias("open_end")
+    neighbours = {
+        "_before": F.lag(F.struct(open_end, *same)).over(order),
+        "next_ts": F.coalesce(ended_at, F.lead(piece["start_ts"]).over(order)),
+    }
+    continues = F.col("_before.open_end").isNotNull()
+    for name in same:
+        continues &= F.col("_before")[name].eqNullSafe(F.col(name))
+    if max_gap_seconds is not None:
+        continues &= micros_between("_before.open_end", piece["start_ts"]) <= max_gap_seconds * MICROS
+    return (
+        gather_spans(pieces, key)
+        .withColumns(neighbours)
+        .withColumn("_run", F.count_if(~continues).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*key, SPAN, "_run", *same)
+        .agg(
+            F.min(piece["start_ts"]).alias("start_ts"),
+            F.max(F.when(~continues, piece["start_seq"])).alias("start_seq"),
+            F.max(piece["last_ts"]).alias("last_ts"),
+            F.sum(piece["n_rows"]).alias("n_rows"),
+            F.when(F.bool_and(F.col("next_ts").isNotNull()), F.max("next_ts")).alias("next_ts"),
+            F.bool_or(F.col("_before").isNull()).alias("_is_first"),
+            *[aggregate(name).alias(name) for name, aggregate in aggregates.items()],
+        )
+        .drop("_run")
     )
-    in_spans = merge_neighbours(single_rows).where(F.col("_at_border") | keep)
-    borders_together = in_spans.withColumn(SPAN, F.when(~F.col("_at_border"), F.col(SPAN)))
-    return merge_neighbours(borders_together).where(keep).drop(SPAN, "_run", "_at_border")

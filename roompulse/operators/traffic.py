@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions import payloads, topics
-from roompulse.operators.messages import with_parsed
 from roompulse.schemas import BUILDING
 
 
@@ -48,14 +47,16 @@ def subscription_traffic(messages: DataFrame, filters: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """How many messages and buildings use each top-level field and JSON type, by the topic's last level."""
-    parsed = F.col("parsed")
-    addressed = messages.where(F.col("topic").isNotNull())
-    objects = with_parsed(addressed, payloads.parse_entries(F.col("payload"))).where(payloads.is_object(parsed))
     leaf = F.substring_index("topic", "/", -1).alias("leaf")
-    return (
-        objects.select(*BUILDING, leaf, F.inline(payloads.entries(parsed)))
-        .groupBy("leaf", "field", payloads.json_type(F.col("token")).alias("json_type"), *BUILDING)
+    outlines = (
+        messages.where(F.col("topic").isNotNull())
+        .groupBy(*BUILDING, leaf, payloads.outline(F.col("payload")).alias("outline"))
         .count()
+    )
+    return (
+        outlines.select("*", F.posexplode(payloads.entries(F.col("outline"))).alias("position", "entry"))
+        .groupBy(*outlines.columns, F.col("entry.field").alias("field"))
+        .agg(payloads.json_type(F.max_by("entry.token", "position")).alias("json_type"))
         .groupBy("leaf", "field", "json_type")
-        .agg(F.sum("count").alias("n_messages"), F.count("*").alias("n_buildings"))
+        .agg(F.sum("count").alias("n_messages"), F.count_distinct(*BUILDING).alias("n_buildings"))
     )

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.operators import context
-from roompulse.plans.hvac import read_commands
+from roompulse.plans.inputs import read_climate_logs, read_commands
 from roompulse.schemas import BUILDING, ROOM, SENSOR
 from roompulse.sources.tables import read_table, read_tables
 
 
-def read_climate_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Readings, weather reports and commands, in the order in which operators take them."""
-    return [*read_tables(spark, data_dir, "readings", "weather_reports"), read_commands(spark, data_dir)]
-
-
 def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its building's last complete weather report."""
     readings, reports = read_tables(spark, data_dir, "readings", "weather_reports")

@@ -5,17 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from roompulse.functions.times import utc_date
 from roompulse.operators import comfort, control, equipment
 from roompulse.operators.slices import slice_means
+from roompulse.plans.inputs import read_commands
 from roompulse.schemas import DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM
 from roompulse.sources.folders import new_folder
 from roompulse.sources.sinks import write_by_date
 from roompulse.sources.tables import read_table, read_tables
 
 
-def read_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete commands in ``hvac_log``."""
-    return control.valid_commands(read_table(spark, data_dir, "hvac_log"))
-
-
 def replay_hvac_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The commands that each room should have had, on fixed 5-second slices.
 

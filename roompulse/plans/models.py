@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.models import anomalies, baselines, calibration, clusters, dynamics, forecasts, imputation
-from roompulse.plans.context import read_climate_logs
-from roompulse.plans.hvac import read_commands
+from roompulse.plans.inputs import read_climate_logs, read_commands
 from roompulse.sources.tables import read_table, read_tables
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.operators import sensors
 from roompulse.operators.context import valid_reports
-from roompulse.plans.hvac import read_commands
+from roompulse.plans.inputs import read_commands
 from roompulse.sources.folders import new_folder, saved
 from roompulse.sources.tables import read_table
 from roompulse.sources.versions import VersionedTable

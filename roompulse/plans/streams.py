@@ -78,14 +78,14 @@ def stream_hvac_controller(spark: SparkSession, data_dir: str, output: str | Non
 def stream_fixed_slice_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Commands from typed readings on fixed slices of event time, equal to those of a later replay."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
-    drain(rooms.start_fixed_slice_commands(stream_table(spark, data_dir, "readings"), ranges, destination))
+    drain([rooms.start_fixed_slice_commands(stream_table(spark, data_dir, "readings"), ranges, destination)])
     return destination.read(spark, rooms.COMMANDS, rooms.COMMAND_SCHEMA)
 
 
 def stream_comfort_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts when a room gets a degree too cold or too hot, cleared once it is back within its range."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
-    drain(rooms.start_comfort_alerts(stream_table(spark, data_dir, "readings"), ranges, destination))
+    drain([rooms.start_comfort_alerts(stream_table(spark, data_dir, "readings"), ranges, destination)])
     return destination.read(spark, rooms.ALERTS, rooms.ALERT_SCHEMA)
 
 

@@ -1,5 +1,6 @@
 """Spark sessions and the settings that jobs borrow from them."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,8 +14,34 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations run the same plans again and again; these keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_STREAMING = "spark.sql.streaming"
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# Session windows are shuffled by key alone, so each task first joins its own rows into sessions.
+_EVERY_STREAM = {f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# A fleet's state outgrows the heap.
+CLUSTER_STATE = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Hadoop's local file system renames atomically and keeps checksums of its own. Spark's general way of
+# doing both starts several processes per file there, which doubles the time of a small micro-batch.
+_LOCAL_CHECKPOINTS = {
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
+}
+
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Results do not depend on it: any session will do."""
@@ -22,17 +49,37 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def stream_settings(spark: SparkSession, local_checkpoints: bool) -> dict[str, str]:
+    """The settings that suit a stream where it runs."""
+    # Stateful streams cannot merge small partitions, and the default of 200 swamps one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {
+        **_EVERY_STREAM,
+        **(one_per_core if is_single_machine(spark) else CLUSTER_STATE),
+        **(_LOCAL_CHECKPOINTS if local_checkpoints else {}),
+    }
+
+
 @contextmanager
-def borrowed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block only. A stream started there keeps them for its lifetime."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def borrowed_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Apply SQL settings inside the block only. A stream started there keeps them for its lifetime.
+
+    Without ``override``, those that the session has chosen for itself stay as they are.
+    """
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        changed = [name for name in settings if override or before[name] is None]
+        try:
+            for name in changed:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in changed:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])

@@ -1,17 +1,20 @@
 """Folders on whatever file system the cluster shares, and scratch space within it."""
 
+import copy
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roompulse.session import is_single_machine
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="roompulse-")
     if context.getCheckpointDir() is None:
@@ -34,13 +37,22 @@ class Folder:
     """The few file operations that jobs need besides Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._to_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def _location(self):
+        return self._to_location(self.path)
+
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    def is_local(self) -> bool:
+        """Whether the folder is on a disk or mount of the machine, not in a distributed store."""
+        return self._files.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
         return self._files.exists(self._location)

@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from roompulse.session import borrowed_settings
+from roompulse.session import borrowed_settings, stream_settings
 from roompulse.sources.folders import Folder
 from roompulse.sources.versions import empty_table
 
 _FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 
-# What streams run with unless the session says otherwise.
-STREAM_DEFAULTS = {
-    # Session windows are shuffled by key alone, so each task first joins its own rows into sessions.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return it as stored. An existing path is an error."""
@@ -103,7 +97,5 @@ class Destination:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.outputMode("append").option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-        # Stateful streams cannot merge small partitions, so an unset count follows the cluster's size.
-        defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with borrowed_settings(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
+        with borrowed_settings(spark, stream_settings(spark, Folder(spark, self.folder).is_local()), override=False):
             return (writer.trigger(**self.trigger) if self.trigger else writer).start()

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from roompulse.schemas import TABLES
 
+# Parsing these costs far more than reading them, so even a small file is worth many tasks.
+_RAW_LOGS = {"measure_log", "broker_log"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    stored = _scan(spark, data_dir, name)
+    return _on_all_cores(stored, stored) if name in _RAW_LOGS else stored
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,7 +25,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream: first everything it holds, then each file that is added."""
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _on_all_cores(stream, _scan(spark, data_dir, name)) if name in _RAW_LOGS else stream
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _on_all_cores(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Deal out a log that has fewer splits than there are cores. A larger one is left unshuffled."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores, F.shiftright("seq", 10))
 
 
 def read_messages(

@@ -62,7 +62,7 @@ class VersionedTable:
             rows.write.parquet(folder.path, mode="overwrite")
             self._written.append(folder)
         else:
-            by_part = rows.withColumn("part", F.col(self.partition)).hint("rebalance", "part")
+            by_part = rows.withColumn("part", F.col(self.partition))
             by_part.write.parquet(folder.path, mode="overwrite", partitionBy="part")
         folder.touch(_FINISHED)
         # A retried batch needs the version before the last; older ones that this object wrote can go.

@@ -1,31 +1,32 @@
 """The control loop for every room, from raw broker messages to published commands.
 
-Slices are anchored, as on a real actuator, and a keyed state function would have to walk through all of
-a busy room's messages in one task to find their borders. So each micro-batch goes through the batch
-operators instead, which spread a room over many tasks and make live commands equal to a replay. Between
-batches a small table holds each room's last command and the totals that still wait for a slice to close.
+Slices are anchored, as on a real actuator, so no built-in window describes them. Between micro-batches a
+table holds each room's last command and the totals that are still waiting for their slice to close.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.functions import totals
 from roompulse.functions.times import MICROS
-from roompulse.operators.context import latest_state
-from roompulse.operators.control import demand_at_slice_end, hold_levels
+from roompulse.operators.control import demand_at_slice_end
 from roompulse.operators.messages import encode_commands, parse_local_measures
 from roompulse.operators.slices import anchored_totals, with_slice_means
-from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, ROOM, ROOM_FIELDS, SLICE_SECONDS
+from roompulse.schemas import EQUIPMENT, ROOM, SLICE_SECONDS
 from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
 from roompulse.sources.versions import VersionedTable
-from roompulse.streaming.rooms import COMMAND_SCHEMA, COMMANDS, CONTROL_DELAY_SECONDS
+from roompulse.streaming.rooms import COMMAND_SCHEMA, COMMANDS, CONTROL_DELAY_SECONDS, continue_commands
+from roompulse.streaming.state import start_with_state
 
 MESSAGE_SCHEMA = f"{COMMAND_SCHEMA}, topic string, payload string"
 
 # A row of the state is either an instant, which has totals, or a room's last command, which has levels.
-_STATE_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {totals.TOTALS_FIELDS}, {EQUIPMENT_FIELDS}"
+_STATE_SCHEMA = f"{COMMAND_SCHEMA}, {totals.TOTALS_FIELDS}"
+_INSTANT = [*ROOM, "ts", *totals.TOTALS]
 
 
 def start_controller(
@@ -38,43 +39,29 @@ def start_controller(
 
     Other topics and malformed payloads are skipped, as is a measure older than its room's last command.
     """
+    measures = parse_local_measures(broker_messages).withColumns(totals.of_one_reading()).select(_INSTANT)
     state = VersionedTable(broker_messages.sparkSession, destination.path("controller_state"), _STATE_SCHEMA)
+    return start_with_state(measures, partial(_close_slices, ranges, delay_seconds), state, destination, COMMANDS)
 
-    def publish(measures: DataFrame, batch_id: int) -> None:
-        if not state.has(batch_id):
-            commands, after = advance(state.read(before=batch_id), measures, ranges, delay_seconds)
-            destination.write_batch(encode_commands(commands), COMMANDS, batch_id)
-            state.commit(after, batch_id)
-
-    return destination.for_each_batch(parse_local_measures(broker_messages), "controller", publish)
 
-
-def advance(
-    state: DataFrame, measures: DataFrame, ranges: DataFrame | None, delay_seconds: int
+def _close_slices(
+    ranges: DataFrame | None, delay_seconds: int, state: DataFrame, measures: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The commands that new measures make due, and the controller's state after them."""
-    instant, command = [*ROOM, "ts", *totals.TOTALS], [*ROOM, "ts", *EQUIPMENT]
-    waiting = state.where(F.col("n_readings").isNotNull()).select(instant)
-    published = state.where(F.col("n_readings").isNull()).select(command)
+    """The command messages that new measures make due, and the controller's state after them."""
+    published = state.where(F.col("n_readings").isNull()).select(*ROOM, "ts", *EQUIPMENT)
+    waiting = measures.unionByName(state.where(F.col("n_readings").isNotNull()).select(_INSTANT))
+    # The newest measure so far is always still waiting, so the state needs no clock of its own.
+    horizon = waiting.agg(F.max(F.unix_micros("ts"))).first()[0] - delay_seconds * MICROS
     instants = saved(
-        measures.withColumns(totals.of_one_reading())
-        .select(instant)
-        .unionByName(waiting)
-        .groupBy(*ROOM, "ts")
+        waiting.groupBy(*ROOM, "ts")
         .agg(*totals.added())
         .join(published.select(*ROOM, F.col("ts").alias("published_ts")), ROOM, "left")
         .where(F.col("ts") >= F.coalesce("published_ts", "ts"))
-        .select(instant)
+        .select(_INSTANT)
     )
-    # The newest measure is always still waiting, so the state needs no clock of its own.
-    newest = instants.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
-    horizon = newest - delay_seconds * MICROS
-
     slices = with_slice_means(anchored_totals(instants)).where(F.unix_micros("slice_end") <= horizon)
-    demand = saved(demand_at_slice_end(slices, ranges)).withColumn("is_new", F.lit(True))
-    commands = saved(hold_levels(demand.unionByName(published, allowMissingColumns=True)))
+    commands, last_commands = continue_commands(published, saved(demand_at_slice_end(slices, ranges)))
 
-    # This may keep instants of a slice that just closed; the next batch discards them as published.
+    # This may keep instants of a slice that has just closed; the next batch discards them as published.
     recent = instants.where(F.unix_micros("ts") > horizon - SLICE_SECONDS * MICROS)
-    after = recent.unionByName(latest_state(commands.select(command), ROOM, ["ts"]), allowMissingColumns=True)
-    return commands.where("is_new").select(command), after
+    return encode_commands(commands), recent.unionByName(last_commands, allowMissingColumns=True)

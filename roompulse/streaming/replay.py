@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.functions.times import HOUR, period_number
+from roompulse.functions.times import HOUR, MINUTE, period_number
 from roompulse.session import borrowed_settings
 from roompulse.sources.folders import Folder
 from roompulse.streaming.supervision import drain, stop_all
@@ -29,7 +29,9 @@ def replay_by_arrival(
     spark = rows.sparkSession
     staging, inbox = Folder(spark, f"{path}/staging"), Folder(spark, f"{path}/inbox")
     if not (staging / _STAGED).exists():
-        periods = rows.withColumn("period", period_number("ingest_ts", batch_seconds)).hint("rebalance", "period")
+        # Dealing out minutes gives every period several files, so that each micro-batch runs on many tasks.
+        dealt = rows.repartition(period_number("ingest_ts", MINUTE))
+        periods = dealt.withColumn("period", period_number("ingest_ts", batch_seconds))
         periods.write.parquet(staging.path, mode="overwrite", partitionBy="period")
         # A last batch without rows lets the final watermark close its windows.
         rows.limit(0).write.parquet((staging / f"period={_LAST_PERIOD}").path)

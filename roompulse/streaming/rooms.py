@@ -1,26 +1,22 @@
 """Per-room decisions on a stream of readings: equipment commands on fixed slices, and comfort alerts.
 
-Each job is two queries. The first reduces readings to a mean per room and period with Spark's own
-aggregation and stores the periods as they close. The second follows that table and carries each room's
-state from one period to the next. Python thus sees one row per room and period, in order, however many
-sensors the room has, and needs no timers.
+Spark's streaming aggregation reduces readings to a mean per room and period, and releases the periods in
+order as the watermark passes them. All that is left to remember is each room's last decision.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import replace
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roompulse.functions.times import MINUTE
-from roompulse.operators.control import with_demand, with_ranges
+from roompulse.operators.comfort import status_changes
+from roompulse.operators.context import latest_state
+from roompulse.operators.control import hold_levels, with_demand
 from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, MEASURES, ROOM, ROOM_FIELDS, SLICE_SECONDS
+from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
-from roompulse.streaming.supervision import start_together
+from roompulse.sources.versions import VersionedTable
+from roompulse.streaming.state import start_with_state
 from roompulse.streaming.windows import with_lateness
 
 CONTROL_DELAY_SECONDS = 10
@@ -29,13 +25,7 @@ COMMANDS = "commands"
 COMMAND_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {EQUIPMENT_FIELDS}"
 
 ALERTS = "alerts"
-_ALERT_FIELDS = "previous_status string, status string, temperature double"
-ALERT_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {_ALERT_FIELDS}"
-
-# A room must be this many degrees outside its range to raise an alert, and back inside to clear it.
-DEAD_BAND = 1.0
-
-_MEANS_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, humidity double, temperature double"
+ALERT_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, previous_status string, status string, temperature double"
 
 
 def period_means(readings: DataFrame, seconds: int, delay_seconds: int = CONTROL_DELAY_SECONDS) -> DataFrame:
@@ -48,71 +38,35 @@ def period_means(readings: DataFrame, seconds: int, delay_seconds: int = CONTROL
     )
 
 
+def continue_commands(last_commands: DataFrame, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The commands for new demand, holding levels from each room's last command; and the last ones after that."""
+    columns = [*ROOM, "ts", *EQUIPMENT]
+    both = demand.select(*columns, F.lit(True).alias("is_new")).unionByName(last_commands, allowMissingColumns=True)
+    commands = saved(hold_levels(both))
+    return commands.where("is_new").select(columns), latest_state(commands.select(columns), ROOM, ["ts"])
+
+
 def start_fixed_slice_commands(
     readings: DataFrame, ranges: DataFrame | None, destination: Destination, delay_seconds: int = CONTROL_DELAY_SECONDS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append a command for every room and fixed slice: the same ones that a replay of the readings gives."""
 
-    def commands(slices: DataFrame) -> DataFrame:
-        demand = with_demand(slices, ranges).select(*ROOM, "ts", *EQUIPMENT)
-        return _in_room_order(demand, _hold_levels, EQUIPMENT_FIELDS, EQUIPMENT_FIELDS)
+    def step(last_commands: DataFrame, slices: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return continue_commands(last_commands, with_demand(slices, ranges))
 
-    means = period_means(readings, SLICE_SECONDS, delay_seconds)
-    return start_together(_two_stages(means, commands, destination, COMMANDS))
+    state = VersionedTable(readings.sparkSession, destination.path("last_commands"), COMMAND_SCHEMA)
+    return start_with_state(period_means(readings, SLICE_SECONDS, delay_seconds), step, state, destination, COMMANDS)
 
 
 def start_comfort_alerts(
     readings: DataFrame, ranges: DataFrame | None, destination: Destination, delay_seconds: int = CONTROL_DELAY_SECONDS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append every change of a room between ``ok``, ``cold`` and ``hot``, judged by its minute means."""
 
-    def alerts(minutes: DataFrame) -> DataFrame:
-        mean, low, high = F.col("temperature"), F.col("temperature_min"), F.col("temperature_max")
-        status = F.when(mean <= low - DEAD_BAND, "cold").when(mean >= high + DEAD_BAND, "hot")
-        status = status.when(mean.between(low, high), "ok")
-        decisive = with_ranges(minutes, ranges).select(*ROOM, "ts", status.alias("status"), mean).dropna()
-        return _in_room_order(decisive, _status_changes, _ALERT_FIELDS, "status string")
-
-    return start_together(_two_stages(period_means(readings, MINUTE, delay_seconds), alerts, destination, ALERTS))
-
-
-def _two_stages(
-    means: DataFrame, decide: Callable[[DataFrame], DataFrame], destination: Destination, name: str
-) -> Iterator[StreamingQuery]:
-    yield replace(destination, format="parquet", options={}).append(means, f"{name}_means")
-    closed = means.sparkSession.readStream.schema(_MEANS_SCHEMA).parquet(destination.path(f"{name}_means"))
-    yield destination.append(decide(closed), name)
-
-
-def _in_room_order(
-    periods: DataFrame, step: Callable[[pd.DataFrame, GroupState], pd.DataFrame], fields: str, state_fields: str
-) -> DataFrame:
-    """Give ``step`` each room's new periods in time order, along with a state that never expires."""
-
-    def advance(_room: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        yield step(pd.concat(frames).sort_values("ts", ignore_index=True), state)
-
-    # Times cross into pandas as integers, as local timestamps are ambiguous when clocks go back.
-    return (
-        periods.withColumn("ts", F.unix_micros("ts"))
-        .groupBy(*ROOM)
-        .applyInPandasWithState(
-            advance, f"{ROOM_FIELDS}, ts bigint, {fields}", state_fields, "append", GroupStateTimeout.NoTimeout
-        )
-        .withColumn("ts", F.timestamp_micros("ts"))
-    )
-
-
-def _hold_levels(demand: pd.DataFrame, state: GroupState) -> pd.DataFrame:
-    held = state.get if state.exists else (0,) * len(EQUIPMENT)
-    for name, level in zip(EQUIPMENT, held):
-        if demand[name].hasnans:
-            demand[name] = demand[name].ffill().fillna(level).astype(np.int32)
-    state.update(tuple(int(demand[name].iat[-1]) for name in EQUIPMENT))
-    return demand
-
+    def step(open_alerts: DataFrame, minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        alerts = saved(status_changes(minutes, ranges, open_alerts))
+        latest = latest_state(alerts.unionByName(open_alerts), ROOM, ["ts"])
+        return alerts, latest.where(F.col("status") != "ok")
 
-def _status_changes(minutes: pd.DataFrame, state: GroupState) -> pd.DataFrame:
-    minutes["previous_status"] = minutes["status"].shift(fill_value=state.get[0] if state.exists else "ok")
-    state.update((minutes["status"].iat[-1],))
-    return minutes[minutes["status"] != minutes["previous_status"]]
+    state = VersionedTable(readings.sparkSession, destination.path("open_alerts"), ALERT_SCHEMA)
+    return start_with_state(period_means(readings, MINUTE, delay_seconds), step, state, destination, ALERTS)

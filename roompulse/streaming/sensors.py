@@ -11,6 +11,7 @@ from roompulse.schemas import BUILDING, SENSOR, SENSOR_FIELDS
 from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
 from roompulse.sources.versions import VersionedTable
+from roompulse.streaming.state import start_with_state
 from roompulse.streaming.windows import with_lateness
 
 CHANGE_LOG = "sensor_changes"
@@ -33,22 +34,16 @@ def current_sensors(spark: SparkSession, destination: Destination) -> VersionedT
 def start_tracker(broker_messages: DataFrame, destination: Destination) -> StreamingQuery:
     """Append every change of a sensor's room or on/off state to a log, and keep the current state in a table.
 
-    That table is the job's only state: one switch concerns every sensor of a building, and a join spreads
-    that work where keyed state would give it to one task. Within a micro-batch messages may come in any
-    order; from one to the next, each building's must come in the order of their arrival, as a log has them.
+    That table is the job's only state. Within a micro-batch messages may come in any order; from one to the
+    next, each building's must come in the order of their arrival, as a log has them.
     """
-    current = current_sensors(broker_messages.sparkSession, destination)
 
-    def apply_orders(control: DataFrame, batch_id: int) -> None:
-        if current.has(batch_id) or (control := saved(control)).isEmpty():
-            return
-        before = current.read(before=batch_id)
+    def step(before: DataFrame, control: DataFrame) -> tuple[DataFrame, DataFrame]:
         changes = saved(changes_since(before, control))
-        destination.write_batch(changes, CHANGE_LOG, batch_id)
-        unchanged = before.join(changes, SENSOR, "left_anti")
-        current.commit(latest_state(changes, SENSOR).unionByName(unchanged), batch_id)
+        return changes, latest_state(changes, SENSOR).unionByName(before.join(changes, SENSOR, "left_anti"))
 
-    return destination.for_each_batch(parse_control(broker_messages), "tracker", apply_orders)
+    current = current_sensors(broker_messages.sparkSession, destination)
+    return start_with_state(parse_control(broker_messages), step, current, destination, CHANGE_LOG)
 
 
 def changes_since(states: DataFrame, control: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.functions import totals
+from roompulse.functions.times import HOUR, period_number
 from roompulse.operators.averages import (
     ALL_LEVELS,
     MEDIUM_WINDOW,
@@ -99,8 +100,9 @@ def cascaded_averages(
         .groupBy(F.window("ts", f"{window.pane} seconds"), *ROOM)
         .agg(*totals.of_readings())
     )
+    # With neighbouring panes in one task, their copies are combined again before they are shuffled.
     return (
-        at_levels(panes, ALL_LEVELS)
+        at_levels(panes.repartition(*BUILDING, period_number("window.start", HOUR)), ALL_LEVELS)
         .groupBy(window.over("window"), *ROOM)
         .agg(*totals.added(), F.max(totals.mean("temperature")).alias("peak_temperature"))
         .select(level_name().alias("level"), *_bounds(), *ROOM, *totals.means(), "peak_temperature")
