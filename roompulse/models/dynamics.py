@@ -7,11 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roompulse.functions.times import MICROS, micros_between
+from roompulse.functions.times import plus_seconds
 from roompulse.models.regression import fit_huber, solve_scaled
 from roompulse.operators.context import with_context, with_weather
-from roompulse.operators.timeline import gather_spans, with_overlap, within_span
-from roompulse.schemas import BUILDING, REPORT_SECONDS, ROOM, SENSOR
+from roompulse.schemas import BUILDING, EQUIPMENT, REPORT_SECONDS, ROOM, SENSOR
 
 # The standard room formula, written as regression weights.
 TEMPERATURE_WEIGHTS = {"intercept": 0.0, "w_previous": 0.5, "w_outdoor": 0.5, "w_heating": 1.0, "w_cooling": -1.0}
@@ -25,22 +24,20 @@ def steps(readings: DataFrame, reports: DataFrame, commands: DataFrame, measure:
 
     That one is added as ``previous`` and ``previous_room``. Of several values at one time, the last logged counts.
     """
-    period = REPORT_SECONDS * MICROS
     measured = readings.where(F.col(measure).isNotNull()).select("seq", *ROOM, "sensor", "ts", measure)
-    in_context = with_context(measured, reports, commands).withColumn("phase", F.pmod(F.unix_micros("ts"), period))
-    same_phase = within_span(SENSOR).orderBy("phase", "ts", "seq")
+    # Each value ends one step and starts the next, so one aggregation both pairs values and sheds repeats.
+    step_ends = F.explode(F.array("ts", plus_seconds("ts", REPORT_SECONDS)))
+    ending, starting = (F.when(side, F.col("seq")) for side in (F.col("ts") == F.col("end"), F.col("ts") < F.col("end")))
     return (
-        gather_spans(with_overlap(in_context, look_back=REPORT_SECONDS), SENSOR)
-        .withColumn("superseded", F.lead("ts").over(same_phase).eqNullSafe(F.col("ts")))
-        .where(~F.col("superseded"))
-        .withColumns(
-            {
-                "previous": F.lag(measure).over(same_phase).cast("double"),
-                "previous_room": F.lag("room").over(same_phase),
-                "previous_ts": F.lag("ts").over(same_phase),
-            }
+        with_context(measured, reports, commands)
+        .withColumn("end", step_ends)
+        .groupBy(*SENSOR, "end")
+        .agg(
+            *[F.max_by(name, ending).alias(name) for name in ("room", measure, "tempc", "outdoor_humidity", *EQUIPMENT)],
+            F.max_by(measure, starting).cast("double").alias("previous"),
+            F.max_by("room", starting).alias("previous_room"),
         )
-        .where(F.col("is_own") & (micros_between("previous_ts", "ts") == period))
+        .dropna(subset=[measure, "previous"])
     )
 
 
@@ -99,7 +96,7 @@ def energy_signatures(commands: DataFrame, reports: DataFrame, min_commands: int
     """Per building, the outdoor temperature below which heating starts, and its rise per degree beneath that."""
     heating, n = F.greatest("heating", F.lit(0)).cast("double"), F.col("n")
     by_weather = (
-        with_weather(commands.select(*BUILDING, "ts", "heating"), reports)
+        with_weather(commands.select("seq", *BUILDING, "ts", "heating"), reports)
         .where(F.col("weather_ts").isNotNull())
         .groupBy(*BUILDING, F.col("tempc").cast("double").alias("tempc"))
         .agg(F.count("*").alias("n"), F.sum(heating).alias("total"), F.sum(heating * heating).alias("squares"))

@@ -7,7 +7,7 @@ from roompulse.functions.climate import clamp
 from roompulse.functions.times import MINUTE, period_number, period_start, seconds_between
 from roompulse.models.regression import fit_huber
 from roompulse.operators.context import with_weather
-from roompulse.operators.timeline import gather_spans, with_overlap, within_span
+from roompulse.operators.spans import gather_spans, with_overlap, within_span
 from roompulse.schemas import DEFAULT_HUMIDITY, REPORT_SECONDS, ROOM
 from roompulse.sources.folders import saved
 

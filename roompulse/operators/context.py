@@ -111,7 +111,7 @@ def room_snapshot(readings: DataFrame, reports: DataFrame, commands: DataFrame)
 
 def city_daily(readings: DataFrame, reports: DataFrame, buildings: DataFrame) -> DataFrame:
     """Mean indoor temperature per city and date, beside the mean of the weather in force at those readings."""
-    measured = readings.where(F.col("temperature").isNotNull()).select(*BUILDING, "ts", "temperature")
+    measured = readings.where(F.col("temperature").isNotNull()).select("seq", *BUILDING, "ts", "temperature")
     per_building = (
         with_weather(measured, reports)
         .where(F.col("weather_ts").isNotNull())

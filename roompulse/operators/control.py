@@ -10,7 +10,8 @@ from roompulse.functions import totals
 from roompulse.functions.climate import demanded_levels
 from roompulse.functions.times import MICROS, period_number
 from roompulse.operators.slices import slice_means, to_instants
-from roompulse.operators.timeline import SPAN, carry_forward, gather_spans, within_span
+from roompulse.operators.spans import SPAN, gather_spans, within_span
+from roompulse.operators.timeline import carry_forward
 from roompulse.schemas import BUILDING, DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM, SLICE_SECONDS
 
 

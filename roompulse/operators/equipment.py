@@ -4,23 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import DAY, MICROS, micros_between, round_down, seconds_between, utc_date
-from roompulse.operators.timeline import (
-    Fold,
-    Track,
-    gather_spans,
-    running,
-    runs,
-    with_next_time,
-    with_overlap,
-    within_span,
-)
+from roompulse.operators.spans import gather_spans, with_overlap, within_span
+from roompulse.operators.timeline import Fold, Track, running, runs, with_next_time
 from roompulse.schemas import BUILDING, EQUIPMENT, ROOM
 from roompulse.sources.folders import saved
 
 
 def setting_changes(commands: DataFrame) -> DataFrame:
     """One row for each stretch of identical commands in a room, valid until the next stretch begins."""
-    return runs(commands, ROOM, EQUIPMENT).select(
+    return runs(commands, ROOM, EQUIPMENT, dense=True).select(
         F.col("start_seq").alias("seq"),
         *ROOM,
         F.col("start_ts").alias("valid_from"),
@@ -60,6 +52,7 @@ def run_cycles(commands: DataFrame) -> DataFrame:
         ["is_running"],
         {"peak_level": F.max},
         keep=F.col("is_running"),
+        dense=True,
     ).select(*machine, F.col("start_seq").alias("seq"), "start_ts", F.col("next_ts").alias("stop_ts"), "peak_level")
     last_stop = Track(machine, {"last_stop": Fold("max", F.col("stop_ts"))}, inclusive=False)
     return (

@@ -147,7 +147,7 @@ def delivery_rates(readings: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.sum(signed.cast("decimal(20, 0)")).cast("bigint").alias("on_micros"))
     )
     received = (
-        with_sensor_state(readings.select(*SENSOR, "ts"), changes)
+        with_sensor_state(readings.select("seq", *SENSOR, "ts"), changes)
         .where("is_on")
         .groupBy(*SENSOR)
         .agg(F.count_distinct("ts").alias("n_received"))
@@ -172,7 +172,7 @@ def outages(readings: DataFrame, changes: DataFrame, longer_than_seconds: int =
     on_throughout = (F.col("on_ts") == F.col("switch_ts")) & (F.col("on_ts") <= F.col("last_ts"))
     switches = Track(SENSOR, switched, source=_net_steps(changes, SENSOR))
     return (
-        running(readings.select(*SENSOR, "ts"), previous, switches, dense=True)
+        running(readings.select("seq", *SENSOR, "ts"), previous, switches, dense=True)
         .where((micros_between("last_ts", "ts") > longer_than_seconds * MICROS) & on_throughout)
         .select(*SENSOR, "last_ts", F.col("ts").alias("next_ts"), seconds_between("last_ts", "ts").alias("gap_s"))
     )

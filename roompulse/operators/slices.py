@@ -19,7 +19,7 @@ from roompulse.functions import totals
 from roompulse.functions.times import MICROS, plus_seconds
 from roompulse.operators.averages import to_panes
 from roompulse.operators.grouped import Groups, map_groups
-from roompulse.operators.timeline import SPAN, with_overlap
+from roompulse.operators.spans import SPAN, with_overlap
 from roompulse.schemas import ROOM, SLICE_SECONDS
 
 SLICES_PER_SPAN = 120

@@ -1,32 +1,19 @@
-"""Order-dependent work on per-key histories, without ever giving a whole key to one task.
+"""Order-dependent work on per-key histories: running values, as-of lookups and runs.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one place, and one hall can send a third of a
-fleet's readings. So every history is cut into *spans* of time. Windows work inside a span, and what a
-span needs from the ones before it is worked out on a summary that has one row per key and span.
+Windows work inside a span of time. What a span needs from the ones before it is worked out on a summary
+with a row or two per key and span, and only that summary is ever sorted by key alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roompulse.functions.times import HOUR, MICROS, micros_between, round_down
-
-SPAN = "_span"
-SPAN_SECONDS = HOUR
-
-# An hour in which one key has more rows than this setting is cut into shorter spans.
-SPAN_ROWS_SETTING = "spark.roompulse.spanRows"
-SPAN_ROWS = 200_000
-
-# At most this many crowded hours are cut, which bounds the broadcast that lists them. Any other hour
-# is processed whole, and holds less than one part in this many of all rows.
-MAX_CROWDED_HOURS = 100_000
-
-_AT, _TIE, _ROLE, _HASH = "_at", "_tie", "_role", "_hash"
-_BEFORE, _ROW, _AFTER = -1, 0, 1
+from roompulse.functions.times import MICROS, micros_between
+from roompulse.operators import spans
+from roompulse.operators.spans import AFTER, AT, BEFORE, ROLE, ROW, SPAN, TIE, Timeline
 
 
 @dataclass(frozen=True)
@@ -61,97 +48,61 @@ class Track:
     inclusive: bool = True
 
 
-def running(rows: DataFrame, *tracks: Track, time: str = "ts", backward: bool = False, dense: bool = False) -> DataFrame:
+def running(
+    rows: DataFrame, *tracks: Track, time: str = "ts", backward: bool = False, dense: bool = False
+) -> DataFrame:
     """Add each track's folds to every row: running totals, previous values and as-of lookups alike.
 
     Rows are ordered by ``time``, then by ``seq`` in frames that have it; ``backward`` reverses that.
     Several tracks share one shuffle, on the part of the key that they have in common. Set ``dense`` when
-    nothing limits how many rows a key can have in an hour; crowded hours are then found and cut further.
+    nothing limits how many rows a key can have in an hour; a job then counts them, and cuts crowded hours.
     ``rows`` is read more than once, so save it first if it is costly to compute.
     """
     shared = [name for name in tracks[0].key if all(name in track.key for track in tracks)]
-    crowded = _crowded_hours(_placed(rows, time, backward), shared) if dense else None
+    timeline = Timeline(shared, time, backward)
+    if dense:
+        timeline = timeline.fitted_to(rows)
 
-    def on_timeline(frame: DataFrame, folds: Mapping[str, Fold], role: int) -> DataFrame:
-        placed = _cut(_placed(frame, time, backward), shared, crowded)
-        return placed.withColumns({_ROLE: F.lit(role), **{name: fold.value for name, fold in folds.items()}})
+    def placed(frame: DataFrame, folds: Mapping[str, Fold], role: int) -> DataFrame:
+        return timeline.place(frame, role).withColumns({name: fold.value for name, fold in folds.items()})
 
-    own_folds = {name: fold for track in tracks if track.source is None for name, fold in track.folds.items()}
-    own = on_timeline(rows, own_folds, _ROW)
+    own = placed(rows, {n: fold for track in tracks if track.source is None for n, fold in track.folds.items()}, ROW)
     frames = [own]
     for track in tracks:
         if track.source is None:
-            frames.append(_carried_in(own, track, "seq" in rows.columns))
+            frames.append(_carried_in(own, track))
         else:
-            updates = on_timeline(track.source, track.folds, _BEFORE if track.inclusive else _AFTER)
-            frames.append(updates.select(*track.key, SPAN, _AT, _ROLE, _TIE, *track.folds))
-            frames.append(_carried_in(updates, track, "seq" in track.source.columns, readers=own))
+            updates = placed(track.source, track.folds, BEFORE if track.inclusive else AFTER)
+            frames.append(updates.select(*track.key, SPAN, AT, ROLE, TIE, *track.folds))
+            frames.append(_carried_in(updates, track, readers=own))
 
-    timeline = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    timeline, sorted_by = timeline.repartition(*shared, SPAN), None
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).repartition(*shared, SPAN)
+    sorted_by = None
     for track in tracks:
         if track.key != sorted_by:
-            timeline, sorted_by = _with_sort_hash(timeline, track.key), track.key
-        so_far = within_span(track.key).orderBy(_AT, _ROLE, _TIE)
+            merged, sorted_by = spans.with_sort_hash(merged, track.key), track.key
+        so_far = spans.within_span(track.key).orderBy(AT, ROLE, TIE)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if track.inclusive else -1)
-        timeline = timeline.withColumns({name: fold.in_order(name).over(so_far) for name, fold in track.folds.items()})
+        merged = merged.withColumns({name: fold.in_order(name).over(so_far) for name, fold in track.folds.items()})
     added = [name for track in tracks for name in track.folds if name not in rows.columns]
-    return timeline.where(F.col(_ROLE) == _ROW).select(*rows.columns, *added)
-
-
-def gather_spans(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Bring each key's rows of one span together, for any number of ``within_span`` windows."""
-    return _with_sort_hash(rows.repartition(*key, SPAN), key)
-
-
-def within_span(key: Sequence[str]) -> WindowSpec:
-    """A window over one key's gathered rows in one span."""
-    return Window.partitionBy(_HASH, *key, SPAN)
-
-
-def _with_sort_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sorting by a hash first spares the sort most string comparisons."""
-    return rows.withColumn(_HASH, F.xxhash64(*key, SPAN))
+    return merged.where(F.col(ROLE) == ROW).select(*rows.columns, *added)
 
 
-def _placed(frame: DataFrame, time: str, backward: bool) -> DataFrame:
-    at, tie = F.unix_micros(time), F.col("seq") if "seq" in frame.columns else F.lit(0).cast("bigint")
-    if backward:
-        at, tie = F.bitwise_not(at), F.bitwise_not(tie)
-    return frame.withColumns({_AT: at, _TIE: tie, SPAN: round_down(at, SPAN_SECONDS * MICROS)})
-
-
-def _crowded_hours(placed: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The span width that suits each crowded hour of a key, or None if there is no such hour."""
-    limit = int(placed.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS)))
-    hours = placed.groupBy(*key, SPAN).agg(F.count("*").alias("n"), (F.max(_AT) - F.min(_AT) + 1).alias("extent"))
-    fullest = hours.where(F.col("n") > limit).orderBy(F.desc("n")).limit(MAX_CROWDED_HOURS)
-    crowded = fullest.select(*key, SPAN, F.ceil(F.col("extent") / F.col("n") * limit).alias("_width")).toArrow()
-    return placed.sparkSession.createDataFrame(crowded) if crowded.num_rows else None
-
-
-def _cut(placed: DataFrame, key: Sequence[str], crowded: DataFrame | None) -> DataFrame:
-    if crowded is None:
-        return placed
-    offset = round_down(F.col(_AT) - F.col(SPAN), F.col("_width"))
-    with_width = placed.join(F.broadcast(crowded), [*key, SPAN], "left")
-    return with_width.withColumn(SPAN, F.col(SPAN) + F.coalesce(offset, F.lit(0))).drop("_width")
-
-
-def _carried_in(updates: DataFrame, track: Track, has_ties: bool, readers: DataFrame | None = None) -> DataFrame:
+def _carried_in(updates: DataFrame, track: Track, readers: DataFrame | None = None) -> DataFrame:
     """One row for each span, holding the folds of all earlier spans. It has no time, so it sorts first."""
     # Time and tie-breaker as one number: a struct would turn the hash aggregation into a sort of all updates.
-    position = F.expr(f"CAST({_AT} - {SPAN} AS DECIMAL(10)) * {2**64} + {_TIE}") if has_ties else F.col(_AT)
-    spans = updates.groupBy(*track.key, SPAN).agg(
+    with_tie = F.expr(f"CAST(pmod({AT}, {spans.SPAN_SECONDS * MICROS}) AS DECIMAL(10)) * {2**64} + {TIE}")
+    position = with_tie if "seq" in updates.columns else F.col(AT)
+    summary = updates.groupBy(*track.key, SPAN).agg(
         *[fold.of_span(name, position).alias(name) for name, fold in track.folds.items()],
         F.lit(readers is None).alias("_read"),
     )
     if readers is not None:
         read = readers.select(*track.key, SPAN).distinct().withColumn("_read", F.lit(True))
-        spans = spans.unionByName(read, allowMissingColumns=True)
+        summary = summary.unionByName(read, allowMissingColumns=True)
     earlier = Window.partitionBy(*track.key).orderBy(SPAN, F.desc("_read")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = spans.withColumns({name: fold.in_order(name).over(earlier) for name, fold in track.folds.items()})
-    return carried.where("_read").drop("_read").withColumn(_ROLE, F.lit(_BEFORE))
+    carried = summary.withColumns({name: fold.in_order(name).over(earlier) for name, fold in track.folds.items()})
+    return carried.where("_read").drop("_read").withColumn(ROLE, F.lit(BEFORE))
 
 
 def carry_forward(rows: DataFrame, key: Sequence[str], columns: Sequence[str], time: str = "ts") -> DataFrame:
@@ -166,18 +117,6 @@ def with_next_time(rows: DataFrame, key: Sequence[str], name: str, time: str = "
     return found.withColumn(name, F.timestamp_micros(-F.col(name)))
 
 
-def with_overlap(
-    rows: DataFrame, look_back: int = 0, look_ahead: int = 0, span_seconds: int = SPAN_SECONDS
-) -> DataFrame:
-    """Assign rows to spans of ``ts``, for work that looks only so many seconds around each row.
-
-    A row near a border is also lent to the span beyond it; ``is_own`` is false on such copies.
-    """
-    at, width = F.unix_micros("ts"), span_seconds * MICROS
-    spans = F.sequence(round_down(at - look_ahead * MICROS, width), at + look_back * MICROS, F.lit(width))
-    return rows.withColumn(SPAN, F.explode(spans)).withColumn("is_own", F.col(SPAN) == round_down(at, width))
-
-
 def runs(
     rows: DataFrame,
     key: Sequence[str],
@@ -185,18 +124,21 @@ def runs(
     aggregates: Mapping[str, Callable[[str], Column]] | None = None,
     max_gap_seconds: int | None = None,
     keep: Column | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """Maximal runs of a key's consecutive rows, by ``(ts, seq)``, that agree in the ``same`` columns.
 
     A run has ``start_ts``, ``start_seq``, ``last_ts``, ``n_rows`` and ``next_ts``, the time of the row after
-    it. ``aggregates`` maps further columns to ``F.sum``, ``F.min`` or ``F.max``. ``keep`` selects runs.
+    it. ``aggregates`` maps further columns to ``F.sum``, ``F.min`` or ``F.max``. ``keep`` selects runs, and
+    ``dense`` is as for ``running``.
 
     Runs are first found inside each span. Only the first and last of a span can go on in another, so only
     those two meet the rest of their key.
     """
     aggregates, keep = aggregates or {}, F.lit(True) if keep is None else keep
-    placed = _placed(rows, "ts", backward=False).select(*key, SPAN, "ts", _TIE, *same, *aggregates)
-    single_rows = {"start_ts": F.col("ts"), "start_seq": F.col(_TIE), "last_ts": F.col("ts"), "n_rows": F.lit(1)}
+    timeline = Timeline(key).fitted_to(rows) if dense else Timeline(key)
+    placed = timeline.place(rows).select(*key, SPAN, "ts", TIE, *same, *aggregates)
+    single_rows = {"start_ts": F.col("ts"), "start_seq": F.col(TIE), "last_ts": F.col("ts"), "n_rows": F.lit(1)}
     in_spans = _merge_pieces(placed, key, same, aggregates, max_gap_seconds, single_rows)
 
     at_border = F.col("_is_first") | F.col("next_ts").isNull()
@@ -214,7 +156,7 @@ def _merge_pieces(
     piece: Mapping[str, Column],
 ) -> DataFrame:
     """Join neighbouring pieces of runs within each span. A piece that has a ``next_ts`` has already ended."""
-    order = within_span(key).orderBy(piece["start_ts"], piece["start_seq"])
+    order = spans.within_span(key).orderBy(piece["start_ts"], piece["start_seq"])
     ended_at = F.col("next_ts") if "next_ts" in pieces.columns else F.lit(None).cast("timestamp")
     open_end = F.when(ended_at.isNull(), piece["last_ts"]).alias("open_end")
     neighbours = {
@@ -227,7 +169,7 @@ def _merge_pieces(
     if max_gap_seconds is not None:
         continues &= micros_between("_before.open_end", piece["start_ts"]) <= max_gap_seconds * MICROS
     return (
-        gather_spans(pieces, key)
+        spans.gather_spans(pieces, key)
         .withColumns(neighbours)
         .withColumn("_run", F.count_if(~continues).over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*key, SPAN, "_run", *same)

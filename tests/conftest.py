@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from roompulse.operators.timeline import SPAN_ROWS_SETTING
+from roompulse.operators.spans import SPAN_ROWS_SETTING
 from roompulse.session import build_session
 from tests.awkward_fleet import awkward_tables
 from tests.rows import write_tables

@@ -142,10 +142,10 @@ def test_breached_minutes_get_the_higher_risks(spark, larger_sample_dir):
 
 
 def test_forecasts_and_risks_do_not_look_ahead(spark, awkward_dir):
-    moment = at(3_600)
+    moment = at(3_540)
     logs, ranges = read_climate_logs(spark, awkward_dir), read_table(spark, awkward_dir, "comfort_ranges")
     altered = [
-        log.withColumn(name, F.when(F.col("ts") >= moment, F.col(name) + 3).otherwise(F.col(name)))
+        log.withColumn(name, F.when(F.col("ts") >= moment, F.col(name) - 3).otherwise(F.col(name)))
         for log, name in zip(logs, ("temperature", "tempc", "heating"))
     ]
 
