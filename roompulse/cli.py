@@ -4,14 +4,14 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.operators.messages import to_readings
 from roompulse.plans.catalog import jobs
 from roompulse.session import build_session
 from roompulse.sources.dumps import merge_dumps
 from roompulse.sources.sinks import Destination
-from roompulse.sources.tables import read_messages, read_table, stream_table
+from roompulse.sources.tables import read_messages, read_table, stream_table, table_path
 from roompulse.streaming import controller, ingest, rooms, sensors, windows
 from roompulse.streaming.supervision import supervise
 
@@ -52,12 +52,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.kafka:
         backend_log = "kafka", {**servers, "subscribe": args.topic}
     else:
-        backend_log = "parquet", {"path": f"{args.data_dir}/measure_log.parquet*"}
+        backend_log = "parquet", {"path": table_path(args.data_dir, "measure_log")}
 
-    def stream(name: str):
+    def stream(name: str) -> DataFrame:
         return stream_table(spark, args.data_dir, name)
 
-    def ranges():
+    def ranges() -> DataFrame:
         return read_table(spark, args.data_dir, "comfort_ranges")
 
     match args.service:

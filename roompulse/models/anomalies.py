@@ -7,10 +7,11 @@ from roompulse.functions.climate import clamp
 from roompulse.functions.times import seconds_between
 from roompulse.models.regression import fit_huber
 from roompulse.operators.context import with_context
+from roompulse.operators.fleet import peer_differences
 from roompulse.operators.ranks import with_rank
 from roompulse.operators.timeline import Fold, Track
 from roompulse.schemas import MEASURES, REPORT_SECONDS, SENSOR
-from roompulse.sources.folders import saved
+from roompulse.sources.folders import saved, saved_as_table
 
 # What drives each measure: its outdoor counterpart and the equipment that acts on it.
 _INFLUENCES = {"temperature": ("tempc", ["heating", "cooling"]), "humidity": ("outdoor_humidity", ["ventilation"])}
@@ -22,7 +23,7 @@ GLITCH_DEGREES = 5.0
 SYMPTOM_UNITS = {
     "temperature_error": 0.02,
     "humidity_error": 0.05,
-    "temperature_drift": 0.02,
+    "peer_gap": 0.1,
     "glitch_share": 0.005,
     "frozen_share": 0.05,
     "missing_share": 0.05,
@@ -33,12 +34,12 @@ _HALF_TRUST_READINGS = 20
 
 
 def sensor_symptoms(readings: DataFrame, reports: DataFrame, commands: DataFrame) -> DataFrame:
-    """Per sensor, its errors against fleet-wide models of the next reading, and its shares of bad readings."""
+    """Each sensor's errors against fleet-wide models of the next reading, its shares of bad ones, and its bias."""
     previous = Track(SENSOR, {"previous": Fold("last", F.struct("ts", *MEASURES))}, inclusive=False)
     wait = seconds_between("previous.ts", "ts")
     follows = (wait > 0) & (wait <= 2 * REPORT_SECONDS)
     influences = [name for outdoor, equipment in _INFLUENCES.values() for name in (outdoor, *equipment)]
-    steps = saved(
+    steps = saved_as_table(
         with_context(readings, reports, commands, previous).select(
             *SENSOR,
             *MEASURES,
@@ -55,16 +56,17 @@ def sensor_symptoms(readings: DataFrame, reports: DataFrame, commands: DataFrame
         model = fit_huber(steps.where(change.isNotNull()), change, features, threshold=0.5, ridge=1.0, tolerance=1e-3)
         errors[measure] = change - model.prediction()
 
-    temperature_error = clamp(errors["temperature"], GLITCH_DEGREES)
-    return steps.groupBy(*SENSOR).agg(
+    symptoms = steps.groupBy(*SENSOR).agg(
         F.count("*").alias("n_readings"),
-        F.avg(F.abs(temperature_error)).alias("temperature_error"),
+        F.avg(F.abs(clamp(errors["temperature"], GLITCH_DEGREES))).alias("temperature_error"),
         F.avg(F.abs(clamp(errors["humidity"], 20.0))).alias("humidity_error"),
-        F.abs(F.avg(temperature_error)).alias("temperature_drift"),
         F.avg((F.abs(errors["temperature"]) > GLITCH_DEGREES).cast("int")).alias("glitch_share"),
         F.avg((F.col("temperature") == F.col("last_temperature")).cast("int")).alias("frozen_share"),
         (1 - (F.count("temperature") + F.count("humidity")) / (2 * F.count("*"))).alias("missing_share"),
     )
+    # A steady bias cancels out from one reading to the next, and shows only against other sensors.
+    peer_gap = F.abs(F.avg(clamp(F.col("difference"), GLITCH_DEGREES))).alias("peer_gap")
+    return symptoms.join(peer_differences(readings).groupBy(*SENSOR).agg(peer_gap), SENSOR, "left")
 
 
 def anomaly_scores(readings: DataFrame, reports: DataFrame, commands: DataFrame) -> DataFrame:

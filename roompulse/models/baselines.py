@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roompulse.operators.grouped import Groups, map_groups, split_by_size
+from roompulse.operators.grouped import Groups, map_groups
+from roompulse.operators.skew import split_by_size
 from roompulse.schemas import ROOM
 from roompulse.sources.folders import saved
 
@@ -16,7 +17,9 @@ VALUES_PER_TASK = 500_000
 _SLACK = 1e-6
 
 
-def clipped_baselines(readings: DataFrame, deviations: float = 3.0, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+def clipped_baselines(
+    readings: DataFrame, deviations: float = 3.0, values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """Each room's mean (``baseline``) and standard deviation (``spread``) once no value is left to drop.
 
     Readings are first counted by distinct value. A room with at most ``values_per_task`` of those is

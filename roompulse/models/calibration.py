@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.operators.averages import minute_temperatures
-from roompulse.operators.grouped import Groups, map_groups, split_by_size
+from roompulse.operators.grouped import Groups, map_groups
+from roompulse.operators.skew import split_by_size
 from roompulse.schemas import BUILDING, ROOM, SENSOR
 from roompulse.sources.folders import saved
 
@@ -47,7 +48,8 @@ def _solve_in_task(buildings: Groups):
     minute_sizes = np.diff(minute_starts, append=len(codes))
 
     def centred_sums(cells: np.ndarray) -> np.ndarray:
-        return np.bincount(sensor, cells - np.repeat(np.add.reduceat(cells, minute_starts) / minute_sizes, minute_sizes))
+        means = np.add.reduceat(cells, minute_starts) / minute_sizes
+        return np.bincount(sensor, cells - np.repeat(means, minute_sizes))
 
     def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bincount(building, a * b)[building]

@@ -27,13 +27,15 @@ def steps(readings: DataFrame, reports: DataFrame, commands: DataFrame, measure:
     measured = readings.where(F.col(measure).isNotNull()).select("seq", *ROOM, "sensor", "ts", measure)
     # Each value ends one step and starts the next, so one aggregation both pairs values and sheds repeats.
     step_ends = F.explode(F.array("ts", plus_seconds("ts", REPORT_SECONDS)))
-    ending, starting = (F.when(side, F.col("seq")) for side in (F.col("ts") == F.col("end"), F.col("ts") < F.col("end")))
+    ending = F.when(F.col("ts") == F.col("end"), F.col("seq"))
+    starting = F.when(F.col("ts") < F.col("end"), F.col("seq"))
+    at_end = ["room", measure, "tempc", "outdoor_humidity", *EQUIPMENT]
     return (
         with_context(measured, reports, commands)
         .withColumn("end", step_ends)
         .groupBy(*SENSOR, "end")
         .agg(
-            *[F.max_by(name, ending).alias(name) for name in ("room", measure, "tempc", "outdoor_humidity", *EQUIPMENT)],
+            *[F.max_by(name, ending).alias(name) for name in at_end],
             F.max_by(measure, starting).cast("double").alias("previous"),
             F.max_by("room", starting).alias("previous_room"),
         )

@@ -87,7 +87,7 @@ def breach_risks(readings: DataFrame, ranges: DataFrame, reports: DataFrame, tes
         return [margin, F.sqrt(margin), *[drift * sign for drift in _drift_features().values()]]
 
     sides = [(towards(low, -1), F.col("actual") < low), (towards(high, 1), F.col("actual") > high)]
-    examples = [F.struct(F.array(*inputs).alias("inputs"), left.cast("double").alias("label")) for inputs, left in sides]
+    examples = [F.struct(F.array(*inputs).alias("inputs"), left.cast("int").alias("label")) for inputs, left in sides]
     intercept, weights = _fit_logistic(minutes.where(~F.col("is_test")).select(F.inline(F.array(*examples))))
     stays_above, stays_below = (
         1 / (1 + F.exp(sum((value * weight for value, weight in zip(inputs, weights)), F.lit(intercept))))

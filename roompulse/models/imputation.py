@@ -9,13 +9,18 @@ from roompulse.models.regression import fit_huber
 from roompulse.operators.context import with_weather
 from roompulse.operators.spans import gather_spans, with_overlap, within_span
 from roompulse.schemas import DEFAULT_HUMIDITY, REPORT_SECONDS, ROOM
-from roompulse.sources.folders import saved
+from roompulse.sources.folders import saved, saved_as_table
 
 # A sensor's own values help only if they are at most this many seconds away.
 REACH_SECONDS = 60
 
 _PLACEMENT = [*ROOM, "sensor"]
-_NEIGHBOURS = {"before": "lag(known, 1)", "after": "lead(known, 1)", "earlier": "lag(known, 2)", "later": "lead(known, 2)"}
+_NEIGHBOURS = {
+    "earlier": "lag(known, 2)",
+    "before": "lag(known, 1)",
+    "after": "lead(known, 1)",
+    "later": "lead(known, 2)",
+}
 
 
 def estimate_humidity(readings: DataFrame, reports: DataFrame) -> DataFrame:
@@ -24,7 +29,7 @@ def estimate_humidity(readings: DataFrame, reports: DataFrame) -> DataFrame:
     That is a line between the sensor's nearest values, with a learned correction for how they curve; or else
     the room's mean in that minute; or else a learned function of the weather.
     """
-    slots = saved(_slots_with_neighbours(readings))
+    slots = saved_as_table(_slots_with_neighbours(readings))
     line, measured = F.col("line"), F.col("humidity").isNotNull()
     bends = {name: clamp(F.coalesce(name, line) - line, 20.0) for name in _NEIGHBOURS}
     curve = fit_huber(slots.where(measured & line.isNotNull()), F.col("humidity") - line, bends, 0.5, ridge=1.0)
@@ -36,7 +41,9 @@ def estimate_humidity(readings: DataFrame, reports: DataFrame) -> DataFrame:
         room_minutes.where(measured), F.col("humidity"), weather, 5.0, {"intercept": DEFAULT_HUMIDITY}, ridge=1.0
     )
 
-    own = slots.where("has_gap").select(*_PLACEMENT, F.col("ts").alias("slot"), (line + curve.prediction()).alias("own"))
+    own = slots.where("has_gap").select(
+        *_PLACEMENT, F.col("ts").alias("slot"), (line + curve.prediction()).alias("own")
+    )
     shared = room_minutes.select(
         *ROOM, F.col("ts").alias("minute"), F.coalesce("humidity", ambient.prediction()).alias("shared")
     )

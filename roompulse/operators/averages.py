@@ -63,7 +63,9 @@ def at_levels(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     rows = rows.withColumns({name: F.lit("") for name in ROOM[max(depths) :]})
     if len(depths) == 1:
         return rows
-    varying = {ROOM[i]: F.when(F.col("_depth") > i, F.col(ROOM[i])).otherwise("") for i in range(min(depths), max(depths))}
+    varying = {
+        ROOM[i]: F.when(F.col("_depth") > i, F.col(ROOM[i])).otherwise("") for i in range(min(depths), max(depths))
+    }
     return rows.withColumn("_depth", F.explode(F.lit(depths))).withColumns(varying).drop("_depth")
 
 

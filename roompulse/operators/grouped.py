@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from roompulse.sources.folders import saved
-
 
 class Groups:
     """Whole groups lying one after another: group ``g`` is the rows ``starts[g]:ends[g]``."""
@@ -71,15 +69,6 @@ def map_groups(
     return shuffled.sortWithinPartitions("_hash", *key, *order).drop("_hash").mapInArrow(run, schema)
 
 
-def split_by_size(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The groups with at most ``limit`` rows, which suit ``map_groups``, and the larger ones if there are any."""
-    rows = saved(rows)
-    large = saved(rows.groupBy(*key).count().where(F.col("count") > limit))
-    if large.isEmpty():
-        return rows, None
-    return rows.join(large, list(key), "left_anti"), saved(rows.join(large, list(key), "left_semi"))
-
-
 def _group_starts(table: pa.Table, key: Sequence[str]) -> np.ndarray:
     differs = np.zeros(table.num_rows - 1, dtype=bool)
     for name in key:

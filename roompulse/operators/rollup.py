@@ -9,7 +9,7 @@ from roompulse.functions import totals
 from roompulse.functions.times import DAY, HOUR, period_start, utc_date
 from roompulse.schemas import ROOM, ROOM_FIELDS
 from roompulse.sources.folders import new_folder
-from roompulse.sources.versions import VersionedTable
+from roompulse.sources.versions import PartitionedTable
 
 _HOUR_KEY = [*ROOM, "utc_date", "hour_start"]
 _SCHEMA = (
@@ -49,7 +49,7 @@ class HourlyRollup:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, path, _SCHEMA, partition="utc_date")
+        self.table = PartitionedTable(spark, path, _SCHEMA, "utc_date")
 
     def load(self, readings: DataFrame) -> None:
         """Merge, oldest first, the arrival dates after the last finished one.
@@ -65,7 +65,7 @@ class HourlyRollup:
         dates_by_load = staged.groupBy("last_load").agg(F.collect_set(F.col("utc_date").cast("string")))
         for load_date, touched in sorted(dates_by_load.collect()):
             merged = merge_hours(self.table.read(partitions=touched), staged.where(F.col("last_load") == load_date))
-            self.table.commit(merged, (load_date - _EPOCH).days)
+            self.table.replace_partitions(merged, (load_date - _EPOCH).days)
 
     def read(self) -> DataFrame:
         """One row per room and hour, with means in place of the stored totals."""

@@ -7,12 +7,13 @@ No step-by-step replay is needed. A sensor's first attach always succeeds, so it
 building's latest switch is an ``on`` that came after that attach.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import MICROS, floor_div, micros_between, seconds_between
+from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.operators.timeline import Fold, Track, running, runs, with_next_time
 from roompulse.schemas import BUILDING, DEFAULT_HUMIDITY, DEFAULT_TEMPERATURE, EQUIPMENT, REPORT_SECONDS, ROOM, SENSOR
 from roompulse.sources.folders import saved
@@ -34,14 +35,18 @@ def _is_switch() -> Column:
 
 def _to_each_sensor(switches: DataFrame, sensors: DataFrame) -> DataFrame:
     """Join switches to their building's sensors, in lanes so that a large building fills many tasks."""
-    lanes = sensors.groupBy(*BUILDING).agg(F.ceil(F.count("*") / SENSORS_PER_LANE).alias("n_lanes"))
-    n_lanes, key = F.col("n_lanes"), [*BUILDING, "lane"]
-    in_lane = sensors.join(lanes, BUILDING).withColumn("lane", F.pmod(F.xxhash64("sensor"), n_lanes))
-    per_lane = switches.join(lanes, BUILDING).withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    large = crowded_groups(sensors.groupBy(*BUILDING).agg(F.count("*").alias("n")), SENSORS_PER_LANE)
     # The output is far larger than the input, so the partition count must not shrink to suit the input.
     partitions = int(sensors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.drop("n_lanes").repartition(partitions, *key) for side in (per_lane.drop("sensor"), in_lane))
-    return left.join(right, key).drop("lane").withColumn("room", F.lit(None).cast("string"))
+    key, n_lanes = [*BUILDING, "lane"], F.col("n_parts")
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        dealt = with_parts(rows, large, BUILDING, SENSORS_PER_LANE).withColumn("lane", lane)
+        return dealt.drop("n_parts").repartition(partitions, *key)
+
+    in_every_lane = in_lanes(switches.drop("sensor"), F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    in_own_lane = in_lanes(sensors, F.pmod(F.xxhash64("sensor"), n_lanes))
+    return in_every_lane.join(in_own_lane, key).drop("lane").withColumn("room", F.lit(None).cast("string"))
 
 
 def events_per_sensor(control: DataFrame) -> DataFrame:
@@ -51,31 +56,43 @@ def events_per_sensor(control: DataFrame) -> DataFrame:
     return attaches.unionByName(switches).select(*SENSOR, "seq", "ts", "kind", "room")
 
 
-def _judged_orders(control: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attaches and per-sensor switches, each with ``was_on``: the state in which it met the sensor."""
-    position = F.struct("ts", "seq")
-    latest_switch = Fold("last", F.when(_is_switch(), F.struct("kind", position.alias("position"))))
-    events = control.where(_is_attach() | _is_switch()).select("seq", *SENSOR, "ts", "kind", "room")
-    events = running(events, Track(BUILDING, {"switch": latest_switch}, inclusive=False), dense=True)
-    sensors = control.where(_is_attach()).groupBy(*SENSOR).agg(F.min(position).alias("first_attach"))
+def _with_latest_switch(control: DataFrame) -> DataFrame:
+    """Orders with the ``switch`` that their building last received before them."""
+    latest = Fold("last", F.when(_is_switch(), F.struct("kind", F.struct("ts", "seq").alias("position"))))
+    orders = control.where(_is_attach() | _is_switch()).select("seq", *SENSOR, "ts", "kind", "room")
+    return running(orders, Track(BUILDING, {"switch": latest}, inclusive=False), dense=True)
+
+
+def _first_attaches(control: DataFrame) -> DataFrame:
+    return saved(control.where(_is_attach()).groupBy(*SENSOR).agg(F.min(F.struct("ts", "seq")).alias("first_attach")))
+
 
-    was_on = (F.col("switch.kind") == "on") & (F.col("switch.position") > F.col("first_attach"))
-    columns = [*SENSOR, "seq", "ts", "kind", "room", F.coalesce(was_on, F.lit(False)).alias("was_on")]
-    attaches = events.where(_is_attach()).join(sensors, SENSOR)
-    may_matter = (F.col("kind") == "on") | ((F.col("kind") == "off") & (F.col("switch.kind") == "on"))
-    return attaches.select(columns), _to_each_sensor(events.where(may_matter), sensors).select(columns)
+def _was_on() -> Column:
+    """Whether an order met its sensor on."""
+    return F.coalesce((F.col("switch.kind") == "on") & (F.col("switch.position") > F.col("first_attach")), F.lit(False))
+
+
+def obeyed_orders(control: DataFrame) -> DataFrame:
+    """For each sensor, the attaches that it accepted and the switches that flipped it, with ``is_on`` afterwards.
+
+    Only attaches have a ``room``. Operators that take ``orders`` accept these rows or those of ``sensor_changes``.
+    """
+    orders, sensors, turns_on = _with_latest_switch(control), _first_attaches(control), F.col("kind") == "on"
+    attaches = orders.where(_is_attach()).join(sensors, SENSOR).where(~_was_on())
+    may_flip = turns_on | ((F.col("kind") == "off") & (F.col("switch.kind") == "on"))
+    has_room = F.struct("ts", "seq") > F.col("first_attach")
+    flips = _to_each_sensor(orders.where(may_flip), sensors).where(has_room & (turns_on != _was_on()))
+    return attaches.unionByName(flips).select(*SENSOR, "seq", "ts", "kind", "room", turns_on.alias("is_on"))
 
 
 def sensor_changes(control: DataFrame) -> DataFrame:
     """The events that changed a sensor, with their ``kind`` and its ``room`` and ``is_on`` afterwards."""
-    attaches, switches = _judged_orders(control)
-    turns_on = F.col("kind") == "on"
-    obeyed = attaches.where(~F.col("was_on")).unionByName(switches.where(turns_on != F.col("was_on")))
     room_before = Track(SENSOR, {"room_before": Fold("last", F.col("room"))}, inclusive=False)
     return (
-        running(saved(obeyed.drop("was_on")), room_before)
-        .where(~F.col("room").eqNullSafe(F.col("room_before")))
-        .select(*SENSOR, "seq", "ts", "kind", F.coalesce("room", "room_before").alias("room"), turns_on.alias("is_on"))
+        running(saved(obeyed_orders(control)), room_before)
+        .where(_is_switch() | ~F.col("room").eqNullSafe(F.col("room_before")))
+        .withColumn("room", F.coalesce("room", "room_before"))
+        .drop("room_before")
     )
 
 
@@ -88,7 +105,8 @@ def state_intervals(changes: DataFrame) -> DataFrame:
 
 def attaches_while_on(control: DataFrame) -> DataFrame:
     """The attaches that a sensor ignored, with the room it kept and when the same order later succeeded."""
-    attaches = saved(_judged_orders(control)[0])
+    attaches = _with_latest_switch(control).where(_is_attach()).join(_first_attaches(control), SENSOR)
+    attaches = saved(attaches.select(*SENSOR, "seq", "ts", "room", _was_on().alias("was_on")))
     obeyed = ~F.col("was_on")
     kept = running(attaches, Track(SENSOR, {"kept_room": Fold("last", F.when(obeyed, F.col("room")))}))
     resolved = Track([*SENSOR, "room"], {"resolved_ts": Fold("last", F.when(obeyed, F.col("ts")))})
@@ -99,33 +117,33 @@ def attaches_while_on(control: DataFrame) -> DataFrame:
     )
 
 
-def with_sensor_state(readings: DataFrame, changes: DataFrame) -> DataFrame:
+def with_sensor_state(readings: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the sensor's ``attached_room`` and ``is_on`` after all events up to and including each row's ``ts``."""
     state = {"attached_room": Fold("last", F.col("room")), "is_on": Fold("last", F.col("is_on"))}
-    return running(readings, Track(SENSOR, state, source=changes), dense=True).fillna(False, ["is_on"])
+    return running(readings, Track(SENSOR, state, source=orders), dense=True).fillna(False, ["is_on"])
 
 
-def located_readings(readings: DataFrame, changes: DataFrame) -> DataFrame:
+def located_readings(readings: DataFrame, orders: DataFrame) -> DataFrame:
     """The readings of sensors that were on, with the room they were attached to beside the one they named."""
-    located = with_sensor_state(readings.select("seq", *SENSOR, "ts", "room"), changes).where("is_on")
+    located = with_sensor_state(readings.select("seq", *SENSOR, "ts", "room"), orders).where("is_on")
     matches = F.col("room") == F.col("attached_room")
     return located.select(
         "seq", *SENSOR, "ts", F.col("room").alias("reported_room"), "attached_room", matches.alias("room_matches")
     )
 
 
-def readings_while_off(readings: DataFrame, changes: DataFrame) -> DataFrame:
+def readings_while_off(readings: DataFrame, orders: DataFrame) -> DataFrame:
     """The readings that should not exist, because their sensor was ``off`` or ``unattached``."""
     columns = ["seq", *ROOM, "sensor", "ts"]
     reason = F.when(F.col("attached_room").isNull(), "unattached").otherwise("off")
-    silent = with_sensor_state(readings.select(columns), changes).where(~F.col("is_on"))
+    silent = with_sensor_state(readings.select(columns), orders).where(~F.col("is_on"))
     return silent.select(*columns, reason.alias("reason"))
 
 
-def _net_steps(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _net_steps(orders: DataFrame, key: Sequence[str]) -> DataFrame:
     """By how much (``step``) the number of sensors that are on changed at each instant, if at all."""
     step = F.sum(F.when(F.col("is_on"), 1).otherwise(-1)).alias("step")
-    return changes.where(_is_switch()).groupBy(*key, "ts").agg(step).where(F.col("step") != 0)
+    return orders.where(_is_switch()).groupBy(*key, "ts").agg(step).where(F.col("step") != 0)
 
 
 def room_coverage(changes: DataFrame) -> DataFrame:
@@ -136,18 +154,18 @@ def room_coverage(changes: DataFrame) -> DataFrame:
     )
 
 
-def delivery_rates(readings: DataFrame, changes: DataFrame) -> DataFrame:
+def delivery_rates(readings: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct reading times of each sensor while on, against the number that it owed."""
     newest = readings.agg(F.max("ts")).scalar()
     time_left = F.greatest(micros_between("ts", "newest"), F.lit(0))
     signed = F.when(F.col("kind") == "on", time_left).when(F.col("kind") == "off", -time_left).otherwise(0)
     owed = (
-        changes.withColumn("newest", newest)
+        orders.withColumn("newest", newest)
         .groupBy(*SENSOR)
         .agg(F.sum(signed.cast("decimal(20, 0)")).cast("bigint").alias("on_micros"))
     )
     received = (
-        with_sensor_state(readings.select("seq", *SENSOR, "ts"), changes)
+        with_sensor_state(readings.select("seq", *SENSOR, "ts"), orders)
         .where("is_on")
         .groupBy(*SENSOR)
         .agg(F.count_distinct("ts").alias("n_received"))
@@ -162,7 +180,7 @@ def delivery_rates(readings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def outages(readings: DataFrame, changes: DataFrame, longer_than_seconds: int = 3 * REPORT_SECONDS) -> DataFrame:
+def outages(readings: DataFrame, orders: DataFrame, longer_than_seconds: int = 3 * REPORT_SECONDS) -> DataFrame:
     """Gaps between a sensor's readings throughout which it was on."""
     previous = Track(SENSOR, {"last_ts": Fold("max", F.col("ts"))}, inclusive=False)
     switched = {
@@ -170,7 +188,7 @@ def outages(readings: DataFrame, changes: DataFrame, longer_than_seconds: int =
         "switch_ts": Fold("max", F.col("ts")),
     }
     on_throughout = (F.col("on_ts") == F.col("switch_ts")) & (F.col("on_ts") <= F.col("last_ts"))
-    switches = Track(SENSOR, switched, source=_net_steps(changes, SENSOR))
+    switches = Track(SENSOR, switched, source=_net_steps(orders, SENSOR))
     return (
         running(readings.select("seq", *SENSOR, "ts"), previous, switches, dense=True)
         .where((micros_between("last_ts", "ts") > longer_than_seconds * MICROS) & on_throughout)
@@ -209,7 +227,7 @@ def held_settings(changes: DataFrame, reports: DataFrame, commands: DataFrame) -
     )
     weather = _heard(on_periods, reports, BUILDING, ["tempc", "humidity"]).toDF(*SENSOR, "n_reports", "report")
     levels = _heard(on_periods, commands, ROOM, EQUIPMENT).toDF(*SENSOR, "n_commands", "command")
-    counts: Mapping[str, Column] = {name: F.sum(name).alias(name) for name in ("n_reports", "n_commands")}
+    counts = {name: F.sum(name).alias(name) for name in ("n_reports", "n_commands")}
     heard = (
         weather.unionByName(levels, allowMissingColumns=True)
         .groupBy(*SENSOR)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import HOUR, MICROS, round_down
+from roompulse.operators.skew import crowded_groups
 
 SPAN = "_span"
 SPAN_SECONDS = HOUR
@@ -24,10 +25,6 @@ BEFORE, ROW, AFTER = -1, 0, 1
 SPAN_ROWS_SETTING = "spark.roompulse.spanRows"
 SPAN_ROWS = 250_000
 
-# At most this many crowded hours, and as many instants, are cut, which bounds the broadcasts that list
-# them. Any other is processed whole, and holds less than one part in this many of all rows.
-MAX_CROWDED = 100_000
-
 # Cut spans are a multiple of this many microseconds long, which leaves ids free for parts of an instant.
 _GRAIN = 10_000
 _HASH = "_hash"
@@ -47,7 +44,8 @@ class Timeline:
         """Count the rows, and cut further where they crowd: hours by time, and single instants by ``seq``."""
         limit, n = int(rows.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS))), F.count("*")
         width = F.ceil((F.max(AT) - F.min(AT) + 1) / n * limit / _GRAIN) * _GRAIN
-        hours = _most_crowded(self.place(rows).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width")), limit)
+        sizes = self.place(rows).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
+        hours = crowded_groups(sizes, limit)
         if hours is None:
             return self
 
@@ -63,7 +61,7 @@ class Timeline:
             .groupBy(*self.key, SPAN)
             .agg(F.max("n").alias("n"), F.max_by("_peak", "n").alias("_peak"))
         )
-        return replace(by_time, crowded_instants=_most_crowded(instants, limit))
+        return replace(by_time, crowded_instants=crowded_groups(instants, limit))
 
     def place(self, rows: DataFrame, role: int = ROW) -> DataFrame:
         """Add each row's ``SPAN``, ``AT``, ``ROLE`` and ``TIE``."""
@@ -85,15 +83,10 @@ class Timeline:
         return self._shifted(placed, self.crowded_hours, round_down(F.col(AT) - F.col(SPAN), F.col("_width")))
 
     def _shifted(self, placed: DataFrame, crowded: DataFrame, offset: Column) -> DataFrame:
-        matched = placed.join(F.broadcast(crowded), [*self.key, SPAN], "left")
+        matched = placed.join(crowded.drop("n"), [*self.key, SPAN], "left")
         return matched.withColumn(SPAN, F.col(SPAN) + F.coalesce(offset, F.lit(0)))
 
 
-def _most_crowded(counted: DataFrame, limit: int) -> DataFrame | None:
-    found = counted.where(F.col("n") > limit).orderBy(F.desc("n")).limit(MAX_CROWDED).drop("n").toArrow()
-    return counted.sparkSession.createDataFrame(found) if found.num_rows else None
-
-
 def with_overlap(
     rows: DataFrame, look_back: int = 0, look_ahead: int = 0, span_seconds: int = SPAN_SECONDS
 ) -> DataFrame:

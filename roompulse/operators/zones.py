@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.times import MINUTE, plus_seconds
 from roompulse.operators.averages import minute_temperatures
 from roompulse.operators.grouped import Groups, map_groups
+from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.schemas import BUILDING, ROOM
 from roompulse.sources.folders import saved
 
@@ -31,10 +32,15 @@ _TILE = [*BUILDING, "low_block", "high_block"]
 
 def minute_changes(readings: DataFrame) -> DataFrame:
     """How much each room's mean temperature moved (``change``) since the minute just before."""
-    means = minute_temperatures(readings)
-    before = means.select(*ROOM, plus_seconds("ts", MINUTE).alias("ts"), F.col("temperature").alias("before"))
-    change = F.col("temperature") - F.col("before")
-    return means.join(before, [*ROOM, "ts"]).select(*ROOM, "ts", change.alias("change"))
+    signed = F.when(F.col("ts") == F.col("minute"), F.col("temperature")).otherwise(-F.col("temperature"))
+    return (
+        minute_temperatures(readings)
+        .withColumn("minute", F.explode(F.array("ts", plus_seconds("ts", MINUTE))))
+        .groupBy(*ROOM, "minute")
+        .agg(F.sum(signed).alias("change"), F.count("*").alias("n_means"))
+        .where(F.col("n_means") == 2)
+        .select(*ROOM, F.col("minute").alias("ts"), "change")
+    )
 
 
 def room_correlations(readings: DataFrame, rooms_per_block: int = ROOMS_PER_BLOCK) -> DataFrame:
@@ -82,11 +88,11 @@ def _tiles(readings: DataFrame, rooms_per_block: int) -> DataFrame:
     """Each change once for every tile in which its room's block takes part."""
     changes = saved(minute_changes(readings))
     needed = F.greatest(F.count_distinct("room") / rooms_per_block, F.count("*") / ROWS_PER_BLOCK)
-    sizes = changes.groupBy(*BUILDING).agg(F.ceil(needed).alias("n_blocks"))
+    large = crowded_groups(changes.groupBy(*BUILDING).agg(needed.alias("n")), 1)
     return (
-        changes.join(sizes, BUILDING)
-        .withColumn("block", F.pmod(F.xxhash64("room"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        with_parts(changes, large, BUILDING, 1)
+        .withColumn("block", F.pmod(F.xxhash64("room"), F.col("n_parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .select(*_TILE, "block", "room", "ts", "change")
     )

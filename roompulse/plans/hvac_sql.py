@@ -158,7 +158,8 @@ spells AS (
     SELECT {ROOM}, min(minute_start) AS start_ts, max(minute_start) + INTERVAL 60 SECOND AS end_ts, side,
            max(if(side = 'cold', temperature_min - temperature, temperature - temperature_max)) AS worst_gap
     FROM (
-        SELECT *, epoch(minute_start) - 60 * row_number() OVER (PARTITION BY {ROOM}, side ORDER BY minute_start) AS spell
+        SELECT *, epoch(minute_start) / 60
+                  - row_number() OVER (PARTITION BY {ROOM}, side ORDER BY minute_start) AS spell
         FROM outside
     )
     GROUP BY {ROOM}, side, spell

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roompulse.operators import messages, traffic
 from roompulse.operators.control import valid_commands
-from roompulse.sources.folders import new_folder, saved
+from roompulse.sources.folders import new_folder, saved_as_table
 from roompulse.sources.sinks import write_table
 from roompulse.sources.tables import read_table, read_tables
 
@@ -22,7 +22,7 @@ def parse_measures_zero_fill(spark: SparkSession, data_dir: str, output: str | N
     """
     records = messages.decode_envelope(read_table(spark, data_dir, "measure_log"))
     parsed = messages.parse_measure(records, zero_fill=True).withColumn("reason", messages.value_fault())
-    parsed = saved(messages.raw_only_if_rejected(parsed.drop("topic", "payload"), ["msg_key", "msg_value"]))
+    parsed = saved_as_table(messages.raw_only_if_rejected(parsed.drop("topic", "payload"), ["msg_key", "msg_value"]))
     write_table(messages.rejected_records(parsed), output or new_folder(spark, "malformed-values"))
     epoch = F.col("timestamp").alias("epoch_s")
     return parsed.where("is_object").select("seq", "temperature", "humidity", epoch, "n_filled")

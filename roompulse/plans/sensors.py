@@ -7,7 +7,11 @@ from roompulse.operators.context import valid_reports
 from roompulse.plans.inputs import read_commands
 from roompulse.sources.folders import new_folder, saved
 from roompulse.sources.tables import read_table
-from roompulse.sources.versions import VersionedTable
+from roompulse.sources.versions import SnapshotTable
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved(sensors.obeyed_orders(read_table(spark, data_dir, "control_events")))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +26,8 @@ def expand_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every sensor's room and on/off state with validity intervals, superseding any earlier history."""
     history = sensors.state_intervals(_changes(spark, data_dir))
-    table = VersionedTable(spark, output or new_folder(spark, "sensor-history"), history.schema)
-    table.commit(history)
+    table = SnapshotTable(spark, output or new_folder(spark, "sensor-history"), history.schema)
+    table.replace(history)
     return table.read()
 
 
@@ -40,12 +44,12 @@ def sensor_held_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of a running sensor, with the room that the sensor was attached to and the one it named."""
-    return sensors.located_readings(read_table(spark, data_dir, "readings"), _changes(spark, data_dir))
+    return sensors.located_readings(read_table(spark, data_dir, "readings"), _orders(spark, data_dir))
 
 
 def unexpected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from sensors that, by the control log, were off or had no room."""
-    return sensors.readings_while_off(read_table(spark, data_dir, "readings"), _changes(spark, data_dir))
+    return sensors.readings_while_off(read_table(spark, data_dir, "readings"), _orders(spark, data_dir))
 
 
 def room_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +59,9 @@ def room_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its due readings, one every 5 seconds while on, that each sensor delivered."""
-    return sensors.delivery_rates(read_table(spark, data_dir, "readings"), _changes(spark, data_dir))
+    return sensors.delivery_rates(read_table(spark, data_dir, "readings"), _orders(spark, data_dir))
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pauses of more than 15 seconds in the readings of a sensor that stayed on."""
-    return sensors.outages(read_table(spark, data_dir, "readings"), _changes(spark, data_dir))
+    return sensors.outages(read_table(spark, data_dir, "readings"), _orders(spark, data_dir))

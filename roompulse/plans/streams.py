@@ -138,7 +138,8 @@ def stream_route_broker_messages(spark: SparkSession, data_dir: str, output: str
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings stream without the copies that at-least-once delivery adds."""
-    return _appended(ingest.without_redeliveries(stream_table(spark, data_dir, "readings")), output, "distinct_readings")
+    readings = stream_table(spark, data_dir, "readings")
+    return _appended(ingest.without_redeliveries(readings), output, "distinct_readings")
 
 
 def stream_room_tap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

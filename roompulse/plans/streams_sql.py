@@ -33,7 +33,8 @@ STREAM_LATE_ROW_AVERAGES = f"""
 WITH arrivals AS (SELECT *, {period(43_200, "ingest_ts")} AS batch FROM readings),
 cutoffs AS (
     SELECT batch,
-           max(max(ts)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 HOUR AS cutoff
+           max(max(ts)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 1 HOUR AS cutoff
     FROM arrivals GROUP BY batch
 )
 SELECT window_start, window_end, area, building, count(*) AS n_readings, {MEANS}
@@ -78,7 +79,9 @@ SELECT {ROOM}, ts, printf('area/%s/building/%s/room/%s/hvac', {ROOM}) AS topic,
 FROM ({COMMANDS_FOR_SLICES}) WHERE ts <= (SELECT max(ts) FROM measures) - INTERVAL 10 SECOND
 """
 
-STREAM_FIXED_SLICE_COMMANDS = f"SELECT * FROM ({REPLAY_HVAC_COMMANDS}) WHERE ts <= {NEWEST_READING} - INTERVAL 10 SECOND"
+STREAM_FIXED_SLICE_COMMANDS = f"""
+SELECT * FROM ({REPLAY_HVAC_COMMANDS}) WHERE ts <= {NEWEST_READING} - INTERVAL 10 SECOND
+"""
 
 STREAM_COMFORT_ALERTS = f"""
 WITH {MINUTES},

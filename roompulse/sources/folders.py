@@ -33,6 +33,13 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``saved``, but in Parquet: slower to write, but far smaller, and readers can skip columns."""
+    path = new_folder(rows.sparkSession, "saved")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Folder:
     """The few file operations that jobs need besides Spark's readers and writers."""
 
@@ -57,6 +64,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
     def names(self) -> list[str]:
         """What lies directly in the folder, sorted; nothing if it does not exist."""
         if not self.exists():

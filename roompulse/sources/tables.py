@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roompulse.schemas import TABLES
+from roompulse.sources.folders import Folder
 
 # Parsing these costs far more than reading them, so even a small file is worth many tasks.
 _RAW_LOGS = {"measure_log", "broker_log"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
+    """Read one table from a folder of tables."""
     stored = _scan(spark, data_dir, name)
     return _on_all_cores(stored, stored) if name in _RAW_LOGS else stored
 
@@ -24,13 +30,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream: first everything it holds, then each file that is added."""
-    # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-    stream = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = _load(spark, name, "parquet", {"path": table_path(data_dir, name)}, streaming=True)
     return _on_all_cores(stream, _scan(spark, data_dir, name)) if name in _RAW_LOGS else stream
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _load(spark, name, "parquet", {"path": table_path(data_dir, name)}, streaming=False)
+
+
+def _load(spark: SparkSession, name: str, file_format: str, options: Mapping[str, str], streaming: bool) -> DataFrame:
+    """Files with exactly the columns of a table, however they are divided into folders."""
+    if streaming and Folder(spark, options["path"]).is_file():
+        # A stream refuses the plain path of a single file, but takes a pattern that matches it.
+        options = {**options, "path": f"{options['path'][:-1]}[{options['path'][-1]}]"}
+    reader = (spark.readStream if streaming else spark.read).format(file_format).options(**options)
+    return reader.schema(TABLES[name]).load().select([field.split()[0] for field in TABLES[name].split(", ")])
 
 
 def _on_all_cores(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -49,10 +63,9 @@ def read_messages(
     ``options`` go to Spark's reader: ``path`` for files, or ``kafka.bootstrap.servers`` and ``subscribe``.
     A Kafka stream starts at the newest offsets unless they say otherwise.
     """
-    reader = (spark.readStream if streaming else spark.read).format(source_format).options(**options)
-    if source_format == "kafka":
-        return from_kafka_records(reader.load())
-    return reader.schema(TABLES["measure_log"]).load()
+    if source_format != "kafka":
+        return _load(spark, "measure_log", source_format, options, streaming)
+    return from_kafka_records((spark.readStream if streaming else spark.read).format("kafka").options(**options).load())
 
 
 def tail_messages(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Parquet tables that are updated by writing new folders, for clusters without a table format that merges."""
+"""Parquet tables that are updated by adding folders, for clusters without a table format that can merge.
 
-from collections.abc import Collection
+Every update is a numbered version in a folder of its own, which counts once it is marked as finished.
+Readers therefore never see half an update, and a crash never harms what was there. Numbering versions by
+batch or by load makes an update idempotent.
+"""
+
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from roompulse.sources.folders import Folder
 
-_PREFIX = "version="
 _FINISHED = "_FINISHED"
+_WHOLE, _CHANGES = "whole", "changes"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -17,54 +23,111 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-class VersionedTable:
-    """A table whose versions are numbered folders; one counts once it is marked as finished.
-
-    Readers therefore never see half an update, and a crash never harms the version before. Numbering
-    versions by batch or load makes updates idempotent. With a ``partition`` column, a version holds only the
-    partitions that it changed, and the others are read from earlier versions.
-    """
+class _Versions:
+    """Folders named ``<version>_<kind>_<attempt>``. A retry takes a new one, so nothing is ever overwritten."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None):
-        self.spark, self.schema, self.partition = spark, schema, partition
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Folder(spark, path)
-        self._written: list[Folder] = []
-
-    def _folder(self, version: int) -> Folder:
-        return self._root / f"{_PREFIX}{version}"
-
-    def has(self, version: int) -> bool:
-        return (self._folder(version) / _FINISHED).exists()
+        self._marked: set[str] = set()
+        self._written: dict[int, Folder] = {}
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        numbers = [int(name.removeprefix(_PREFIX)) for name in self._root.names() if name.startswith(_PREFIX)]
-        return sorted(filter(self.has, numbers))
-
-    def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version; optionally only some of its partitions."""
-        folders = [self._folder(version) for version in self.versions() if before is None or version < before]
-        if self.partition is None:
-            paths = [folder.path for folder in folders[-1:]]
-        else:
-            newest = {name: folder for folder in folders for name in folder.names() if name.startswith("part=")}
-            wanted = newest if partitions is None else newest.keys() & {f"part={value}" for value in partitions}
-            paths = [f"{newest[name].path}/{name}" for name in wanted]
+        return sorted({**self._finished(_WHOLE), **self._finished(_CHANGES)})
+
+    def _finished(self, kind: str, before: int | None = None) -> dict[int, Folder]:
+        attempts = sorted((int(name.split("_")[0]), name) for name in self._root.names() if f"_{kind}_" in name)
+        for _, name in attempts:
+            if name not in self._marked and (self._root / name / _FINISHED).exists():
+                self._marked.add(name)
+        return {
+            version: self._root / name
+            for version, name in attempts
+            if name in self._marked and (before is None or version < before)
+        }
+
+    def _scan(self, folders: Collection[Folder]) -> DataFrame:
+        paths = [folder.path for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
+        if version not in self.versions():
+            folder = self._root / f"{version}_{kind}_{uuid.uuid4().hex}"
+            rows.write.partitionBy(*partition_by).parquet(folder.path)
+            folder.touch(_FINISHED)
+            self._written[version] = folder
+
+
+class SnapshotTable(_Versions):
+    """A table that each update replaces as a whole."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version."""
+        return self._scan(list(self._finished(_WHOLE, before).values())[-1:])
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store rows as a version, by default the next one. Nothing happens if it is already finished."""
-        version = max(self.versions(), default=-1) + 1 if version is None else version
-        if self.has(version):
-            return
-        folder = self._folder(version)
-        if self.partition is None:
-            rows.write.parquet(folder.path, mode="overwrite")
-            self._written.append(folder)
+        self._write(rows, max(self.versions(), default=-1) + 1 if version is None else version, _WHOLE)
+        # A retried batch may need the snapshot before the last. What this object wrote before that can go.
+        oldest_needed = list(self._finished(_WHOLE))[-2:][0]
+        for superseded in [number for number in self._written if number < oldest_needed]:
+            self._written.pop(superseded).delete()
+
+
+class KeyedTable(SnapshotTable):
+    """A table with one row per key. An upsert writes only its own rows; every so often they are folded in."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 20):
+        super().__init__(spark, path, schema)
+        self.key, self.fold_after = list(key), fold_after
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version."""
+        paths = [folder.path for folder in self._unfolded(before)]
+        if not paths:
+            return super().read(before)
+        changes = self.spark.read.schema(StructType(list(self.schema)).add("version", "long")).parquet(*paths)
+        newest = changes.groupBy(self.key).agg(F.max_by(F.struct(*self.schema.names), "version").alias("row"))
+        return self._merged(super().read(before), newest.select("row.*"))
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert the rows of new keys and replace those of known ones, unless that version is already finished."""
+        if self.versions() and len(self._unfolded(version)) < self.fold_after:
+            self._write(rows.withColumn("version", F.lit(version).cast("bigint")), version, _CHANGES)
         else:
-            by_part = rows.withColumn("part", F.col(self.partition))
-            by_part.write.parquet(folder.path, mode="overwrite", partitionBy="part")
-        folder.touch(_FINISHED)
-        # A retried batch needs the version before the last; older ones that this object wrote can go.
-        while len(self._written) > 2:
-            self._written.pop(0).delete()
+            self.replace(self._merged(self.read(version), rows), version)
+
+    def _unfolded(self, before: int | None) -> list[Folder]:
+        folded = max(self._finished(_WHOLE, before), default=float("-inf"))
+        return [folder for version, folder in self._finished(_CHANGES, before).items() if version > folded]
+
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.join(rows, self.key, "left_anti").unionByName(rows).select(self.schema.names)
+
+
+class PartitionedTable(_Versions):
+    """A table divided by one column. An update replaces the partitions that it has rows for."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
+        super().__init__(spark, path, schema)
+        self.column = column
+
+    def folders(self) -> dict[str, Folder]:
+        """The current folder of each partition, by its value as text."""
+        return {
+            name.removeprefix("part="): folder / name
+            for folder in self._finished(_CHANGES).values()
+            for name in folder.names()
+            if name.startswith("part=")
+        }
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only some of its partitions."""
+        folders = self.folders()
+        return self._scan([folders[value] for value in folders if partitions is None or value in partitions])
+
+    def replace_partitions(self, rows: DataFrame, version: int) -> None:
+        """Store rows as a version. Nothing happens if it is already finished."""
+        self._write(rows.withColumn("part", F.col(self.column)), version, _CHANGES, ["part"])

@@ -1,11 +1,9 @@
 """The control loop for every room, from raw broker messages to published commands.
 
-Slices are anchored, as on a real actuator, so no built-in window describes them. Between micro-batches a
-table holds each room's last command and the totals that are still waiting for their slice to close.
+Slices are anchored, as on a real actuator, so no built-in window describes them. Between micro-batches the
+job remembers each room's last command and the totals that are still waiting for their slice to close.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,17 +13,16 @@ from roompulse.functions.times import MICROS
 from roompulse.operators.control import demand_at_slice_end
 from roompulse.operators.messages import encode_commands, parse_local_measures
 from roompulse.operators.slices import anchored_totals, with_slice_means
-from roompulse.schemas import EQUIPMENT, ROOM, SLICE_SECONDS
+from roompulse.schemas import ROOM, ROOM_FIELDS, SLICE_SECONDS
 from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import VersionedTable
+from roompulse.sources.versions import KeyedTable, SnapshotTable
 from roompulse.streaming.rooms import COMMAND_SCHEMA, COMMANDS, CONTROL_DELAY_SECONDS, continue_commands
-from roompulse.streaming.state import start_with_state
+from roompulse.streaming.state import start_with_state, touched_by
 
 MESSAGE_SCHEMA = f"{COMMAND_SCHEMA}, topic string, payload string"
 
-# A row of the state is either an instant, which has totals, or a room's last command, which has levels.
-_STATE_SCHEMA = f"{COMMAND_SCHEMA}, {totals.TOTALS_FIELDS}"
+_INSTANT_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {totals.TOTALS_FIELDS}"
 _INSTANT = [*ROOM, "ts", *totals.TOTALS]
 
 
@@ -39,29 +36,33 @@ def start_controller(
 
     Other topics and malformed payloads are skipped, as is a measure older than its room's last command.
     """
+    spark = broker_messages.sparkSession
+    published = KeyedTable(spark, destination.path("last_commands"), COMMAND_SCHEMA, ROOM)
+    waiting = SnapshotTable(spark, destination.path("open_slices"), _INSTANT_SCHEMA)
+
+    def step(last_commands: DataFrame, measures: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        candidates = measures.unionByName(waiting.read(before=batch_id))
+        # The newest measure so far is always still waiting, so the job needs no clock of its own.
+        horizon = candidates.agg(F.max(F.unix_micros("ts"))).first()[0] - delay_seconds * MICROS
+        instants = saved(_unpublished(candidates, last_commands))
+        # This may keep instants of a slice that is closing now; the next batch discards them as published.
+        waiting.replace(instants.where(F.unix_micros("ts") > horizon - SLICE_SECONDS * MICROS), batch_id)
+
+        slices = with_slice_means(anchored_totals(instants)).where(F.unix_micros("slice_end") <= horizon)
+        commands, changed = continue_commands(last_commands, saved(demand_at_slice_end(slices, ranges)))
+        return encode_commands(commands), changed
+
     measures = parse_local_measures(broker_messages).withColumns(totals.of_one_reading()).select(_INSTANT)
-    state = VersionedTable(broker_messages.sparkSession, destination.path("controller_state"), _STATE_SCHEMA)
-    return start_with_state(measures, partial(_close_slices, ranges, delay_seconds), state, destination, COMMANDS)
+    return start_with_state(measures, step, published, destination, COMMANDS)
 
 
-def _close_slices(
-    ranges: DataFrame | None, delay_seconds: int, state: DataFrame, measures: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The command messages that new measures make due, and the controller's state after them."""
-    published = state.where(F.col("n_readings").isNull()).select(*ROOM, "ts", *EQUIPMENT)
-    waiting = measures.unionByName(state.where(F.col("n_readings").isNotNull()).select(_INSTANT))
-    # The newest measure so far is always still waiting, so the state needs no clock of its own.
-    horizon = waiting.agg(F.max(F.unix_micros("ts"))).first()[0] - delay_seconds * MICROS
-    instants = saved(
-        waiting.groupBy(*ROOM, "ts")
+def _unpublished(candidates: DataFrame, last_commands: DataFrame) -> DataFrame:
+    """Totals per room and instant, from the end of the room's last published slice onwards."""
+    published_until = touched_by(last_commands, candidates, ROOM).select(*ROOM, F.col("ts").alias("published_until"))
+    return (
+        candidates.groupBy(*ROOM, "ts")
         .agg(*totals.added())
-        .join(published.select(*ROOM, F.col("ts").alias("published_ts")), ROOM, "left")
-        .where(F.col("ts") >= F.coalesce("published_ts", "ts"))
+        .join(published_until, ROOM, "left")
+        .where(F.col("ts") >= F.coalesce("published_until", "ts"))
         .select(_INSTANT)
     )
-    slices = with_slice_means(anchored_totals(instants)).where(F.unix_micros("slice_end") <= horizon)
-    commands, last_commands = continue_commands(published, saved(demand_at_slice_end(slices, ranges)))
-
-    # This may keep instants of a slice that has just closed; the next batch discards them as published.
-    recent = instants.where(F.unix_micros("ts") > horizon - SLICE_SECONDS * MICROS)
-    return encode_commands(commands), recent.unionByName(last_commands, allowMissingColumns=True)

@@ -8,11 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roompulse.functions.times import HOUR, MINUTE, period_number
 from roompulse.session import borrowed_settings
 from roompulse.sources.folders import Folder
-from roompulse.streaming.supervision import drain, stop_all
-
-_STAGED = "_STAGED"
-_LAST_PERIOD = 2**63 - 1
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+from roompulse.sources.versions import PartitionedTable
+from roompulse.streaming.supervision import catch_up, stop_all
 
 
 def replay_by_arrival(
@@ -27,26 +24,27 @@ def replay_by_arrival(
     inbox one at a time, which needs a file system with atomic renames. Calling again resumes the replay.
     """
     spark = rows.sparkSession
-    staging, inbox = Folder(spark, f"{path}/staging"), Folder(spark, f"{path}/inbox")
-    if not (staging / _STAGED).exists():
-        # Dealing out minutes gives every period several files, so that each micro-batch runs on many tasks.
-        dealt = rows.repartition(period_number("ingest_ts", MINUTE))
-        periods = dealt.withColumn("period", period_number("ingest_ts", batch_seconds))
-        periods.write.parquet(staging.path, mode="overwrite", partitionBy="period")
-        # A last batch without rows lets the final watermark close its windows.
-        rows.limit(0).write.parquet((staging / f"period={_LAST_PERIOD}").path)
-        inbox.create()
-        staging.touch(_STAGED)
-    waiting = sorted(int(name.removeprefix("period=")) for name in staging.names() if name.startswith("period="))
-
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
-    with borrowed_settings(spark, _NO_IDLE_BATCHES):
-        queries = start(stream)
+    staging, inbox = PartitionedTable(spark, f"{path}/staging", rows.schema, "period"), Folder(spark, f"{path}/inbox")
+    # Dealing out minutes gives every period several files, so that each micro-batch runs on many tasks.
+    dealt = rows.repartition(period_number("ingest_ts", MINUTE))
+    staging.replace_partitions(dealt.withColumn("period", period_number("ingest_ts", batch_seconds)), version=0)
+    inbox.create()
+
+    # Every state partition writes files in every batch, so a small archive gets no more than it has splits.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(rows.rdd.getNumPartitions(), 1))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with borrowed_settings(spark, settings):
+        queries = start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
     try:
-        for period in waiting:
-            for query in queries:
-                query.processAllAvailable()
-            (staging / f"period={period}").move_to(inbox / str(period))
-        drain(queries)
+        catch_up(queries)
+        for period, folder in sorted(staging.folders().items(), key=lambda item: int(item[0])):
+            folder.move_to(inbox / period)
+            catch_up(queries)
+        # A last batch without rows lets the final watermark close its windows.
+        rows.limit(0).write.parquet((inbox / "end").path, mode="append")
+        catch_up(queries)
     finally:
         stop_all(queries)

@@ -15,8 +15,8 @@ from roompulse.operators.control import hold_levels, with_demand
 from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, MEASURES, ROOM, ROOM_FIELDS, SLICE_SECONDS
 from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import VersionedTable
-from roompulse.streaming.state import start_with_state
+from roompulse.sources.versions import KeyedTable
+from roompulse.streaming.state import start_with_state, touched_by
 from roompulse.streaming.windows import with_lateness
 
 CONTROL_DELAY_SECONDS = 10
@@ -39,9 +39,10 @@ def period_means(readings: DataFrame, seconds: int, delay_seconds: int = CONTROL
 
 
 def continue_commands(last_commands: DataFrame, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The commands for new demand, holding levels from each room's last command; and the last ones after that."""
+    """The commands for new demand, holding levels from each room's last command; and those rooms' new last."""
     columns = [*ROOM, "ts", *EQUIPMENT]
-    both = demand.select(*columns, F.lit(True).alias("is_new")).unionByName(last_commands, allowMissingColumns=True)
+    held = touched_by(last_commands, demand, ROOM)
+    both = demand.select(*columns, F.lit(True).alias("is_new")).unionByName(held, allowMissingColumns=True)
     commands = saved(hold_levels(both))
     return commands.where("is_new").select(columns), latest_state(commands.select(columns), ROOM, ["ts"])
 
@@ -51,10 +52,10 @@ def start_fixed_slice_commands(
 ) -> StreamingQuery:
     """Append a command for every room and fixed slice: the same ones that a replay of the readings gives."""
 
-    def step(last_commands: DataFrame, slices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(last_commands: DataFrame, slices: DataFrame, _batch_id: int) -> tuple[DataFrame, DataFrame]:
         return continue_commands(last_commands, with_demand(slices, ranges))
 
-    state = VersionedTable(readings.sparkSession, destination.path("last_commands"), COMMAND_SCHEMA)
+    state = KeyedTable(readings.sparkSession, destination.path("last_commands"), COMMAND_SCHEMA, ROOM)
     return start_with_state(period_means(readings, SLICE_SECONDS, delay_seconds), step, state, destination, COMMANDS)
 
 
@@ -63,10 +64,9 @@ def start_comfort_alerts(
 ) -> StreamingQuery:
     """Append every change of a room between ``ok``, ``cold`` and ``hot``, judged by its minute means."""
 
-    def step(open_alerts: DataFrame, minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        alerts = saved(status_changes(minutes, ranges, open_alerts))
-        latest = latest_state(alerts.unionByName(open_alerts), ROOM, ["ts"])
-        return alerts, latest.where(F.col("status") != "ok")
+    def step(last_alerts: DataFrame, minutes: DataFrame, _batch_id: int) -> tuple[DataFrame, DataFrame]:
+        alerts = saved(status_changes(minutes, ranges, touched_by(last_alerts, minutes, ROOM)))
+        return alerts, latest_state(alerts, ROOM, ["ts"])
 
-    state = VersionedTable(readings.sparkSession, destination.path("open_alerts"), ALERT_SCHEMA)
+    state = KeyedTable(readings.sparkSession, destination.path("last_alerts"), ALERT_SCHEMA, ROOM)
     return start_with_state(period_means(readings, MINUTE, delay_seconds), step, state, destination, ALERTS)

@@ -10,8 +10,8 @@ from roompulse.operators.sensors import sensor_changes
 from roompulse.schemas import BUILDING, SENSOR, SENSOR_FIELDS
 from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import VersionedTable
-from roompulse.streaming.state import start_with_state
+from roompulse.sources.versions import KeyedTable
+from roompulse.streaming.state import start_with_state, touched_by
 from roompulse.streaming.windows import with_lateness
 
 CHANGE_LOG = "sensor_changes"
@@ -26,9 +26,9 @@ _ARCHIVE_VERSION = -1
 _BEFORE_ALL = -2_208_988_800
 
 
-def current_sensors(spark: SparkSession, destination: Destination) -> VersionedTable:
+def current_sensors(spark: SparkSession, destination: Destination) -> KeyedTable:
     """The table in which ``start_tracker`` keeps each sensor's last change."""
-    return VersionedTable(spark, destination.path("current_sensors"), CHANGE_SCHEMA)
+    return KeyedTable(spark, destination.path("current_sensors"), CHANGE_SCHEMA, SENSOR)
 
 
 def start_tracker(broker_messages: DataFrame, destination: Destination) -> StreamingQuery:
@@ -38,9 +38,9 @@ def start_tracker(broker_messages: DataFrame, destination: Destination) -> Strea
     next, each building's must come in the order of their arrival, as a log has them.
     """
 
-    def step(before: DataFrame, control: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(before: DataFrame, control: DataFrame, _batch_id: int) -> tuple[DataFrame, DataFrame]:
         changes = saved(changes_since(before, control))
-        return changes, latest_state(changes, SENSOR).unionByName(before.join(changes, SENSOR, "left_anti"))
+        return changes, latest_state(changes, SENSOR)
 
     current = current_sensors(broker_messages.sparkSession, destination)
     return start_with_state(parse_control(broker_messages), step, current, destination, CHANGE_LOG)
@@ -51,20 +51,20 @@ def changes_since(states: DataFrame, control: DataFrame) -> DataFrame:
 
     The states are recreated by a short prologue: attach the sensors that are on, switch on, attach the others.
     """
-    affected = states.join(control.select(BUILDING).distinct(), BUILDING, "left_semi")
+    affected = touched_by(states, control, BUILDING)
     attaches = affected.select(
         *SENSOR, "room", F.lit("attach").alias("kind"), F.when(F.col("is_on"), 1).otherwise(3).alias("seq")
     )
     switches = affected.select(*BUILDING, F.lit("on").alias("kind"), F.lit(2).alias("seq")).distinct()
     long_ago = F.timestamp_seconds(F.lit(_BEFORE_ALL))
     prologue = attaches.unionByName(switches, allowMissingColumns=True).withColumn("ts", long_ago)
-    changes = sensor_changes(control.unionByName(prologue))
+    changes = sensor_changes(saved(control.unionByName(prologue)))
     return changes.where(F.col("ts") > long_ago).select(*SENSOR, "seq", "ts", "room", "is_on")
 
 
-def latest_readings(spark: SparkSession, destination: Destination) -> VersionedTable:
+def latest_readings(spark: SparkSession, destination: Destination) -> KeyedTable:
     """The table in which ``start_latest_readings`` keeps each sensor's newest reading."""
-    return VersionedTable(spark, destination.path("latest_readings"), _LATEST_SCHEMA)
+    return KeyedTable(spark, destination.path("latest_readings"), _LATEST_SCHEMA, SENSOR)
 
 
 def start_latest_readings(archive: DataFrame, records: DataFrame, destination: Destination) -> StreamingQuery:
@@ -82,10 +82,11 @@ def start_latest_readings(archive: DataFrame, records: DataFrame, destination: D
         return readings.select(*SENSOR, "room", "ts", "temperature", "humidity", F.lit(origin).alias("origin"), "seq")
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
-        table.commit(newest(readings.unionByName(table.read(before=batch_id))), batch_id)
+        arrived = saved(newest(readings))
+        table.upsert(newest(arrived.unionByName(touched_by(table.read(before=batch_id), arrived, SENSOR))), batch_id)
 
     if not table.versions():
-        table.commit(newest(candidates(archive, "readings")), _ARCHIVE_VERSION)
+        table.replace(newest(candidates(archive, "readings")), _ARCHIVE_VERSION)
     return destination.for_each_batch(candidates(to_readings(records), "measure_log"), "latest", upsert)
 
 

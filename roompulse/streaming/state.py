@@ -6,21 +6,26 @@ instead. The work stays in the JVM, a busy key is spread out as in a batch job,
 operators run in both, a live job cannot drift from its replay.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.sources.folders import saved
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import VersionedTable
+from roompulse.sources.versions import KeyedTable
 
-# From the state and a micro-batch to the rows to append and the next state.
-Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+# From the state, a micro-batch and its number to the rows to append and the state's changed rows.
+Step = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
+
+
+def touched_by(state: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of the state that shares a key with the batch. The rest of the fleet takes no further part."""
+    return state.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
 def start_with_state(
-    rows: DataFrame, step: Step, state: VersionedTable, destination: Destination, name: str
+    rows: DataFrame, step: Step, state: KeyedTable, destination: Destination, name: str
 ) -> StreamingQuery:
     """Run ``step`` on every non-empty micro-batch and append its results to an output.
 
@@ -31,9 +36,9 @@ def start_with_state(
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Even a skipped batch must be computed, since that is when upstream operators commit their state.
         batch = saved(batch)
-        if not state.has(batch_id) and not batch.isEmpty():
-            results, after = step(state.read(before=batch_id), batch)
+        if batch_id not in state.versions() and not batch.isEmpty():
+            results, changed = step(state.read(before=batch_id), batch, batch_id)
             destination.write_batch(results, name, batch_id)
-            state.commit(after, batch_id)
+            state.upsert(changed, batch_id)
 
     return destination.for_each_batch(rows, name, advance)

@@ -34,14 +34,17 @@ def supervise(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lam
         stop_all(queries)
 
 
-def drain(queries: Sequence[StreamingQuery]) -> None:
-    """Process everything that is waiting, then stop. A query may read the output of those before it."""
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Block until the queries have processed everything that is waiting now."""
+    for query in queries:
+        # One call can be answered by a look for new files that began just before the call did.
+        query.processAllAvailable()
+        query.processAllAvailable()
 
-    def catch_up() -> None:
-        for query in queries:
-            query.processAllAvailable()
 
+def drain(queries: Sequence[StreamingQuery]) -> None:
+    """Process everything that is waiting, then stop."""
     with ThreadPoolExecutor(1) as pool:
-        caught_up = pool.submit(catch_up)
+        caught_up = pool.submit(catch_up, queries)
         supervise(queries, until=caught_up.done)
         caught_up.result()

@@ -30,7 +30,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_float64(field.type))
-    actual, expected = (side.sort_by([(field.name, "ascending") for field in exact_first]) for side in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_float64(field.type):

@@ -39,7 +39,7 @@ TRICKY_PAYLOADS = [
     '{"note":"line\nbreak"}',
     '{"note":"\\x"}',
     '{"temperature":1 /* comment */}',
-    '﻿{"temperature":1}',
+    '\ufeff{"temperature":1}',
     '{"pad":"' + "x" * 100_000 + '","temperature":7}',
 ]
 

@@ -72,7 +72,9 @@ def test_room_thermal_models(spark, awkward_dir):
     expected = {}
     for room, steps in grouped(usable, ROOM).items():
         if len(steps) >= 20:
-            inputs = np.array([[1, s["previous"]["temperature"], s["tempc"], s["heating"], s["cooling"]] for s in steps])
+            inputs = np.array(
+                [[1, s["previous"]["temperature"], s["tempc"], s["heating"], s["cooling"]] for s in steps]
+            )
             targets = [step["temperature"] for step in steps]
             weights = np.linalg.lstsq(np.vstack([inputs, np.eye(5)]), [*targets, *TEMPERATURE_WEIGHTS.values()])[0]
             rmse = np.sqrt(np.mean((inputs @ weights - targets) ** 2))
@@ -154,7 +156,8 @@ def test_forecasts_and_risks_do_not_look_ahead(spark, awkward_dir):
         assert moment in found["minute_start"].to_pylist()
         return found
 
-    assert_same_rows(*[up_to_the_moment(forecasts.temperature_forecasts(*side), "predicted") for side in (logs, altered)])
+    predictions = [up_to_the_moment(forecasts.temperature_forecasts(*side), "predicted") for side in (logs, altered)]
+    assert_same_rows(*predictions)
     assert_same_rows(*[up_to_the_moment(forecasts.breach_risks(r, ranges, w), "risk") for r, w, _ in (logs, altered)])
 
 
@@ -208,16 +211,18 @@ def test_as_many_climate_types_as_there_are_different_rooms(spark, temperatures)
 
 def test_faulty_sensors_rank_first_with_their_symptom(spark):
     chance = np.random.default_rng(6)
+    room = 21 + 4 * np.sin(np.arange(100) / 15)
     faults = {
         "frozen": lambda step: {"temperature": 21.0},
         "glitchy": lambda step: {"temperature": 85.0} if step % 10 == 0 else {},
+        "biased": lambda step: {"temperature": chance.normal(room[step] + 3, 0.1)},
         "dry": lambda step: {"humidity": None},
     }
     rows = [
         {
             "sensor": sensor,
             "ts": at(5 * step),
-            "temperature": chance.normal(21, 0.1),
+            "temperature": chance.normal(room[step], 0.1),
             "humidity": chance.normal(50, 0.3),
             **faults.get(sensor, lambda step: {})(step),
         }
@@ -227,6 +232,6 @@ def test_faulty_sensors_rank_first_with_their_symptom(spark):
     scores = anomalies.anomaly_scores(
         table(spark, "readings", rows), table(spark, "weather_reports", []), table(spark, "hvac_log", [])
     )
-    worst = dict(values(scores.where("place <= 3"), "sensor", "main_symptom"))
+    worst = dict(values(scores.where("place <= 4"), "sensor", "main_symptom"))
     assert worst.keys() == faults.keys()
-    assert (worst["frozen"], worst["dry"]) == ("frozen_share", "missing_share")
+    assert (worst["frozen"], worst["biased"], worst["dry"]) == ("frozen_share", "peer_gap", "missing_share")

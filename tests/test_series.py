@@ -65,7 +65,8 @@ def test_tiles_do_not_change_correlations_or_zones(spark, larger_sample_dir):
     readings = read_table(spark, larger_sample_dir, "readings")
     correlations = zones.room_correlations(readings, rooms_per_block=2)
     assert_same_rows(correlations, run_sql(larger_sample_dir, series_sql.ROOM_TEMPERATURE_CORRELATION))
-    assert_same_rows(zones.room_zones(readings, rooms_per_block=2), run_sql(larger_sample_dir, series_sql.THERMAL_ZONES))
+    zoned = zones.room_zones(readings, rooms_per_block=2)
+    assert_same_rows(zoned, run_sql(larger_sample_dir, series_sql.THERMAL_ZONES))
 
 
 def test_a_long_chain_of_links_is_one_zone(spark):
@@ -83,14 +84,16 @@ def test_a_steep_but_steady_climb_has_no_correlation(spark):
 
 
 def test_active_sensor_estimates(spark, larger_sample_dir):
-    seen = run_sql(larger_sample_dir, "SELECT DISTINCT area, building, sensor, ts::DATE AS day FROM readings").to_pylist()
+    sensor_days = "SELECT DISTINCT area, building, sensor, ts::DATE AS day FROM readings"
+    seen = run_sql(larger_sample_dir, sensor_days).to_pylist()
     estimates = records(fleet.approx_active_sensors(spark, larger_sample_dir))
     assert {(row["area"], row["utc_date"]) for row in estimates} == {
         (area, row["day"]) for row in seen for area in (row["area"], "")
     }
     for row in estimates:
         for column, days in (("sensors_1d", 1), ("sensors_7d", 7)):
-            recent = [s for s in seen if row["area"] in ("", s["area"]) and 0 <= (row["utc_date"] - s["day"]).days < days]
+            in_scope = [other for other in seen if row["area"] in ("", other["area"])]
+            recent = [other for other in in_scope if 0 <= (row["utc_date"] - other["day"]).days < days]
             assert row[column] == pytest.approx(len(grouped(recent, SENSOR)), rel=0.05, abs=2)
 
 
@@ -102,7 +105,8 @@ def test_percentile_estimates(spark, awkward, awkward_dir):
         if row[measure] is not None
     ]
     key = [*BUILDING, "utc_date", "measure"]
-    groups, estimates = grouped(measured, key), grouped(records(fleet.approx_climate_percentiles(spark, awkward_dir)), key)
+    groups = grouped(measured, key)
+    estimates = grouped(records(fleet.approx_climate_percentiles(spark, awkward_dir)), key)
     assert estimates.keys() == groups.keys()
     for group, [row] in estimates.items():
         ordered = sorted(item["value"] for item in groups[group])

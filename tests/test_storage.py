@@ -3,12 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from roompulse.plans import averages, averages_sql, hvac, messages, sensors
 from roompulse.sources.dumps import read_dumps, write_dumps
 from roompulse.sources.folders import shared_folder
 from roompulse.sources.tables import read_table
-from roompulse.sources.versions import VersionedTable
+from roompulse.sources.versions import KeyedTable, SnapshotTable
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, values, write_tables
 
@@ -36,7 +37,7 @@ def test_a_new_history_supersedes_the_old(spark, tmp_path):
 def test_hourly_rollup_resumes_and_ignores_loads_that_it_has(spark, awkward_dir, tmp_path):
     expected = run_sql(awkward_dir, averages_sql.MERGE_HOURLY_ROLLUP)
     averages.merge_hourly_rollup(spark, awkward_dir, str(tmp_path))
-    markers = sorted(tmp_path.glob("version=*/_FINISHED"))
+    markers = sorted(tmp_path.glob("*/_FINISHED"))
     for marker in markers[-3:]:
         marker.unlink()
     assert_same_rows(averages.merge_hourly_rollup(spark, awkward_dir, str(tmp_path)), expected)
@@ -47,22 +48,34 @@ def test_hourly_rollup_resumes_and_ignores_loads_that_it_has(spark, awkward_dir,
 
 
 def test_a_failed_commit_leaves_the_last_version_in_force(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "id bigint")
-    stored.commit(spark.range(1))
+    stored = SnapshotTable(spark, str(tmp_path), "id bigint")
+    stored.replace(spark.range(1))
     with pytest.raises(Exception, match="disk full"):
-        stored.commit(spark.range(5).selectExpr("if(id = 3, raise_error('disk full'), id) AS id"))
+        stored.replace(spark.range(5).selectExpr("if(id = 3, raise_error('disk full'), id) AS id"))
     assert values(stored.read(), "id") == [(0,)]
 
 
 def test_a_table_prunes_only_the_versions_that_it_wrote_itself(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), "id bigint").commit(spark.range(1))
-    stored = VersionedTable(spark, str(tmp_path), "id bigint")
+    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    stored = SnapshotTable(spark, str(tmp_path), "id bigint")
     for size in range(2, 6):
-        stored.commit(spark.range(size))
+        stored.replace(spark.range(size))
     assert stored.versions() == [0, 3, 4]
     assert (stored.read(before=4).count(), stored.read().count()) == (4, 5)
 
 
+def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_path):
+    stored, expected = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], fold_after=2), {}
+    for version in range(8):
+        earlier = dict(expected)
+        for value in (version, -1):
+            stored.upsert(spark.range(version % 3, version % 3 + 2).withColumn("value", F.lit(value)), version)
+        expected.update({version % 3: version, version % 3 + 1: version})
+        assert values(stored.read(), "id", "value") == sorted(expected.items())
+        assert values(stored.read(before=version), "id", "value") == sorted(earlier.items())
+    assert stored.versions() == [3, 4, 5, 6, 7]
+
+
 def test_dumps_keep_every_value(spark, awkward_dir, tmp_path):
     log = read_table(spark, awkward_dir, "broker_log")
     write_dumps(log, str(tmp_path / "dumps"))

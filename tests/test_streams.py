@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from roompulse.operators.averages import LONG_WINDOW, SHORT_WINDOW
 from roompulse.operators.context import latest_state
+from roompulse.operators.messages import parse_local_measures
 from roompulse.plans import streams, streams_sql
 from roompulse.schemas import SENSOR
 from roompulse.session import CLUSTER_STATE, borrowed_settings
 from roompulse.sources.folders import Folder
 from roompulse.sources.sinks import Destination
-from roompulse.sources.tables import stream_table
+from roompulse.sources.tables import read_messages, read_table, stream_table
 from roompulse.streaming import ingest, sensors, windows
 from roompulse.streaming.replay import replay_by_arrival
 from roompulse.streaming.supervision import drain, start_together, supervise
@@ -100,6 +101,31 @@ def test_archive_and_quarantine_together_are_the_whole_log(spark, awkward, awkwa
     assert (tmp_path / ingest.ARCHIVE / "utc_date=2024-02-29").is_dir()
 
 
+def test_the_bridge_feeds_the_archive(spark, awkward_dir, tmp_path):
+    streams.stream_bridge_and_land(spark, awkward_dir, str(tmp_path))
+    landed, destination = {"path": str(tmp_path / ingest.BACKEND_LOG)}, Destination(str(tmp_path))
+    drain([ingest.start_archive(read_messages(spark, "parquet", landed), destination)])
+
+    archived = destination.read(spark, ingest.ARCHIVE, ingest.ARCHIVE_SCHEMA).withColumn("ts", F.col("ingest_ts"))
+    sent = parse_local_measures(read_table(spark, awkward_dir, "broker_log"))
+    assert_same_rows(archived.select(sent.columns), sent)
+
+
+@pytest.mark.parametrize(
+    ("job", "seconds", "due", "column", "expected"),
+    [
+        (streams.stream_room_sessions, [0, 60, 120.000001, 130], 130 + 3_660, "last_ts", [60, 130]),
+        (streams.stream_silent_sensors, [0, 30, 60.000001, 70], 70 + 40, "last_ts", [30, 70]),
+        (streams.stream_fixed_slice_commands, [4.999999, 5], 10 + 10, "ts", [5, 10]),
+    ],
+)
+def test_gaps_and_deadlines_include_their_ends(spark, tmp_path, job, seconds, due, column, expected):
+    write_tables(tmp_path, {"readings": [{"ts": at(second)} for second in seconds], "comfort_ranges": []})
+    for newest, emitted in ((due - 0.001, expected[:-1]), (due, expected)):
+        data_dir = write_tables(tmp_path, {"readings": [{"building": "other", "ts": at(newest)}]})
+        assert values(job(spark, data_dir, str(tmp_path)), column) == [(second,) for second in emitted]
+
+
 def test_routed_tables_are_typed(spark, tmp_path):
     log = [
         {"topic": "room/1/sensor/2/measure", "payload": '{"temperature":20.5}'},
@@ -151,7 +177,8 @@ def test_copies_are_recognised_after_a_restart(spark, awkward, tmp_path):
 
 def test_tail_shows_only_what_arrives_and_can_be_read_while_running(spark, tmp_path, capsys):
     def publish(seq, temperature):
-        write_tables(tmp_path, {"measure_log": [{"seq": seq, "msg_key": KEY, "msg_value": b'{"temperature":%r}' % temperature}]})
+        record = {"seq": seq, "msg_key": KEY, "msg_value": b'{"temperature":%r}' % temperature}
+        write_tables(tmp_path, {"measure_log": [record]})
 
     publish(1, 11.25)
     destination = Destination(str(tmp_path / "output"))

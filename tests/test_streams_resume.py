@@ -33,14 +33,15 @@ def undo_last_commits(output: Path, including_state: bool) -> None:
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
         if including_state:
-            for marker in output.glob(f"*/version={last}/_FINISHED"):
+            for marker in output.glob(f"*/{last}_*/_FINISHED"):
                 marker.unlink()
 
 
 def run_with_interruptions(spark, job, tables, folder: Path):
     data_dir, output = folder / "data", folder / "output"
     # A clock that shows 1970 would make its record late in any delivery but the first.
-    tables = {**tables, "measure_log": [row for row in tables["measure_log"] if b": 7 " not in (row["msg_value"] or b"")]}
+    timely = [row for row in tables["measure_log"] if b'"timestamp": 7 ' not in (row["msg_value"] or b"")]
+    tables = {**tables, "measure_log": timely}
     streamed = dict(STREAMED_BY)
     if job is streams.stream_upsert_latest_readings:
         del streamed["readings"]

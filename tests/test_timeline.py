@@ -33,7 +33,8 @@ def histories(rows, backward=False):
     return grouped(sorted(rows, key=lambda row: (row["ts"], row["seq"]), reverse=backward), ["room"]).values()
 
 
-@pytest.mark.parametrize(("backward", "inclusive", "dense"), [(False, True, True), (True, False, True), (False, False, False)])
+@pytest.mark.parametrize("backward", [False, True])
+@pytest.mark.parametrize(("inclusive", "dense"), [(True, True), (False, True), (False, False)])
 def test_running_folds(spark, commands, backward, inclusive, dense):
     expected = []
     for history in histories(commands, backward):
@@ -77,7 +78,8 @@ def test_runs_continue_across_spans(spark, commands):
         stretches = [list(rows) for _, rows in groupby(history, key=lambda row: row["heating"])]
         for rows, following in zip(stretches, [*stretches[1:], None]):
             next_ts = following and following[0]["ts"]
-            expected.append({"start_seq": rows[0]["seq"], "last_ts": rows[-1]["ts"], "n_rows": len(rows), "next_ts": next_ts})
+            run = {"start_seq": rows[0]["seq"], "last_ts": rows[-1]["ts"], "n_rows": len(rows), "next_ts": next_ts}
+            expected.append(run)
 
     result = runs(table(spark, "hvac_log", commands), ROOM, ["heating"]).select(*expected[0]).orderBy("start_seq")
     assert records(result) == sorted(expected, key=lambda run: run["start_seq"])
@@ -89,7 +91,8 @@ def test_groups_reach_kernels_whole_and_sorted(spark, commands):
 
     by_instant = grouped(commands, ["room", "ts"]).values()
     with borrowed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "600"}):
-        result = map_groups(table(spark, "hvac_log", commands), ["room", "ts"], ["seq"], first_and_size, ["seq"], "size int")
+        log = table(spark, "hvac_log", commands)
+        result = map_groups(log, ["room", "ts"], ["seq"], first_and_size, ["seq"], "size int")
         found = values(result, "seq", "size")
     assert found == sorted((min(row["seq"] for row in rows), len(rows)) for rows in by_instant)
 
@@ -110,7 +113,8 @@ def test_anchored_slices_of_rooms_that_never_pause(spark):
             slices[-1].append(instant)
         expected += [(room, (rows[0] - at(0)).total_seconds(), len(rows)) for rows in slices]
 
-    readings = table(spark, "readings", [{"room": room, "ts": at(s)} for room, seconds in times.items() for s in seconds])
+    rows = [{"room": room, "ts": at(second)} for room, seconds in times.items() for second in seconds]
+    readings = table(spark, "readings", rows)
     assert values(slice_means(readings, "anchored"), "room", "slice_start", "n_readings") == sorted(expected)
 
 

@@ -19,7 +19,8 @@ def test_a_building_weights_readings_not_rooms(spark):
         {"room": "2", "ts": at(105), "temperature": 30.0, "humidity": 60.0},
     ]
     result = averages.window_averages(table(spark, "readings", rows), windows=[SHORT_WINDOW])
-    means = {(room, start): rest for room, start, *rest in values(result, "room", "window_start", "temperature", "humidity")}
+    found = values(result, "room", "window_start", "temperature", "humidity")
+    means = {(room, start): rest for room, start, *rest in found}
     assert len(means) == 7 + 5 + 7
     assert [means["1", start] for start in (94, 96, 102)] == [[20, 40], [21, 40], [22, None]]
     assert [means["", start] for start in (92, 100, 104)] == [[20, 40], [24, 50], [26, 60]]
@@ -80,7 +81,8 @@ def test_a_sensor_moves_only_while_off(spark):
         (7, 8, "2", False),
         (8, None, "2", True),
     ]
-    assert values(sensors.attaches_while_on(log), "ts", "wanted_room", "kept_room", "resolved_ts") == [(5, "3", "2", None)]
+    ignored = sensors.attaches_while_on(log)
+    assert values(ignored, "ts", "wanted_room", "kept_room", "resolved_ts") == [(5, "3", "2", None)]
 
 
 def test_a_switch_reaches_every_sensor_of_a_large_building_once(spark):
@@ -92,7 +94,10 @@ def test_a_switch_reaches_every_sensor_of_a_large_building_once(spark):
 
 
 def test_residuals_start_from_the_defaults(spark):
-    readings = [{"ts": at(0), "temperature": 22.0, "humidity": 50.0}, {"ts": at(5), "temperature": 20.0, "humidity": 55.0}]
+    readings = [
+        {"ts": at(0), "temperature": 22.0, "humidity": 50.0},
+        {"ts": at(5), "temperature": 20.0, "humidity": 55.0},
+    ]
     residuals = context.with_residuals(
         table(spark, "readings", readings),
         table(spark, "weather_reports", [{"ts": at(5), "tempc": 10.0, "humidity": 70.0}, {"ts": at(5), "tempc": 99.0}]),
