@@ -54,8 +54,9 @@ def room_thermal_models(
         (F.col("previous_room") == F.col("room")) & (F.abs(F.col("temperature") - F.col("previous")) <= max_jump)
     )
     inputs = [F.lit(1.0), *[F.col(name).cast("double") for name in ("previous", "tempc", "heating", "cooling")]]
-    error = F.col("temperature") - sum(value * weight for value, weight in zip(inputs, TEMPERATURE_WEIGHTS.values()))
-    products = [F.sum(a * b) for a, b in combinations_with_replacement([*inputs, error], 2)]
+    # Fitting the change rather than the temperature keeps the sums small, so the error does not cancel out.
+    change = F.col("temperature") - F.col("previous")
+    products = [F.sum(a * b) for a, b in combinations_with_replacement([*inputs, change], 2)]
     solve = F.pandas_udf(_solve_rooms, ", ".join(f"{name} double" for name in [*TEMPERATURE_WEIGHTS, "rmse"]))
     return (
         usable.groupBy(*ROOM)
@@ -71,10 +72,12 @@ def _solve_rooms(products: pd.Series) -> pd.DataFrame:
     rows, columns = np.triu_indices(size + 1)
     gram = np.zeros((len(products), size + 1, size + 1))
     gram[:, rows, columns] = gram[:, columns, rows] = np.stack(products.to_numpy())
-    shifts = solve_scaled(gram[:, :size, :size] + np.eye(size), gram[:, :size, size])
-    residual = np.column_stack([-shifts, np.ones(len(shifts))])
+    no_change = np.array([name == "w_previous" for name in TEMPERATURE_WEIGHTS], dtype=float)
+    prior = list(TEMPERATURE_WEIGHTS.values()) - no_change
+    weights = solve_scaled(gram[:, :size, :size] + np.eye(size), gram[:, :size, size] + prior)
+    residual = np.column_stack([-weights, np.ones(len(weights))])
     squared_error = np.maximum(np.einsum("ni,nij,nj->n", residual, gram, residual), 0)
-    fits = pd.DataFrame(shifts + list(TEMPERATURE_WEIGHTS.values()), columns=list(TEMPERATURE_WEIGHTS))
+    fits = pd.DataFrame(weights + no_change, columns=list(TEMPERATURE_WEIGHTS))
     return fits.assign(rmse=np.sqrt(squared_error / gram[:, 0, 0]))
 
 

@@ -54,7 +54,7 @@ def with_context(
     rows: DataFrame, reports: DataFrame, commands: DataFrame, *more: Track, dense: bool = True
 ) -> DataFrame:
     """``with_weather`` and ``with_hvac``, and any ``more`` tracks, in a single shuffle of the rows."""
-    return _with_defaults(running(rows, _weather_track(reports), _command_track(commands), *more, dense=dense))
+    return _with_defaults(running(rows, _command_track(commands), *more, _weather_track(reports), dense=dense))
 
 
 def with_residuals(readings: DataFrame, reports: DataFrame, commands: DataFrame) -> DataFrame:

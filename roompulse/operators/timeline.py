@@ -6,7 +6,6 @@ with a row or two per key and span, and only that summary is ever sorted by key
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,25 +66,25 @@ def running(
         return timeline.place(frame, role).withColumns({name: fold.value for name, fold in folds.items()})
 
     own = placed(rows, {n: fold for track in tracks if track.source is None for n, fold in track.folds.items()}, ROW)
-    frames = [own]
-    for track in tracks:
+    merged = own
+    for number, track in enumerate(tracks):
         if track.source is None:
-            frames.append(_carried_in(own, track))
+            helpers = _carried_in(own, track)
         else:
             updates = placed(track.source, track.folds, BEFORE if track.inclusive else AFTER)
-            frames.append(updates.select(*track.key, SPAN, AT, ROLE, TIE, *track.folds))
-            frames.append(_carried_in(updates, track, readers=own))
+            helpers = updates.select(*track.key, SPAN, AT, ROLE, TIE, *track.folds)
+            helpers = helpers.unionByName(_carried_in(updates, track, readers=own), allowMissingColumns=True)
+        merged = merged.unionByName(helpers.withColumn("_track", F.lit(number)), allowMissingColumns=True)
 
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).repartition(*shared, SPAN)
-    sorted_by = None
-    for track in tracks:
+    merged, sorted_by = merged.repartition(*shared, SPAN), None
+    for number, track in enumerate(tracks):
         if track.key != sorted_by:
             merged, sorted_by = spans.with_sort_hash(merged, track.key), track.key
         so_far = spans.within_span(track.key).orderBy(AT, ROLE, TIE)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if track.inclusive else -1)
         merged = merged.withColumns({name: fold.in_order(name).over(so_far) for name, fold in track.folds.items()})
-    added = [name for track in tracks for name in track.folds if name not in rows.columns]
-    return merged.where(F.col(ROLE) == ROW).select(*rows.columns, *added)
+        merged = merged.where(~F.col("_track").eqNullSafe(number))
+    return merged.select(*rows.columns, *[name for track in tracks for name in track.folds if name not in rows.columns])
 
 
 def _carried_in(updates: DataFrame, track: Track, readers: DataFrame | None = None) -> DataFrame:

@@ -25,13 +25,13 @@ def replay_by_arrival(
     """
     spark = rows.sparkSession
     staging, inbox = PartitionedTable(spark, f"{path}/staging", rows.schema, "period"), Folder(spark, f"{path}/inbox")
+    # Every partition costs files in every batch, so a small archive gets no more than it has splits.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(rows.rdd.getNumPartitions(), 1))
     # Dealing out minutes gives every period several files, so that each micro-batch runs on many tasks.
-    dealt = rows.repartition(period_number("ingest_ts", MINUTE))
+    dealt = rows.repartition(partitions, period_number("ingest_ts", MINUTE))
     staging.replace_partitions(dealt.withColumn("period", period_number("ingest_ts", batch_seconds)), version=0)
     inbox.create()
 
-    # Every state partition writes files in every batch, so a small archive gets no more than it has splits.
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(rows.rdd.getNumPartitions(), 1))
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",

@@ -124,7 +124,7 @@ def _readings(chance: random.Random) -> list[dict]:
 
 def _commands(chance: random.Random) -> list[dict]:
     def level() -> int | None:
-        return chance.choices([0, 1, 2, -2, None, 99], [40, 12, 3, 2, 1, 1])[0]
+        return chance.choices([0, 1, 2, -2, None, 99, 2**31 - 1], [40, 12, 3, 2, 1, 0.5, 0.5])[0]
 
     rows = [{**_event(chance), "heating": level(), "cooling": level(), "ventilation": level()} for _ in range(900)]
     extreme = {**_event(chance), "room": "plant", "heating": 2**31 - 1, "cooling": -(2**31), "ventilation": 0}

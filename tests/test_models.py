@@ -1,6 +1,7 @@
 """Learned models against direct solutions, or by their accuracy on data that they have not seen."""
 
 from datetime import timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from roompulse.plans.inputs import read_climate_logs
 from roompulse.schemas import ROOM, SENSOR
 from roompulse.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, grouped, minute_means, points, records, table, values
+from tests.rows import at, grouped, minute_means, points, records, table, values, write_tables
 
 IN_TASK_AND_ACROSS_TASKS = pytest.mark.parametrize("rows_per_task", [10**6, 100])
 
@@ -63,24 +64,39 @@ def steps_of(data_dir: str, measure: str) -> list[dict]:
     ]
 
 
-def test_room_thermal_models(spark, awkward_dir):
+def exact_ridge(inputs: list[list[float]], targets: list[float], prior: list[float]) -> list[float]:
+    """The weights and the root mean squared error, by elimination in rational numbers."""
+    exact = np.vectorize(Fraction, otypes=[object])
+    inputs, targets, size = exact(inputs), exact(targets), len(prior)
+    system = np.column_stack([inputs.T @ inputs + exact(np.eye(size)), inputs.T @ targets + exact(prior)])
+    for i in range(size):
+        pivot = system[i] / system[i, i]
+        system -= np.outer(system[:, i], pivot)
+        system[i] = pivot
+    errors = inputs @ system[:, -1] - targets
+    return [*map(float, system[:, -1]), float(errors @ errors / len(errors)) ** 0.5]
+
+
+@pytest.mark.parametrize("strong_level", [2, 2**31 - 1])
+def test_room_thermal_models(spark, awkward, tmp_path, strong_level):
+    commands = [
+        {**row, **{name: strong_level for name in ("heating", "cooling") if row[name] == 2}}
+        for row in awkward["hvac_log"]
+    ]
+    data_dir = write_tables(tmp_path, {**awkward, "hvac_log": commands})
     usable = [
         step
-        for step in steps_of(awkward_dir, "temperature")
+        for step in steps_of(data_dir, "temperature")
         if step["room"] == step["previous"]["room"] and abs(step["temperature"] - step["previous"]["temperature"]) <= 10
     ]
     expected = {}
     for room, steps in grouped(usable, ROOM).items():
         if len(steps) >= 20:
-            inputs = np.array(
-                [[1, s["previous"]["temperature"], s["tempc"], s["heating"], s["cooling"]] for s in steps]
-            )
-            targets = [step["temperature"] for step in steps]
-            weights = np.linalg.lstsq(np.vstack([inputs, np.eye(5)]), [*targets, *TEMPERATURE_WEIGHTS.values()])[0]
-            rmse = np.sqrt(np.mean((inputs @ weights - targets) ** 2))
-            expected[room] = pytest.approx((len(steps), *weights, rmse), abs=1e-8)
-
-    result = models.fit_room_thermal_models(spark, awkward_dir)
+            inputs = [[1, s["previous"]["temperature"], s["tempc"], s["heating"], s["cooling"]] for s in steps]
+            fit = exact_ridge(inputs, [step["temperature"] for step in steps], list(TEMPERATURE_WEIGHTS.values()))
+            expected[room] = pytest.approx((len(steps), *fit), abs=1e-8)
+
+    result = models.fit_room_thermal_models(spark, data_dir)
     assert expected
     assert {row[:3]: row[3:] for row in values(result, *result.columns)} == expected
 
