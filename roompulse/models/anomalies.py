@@ -53,7 +53,7 @@ def sensor_symptoms(readings: DataFrame, reports: DataFrame, commands: DataFrame
         change = F.col(measure) - last
         features = {name: clamp(F.col(name), 20) for name in equipment}
         features["outdoor_gap"] = clamp(F.col(outdoor) - last, 40.0)
-        model = fit_huber(steps.where(change.isNotNull()), change, features, threshold=0.5, ridge=1.0, tolerance=1e-3)
+        model = fit_huber(steps.where(change.isNotNull()), change, features, threshold=0.5, ridge=1.0)
         errors[measure] = change - model.prediction()
 
     symptoms = steps.groupBy(*SENSOR).agg(

@@ -35,10 +35,15 @@ def estimate_humidity(readings: DataFrame, reports: DataFrame) -> DataFrame:
     curve = fit_huber(slots.where(measured & line.isNotNull()), F.col("humidity") - line, bends, 0.5, ridge=1.0)
 
     room_minutes = slots.groupBy(*ROOM, period_start("ts", MINUTE).alias("ts")).agg(F.avg("humidity").alias("humidity"))
-    room_minutes = saved(with_weather(room_minutes, reports, dense=False))
+    room_minutes = saved(with_weather(saved(room_minutes), reports, dense=False))
     weather = {name: clamp(F.col(name).cast("double"), 100.0) for name in ("outdoor_humidity", "tempc")}
     ambient = fit_huber(
-        room_minutes.where(measured), F.col("humidity"), weather, 5.0, {"intercept": DEFAULT_HUMIDITY}, ridge=1.0
+        room_minutes.where(measured),
+        F.col("humidity"),
+        weather,
+        threshold=10.0,
+        start={"intercept": DEFAULT_HUMIDITY},
+        ridge=1.0,
     )
 
     own = slots.where("has_gap").select(

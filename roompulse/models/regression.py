@@ -40,7 +40,7 @@ def fit_huber(
     threshold: float = 1.0,
     start: Mapping[str, float] | None = None,
     ridge: float = 0.0,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-3,
 ) -> LinearModel:
     """Minimise a loss that is quadratic in errors up to ``threshold`` and linear beyond it.
 

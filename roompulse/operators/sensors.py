@@ -34,8 +34,12 @@ def _is_switch() -> Column:
 
 
 def _to_each_sensor(switches: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Join switches to their building's sensors, in lanes so that a large building fills many tasks."""
+    """Join switches to their building's sensors. A large building is split into lanes, to fill many tasks."""
+    switches = switches.drop("sensor").withColumn("room", F.lit(None).cast("string"))
     large = crowded_groups(sensors.groupBy(*BUILDING).agg(F.count("*").alias("n")), SENSORS_PER_LANE)
+    if large is None:
+        return switches.join(sensors, BUILDING)
+
     # The output is far larger than the input, so the partition count must not shrink to suit the input.
     partitions = int(sensors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key, n_lanes = [*BUILDING, "lane"], F.col("n_parts")
@@ -44,9 +48,8 @@ def _to_each_sensor(switches: DataFrame, sensors: DataFrame) -> DataFrame:
         dealt = with_parts(rows, large, BUILDING, SENSORS_PER_LANE).withColumn("lane", lane)
         return dealt.drop("n_parts").repartition(partitions, *key)
 
-    in_every_lane = in_lanes(switches.drop("sensor"), F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    in_own_lane = in_lanes(sensors, F.pmod(F.xxhash64("sensor"), n_lanes))
-    return in_every_lane.join(in_own_lane, key).drop("lane").withColumn("room", F.lit(None).cast("string"))
+    in_every_lane = in_lanes(switches, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return in_every_lane.join(in_lanes(sensors, F.pmod(F.xxhash64("sensor"), n_lanes)), key).drop("lane")
 
 
 def events_per_sensor(control: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ SPAN_ROWS = 250_000
 
 # Cut spans are a multiple of this many microseconds long, which leaves ids free for parts of an instant.
 _GRAIN = 10_000
+# A crowded instant is divided into this many segments of equal size, and each of those into equal ranges.
+_SEGMENTS = 16
+_IDS_PER_SEGMENT = _GRAIN // (_SEGMENTS + 2)
+
 _HASH = "_hash"
 
 
@@ -45,33 +49,36 @@ class Timeline:
         limit, n = int(rows.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS))), F.count("*")
         width = F.ceil((F.max(AT) - F.min(AT) + 1) / n * limit / _GRAIN) * _GRAIN
         sizes = self.place(rows).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
-        hours = crowded_groups(sizes, limit)
-        if hours is None:
+        by_time = replace(self, crowded_hours=crowded_groups(sizes, limit))
+        if by_time.crowded_hours is None:
             return self
-
-        by_time = replace(self, crowded_hours=hours)
-        parts = F.least(F.ceil(n / limit), F.lit(_GRAIN - 3))
-        peak = F.struct(F.col(AT), F.min(TIE).alias("low"), F.max(TIE).alias("high"), parts.alias("parts"))
-        instants = (
-            by_time._by_time(rows, ROW)
-            .where(F.col("_width").isNotNull())
-            .groupBy(*self.key, SPAN, AT)
-            .agg(n.alias("n"), peak.alias("_peak"))
-            .where(F.col("n") > limit)
-            .groupBy(*self.key, SPAN)
-            .agg(F.max("n").alias("n"), F.max_by("_peak", "n").alias("_peak"))
-        )
-        return replace(by_time, crowded_instants=crowded_groups(instants, limit))
+        return replace(by_time, crowded_instants=by_time._peaks(rows, limit))
+
+    def _peaks(self, rows: DataFrame, limit: int) -> DataFrame | None:
+        """Each span's most crowded instant, if it has one, with the quantiles of the tie-breaker there."""
+        span = [*self.key, SPAN]
+        in_crowded_hours = self._by_time(rows, ROW).where(F.col("_width").isNotNull()).select(*span, AT, TIE)
+        instants = in_crowded_hours.groupBy(*span, AT).count().where(F.col("count") > limit)
+        fullest = instants.groupBy(span).agg(F.max("count").alias("n"), F.max_by(AT, "count").alias("_peak"))
+        peaks = crowded_groups(fullest, limit)
+        if peaks is None:
+            return None
+        at_peaks = in_crowded_hours.join(peaks, span).where(F.col(AT) == F.col("_peak"))
+        cuts = F.percentile_approx(TIE, [i / _SEGMENTS for i in range(_SEGMENTS + 1)], 1_000).alias("_cuts")
+        per_segment = F.least(F.ceil(F.col("n") / limit / _SEGMENTS), F.lit(_IDS_PER_SEGMENT - 2)).alias("_parts")
+        return crowded_groups(at_peaks.groupBy(*span, "n", "_peak").agg(cuts, per_segment), limit)
 
     def place(self, rows: DataFrame, role: int = ROW) -> DataFrame:
         """Add each row's ``SPAN``, ``AT``, ``ROLE`` and ``TIE``."""
         placed = self._by_time(rows, role).drop("_width")
         if self.crowded_instants is None:
             return placed
-        at, peak, last = F.col(AT), F.col("_peak"), F.lit(_GRAIN - 1)
-        at_peak = {BEFORE: F.lit(0), ROW: F.width_bucket(TIE, peak["low"], peak["high"], peak["parts"]), AFTER: last}
-        part = F.when(at > peak[AT], last).when(at == peak[AT], at_peak[role])
-        return self._shifted(placed, self.crowded_instants, part).drop("_peak")
+        segment = F.size(F.filter("_cuts", lambda cut: cut <= F.col(TIE)))
+        within = F.width_bucket(TIE, F.get("_cuts", segment - 1), F.get("_cuts", segment), "_parts")
+        last = F.lit(_GRAIN - 1)
+        at_peak = {BEFORE: F.lit(0), ROW: segment * _IDS_PER_SEGMENT + F.coalesce(within, F.lit(0)), AFTER: last}
+        part = F.when(F.col(AT) > F.col("_peak"), last).when(F.col(AT) == F.col("_peak"), at_peak[role])
+        return self._shifted(placed, self.crowded_instants, part).drop("_peak", "_cuts", "_parts")
 
     def _by_time(self, rows: DataFrame, role: int) -> DataFrame:
         at, tie = F.unix_micros(self.time), F.col("seq") if "seq" in rows.columns else F.lit(0).cast("bigint")

@@ -1,5 +1,6 @@
 """Every job against its DuckDB statement, on sample data and on the awkward fleet; and on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,9 @@ from tests.rows import write_tables
 JOBS = jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if sql_for(job)]
 
+# Joins without keys, Python called row by row, and windows over a single partition.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, tmp_path_factory):
@@ -24,7 +28,9 @@ def results(spark, folders, request):
     """The selected cases, run a few at a time, since a job on so few rows mostly waits."""
 
     def run(name, data):
-        return JOBS[name](spark, folders[data]).toArrow()
+        result = JOBS[name](spark, folders[data])
+        assert not re.findall(UNSCALABLE_STEPS, result._jdf.queryExecution().executedPlan().toString())
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -26,6 +26,7 @@ def commands():
     }
     rows = [{"room": room, "ts": at(second)} for room, seconds in times.items() for second in seconds]
     numbers = [-(2**63), 2**63 - 1, *chance.sample(range(-(10**6), 10**6), len(rows))]
+    numbers[100::100] = [number + 10**15 for number in numbers[100::100]]
     return [{**row, "seq": seq, "heating": chance.choice([None, 0, 1, 1, 1, 5])} for row, seq in zip(rows, numbers)]
 
 
