@@ -7,7 +7,7 @@ third of the cost. Anything else goes to ``from_json``.
 On its own, ``from_json`` ignores whatever follows the first value, and a field read as text no longer
 shows whether it was quoted. Two small changes to its input settle both in a single parse:
 
-* A space goes after every double quote. That never changes whether the text is valid JSON, but every
+* A space goes after every opening quote. That never changes whether the text is valid JSON, but every
   name and every string now starts with a space, so ``"21.5"`` stays distinct from ``21.5``.
 * The payload becomes the first item of a two-item list. The second is an end mark without that space,
   which no payload can imitate, so the list parses only if the payload is exactly one JSON value.
@@ -24,6 +24,7 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_FIELD = r'"[a-z]++":(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|null)'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{0,7}}+\}}\z"
 
@@ -35,7 +36,7 @@ LATEST_CLOCK = 4_102_444_800
 def _parse(payload: Column, item_type: str, read: Callable[[Column], Column]) -> Column:
     """``read`` applied to the payload as an ``item_type``; null unless it is exactly one such JSON value."""
     is_text = item_type == "string"
-    marked = F.replace(payload, F.lit('"'), F.lit('" '))
+    marked = F.regexp_replace(payload, _STRING, '" $1')
     document = F.concat(F.lit('{"items":['), marked, F.lit(',"end"]}' if is_text else ',{"end":"end"}]}'))
     parsed = F.from_json(document, f"items array<{item_type}>, corrupt string", _STANDARD_JSON)
 

@@ -1,5 +1,7 @@
 """Time arithmetic on epoch microseconds, so that no result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,16 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
 
 
+def day_number(day: date) -> int:
+    """How many days lie between the epoch and a date."""
+    return (day - date(1970, 1, 1)).days
+
+
+def midnight(day: int) -> Column:
+    """The instant at which the UTC day with that number begins."""
+    return F.timestamp_seconds(F.lit(day * DAY))
+
+
 def plus_seconds(ts: Column | str, seconds: int) -> Column:
     """An instant moved by a fixed number of seconds."""
     return F.timestamp_micros(F.unix_micros(ts) + seconds * MICROS)

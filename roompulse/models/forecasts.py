@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.climate import clamp
 from roompulse.functions.times import DAY, MINUTE, period_number, period_start, plus_seconds
 from roompulse.models.regression import fit_huber
-from roompulse.operators.context import with_context, with_weather
+from roompulse.operators.context import latest_state, with_context, with_weather
 from roompulse.operators.control import with_ranges
 from roompulse.schemas import ROOM
 from roompulse.sources.folders import saved
@@ -64,7 +64,9 @@ def temperature_forecasts(
     readings: DataFrame, reports: DataFrame, commands: DataFrame, test_dates: int = TEST_DATES
 ) -> DataFrame:
     """``predicted`` beside ``actual`` for the test minutes, from a robust regression of the coming change."""
-    minutes = saved(with_context(_minute_pairs(readings, test_dates), reports, commands, dense=False))
+    # Only a room's last command of each minute can be in force when another minute begins.
+    closing = saved(latest_state(commands.withColumn("minute", period_start("ts", MINUTE)), [*ROOM, "minute"]))
+    minutes = saved(with_context(_minute_pairs(readings, test_dates), reports, closing, dense=False))
     equipment = {name: F.least(F.greatest(name, F.lit(0)), F.lit(10)) for name in ("heating", "cooling")}
     change = F.col("actual") - F.col("level")
     training = minutes.where(~F.col("is_test"))

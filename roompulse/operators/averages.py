@@ -7,12 +7,24 @@ shuffled or copied into overlapping windows. Every level weights readings equall
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions import totals
-from roompulse.functions.times import DAY, HOUR, MINUTE, period_number, period_start, round_down, utc_date
+from roompulse.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    day_number,
+    midnight,
+    period_number,
+    period_start,
+    plus_seconds,
+    round_down,
+    utc_date,
+)
 from roompulse.schemas import AREA, BUILDING, LEVEL_KEYS, ROOM, SENSOR
 
 
@@ -128,6 +140,14 @@ def window_averages(
     return rewindow(single, ROOM, windows).drop("n_panes").withColumn("level", level_name())
 
 
+def averages_for_dates(readings: DataFrame, first: date, last: date) -> DataFrame:
+    """The standard averages whose windows start on those UTC dates, reading no more than these windows hold."""
+    start, end = midnight(day_number(first)), midnight(day_number(last) + 1)
+    reach = plus_seconds(end, max(window.size for window in STANDARD_WINDOWS))
+    windows = window_averages(readings.where((F.col("ts") >= start) & (F.col("ts") < reach)))
+    return windows.where((F.col("window_start") >= start) & (F.col("window_start") < end))
+
+
 def area_averages(readings: DataFrame, windows: Sequence[SlidingWindow] = STANDARD_WINDOWS) -> DataFrame:
     """Sliding averages of whole areas, with the number of buildings that reported in each window."""
     return (

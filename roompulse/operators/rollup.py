@@ -1,12 +1,10 @@
 """An hourly table per room that is kept up to date one day of arrivals at a time."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roompulse.functions import totals
-from roompulse.functions.times import DAY, HOUR, period_start, utc_date
+from roompulse.functions.times import HOUR, day_number, midnight, period_start, utc_date
 from roompulse.schemas import ROOM, ROOM_FIELDS
 from roompulse.sources.folders import new_folder
 from roompulse.sources.versions import PartitionedTable
@@ -16,7 +14,6 @@ _SCHEMA = (
     f"{ROOM_FIELDS}, utc_date date, hour_start timestamp, {totals.TOTALS_FIELDS}, "
     "min_temperature float, max_temperature float, n_loads bigint, last_load date"
 )
-_EPOCH = date(1970, 1, 1)
 
 
 def summarise_loads(readings: DataFrame) -> DataFrame:
@@ -57,15 +54,16 @@ class HourlyRollup:
         Pass whole dates only: a date that is finished is never looked at again.
         """
         if finished := self.table.versions():
-            readings = readings.where(F.col("ingest_ts") >= F.timestamp_seconds(F.lit((finished[-1] + 1) * DAY)))
+            readings = readings.where(F.col("ingest_ts") >= midnight(finished[-1] + 1))
         staging, summaries = new_folder(self.spark, "hourly-loads"), summarise_loads(readings)
         summaries.hint("rebalance", "last_load").write.parquet(staging, partitionBy="last_load")
         staged = self.spark.read.schema(summaries.schema).parquet(staging)
 
+        # One row per arrival date, naming the dates of the hours that it adds to.
         dates_by_load = staged.groupBy("last_load").agg(F.collect_set(F.col("utc_date").cast("string")))
         for load_date, touched in sorted(dates_by_load.collect()):
             merged = merge_hours(self.table.read(partitions=touched), staged.where(F.col("last_load") == load_date))
-            self.table.replace_partitions(merged, (load_date - _EPOCH).days)
+            self.table.replace_partitions(merged, day_number(load_date))
 
     def read(self) -> DataFrame:
         """One row per room and hour, with means in place of the stored totals."""

@@ -1,5 +1,7 @@
 """Averages and summaries of the readings archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,16 @@ def room_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.window_averages(readings, ["room"], [SHORT_WINDOW]).select(*WINDOW, *ROOM, *MEASURES)
 
 
-def backfill_window_averages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_window_averages(
+    spark: SparkSession, data_dir: str, output: str | None = None, dates: tuple[date, date] | None = None
+) -> DataFrame:
     """Rebuild the six sliding averages from the archive, so that they include what reached the stream too late.
 
-    They are stored by the date of ``window_start``; a rerun replaces the dates that it covers.
+    They are stored by the date of ``window_start``, and a rerun replaces the dates that it covers: all in the
+    archive, or only those from the first to the last of ``dates``.
     """
-    rows = averages.window_averages(read_table(spark, data_dir, "readings"))
+    readings = read_table(spark, data_dir, "readings")
+    rows = averages.averages_for_dates(readings, *dates) if dates else averages.window_averages(readings)
     rows = rows.select("level", "size_s", *WINDOW, *ROOM, "n_readings", *MEASURES)
     return write_by_date(rows, output or new_folder(spark, "averages"), utc_date("window_start"))
 

@@ -12,7 +12,7 @@ from roompulse.session import borrowed_settings, stream_settings
 from roompulse.sources.folders import Folder
 from roompulse.sources.versions import empty_table
 
-_FILE_FORMATS = {"parquet", "orc", "json", "csv"}
+_FILE_FORMATS = {"parquet", "orc", "json"}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

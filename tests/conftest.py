@@ -34,7 +34,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Enough sample data to judge a learned model."""
+    """Enough sample data to measure the accuracy of a learned model."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -40,6 +40,8 @@ TRICKY_PAYLOADS = [
     '{"note":"\\x"}',
     '{"temperature":1 /* comment */}',
     '\ufeff{"temperature":1}',
+    '{"pad":"' + '\\"x' * 100_000,
+    '{"pad":"' + '\\"x' * 100_000 + '","temperature":7}',
     '{"pad":"' + "x" * 100_000 + '","temperature":7}',
 ]
 
@@ -86,7 +88,7 @@ def test_payloads_are_read_as_by_a_standard_parser(spark):
 
 
 def test_field_types_follow_spelling_and_the_last_value(spark):
-    payload = '{"i":' + "9" * 50 + ',"f":1e400,"s":"1","b":true,"n":1,"n":null,"a":[],"o":{"x":1},"":0.0}'
+    payload = '{"i":' + "9" * 50 + ',"f":1e400,"s":"1","b":true,"n":1,"n":null,"a":[],"o":{"x":1},"":0.0,"\\"\\\\":1}'
     profile = traffic.field_profile(table(spark, "broker_log", [{"topic": "x/", "payload": payload}]))
     assert dict(values(profile, "field", "json_type")) == {
         "i": "integer",
@@ -97,6 +99,7 @@ def test_field_types_follow_spelling_and_the_last_value(spark):
         "a": "array",
         "o": "object",
         "": "float",
+        '"\\': "integer",
     }
 
 

@@ -1,5 +1,6 @@
 """Stored outputs: reruns, merges, interrupted writes and the shared folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -26,6 +27,12 @@ def test_a_rerun_replaces_only_the_dates_that_it_covers(spark, tmp_path):
     assert values(replay("second", [1, 2], 17.0), "ts", "heating") == [(5, 1), (DAY + 5, 2), (2 * DAY + 5, 2)]
 
 
+def test_backfilling_date_by_date_equals_backfilling_at_once(spark, awkward_dir, tmp_path):
+    for dates in ((date(2024, 2, 1), date(2024, 2, 29)), (date(2024, 3, 1), date(2024, 3, 31))):
+        stored = averages.backfill_window_averages(spark, awkward_dir, str(tmp_path), dates)
+    assert_same_rows(stored, run_sql(awkward_dir, averages_sql.BACKFILL_WINDOW_AVERAGES))
+
+
 def test_a_new_history_supersedes_the_old(spark, tmp_path):
     for sensor in ("1", "2"):
         events = [{"ts": at(0), "kind": "attach", "sensor": sensor, "room": "1"}]
