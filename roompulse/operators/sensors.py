@@ -63,11 +63,14 @@ def _with_latest_switch(control: DataFrame) -> DataFrame:
     """Orders with the ``switch`` that their building last received before them."""
     latest = Fold("last", F.when(_is_switch(), F.struct("kind", F.struct("ts", "seq").alias("position"))))
     orders = control.where(_is_attach() | _is_switch()).select("seq", *SENSOR, "ts", "kind", "room")
-    return running(orders, Track(BUILDING, {"switch": latest}, inclusive=False), dense=True)
+    return saved(running(orders, Track(BUILDING, {"switch": latest}, inclusive=False), dense=True))
 
 
-def _first_attaches(control: DataFrame) -> DataFrame:
-    return saved(control.where(_is_attach()).groupBy(*SENSOR).agg(F.min(F.struct("ts", "seq")).alias("first_attach")))
+def _first_attaches(orders: DataFrame) -> DataFrame:
+    """The position of each sensor's ``first_attach``, and that of the switch that it ``came_after``."""
+    position = F.struct("ts", "seq")
+    firsts = [F.min(position).alias("first_attach"), F.min_by("switch.position", position).alias("came_after")]
+    return saved(orders.where(_is_attach()).groupBy(*SENSOR).agg(*firsts))
 
 
 def _was_on() -> Column:
@@ -80,12 +83,19 @@ def obeyed_orders(control: DataFrame) -> DataFrame:
 
     Only attaches have a ``room``. Operators that take ``orders`` accept these rows or those of ``sensor_changes``.
     """
-    orders, sensors, turns_on = _with_latest_switch(control), _first_attaches(control), F.col("kind") == "on"
+    orders = _with_latest_switch(control)
+    sensors = _first_attaches(orders)
+    turns_on, follows_on = F.col("kind") == "on", F.col("switch.kind").eqNullSafe("on")
     attaches = orders.where(_is_attach()).join(sensors, SENSOR).where(~_was_on())
-    may_flip = turns_on | ((F.col("kind") == "off") & (F.col("switch.kind") == "on"))
-    has_room = F.struct("ts", "seq") > F.col("first_attach")
-    flips = _to_each_sensor(orders.where(may_flip), sensors).where(has_room & (turns_on != _was_on()))
-    return attaches.unionByName(flips).select(*SENSOR, "seq", "ts", "kind", "room", turns_on.alias("is_on"))
+
+    reversals = _to_each_sensor(orders.where(_is_switch() & (turns_on != follows_on)), sensors)
+    flips = reversals.where((F.struct("ts", "seq") > F.col("first_attach")) & (turns_on != _was_on()))
+    # A repeated ``on`` concerns only the sensors that got their first room since the one before.
+    repeats = orders.where(turns_on & follows_on).withColumn("came_after", F.col("switch.position"))
+    latecomers = repeats.drop("sensor", "room").join(sensors, [*BUILDING, "came_after"])
+
+    obeyed = attaches.unionByName(flips).unionByName(latecomers, allowMissingColumns=True)
+    return obeyed.select(*SENSOR, "seq", "ts", "kind", "room", turns_on.alias("is_on"))
 
 
 def sensor_changes(control: DataFrame) -> DataFrame:
@@ -108,7 +118,8 @@ def state_intervals(changes: DataFrame) -> DataFrame:
 
 def attaches_while_on(control: DataFrame) -> DataFrame:
     """The attaches that a sensor ignored, with the room it kept and when the same order later succeeded."""
-    attaches = _with_latest_switch(control).where(_is_attach()).join(_first_attaches(control), SENSOR)
+    orders = _with_latest_switch(control)
+    attaches = orders.where(_is_attach()).join(_first_attaches(orders), SENSOR)
     attaches = saved(attaches.select(*SENSOR, "seq", "ts", "room", _was_on().alias("was_on")))
     obeyed = ~F.col("was_on")
     kept = running(attaches, Track(SENSOR, {"kept_room": Fold("last", F.when(obeyed, F.col("room")))}))
@@ -210,7 +221,7 @@ def _heard(on_periods: DataFrame, messages: DataFrame, key: Sequence[str], field
     so_far = {"n": Fold("sum", F.lit(1)), "last": Fold("last", F.struct("ts", "seq", *fields))}
     is_end, n = F.col("ts") == F.col("valid_to"), F.coalesce("n", F.lit(0))
     per_period = (
-        running(ends, Track(key, so_far, source=messages, inclusive=False))
+        running(ends, Track(key, so_far, source=messages, inclusive=False), dense=True)
         .groupBy(period)
         .agg(
             F.sum(F.when(is_end, n).otherwise(-n)).alias("n"),

@@ -1,11 +1,13 @@
 """Cutting each key's history into *spans*, so that a window never gives a whole key to one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one place, and one hall can send a third of a
-fleet's readings. A span is normally one hour of one key. Its id, ``SPAN``, ascends along the history.
+fleet's readings. A span is normally one hour of one key. Its id, ``SPAN``, ascends along the history:
+it is the span's first microsecond, plus a small number where a single instant has been divided.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,11 +46,15 @@ class Timeline:
     crowded_hours: DataFrame | None = None
     crowded_instants: DataFrame | None = None
 
-    def fitted_to(self, rows: DataFrame) -> "Timeline":
-        """Count the rows, and cut further where they crowd: hours by time, and single instants by ``seq``."""
+    def fitted_to(self, rows: DataFrame, *looked_up: DataFrame) -> "Timeline":
+        """Count the rows, and cut further where they crowd: hours by time, and single instants by ``seq``.
+
+        Rows that will be ``looked_up`` share the spans, so they count towards an hour's size too.
+        """
         limit, n = int(rows.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS))), F.count("*")
         width = F.ceil((F.max(AT) - F.min(AT) + 1) / n * limit / _GRAIN) * _GRAIN
-        sizes = self.place(rows).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
+        times = reduce(DataFrame.unionByName, [frame.select(*self.key, self.time) for frame in (rows, *looked_up)])
+        sizes = self.place(times).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
         by_time = replace(self, crowded_hours=crowded_groups(sizes, limit))
         if by_time.crowded_hours is None:
             return self

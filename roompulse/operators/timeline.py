@@ -60,7 +60,7 @@ def running(
     shared = [name for name in tracks[0].key if all(name in track.key for track in tracks)]
     timeline = Timeline(shared, time, backward)
     if dense:
-        timeline = timeline.fitted_to(rows)
+        timeline = timeline.fitted_to(rows, *[track.source for track in tracks if track.source is not None])
 
     def placed(frame: DataFrame, folds: Mapping[str, Fold], role: int) -> DataFrame:
         return timeline.place(frame, role).withColumns({name: fold.value for name, fold in folds.items()})
