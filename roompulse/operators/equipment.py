@@ -44,16 +44,18 @@ def daily_effort(commands: DataFrame) -> DataFrame:
 
 def run_cycles(commands: DataFrame) -> DataFrame:
     """Every period in which a piece of equipment ran, with its peak level and the rest before it."""
-    levels = commands.unpivot(["seq", *ROOM, "ts"], EQUIPMENT, "equipment", "peak_level")
+    # Most commands start and stop nothing, so the log is thinned out before it is tripled.
+    flags = {f"{name}_runs": F.col(name) > 0 for name in EQUIPMENT}
+    stretches = runs(commands.withColumns(flags), ROOM, list(flags), dict.fromkeys(EQUIPMENT, F.max), dense=True)
+    levels = (
+        stretches.withColumnsRenamed({"start_ts": "ts", "start_seq": "seq"})
+        .unpivot(["seq", *ROOM, "ts"], EQUIPMENT, "equipment", "peak_level")
+        .withColumn("is_running", F.col("peak_level") > 0)
+    )
     machine = [*ROOM, "equipment"]
-    cycles = runs(
-        levels.withColumn("is_running", F.col("peak_level") > 0),
-        machine,
-        ["is_running"],
-        {"peak_level": F.max},
-        keep=F.col("is_running"),
-        dense=True,
-    ).select(*machine, F.col("start_seq").alias("seq"), "start_ts", F.col("next_ts").alias("stop_ts"), "peak_level")
+    cycles = runs(levels, machine, ["is_running"], {"peak_level": F.max}, keep=F.col("is_running")).select(
+        *machine, F.col("start_seq").alias("seq"), "start_ts", F.col("next_ts").alias("stop_ts"), "peak_level"
+    )
     last_stop = Track(machine, {"last_stop": Fold("max", F.col("stop_ts"))}, inclusive=False)
     return (
         running(saved(cycles), last_stop, time="start_ts")
