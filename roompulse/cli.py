@@ -81,6 +81,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Carry out a command line, in the given session or a new one."""
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.command == "list":

@@ -30,6 +30,7 @@ class LinearModel:
     mean_loss: float | None
 
     def prediction(self) -> Column:
+        """The model as a column expression over rows like those it was learned from."""
         return sum(feature * self.weights[name] for name, feature in self.features.items())
 
 

@@ -7,7 +7,8 @@ from roompulse.functions import totals
 from roompulse.functions.times import MINUTE, period_start, plus_seconds, utc_date
 from roompulse.operators.averages import minute_temperatures, to_panes
 from roompulse.operators.control import with_ranges
-from roompulse.operators.timeline import Fold, Track, running, runs
+from roompulse.operators.runs import runs
+from roompulse.operators.timeline import Fold, Track, running
 from roompulse.schemas import MEASURES, ROOM
 
 # A room must be this many degrees outside its range to raise an alert, and back inside to clear it.

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import DAY, MICROS, micros_between, round_down, seconds_between, utc_date
+from roompulse.operators.runs import runs
 from roompulse.operators.spans import gather_spans, with_overlap, within_span
-from roompulse.operators.timeline import Fold, Track, running, runs, with_next_time
+from roompulse.operators.timeline import Fold, Track, running, with_next_time
 from roompulse.schemas import BUILDING, EQUIPMENT, ROOM
 from roompulse.sources.folders import saved
 

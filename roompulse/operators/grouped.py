@@ -30,6 +30,7 @@ class Groups:
         return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_numpy()
 
     def bounds(self) -> Iterable[tuple[int, int]]:
+        """Each group's first row and the row after its last."""
         return zip(self.starts.tolist(), self.ends.tolist())
 
     def starts_within(self, *names: str) -> np.ndarray:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.times import MICROS, floor_div, micros_between, seconds_between
+from roompulse.operators.runs import runs
 from roompulse.operators.skew import crowded_groups, with_parts
-from roompulse.operators.timeline import Fold, Track, running, runs, with_next_time
+from roompulse.operators.timeline import Fold, Track, running, with_next_time
 from roompulse.schemas import BUILDING, DEFAULT_HUMIDITY, DEFAULT_TEMPERATURE, EQUIPMENT, REPORT_SECONDS, ROOM, SENSOR
 from roompulse.sources.folders import saved
 

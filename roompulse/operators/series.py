@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from roompulse.functions.times import MICROS, round_down, utc_date
 from roompulse.operators.averages import minute_temperatures
 from roompulse.operators.grouped import Groups, map_groups
+from roompulse.operators.runs import runs
 from roompulse.operators.spans import SPAN, gather_spans, with_overlap, within_span
-from roompulse.operators.timeline import runs
 from roompulse.schemas import REPORT_SECONDS, ROOM, SENSOR
 
 

@@ -1,16 +1,16 @@
-"""Order-dependent work on per-key histories: running values, as-of lookups and runs.
+"""Order-dependent work on per-key histories: running values and as-of lookups.
 
 Windows work inside a span of time. What a span needs from the ones before it is worked out on a summary
-with a row or two per key and span, and only that summary is ever sorted by key alone.
+with one row per key and span, and only that summary is ever sorted by key alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roompulse.functions.times import MICROS, micros_between
+from roompulse.functions.times import MICROS
 from roompulse.operators import spans
 from roompulse.operators.spans import AFTER, AT, BEFORE, ROLE, ROW, SPAN, TIE, Timeline
 
@@ -114,72 +114,3 @@ def with_next_time(rows: DataFrame, key: Sequence[str], name: str, time: str = "
     following = Track(key, {name: Fold("max", -F.unix_micros(time))}, inclusive=False)
     found = running(rows, following, time=time, backward=True, dense=dense)
     return found.withColumn(name, F.timestamp_micros(-F.col(name)))
-
-
-def runs(
-    rows: DataFrame,
-    key: Sequence[str],
-    same: Sequence[str],
-    aggregates: Mapping[str, Callable[[str], Column]] | None = None,
-    max_gap_seconds: int | None = None,
-    keep: Column | None = None,
-    dense: bool = False,
-) -> DataFrame:
-    """Maximal runs of a key's consecutive rows, by ``(ts, seq)``, that agree in the ``same`` columns.
-
-    A run has ``start_ts``, ``start_seq``, ``last_ts``, ``n_rows`` and ``next_ts``, the time of the row after
-    it. ``aggregates`` maps further columns to ``F.sum``, ``F.min`` or ``F.max``. ``keep`` selects runs, and
-    ``dense`` is as for ``running``.
-
-    Runs are first found inside each span. Only the first and last of a span can go on in another, so only
-    those two meet the rest of their key.
-    """
-    aggregates, keep = aggregates or {}, F.lit(True) if keep is None else keep
-    timeline = Timeline(key).fitted_to(rows) if dense else Timeline(key)
-    placed = timeline.place(rows).select(*key, SPAN, "ts", TIE, *same, *aggregates)
-    single_rows = {"start_ts": F.col("ts"), "start_seq": F.col(TIE), "last_ts": F.col("ts"), "n_rows": F.lit(1)}
-    in_spans = _merge_pieces(placed, key, same, aggregates, max_gap_seconds, single_rows)
-
-    at_border = F.col("_is_first") | F.col("next_ts").isNull()
-    pieces = in_spans.where(at_border | keep).withColumn(SPAN, F.when(~at_border, F.col(SPAN)))
-    whole = _merge_pieces(pieces, key, same, aggregates, max_gap_seconds, {name: F.col(name) for name in single_rows})
-    return whole.where(keep).drop(SPAN, "_is_first")
-
-
-def _merge_pieces(
-    pieces: DataFrame,
-    key: Sequence[str],
-    same: Sequence[str],
-    aggregates: Mapping[str, Callable[[str], Column]],
-    max_gap_seconds: int | None,
-    piece: Mapping[str, Column],
-) -> DataFrame:
-    """Join neighbouring pieces of runs within each span. A piece that has a ``next_ts`` has already ended."""
-    order = spans.within_span(key).orderBy(piece["start_ts"], piece["start_seq"])
-    ended_at = F.col("next_ts") if "next_ts" in pieces.columns else F.lit(None).cast("timestamp")
-    open_end = F.when(ended_at.isNull(), piece["last_ts"]).alias("open_end")
-    neighbours = {
-        "_before": F.lag(F.struct(open_end, *same)).over(order),
-        "next_ts": F.coalesce(ended_at, F.lead(piece["start_ts"]).over(order)),
-    }
-    continues = F.col("_before.open_end").isNotNull()
-    for name in same:
-        continues &= F.col("_before")[name].eqNullSafe(F.col(name))
-    if max_gap_seconds is not None:
-        continues &= micros_between("_before.open_end", piece["start_ts"]) <= max_gap_seconds * MICROS
-    return (
-        spans.gather_spans(pieces, key)
-        .withColumns(neighbours)
-        .withColumn("_run", F.count_if(~continues).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*key, SPAN, "_run", *same)
-        .agg(
-            F.min(piece["start_ts"]).alias("start_ts"),
-            F.max(F.when(~continues, piece["start_seq"])).alias("start_seq"),
-            F.max(piece["last_ts"]).alias("last_ts"),
-            F.sum(piece["n_rows"]).alias("n_rows"),
-            F.when(F.bool_and(F.col("next_ts").isNotNull()), F.max("next_ts")).alias("next_ts"),
-            F.bool_or(F.col("_before").isNull()).alias("_is_first"),
-            *[aggregate(name).alias(name) for name, aggregate in aggregates.items()],
-        )
-        .drop("_run")
-    )

@@ -81,6 +81,7 @@ class Folder:
         self._files.create((self / name)._location).close()
 
     def move_to(self, target: "Folder") -> None:
+        """Rename the folder within its file system."""
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}")
 

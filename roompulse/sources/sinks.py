@@ -62,6 +62,7 @@ class Destination:
     trigger: Mapping[str, object] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
+        """The folder of a named output or table."""
         return f"{self.folder}/{name}"
 
     def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:

@@ -21,6 +21,7 @@ def start_together(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
 
 
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    """Stop those of the queries that are still running."""
     for query in queries:
         query.stop()
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from roompulse.operators.grouped import map_groups
 from roompulse.operators.ranks import values_at_ranks, with_rank
+from roompulse.operators.runs import runs
 from roompulse.operators.slices import slice_means
-from roompulse.operators.timeline import Fold, Track, running, runs
+from roompulse.operators.timeline import Fold, Track, running
 from roompulse.schemas import BUILDING, ROOM
 from roompulse.session import borrowed_settings
 from tests.rows import at, grouped, records, table, values
