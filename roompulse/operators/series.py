@@ -1,4 +1,4 @@
-"""Temperature series: resampling, compressing, and finding stuck probes, spikes and level shifts."""
+"""Temperature series: resampling them, and finding stuck probes and spikes."""
 
 from functools import partial
 
@@ -8,12 +8,11 @@ from pandas.api.indexers import BaseIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roompulse.functions.times import MICROS, round_down, utc_date
-from roompulse.operators.averages import minute_temperatures
+from roompulse.functions.times import MICROS, round_down
 from roompulse.operators.grouped import Groups, map_groups
 from roompulse.operators.runs import runs
 from roompulse.operators.spans import SPAN, gather_spans, with_overlap, within_span
-from roompulse.schemas import REPORT_SECONDS, ROOM, SENSOR
+from roompulse.schemas import REPORT_SECONDS, SENSOR
 
 
 def temperature_points(readings: DataFrame) -> DataFrame:
@@ -76,71 +75,3 @@ def _far_from_median(reach: int, jump: float, min_points: int, spans: Groups):
     medians = pd.Series(values).rolling(_GivenBounds(first=first, end=end), min_periods=1).median().to_numpy()
     rows = np.flatnonzero(spans["is_own"] & (end - first >= min_points) & (np.abs(values - medians) > jump))
     return rows, {"local_median": medians[rows], "n_points": (end - first)[rows]}
-
-
-def flat_segments(points: DataFrame, tolerance: float = 0.25) -> DataFrame:
-    """Cover each sensor's date with the fewest flat segments that stay within ``tolerance`` of every point."""
-    key = [*SENSOR, "utc_date"]
-    dated = points.select(*SENSOR, utc_date("ts").alias("utc_date"), "ts", "temperature")
-    computed = "start_ts timestamp, end_ts timestamp, n_points bigint, temperature double, n_runs bigint"
-    return map_groups(dated, key, ["ts"], partial(_longest_segments, 2 * tolerance), key, computed)
-
-
-def _longest_segments(width: float, days: Groups):
-    """Stretch each segment as far as it goes, which gives the fewest."""
-    values = days["temperature"].astype(np.float64)
-    opens = np.zeros(len(values), dtype=bool)
-    opens[days.starts] = True
-    low = high = 0.0
-    for row, (value, new_day) in enumerate(zip(values.tolist(), opens.tolist())):
-        if new_day or value - low > width or high - value > width:
-            opens[row] = True
-            low = high = value
-        elif value < low:
-            low = value
-        elif value > high:
-            high = value
-
-    first = np.flatnonzero(opens)
-    end, day = np.append(first[1:], len(values)), days.of_row[first]
-    return first, {
-        "start_ts": days["ts"][first],
-        "end_ts": days["ts"][end - 1],
-        "n_points": end - first,
-        "temperature": (np.minimum.reduceat(values, first) + np.maximum.reduceat(values, first)) / 2,
-        "n_runs": np.bincount(day)[day],
-    }
-
-
-def level_segments(readings: DataFrame, min_gain: float = 10.0) -> DataFrame:
-    """Split each room's minute means wherever that lowers their squared error by more than ``min_gain``.
-
-    A task holds one value per minute of a room's history, however many readings the room sent.
-    """
-    computed = "first_minute timestamp, last_minute timestamp, n_minutes bigint, temperature double"
-    return map_groups(minute_temperatures(readings), ROOM, ["ts"], partial(_split_binary, min_gain), ROOM, computed)
-
-
-def _split_binary(min_gain: float, rooms: Groups):
-    """Binary segmentation; of splits that are as good as equal, the earliest wins."""
-    values = rooms["temperature"]
-    undecided, final = list(rooms.bounds()), []
-    while undecided:
-        first, end = undecided.pop()
-        n, n_left = end - first, np.arange(1, end - first)
-        centred = values[first:end] - values[first:end].mean()
-        gains = np.cumsum(centred[:-1]) ** 2 * n / (n_left * (n - n_left))
-        if n > 1 and (best := gains.max()) > min_gain:
-            cut = first + 1 + int(np.argmax(gains >= best - 1e-9))
-            undecided += [(first, cut), (cut, end)]
-        else:
-            final.append(first)
-
-    starts = np.sort(final)
-    sizes = np.diff(starts, append=len(values))
-    return starts, {
-        "first_minute": rooms["ts"][starts],
-        "last_minute": rooms["ts"][starts + sizes - 1],
-        "n_minutes": sizes,
-        "temperature": np.add.reduceat(values, starts) / sizes,
-    }

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roompulse.operators import series, zones
+from roompulse.models import change_points
+from roompulse.operators import compression, series, zones
 from roompulse.sources.folders import new_folder
 from roompulse.sources.sinks import write_by_date
 from roompulse.sources.tables import read_table
@@ -30,13 +31,13 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compress_temperature_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each sensor's temperatures, by date, as the fewest flat segments true to a quarter degree."""
-    segments = series.flat_segments(_points(spark, data_dir))
+    segments = compression.flat_segments(read_table(spark, data_dir, "readings"))
     return write_by_date(segments, output or new_folder(spark, "segments"), F.col("utc_date"))
 
 
 def temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's history as segments of steady temperature, cut where the level shifted."""
-    return series.level_segments(read_table(spark, data_dir, "readings"))
+    return change_points.level_segments(read_table(spark, data_dir, "readings"))
 
 
 def room_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roompulse.operators import messages
 from roompulse.operators.averages import LONG_WINDOW, STANDARD_WINDOWS, WINDOW
 from roompulse.schemas import BUILDING, EQUIPMENT, MEASURES, ROOM
+from roompulse.session import NO_IDLE_BATCHES, borrowed_settings
 from roompulse.sources.folders import new_folder
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import read_table, stream_table
@@ -24,9 +25,12 @@ def _destination(spark: SparkSession, output: str | None) -> Destination:
     return Destination(output or new_folder(spark, "stream"))
 
 
-def _appended(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+def _appended(rows: DataFrame, output: str | None, name: str, holds_rows_back: bool = True) -> DataFrame:
+    """Catch a stream up into one output. Only one that holds rows back needs a last batch to release them."""
     destination = _destination(rows.sparkSession, output)
-    drain([destination.append(rows, name)])
+    with borrowed_settings(rows.sparkSession, {} if holds_rows_back else NO_IDLE_BATCHES):
+        query = destination.append(rows, name)
+    drain([query])
     return destination.read(rows.sparkSession, name, rows.schema)
 
 
@@ -92,7 +96,7 @@ def stream_comfort_alerts(spark: SparkSession, data_dir: str, output: str | None
 def stream_command_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What a room's sensors reported in the 5 seconds after each command that ran some equipment."""
     hvac_log, readings = (stream_table(spark, data_dir, name) for name in ("hvac_log", "readings"))
-    return _appended(feedback.command_feedback(hvac_log, readings), output, "feedback")
+    return _appended(feedback.command_feedback(hvac_log, readings), output, "feedback", holds_rows_back=False)
 
 
 def stream_sensor_tracker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,7 +143,7 @@ def stream_route_broker_messages(spark: SparkSession, data_dir: str, output: str
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings stream without the copies that at-least-once delivery adds."""
     readings = stream_table(spark, data_dir, "readings")
-    return _appended(ingest.without_redeliveries(readings), output, "distinct_readings")
+    return _appended(ingest.without_redeliveries(readings), output, "distinct_readings", holds_rows_back=False)
 
 
 def stream_room_tap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

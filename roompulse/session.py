@@ -25,6 +25,9 @@ _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 # Session windows are shuffled by key alone, so each task first joins its own rows into sessions.
 _EVERY_STREAM = {f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# Leaves the watermark's work to the next batch that has data.
+NO_IDLE_BATCHES = {f"{_STREAMING}.noDataMicroBatches.enabled": "false"}
+
 # A fleet's state outgrows the heap.
 CLUSTER_STATE = {
     f"{_STREAMING}.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",

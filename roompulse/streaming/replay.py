@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.functions.times import HOUR, MINUTE, period_number
-from roompulse.session import borrowed_settings
+from roompulse.session import NO_IDLE_BATCHES, borrowed_settings
 from roompulse.sources.folders import Folder
 from roompulse.sources.versions import PartitionedTable
 from roompulse.streaming.supervision import catch_up, stop_all
@@ -32,11 +32,7 @@ def replay_by_arrival(
     staging.replace_partitions(dealt.withColumn("period", period_number("ingest_ts", batch_seconds)), version=0)
     inbox.create()
 
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with borrowed_settings(spark, settings):
+    with borrowed_settings(spark, {**NO_IDLE_BATCHES, "spark.sql.shuffle.partitions": str(partitions)}):
         queries = start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
     try:
         catch_up(queries)

@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roompulse.models.change_points import level_segments
 from roompulse.operators import zones
+from roompulse.operators.compression import flat_segments
 from roompulse.plans import fleet, series, series_sql
 from roompulse.schemas import BUILDING, ROOM, SENSOR
 from roompulse.sources.tables import read_table
@@ -39,6 +41,18 @@ def test_compression_is_faithful_and_minimal(spark, awkward, awkward_dir):
         assert covered == Counter(point["ts"] for point in day_points)
 
 
+def test_crowded_days_are_compressed_like_any_other(spark):
+    chance = np.random.default_rng(8)
+    rows = [
+        {"sensor": f"{step} every {seconds}", "ts": at(i * seconds - 300), "temperature": float(value)}
+        for step in (0, 1 / 64, 1 / 16, 0.25, 1)
+        for seconds in (0.5, 7, 100)
+        for i, value in enumerate(np.cumsum(chance.integers(-1, 2, 1_500) * step))
+    ]
+    readings = table(spark, "readings", rows)
+    assert_same_rows(flat_segments(readings, per_task=10), flat_segments(readings))
+
+
 def split_by_trying_every_cut(minutes: list[dict]) -> list[list[dict]]:
     def cost(part):
         return np.var([minute["temperature"] for minute in part]) * len(part)
@@ -50,13 +64,15 @@ def split_by_trying_every_cut(minutes: list[dict]) -> list[list[dict]]:
     return split_by_trying_every_cut(minutes[:cut]) + split_by_trying_every_cut(minutes[cut:])
 
 
-def test_change_points(spark, awkward, awkward_dir):
+@pytest.mark.parametrize("minutes_per_task", [10**6, 30])
+def test_change_points(spark, awkward, awkward_dir, minutes_per_task):
     expected = {
         (*room, part[0]["ts"], part[-1]["ts"], len(part)): np.mean([minute["temperature"] for minute in part])
         for room, minutes in grouped(minute_means(awkward["readings"], ROOM), ROOM).items()
         for part in split_by_trying_every_cut(minutes)
     }
-    found = [tuple(row.values()) for row in records(series.temperature_change_points(spark, awkward_dir))]
+    segments = level_segments(read_table(spark, awkward_dir, "readings"), minutes_per_task=minutes_per_task)
+    found = [tuple(row.values()) for row in records(segments)]
     assert len(found) == len(expected)
     assert {row[:-1]: row[-1] for row in found} == pytest.approx(expected)
 
