@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from roompulse.sources.folders import saved
 
-MAX_CROWDED = 100_000
+# A list of up to this many groups, a few megabytes, is broadcast; a longer one is joined by shuffle.
+BROADCAST_ROWS = 50_000
 
 
 def crowded_groups(sizes: DataFrame, limit: int) -> DataFrame | None:
-    """The groups whose size ``n`` exceeds a limit, marked for broadcast; None if there is none.
-
-    Only the ``MAX_CROWDED`` largest are listed, which bounds the broadcast. Callers give any other group the
-    ordinary treatment, with the same result; it holds less than one part in that many of the total.
-    """
-    found = sizes.where(F.col("n") > limit).orderBy(F.desc("n")).limit(MAX_CROWDED).toArrow()
-    return F.broadcast(sizes.sparkSession.createDataFrame(found)) if found.num_rows else None
+    """All groups whose size ``n`` exceeds a limit, ready to be joined; None if there is none."""
+    crowded = saved(sizes.where(F.col("n") > limit))
+    count = crowded.count()
+    if count == 0:
+        return None
+    return F.broadcast(crowded) if count <= BROADCAST_ROWS else crowded
 
 
 def with_parts(rows: DataFrame, crowded: DataFrame | None, key: Sequence[str], limit: int) -> DataFrame:

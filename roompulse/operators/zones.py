@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.times import MINUTE, plus_seconds
 from roompulse.operators.averages import minute_temperatures
+from roompulse.operators.components import join_components, least_connected
 from roompulse.operators.grouped import Groups, map_groups
 from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.schemas import BUILDING, ROOM
@@ -54,36 +55,12 @@ def room_zones(readings: DataFrame, min_correlation: float = 0.6, rooms_per_bloc
     """Give every room a ``zone``: the least id among the rooms to which chains of close correlation join it."""
     kernel = partial(_link_to_least, min_correlation)
     links = map_groups(_tiles(readings, rooms_per_block), _TILE, ["room"], kernel, ROOM, "zone string")
-    rooms = readings.select(ROOM).distinct().join(join_zones(links), ROOM, "left")
+    rooms = readings.select(ROOM).distinct().join(join_components(links, "room", "zone", BUILDING), ROOM, "left")
     zoned = rooms.withColumn("zone", F.coalesce("zone", "room"))
     sizes = zoned.groupBy(*BUILDING, "zone").agg(F.count("*").alias("zone_size"))
     return zoned.join(sizes, [*BUILDING, "zone"]).select(*ROOM, "zone", "zone_size")
 
 
-def join_zones(links: DataFrame) -> DataFrame:
-    """Connected components of links from a ``room`` to a lesser one, its ``zone``.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), until every room has a single link, straight to the least room of its component.
-    """
-
-    def with_least_neighbour(edges: DataFrame) -> DataFrame:
-        return edges.join(edges.groupBy(*ROOM).agg(F.least(F.min("zone"), "room").alias("least")), ROOM)
-
-    def edges_from(rows: DataFrame, room: str, zone: str) -> DataFrame:
-        return rows.select(*BUILDING, F.col(room).alias("room"), F.col(zone).alias("zone"))
-
-    while True:
-        links = saved(links)
-        roles = links.select(ROOM).unionByName(edges_from(links, "zone", "room").select(ROOM).distinct())
-        if roles.groupBy(ROOM).count().where(F.col("count") > 1).isEmpty():
-            return links
-        both_ways = with_least_neighbour(links.unionByName(edges_from(links, "zone", "room")))
-        large = edges_from(both_ways.where(F.col("zone") > F.col("room")), "zone", "least").distinct()
-        small = with_least_neighbour(large).withColumn("member", F.explode(F.array("room", "zone")))
-        links = edges_from(small, "member", "least").where(F.col("room") != F.col("zone")).distinct()
-
-
 def _tiles(readings: DataFrame, rooms_per_block: int) -> DataFrame:
     """Each change once for every tile in which its room's block takes part."""
     changes = saved(minute_changes(readings))
@@ -152,11 +129,7 @@ def _list_pairs(tiles: Groups):
 def _link_to_least(min_correlation: float, tiles: Groups):
     """Reduce each tile's links to at most one per room: to the least room that it is joined to there."""
     a, b, _, correlation = map(np.concatenate, zip(*_tile_correlations(tiles)))
-    a, b = a[correlation >= min_correlation], b[correlation >= min_correlation]
-    least = np.arange(tiles.table.num_rows)
-    while (least[a] != least[b]).any():
-        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
-        while not np.array_equal(least, further := least[least]):
-            least = further
+    close = correlation >= min_correlation
+    least = least_connected(tiles.table.num_rows, a[close], b[close])
     rows = np.flatnonzero(least != np.arange(len(least)))
     return rows, {"zone": tiles.table["room"].take(least[rows])}

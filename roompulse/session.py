@@ -54,7 +54,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def stream_settings(spark: SparkSession, local_checkpoints: bool) -> dict[str, str]:

@@ -1,4 +1,8 @@
-"""Folders on whatever file system the cluster shares, and scratch space within it."""
+"""Folders on whatever file system the cluster shares, and scratch space within it.
+
+Scratch data has an owner. What a ``Scratch`` block writes goes when the block ends; anything else in a
+``new_folder`` belongs to the Spark application and goes when that ends.
+"""
 
 import copy
 import tempfile
@@ -8,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.session import is_single_machine
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -23,8 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used. It is removed when the application ends."""
+    owned = Folder(spark, shared_folder(spark)) / uuid.uuid4().hex
+    owned.create()
+    owned.delete_on_exit()
+    return (owned / purpose).path
 
 
 def saved(rows: DataFrame) -> DataFrame:
@@ -35,11 +44,41 @@ def saved(rows: DataFrame) -> DataFrame:
 
 def saved_as_table(rows: DataFrame) -> DataFrame:
     """Like ``saved``, but in Parquet: slower to write, but far smaller, and readers can skip columns."""
-    path = new_folder(rows.sparkSession, "saved")
+    return _written(rows, new_folder(rows.sparkSession, "saved"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one computation, which are removed when its ``with`` block ends.
+
+    Later steps read those tables, never an earlier step's shuffle. So inside the block Spark drops shuffle
+    files as soon as their query is done, unless the session has decided that for itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._settings = spark.conf
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+
+    def __enter__(self) -> "Scratch":
+        self._borrowed = self._settings.get(_DROP_SHUFFLE_FILES, None) is None
+        if self._borrowed:
+            self._settings.set(_DROP_SHUFFLE_FILES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._borrowed:
+            self._settings.unset(_DROP_SHUFFLE_FILES)
+        self._folder.delete()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``saved_as_table``, for rows that nothing reads after the block."""
+        return _written(rows, (self._folder / uuid.uuid4().hex).path)
+
+
 class Folder:
     """The few file operations that jobs need besides Spark's readers and writers."""
 
@@ -88,3 +127,7 @@ class Folder:
     def delete(self) -> None:
         """Remove the folder and its contents. Only for folders that the caller itself wrote in this run."""
         self._files.delete(self._location, True)
+
+    def delete_on_exit(self) -> None:
+        """Like ``delete``, but only when the application ends."""
+        self._files.deleteOnExit(self._location)

@@ -7,6 +7,7 @@ import pytest
 
 from roompulse.models.change_points import level_segments
 from roompulse.operators import zones
+from roompulse.operators.components import join_components
 from roompulse.operators.compression import flat_segments
 from roompulse.plans import fleet, series, series_sql
 from roompulse.schemas import BUILDING, ROOM, SENSOR
@@ -88,7 +89,7 @@ def test_tiles_do_not_change_correlations_or_zones(spark, larger_sample_dir):
 def test_a_long_chain_of_links_is_one_zone(spark):
     chain = [f"{room:02}" for room in np.random.default_rng(2).permutation(24)]
     links = [("a", "b", max(pair), min(pair)) for pair in zip(chain, chain[1:])]
-    joined = zones.join_zones(spark.createDataFrame(links, [*ROOM, "zone"]))
+    joined = join_components(spark.createDataFrame(links, [*ROOM, "zone"]), "room", "zone", ROOM[:2])
     assert values(joined, "room", "zone") == [(room, "00") for room in sorted(chain)[1:]]
 
 
