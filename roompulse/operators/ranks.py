@@ -12,10 +12,13 @@ _SMALLEST_BAND = 1e-3
 _BANDS_PER_E = 32
 
 
-def _banded_counts(rows: DataFrame, key: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
+def _banded_counts(
+    rows: DataFrame, key: Sequence[str], value: str, weight: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Row counts per distinct value; and per band, the ranks after ``below`` up to ``upto`` among ``n``."""
     magnitude = F.floor(F.log1p(F.abs(value) / _SMALLEST_BAND) * _BANDS_PER_E)
-    counts = rows.groupBy(*key, value).count().withColumn("band", F.signum(value).cast("int") * magnitude)
+    counts = rows.groupBy(*key, value).agg(F.sum(weight or F.lit(1)).alias("count"))
+    counts = counts.withColumn("band", F.signum(value).cast("int") * magnitude)
     in_order = Window.partitionBy(*key).orderBy("band")
     upto = F.sum("size").over(in_order)
     n = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -30,11 +33,18 @@ def _rank_ranges(counts: DataFrame, bands: DataFrame, key: Sequence[str], value:
 
 
 def values_at_ranks(
-    rows: DataFrame, key: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Callable[[Column], Column]],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Each key's row count ``n`` and its non-null values at the named ranks: functions of ``n``, from 1."""
+    """Each key's row count ``n`` and its non-null values at the named ranks: functions of ``n``, from 1.
+
+    With a ``weight`` column, each row stands for that many.
+    """
     holds = {name: rank(F.col("n")).between(F.col("below") + 1, F.col("upto")) for name, rank in ranks.items()}
-    counts, bands = _banded_counts(rows, key, value)
+    counts, bands = _banded_counts(rows, key, value, weight)
     wanted = bands.where(reduce(lambda a, b: a | b, holds.values()))
     picked = [F.max(F.when(found, F.col(value))).alias(name) for name, found in holds.items()]
     return _rank_ranges(counts, wanted, key, value).groupBy(*key, "n").agg(*picked)

@@ -46,15 +46,18 @@ class Timeline:
     crowded_hours: DataFrame | None = None
     crowded_instants: DataFrame | None = None
 
-    def fitted_to(self, rows: DataFrame, *looked_up: DataFrame) -> "Timeline":
+    def fitted_to(self, rows: DataFrame, *looked_up: DataFrame, hours: DataFrame | None = None) -> "Timeline":
         """Count the rows, and cut further where they crowd: hours by time, and single instants by ``seq``.
 
-        Rows that will be ``looked_up`` share the spans, so they count towards an hour's size too.
+        Rows that will be ``looked_up`` share the spans, so they count towards an hour's size too. Given the
+        ``extent`` of its ``hours``, ``rows`` itself is read only if some are crowded.
         """
-        limit, n = int(rows.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS))), F.count("*")
-        width = F.ceil((F.max(AT) - F.min(AT) + 1) / n * limit / _GRAIN) * _GRAIN
-        times = reduce(DataFrame.unionByName, [frame.select(*self.key, self.time) for frame in (rows, *looked_up)])
-        sizes = self.place(times).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
+        limit, n = int(rows.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS))), F.sum("_n")
+        width = F.ceil((F.max("_last") - F.min("_first") + 1) / n * limit / _GRAIN) * _GRAIN
+        extents = [self.place(frame).groupBy(*self.key, SPAN).agg(*extent()) for frame in (rows, *looked_up)]
+        if hours is not None:
+            extents[0] = hours.select(extents[0].columns)
+        sizes = reduce(DataFrame.unionByName, extents).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
         by_time = replace(self, crowded_hours=crowded_groups(sizes, limit))
         if by_time.crowded_hours is None:
             return self
@@ -100,6 +103,11 @@ class Timeline:
         return matched.withColumn(SPAN, F.col(SPAN) + F.coalesce(offset, F.lit(0)))
 
 
+def extent() -> list[Column]:
+    """Aggregates of placed rows: how many they are, and their first and last time."""
+    return [F.count("*").alias("_n"), F.min(AT).alias("_first"), F.max(AT).alias("_last")]
+
+
 def with_overlap(
     rows: DataFrame, look_back: int = 0, look_ahead: int = 0, span_seconds: int = SPAN_SECONDS
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.times import MICROS
 from roompulse.operators import spans
 from roompulse.operators.spans import AFTER, AT, BEFORE, ROLE, ROW, SPAN, TIE, Timeline
+from roompulse.sources.folders import saved
 
 
 @dataclass(frozen=True)
@@ -55,25 +56,35 @@ def running(
     Rows are ordered by ``time``, then by ``seq`` in frames that have it; ``backward`` reverses that.
     Several tracks share one shuffle, on the part of the key that they have in common. Set ``dense`` when
     nothing limits how many rows a key can have in an hour; a job then counts them, and cuts crowded hours.
-    ``rows`` is read more than once, so save it first if it is costly to compute.
+    ``rows`` is read twice, once of that for one summary that serves all tracks, and again only if hours are cut.
     """
     shared = [name for name in tracks[0].key if all(name in track.key for track in tracks)]
-    timeline = Timeline(shared, time, backward)
-    if dense:
-        timeline = timeline.fitted_to(rows, *[track.source for track in tracks if track.source is not None])
+    finest = list(dict.fromkeys(name for track in tracks for name in track.key))
+    own_folds = {name: fold for track in tracks if track.source is None for name, fold in track.folds.items()}
+    hourly = timeline = Timeline(shared, time, backward)
 
     def placed(frame: DataFrame, folds: Mapping[str, Fold], role: int) -> DataFrame:
         return timeline.place(frame, role).withColumns({name: fold.value for name, fold in folds.items()})
 
-    own = placed(rows, {n: fold for track in tracks if track.source is None for n, fold in track.folds.items()}, ROW)
-    merged = own
+    def summarised() -> DataFrame:
+        per_span = _summary(placed(rows, own_folds, ROW), finest, own_folds)
+        return saved(per_span) if dense or len(tracks) > 1 else per_span
+
+    summary = summarised()
+    if dense:
+        sources = [track.source for track in tracks if track.source is not None]
+        timeline = hourly.fitted_to(rows, *sources, hours=summary)
+        summary = summary if timeline is hourly else summarised()
+
+    merged = placed(rows, own_folds, ROW)
     for number, track in enumerate(tracks):
         if track.source is None:
-            helpers = _carried_in(own, track)
+            helpers = _carried_in(summary if set(track.key) == set(finest) else _coarser(summary, track), track)
         else:
             updates = placed(track.source, track.folds, BEFORE if track.inclusive else AFTER)
+            carried = _carried_in(_summary(updates, track.key, track.folds), track, readers=summary)
             helpers = updates.select(*track.key, SPAN, AT, ROLE, TIE, *track.folds)
-            helpers = helpers.unionByName(_carried_in(updates, track, readers=own), allowMissingColumns=True)
+            helpers = helpers.unionByName(carried, allowMissingColumns=True)
         merged = merged.unionByName(helpers.withColumn("_track", F.lit(number)), allowMissingColumns=True)
 
     merged, sorted_by = merged.repartition(*shared, SPAN), None
@@ -87,15 +98,27 @@ def running(
     return merged.select(*rows.columns, *[name for track in tracks for name in track.folds if name not in rows.columns])
 
 
-def _carried_in(updates: DataFrame, track: Track, readers: DataFrame | None = None) -> DataFrame:
-    """One row for each span, holding the folds of all earlier spans. It has no time, so it sorts first."""
+def _summary(updates: DataFrame, key: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Per key and span: its extent, and each fold with the position of the last value that went into it."""
     # Time and tie-breaker as one number: a struct would turn the hash aggregation into a sort of all updates.
     with_tie = F.expr(f"CAST(pmod({AT}, {spans.SPAN_SECONDS * MICROS}) AS DECIMAL(10)) * {2**64} + {TIE}")
     position = with_tie if "seq" in updates.columns else F.col(AT)
-    summary = updates.groupBy(*track.key, SPAN).agg(
-        *[fold.of_span(name, position).alias(name) for name, fold in track.folds.items()],
-        F.lit(readers is None).alias("_read"),
+    return updates.groupBy(*key, SPAN).agg(
+        *spans.extent(),
+        *[fold.of_span(name, position).alias(name) for name, fold in folds.items()],
+        *[F.max(F.when(F.col(name).isNotNull(), position)).alias(f"_position_of_{name}") for name in folds],
     )
+
+
+def _coarser(summary: DataFrame, track: Track) -> DataFrame:
+    """A summary by a finer key, folded further to the key of a track."""
+    folds = [fold.of_span(name, F.col(f"_position_of_{name}")).alias(name) for name, fold in track.folds.items()]
+    return summary.groupBy(*track.key, SPAN).agg(*folds)
+
+
+def _carried_in(summary: DataFrame, track: Track, readers: DataFrame | None = None) -> DataFrame:
+    """One row for each span, holding the folds of all earlier spans. It has no time, so it sorts first."""
+    summary = summary.select(*track.key, SPAN, *track.folds, F.lit(readers is None).alias("_read"))
     if readers is not None:
         read = readers.select(*track.key, SPAN).distinct().withColumn("_read", F.lit(True))
         summary = summary.unionByName(read, allowMissingColumns=True)
