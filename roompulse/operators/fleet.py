@@ -7,7 +7,7 @@ from roompulse.functions.times import HOUR, MICROS, floor_div, micros_between, s
 from roompulse.operators.averages import minute_temperatures
 from roompulse.operators.ranks import values_at_ranks
 from roompulse.operators.timeline import Fold, Track, running
-from roompulse.schemas import BUILDING, MEASURES, ROOM, SENSOR
+from roompulse.schemas import BUILDING, MEASURES, REPORT_SECONDS, ROOM, SENSOR
 from roompulse.sources.folders import saved
 
 # 2**14 registers give a standard error of 0.8 percent on distinct counts.
@@ -57,24 +57,39 @@ def _percent_rank(n: Column, percent: int) -> Column:
 
 def lateness(readings: DataFrame) -> DataFrame:
     """Per building, exact quantiles of arrival lag, and how many readings arrived behind a newer one."""
-    lags = values_at_ranks(
-        readings.select(*BUILDING, seconds_between("ts", "ingest_ts").alias("lag")),
-        BUILDING,
-        "lag",
-        {
-            "median_lag_s": lambda n: _percent_rank(n, 50),
-            "p99_lag_s": lambda n: _percent_rank(n, 99),
-            "max_lag_s": lambda n: n,
-        },
-    )
     newest_seen = Track(BUILDING, {"newest": Fold("max", F.col("ts"))})
     behind = micros_between("ts", "newest")
-    disorder = (
+    per_lag = saved(
         running(readings.select(*BUILDING, "seq", "ts", "ingest_ts"), newest_seen, time="ingest_ts", dense=True)
-        .groupBy(*BUILDING)
-        .agg(*[F.count_if(behind > seconds * MICROS).alias(name) for name, seconds in _BEHIND_SECONDS.items()])
+        .groupBy(*BUILDING, seconds_between("ts", "ingest_ts").alias("lag"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            *[F.count_if(behind > seconds * MICROS).alias(name) for name, seconds in _BEHIND_SECONDS.items()],
+        )
     )
-    return lags.withColumnRenamed("n", "n_readings").join(disorder, BUILDING)
+    ranks = {
+        "median_lag_s": lambda n: _percent_rank(n, 50),
+        "p99_lag_s": lambda n: _percent_rank(n, 99),
+        "max_lag_s": lambda n: n,
+    }
+    lags = values_at_ranks(per_lag, BUILDING, "lag", ranks, weight="n_rows").withColumnRenamed("n", "n_readings")
+    return lags.join(per_lag.groupBy(*BUILDING).agg(*[F.sum(name).alias(name) for name in _BEHIND_SECONDS]), BUILDING)
+
+
+def with_corrected_clocks(readings: DataFrame) -> DataFrame:
+    """Add each sensor's ``offset_s``, the median by which its clock leads arrival, and the ``corrected_ts``.
+
+    The median is the lower middle one, rounded up to seconds; only an offset of a reporting period or more is
+    taken off. A reading that was stamped on arrival says nothing about the clock, and keeps its time.
+    """
+    has_lead = F.col("ts") != F.col("ingest_ts")
+    # Rounding first gives the same median, and leaves each sensor only a few distinct values to shuffle.
+    lead = -floor_div(micros_between("ts", "ingest_ts"), MICROS)
+    leads = saved(readings.where(has_lead).groupBy(*SENSOR, lead.alias("lead")).agg(F.count("*").alias("n_rows")))
+    offsets = values_at_ranks(leads, SENSOR, "lead", {"offset_s": lambda n: _percent_rank(n, 50)}, weight="n_rows")
+    shifted = F.timestamp_micros(F.unix_micros("ts") - F.col("offset_s") * MICROS)
+    corrected = F.when(has_lead & (F.abs("offset_s") >= REPORT_SECONDS), shifted).otherwise(F.col("ts"))
+    return readings.join(saved(offsets.drop("n")), SENSOR, "left").withColumn("corrected_ts", corrected)
 
 
 def peer_differences(readings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.operators import fleet
+from roompulse.schemas import ROOM
 from roompulse.sources.tables import read_table, read_tables
 
 
@@ -16,6 +17,12 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.lateness(read_table(spark, data_dir, "readings"))
 
 
+def correct_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's time, corrected where its sensor's clock runs ahead or behind, so that it finds its window."""
+    corrected = fleet.with_corrected_clocks(read_table(spark, data_dir, "readings"))
+    return corrected.select("seq", *ROOM, "sensor", "ts", "offset_s", "corrected_ts")
+
+
 def sensor_peer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer or colder each sensor typically reads than the others in its room."""
     return fleet.peer_bias(read_table(spark, data_dir, "readings"))

@@ -56,3 +56,14 @@ APPROX_BUSIEST_ROOMS = f"""
 SELECT {ROOM}, count(*) AS estimated_readings, (SELECT count(*) FROM readings) AS total_readings
 FROM readings GROUP BY {ROOM} HAVING count(*) * 1000 >= (SELECT count(*) FROM readings)
 """
+
+CORRECT_SENSOR_CLOCKS = """
+WITH offsets AS (
+    SELECT area, building, sensor,
+           ceil(list_sort(list(epoch_us(ts) - epoch_us(ingest_ts)))[(count(*) + 1) // 2] / 1e6)::BIGINT AS offset_s
+    FROM readings WHERE ts != ingest_ts GROUP BY ALL
+)
+SELECT seq, area, building, room, sensor, ts, offset_s,
+       CASE WHEN ts != ingest_ts AND abs(offset_s) >= 5 THEN ts - to_seconds(offset_s) ELSE ts END AS corrected_ts
+FROM readings LEFT JOIN offsets USING (area, building, sensor)
+"""
