@@ -8,86 +8,118 @@ room and minute plus the sensor's offset, with a ridge on the offsets. Eliminati
 where S hands each sensor's number to its cells and C subtracts the mean of each room and minute. Conjugate
 gradients need only that product, so sensors are never paired with each other. No eigenvalue is below 1,
 so the length of the residual bounds the error of every offset.
+
+The matrix depends only on which sensors were together how often, so the cells are read once and collapsed to
+distinct *companies* with a weight. A building's companies are dealt into parts that fit a task. Each part solves
+its own share of the equations, and those solutions precondition conjugate gradients across the parts (the
+Neumann-Neumann method). Every building has its own step lengths and retires when it is solved, which for one
+that is a single part is after the first step.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.operators.averages import minute_temperatures
-from roompulse.operators.grouped import Groups, map_groups
-from roompulse.operators.skew import split_by_size
+from roompulse.operators.grouped import Groups, Kernel, map_groups
+from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.schemas import BUILDING, ROOM, SENSOR
 from roompulse.sources.folders import saved
 
-CELLS_PER_TASK = 1_000_000
+MEMBERS_PER_TASK = 1_000_000
 
 # Offsets are right to within this many degrees.
 TOLERANCE = 1e-3
 
 
-def sensor_offsets(readings: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
-    """``n_cells`` and ``temperature_offset`` for every sensor that has a temperature.
+def sensor_offsets(readings: DataFrame, members_per_task: int = MEMBERS_PER_TASK) -> DataFrame:
+    """``n_cells`` and ``temperature_offset`` for every sensor that has a temperature."""
+    members = _company_members(readings, members_per_task)
+    offset, residual, direction = map(F.col, ("temperature_offset", "residual", "direction"))
+
+    def over_parts(sensors: DataFrame, kernel: Kernel, value: Column) -> DataFrame:
+        """Add the ``result`` of a kernel, summed over the parts."""
+        given = members.join(sensors.select(*SENSOR, "n_cells", value.alias("value")), SENSOR)
+        results = map_groups(given, [*BUILDING, "part"], ["company"], kernel, SENSOR, "result double")
+        return sensors.join(results.groupBy(*SENSOR).agg(F.sum("result").alias("result")), SENSOR)
+
+    def dot(a: Column, b: Column) -> Column:
+        return F.sum(a * b).over(Window.partitionBy(*BUILDING))
 
-    Buildings are independent. One with at most ``cells_per_task`` cells is solved inside a task; larger ones
-    are solved together by Spark jobs, one for each step.
+    sensors = members.groupBy(*SENSOR).agg(F.sum("weight").alias("n_cells"), F.sum("excess").alias("residual"))
+    sensors = sensors.withColumns({"temperature_offset": F.lit(0.0), "direction": F.lit(0.0), "fit": F.lit(1.0)})
+    solved = sensors.select(*SENSOR, "n_cells", offset).limit(0)
+    while True:
+        sensors = saved(sensors.withColumn("is_solved", dot(residual, residual) <= TOLERANCE**2))
+        solved = solved.union(sensors.where("is_solved").select(solved.columns))
+        sensors = sensors.where("NOT is_solved")
+        if sensors.isEmpty():
+            return solved
+        guessed = over_parts(sensors, _solve_parts, residual).withColumn("new_fit", dot(residual, F.col("result")))
+        turned = {"direction": F.expr("result + new_fit / fit * direction"), "fit": F.col("new_fit")}
+        sensors = saved(guessed.withColumns(turned).drop("result", "new_fit"))
+        pushed = over_parts(sensors, _multiply_parts, direction)
+        pushed = pushed.withColumn("step", F.col("fit") / dot(direction, F.col("result")))
+        step = F.col("step")
+        moved = {"temperature_offset": offset + step * direction, "residual": residual - step * F.col("result")}
+        sensors = pushed.withColumns(moved).drop("result", "step")
+
+
+def _company_members(readings: DataFrame, per_task: int) -> DataFrame:
+    """Per company and sensor: its cells (``weight``), their ``excess`` over the minutes' means, and its ``part``."""
+    cells = saved(minute_temperatures(readings, [*ROOM, "sensor"]))
+    company = F.bit_xor(F.xxhash64("sensor")).alias("company")
+    minutes = cells.groupBy(*ROOM, "ts").agg(F.avg("temperature").alias("mean"), company)
+    members = saved(
+        cells.join(minutes, [*ROOM, "ts"])
+        .groupBy(*SENSOR, "company")
+        .agg(F.count("*").alias("weight"), F.sum(F.col("temperature") - F.col("mean")).alias("excess"))
+    )
+    large = crowded_groups(members.groupBy(*BUILDING).agg(F.count("*").alias("n")), per_task)
+    return with_parts(members, large, BUILDING, per_task).withColumn("part", F.pmod("company", "n_parts"))
+
+
+class _Parts:
+    """The equations of a batch of parts, with one unknown for each sensor of each part.
+
+    A part has as large a ``share`` of a sensor's ridge as of its cells, so the parts' matrices add up to the whole.
     """
-    small, large = split_by_size(minute_temperatures(readings, [*ROOM, "sensor"]), BUILDING, cells_per_task)
-    computed = "n_cells bigint, temperature_offset double"
-    offsets = map_groups(small, BUILDING, ["room", "ts", "sensor"], _solve_in_task, SENSOR, computed)
-    return offsets if large is None else offsets.unionByName(_solve_across_tasks(large))
-
-
-def _solve_in_task(buildings: Groups):
-    """Conjugate gradients for a batch of buildings side by side, each with its own step lengths."""
-    names = buildings.table["sensor"].combine_chunks().dictionary_encode()
-    codes = buildings.of_row * len(names.dictionary) + names.indices.to_numpy()
-    _, first_rows, sensor, n_cells = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-    building = buildings.of_row[first_rows]
-    minute_starts = buildings.starts_within("room", "ts")
-    minute_sizes = np.diff(minute_starts, append=len(codes))
-
-    def centred_sums(cells: np.ndarray) -> np.ndarray:
-        means = np.add.reduceat(cells, minute_starts) / minute_sizes
-        return np.bincount(sensor, cells - np.repeat(means, minute_sizes))
-
-    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.bincount(building, a * b)[building]
-
-    offset, direction, previous_fit = np.zeros(len(n_cells)), np.zeros(len(n_cells)), np.ones(len(n_cells))
-    residual = centred_sums(buildings["temperature"])
-    while (unsolved := dot(residual, residual) > TOLERANCE**2).any():
-        scaled = residual / (n_cells + 1)
-        fit = np.where(unsolved, dot(residual, scaled), 1.0)
+
+    def __init__(self, parts: Groups):
+        names = parts.table["sensor"].combine_chunks().dictionary_encode()
+        codes = parts.of_row * len(names.dictionary) + names.indices.to_numpy()
+        _, self.rows, self._unknown = np.unique(codes, return_index=True, return_inverse=True)
+        self._part, self._weight = parts.of_row[self.rows], parts["weight"]
+        self._starts = parts.starts_within("company")
+        self._sizes = np.diff(self._starts, append=len(codes))
+        self.values, self.n_cells = parts["value"][self.rows], np.bincount(self._unknown, self._weight)
+        self.share = self.n_cells / parts["n_cells"][self.rows]
+
+    def multiply(self, vector: np.ndarray) -> np.ndarray:
+        values = vector[self._unknown]
+        means = np.repeat(np.add.reduceat(values, self._starts) / self._sizes, self._sizes)
+        return self.share * vector + np.bincount(self._unknown, self._weight * (values - means))
+
+    def dot(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bincount(self._part, a * b)[self._part]
+
+
+def _multiply_parts(groups: Groups):
+    parts = _Parts(groups)
+    return parts.rows, {"result": parts.multiply(parts.values)}
+
+
+def _solve_parts(groups: Groups):
+    """Conjugate gradients for a batch of parts side by side, each with its own step lengths."""
+    parts = _Parts(groups)
+    residual = parts.share * parts.values
+    solution, direction, previous_fit = np.zeros_like(residual), np.zeros_like(residual), np.ones_like(residual)
+    good_enough = np.minimum(1e-14 * parts.dot(residual, residual), (TOLERANCE / 10) ** 2)
+    while (unsolved := parts.dot(residual, residual) > good_enough).any():
+        scaled = residual / (parts.n_cells + parts.share)
+        fit = np.where(unsolved, parts.dot(residual, scaled), 1.0)
         direction = np.where(unsolved, scaled + fit / previous_fit * direction, 0.0)
-        product = direction + centred_sums(direction[sensor])
-        step = fit / np.where(unsolved, dot(direction, product), 1.0)
-        offset, residual, previous_fit = offset + step * direction, residual - step * product, fit
-    return first_rows, {"n_cells": n_cells, "temperature_offset": offset}
-
-
-def _centred_sums(cells: DataFrame, value: str) -> DataFrame:
-    """Per sensor, ``n_cells`` and the ``total`` of its cells' distances from their room and minute's mean."""
-    means = cells.groupBy(*ROOM, "ts").agg(F.avg(value).alias("mean"))
-    total = F.sum(F.col(value) - F.col("mean")).alias("total")
-    return cells.join(means, [*ROOM, "ts"]).groupBy(*SENSOR).agg(total, F.count("*").alias("n_cells"))
-
-
-def _solve_across_tasks(cells: DataFrame) -> DataFrame:
-    """The same method with vectors as tables; only its scalar products are collected."""
-    offset, residual, direction, product = map(F.col, ("temperature_offset", "residual", "direction", "product"))
-    scaled = residual / (F.col("n_cells") + 1)
-    start = _centred_sums(cells, "temperature").withColumnRenamed("total", "residual")
-    sensors = saved(start.withColumns({"temperature_offset": F.lit(0.0), "direction": F.lit(0.0)}))
-    previous_fit = 1.0
-    while True:
-        squared_error, fit = sensors.agg(F.sum(residual * residual), F.sum(residual * scaled)).first()
-        if squared_error <= TOLERANCE**2:
-            return sensors.select(*SENSOR, "n_cells", offset)
-        sensors = sensors.withColumn("direction", scaled + fit / previous_fit * direction)
-        pushed = _centred_sums(cells.join(sensors.select(*SENSOR, direction), SENSOR), "direction")
-        pushed = sensors.join(pushed.drop("n_cells"), SENSOR).withColumn("product", direction + F.col("total"))
-        sensors = saved(pushed.drop("total"))
-        step = fit / sensors.agg(F.sum(direction * product)).first()[0]
-        moved = {"temperature_offset": offset + step * direction, "residual": residual - step * product}
-        sensors, previous_fit = sensors.withColumns(moved), fit
+        product = parts.multiply(direction)
+        step = fit / np.where(unsolved, parts.dot(direction, product), 1.0)
+        solution, residual, previous_fit = solution + step * direction, residual - step * product, fit
+    return parts.rows, {"result": parts.share * solution}

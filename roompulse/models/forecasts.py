@@ -4,6 +4,9 @@ Both models learn from the time before the last few dates that have readings and
 dates. The inputs for a minute all come from rows strictly before it.
 """
 
+import math
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -104,10 +107,11 @@ def breach_risks(readings: DataFrame, ranges: DataFrame, reports: DataFrame, tes
 
 
 def _fit_logistic(examples: DataFrame) -> tuple[float, list[float]]:
-    """Intercept and weights. Without examples of both outcomes, risk simply falls with the first input."""
+    """Intercept and weights. Without examples of both outcomes, only a smoothed base rate can be learned."""
     counts = dict(examples.groupBy("label").count().collect())
     if len(counts) < 2:
-        return -1.0, [-2.0]
+        warnings.warn("The training minutes do not show both outcomes; every risk is the smoothed base rate.")
+        return math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)), []
     regression = LogisticRegression(regParam=1 / sum(counts.values()), maxIter=30, tol=1e-4)
     model = regression.fit(examples.select(array_to_vector(F.col("inputs")).alias("features"), "label"))
     return model.intercept, model.coefficients.toArray().tolist()
