@@ -3,19 +3,22 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.operators.messages import to_readings
+from roompulse.operators.messages import accepted_feed, check_feed, to_readings
 from roompulse.plans.catalog import jobs
 from roompulse.session import build_session
+from roompulse.sources.compaction import compact_archive
 from roompulse.sources.dumps import merge_dumps
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import read_messages, read_table, stream_table, table_path
-from roompulse.streaming import controller, ingest, rooms, sensors, windows
-from roompulse.streaming.supervision import supervise
+from roompulse.streaming import controller, ingest, rooms, tracker, windows
+from roompulse.streaming.supervision import start_together, supervise
 
-SERVICES = ("averages", "archive", "tail", "bridge", "router", "controller", "tracker", "alerts")
+SERVICES = ("averages", "archive", "tail", "feed", "bridge", "router", "controller", "tracker", "alerts")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,56 +31,86 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     run.add_argument("data_dir", help="folder that holds the input tables")
     run.add_argument("--output", help="where a job that stores tables or checkpoints keeps them")
+    run.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar="DATE", help="first and last to backfill")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
 
-    follow = commands.add_parser("follow", help="keep a streaming job running")
-    follow.add_argument("service", choices=SERVICES)
+    follow = commands.add_parser("follow", help="keep streaming jobs running, until one of them ends")
+    follow.add_argument("services", type=_services, help=f"one or more of {','.join(SERVICES)}")
     follow.add_argument("data_dir", help="folder that holds the input tables")
-    follow.add_argument("output", help="folder for outputs and checkpoints; use it again to resume")
-    follow.add_argument("--kafka", metavar="SERVERS", help="read the backend log from these Kafka servers")
+    follow.add_argument("output", help="folder for each service's outputs and checkpoints; use it again to resume")
+    follow.add_argument("--kafka", metavar="SERVERS", help="read the backend log and the feed from Kafka")
     follow.add_argument("--topic", default=ingest.BACKEND_LOG, help="the backend log's Kafka topic")
+    follow.add_argument("--feed-topic", default="broker_feed", help="the central feed's Kafka topic")
+    follow.add_argument("--feed", action="store_true", help="take broker messages from broker_feed, not broker_log")
+    follow.add_argument(
+        "--read", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="such as maxFilesPerTrigger 8"
+    )
     follow.add_argument("--format", default="parquet", choices=["parquet", "json", "console", "kafka"])
     follow.add_argument("--every", default="5 seconds", help="time between micro-batches")
 
+    compact = commands.add_parser("compact", help="merge the small files of a dated table's closed dates")
+    compact.add_argument("table")
+    compact.add_argument("--date-column", default="utc_date")
+
     merge = commands.add_parser("merge-dumps", help="merge buildings' JSON dumps into one log")
     merge.add_argument("dumps")
     merge.add_argument("output")
     return parser
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    servers = {"kafka.bootstrap.servers": args.kafka}
-    options = servers if args.format == "kafka" else {}
-    destination = Destination(args.output, args.format, options, {"processingTime": args.every})
-    if args.kafka:
-        backend_log = "kafka", {**servers, "subscribe": args.topic}
-    else:
-        backend_log = "parquet", {"path": table_path(args.data_dir, "measure_log")}
+def _services(text: str) -> list[str]:
+    if unknown := set(text.split(",")) - set(SERVICES):
+        raise argparse.ArgumentTypeError(f"unknown service: {', '.join(sorted(unknown))}")
+    return text.split(",")
+
+
+def _start_service(spark: SparkSession, service: str, args: argparse.Namespace) -> StreamingQuery:
+    servers, reader_options = {"kafka.bootstrap.servers": args.kafka}, dict(args.read)
+    writer_options = servers if args.format == "kafka" else {}
+    destination = Destination(f"{args.output}/{service}", args.format, writer_options, {"processingTime": args.every})
+    from_feed = args.feed or args.kafka
+
+    def source(table: str, topic: str) -> tuple[str, dict[str, str]]:
+        if args.kafka:
+            return "kafka", {**servers, "subscribe": topic, **reader_options}
+        return "parquet", {"path": table_path(args.data_dir, table), **reader_options}
+
+    def backend_log() -> DataFrame:
+        return read_messages(spark, *source("measure_log", args.topic))
+
+    def feed() -> DataFrame:
+        return read_messages(spark, *source("broker_feed", args.feed_topic))
+
+    def stream(table: str) -> DataFrame:
+        return stream_table(spark, args.data_dir, table, reader_options)
 
-    def stream(name: str) -> DataFrame:
-        return stream_table(spark, args.data_dir, name)
+    def broker_messages() -> DataFrame:
+        return accepted_feed(check_feed(feed())) if from_feed else stream("broker_log")
 
     def ranges() -> DataFrame:
         return read_table(spark, args.data_dir, "comfort_ranges")
 
-    match args.service:
+    match service:
         case "averages":
-            queries = windows.start_averages(to_readings(read_messages(spark, *backend_log)), destination)
+            return windows.start_averages(to_readings(backend_log()), destination)
         case "archive":
-            queries = [ingest.start_archive(read_messages(spark, *backend_log), destination)]
+            return ingest.start_archive(backend_log(), destination)
         case "tail":
-            queries = [ingest.start_tail(spark, *backend_log, destination)]
+            return ingest.start_tail(spark, *source("measure_log", args.topic), destination)
+        case "feed":
+            return ingest.start_feed_landing(feed(), destination)
         case "bridge":
-            queries = [ingest.start_bridge(stream("broker_log"), destination)]
+            return ingest.start_bridge(broker_messages(), destination)
         case "router":
-            queries = [ingest.start_router(stream("broker_log"), destination)]
+            return ingest.start_router(broker_messages(), destination)
+        case "controller" if from_feed:
+            return controller.start_feed_controller(feed(), ranges(), destination)
         case "controller":
-            queries = [controller.start_controller(stream("broker_log"), ranges(), destination)]
+            return controller.start_controller(broker_messages(), ranges(), destination)
         case "tracker":
-            queries = [sensors.start_tracker(stream("broker_log"), destination)]
+            return tracker.start_tracker(broker_messages(), destination)
         case _:
-            queries = [rooms.start_comfort_alerts(stream("readings"), ranges(), destination)]
-    supervise(queries)
+            return rooms.start_comfort_alerts(stream("readings"), ranges(), destination)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -90,16 +123,21 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     if args.command == "run" and args.output and "output" not in inspect.signature(jobs()[args.job]).parameters:
         parser.error(f"{args.job} stores nothing itself; use --save to keep its result")
+    if args.command == "run" and args.dates and "dates" not in inspect.signature(jobs()[args.job]).parameters:
+        parser.error(f"{args.job} takes no dates")
     if args.command == "follow" and args.format == "kafka" and not args.kafka:
         parser.error("--format kafka needs --kafka")
 
     spark = spark or build_session(args.master)
     if args.command == "follow":
-        _follow(spark, args)
+        supervise(start_together(_start_service(spark, service, args) for service in args.services))
+    elif args.command == "compact":
+        print("Compacted:", *compact_archive(spark, args.table, args.date_column) or ["nothing"])
     elif args.command == "merge-dumps":
         merge_dumps(spark, args.dumps, args.output)
     else:
-        result = jobs()[args.job](spark, args.data_dir, *([args.output] if args.output else []))
+        given = {name: value for name in ("output", "dates") if (value := getattr(args, name))}
+        result = jobs()[args.job](spark, args.data_dir, **given)
         if args.save:
             result.write.parquet(args.save)
         else:

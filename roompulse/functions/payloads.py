@@ -28,6 +28,9 @@ _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_FIELD = r'"[a-z]++":(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|null)'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{0,7}}+\}}\z"
 
+# In hexadecimal: a zero byte, a four-byte schema id, and a length of up to five bytes, the last one below 128.
+_FRAME_HEADER = r"\A00.{8}(?:[89A-F].){0,4}[0-7]."
+
 # Epoch seconds that a sensor's clock may plausibly show: 1970 to 2100.
 EARLIEST_CLOCK = 0
 LATEST_CLOCK = 4_102_444_800
@@ -127,3 +130,8 @@ def as_clock_time(epoch_seconds: Column) -> Column:
 def utf8_text(data: Column | str) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
     return F.try_validate_utf8(data)
+
+
+def frame_header(data: Column | str) -> Column:
+    """The header that a schema-registry converter put before a value, in hexadecimal; empty if it has none."""
+    return F.regexp_extract(F.hex(F.substring(data, 1, 10)), _FRAME_HEADER, 0)

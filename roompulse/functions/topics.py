@@ -32,6 +32,11 @@ def kind_of(topic: Column) -> Column:
     return F.coalesce(*[F.when(is_kind(topic, kind), kind) for kind in LOCAL_TOPICS], F.lit("unhandled"))
 
 
+def is_qualified(topic: Column) -> Column:
+    """Whether a topic begins with an area and a building, whatever follows."""
+    return topic.rlike(rf"\A{BUILDING_PREFIX}")
+
+
 def is_qualified_measure(topic: Column) -> Column:
     """Whether a topic names a measure with its area, building, room and sensor."""
     return _matches_whole(topic, BUILDING_PREFIX + LOCAL_TOPICS["measure"])

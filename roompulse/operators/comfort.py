@@ -8,12 +8,8 @@ from roompulse.functions.times import MINUTE, period_start, plus_seconds, utc_da
 from roompulse.operators.averages import minute_temperatures, to_panes
 from roompulse.operators.control import with_ranges
 from roompulse.operators.runs import runs
-from roompulse.operators.timeline import Fold, Track, running
 from roompulse.schemas import MEASURES, ROOM
 
-# A room must be this many degrees outside its range to raise an alert, and back inside to clear it.
-DEAD_BAND = 1.0
-
 
 def daily_compliance(readings: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Per room and date, how many measured minutes were too cold, too hot or too humid."""
@@ -62,22 +58,3 @@ def excursions(readings: DataFrame, commands: DataFrame, ranges: DataFrame | Non
     return runs(minutes, ROOM, ["side"], {"worst_gap": F.max, "n_responses": F.sum}, max_gap_seconds=MINUTE).select(
         *ROOM, "start_ts", plus_seconds("last_ts", MINUTE).alias("end_ts"), "side", "worst_gap", "n_responses"
     )
-
-
-def status_changes(means: DataFrame, ranges: DataFrame | None = None, earlier: DataFrame | None = None) -> DataFrame:
-    """The mean temperatures at which a room became ``cold``, ``hot`` or ``ok``.
-
-    A mean within the dead band changes nothing. Rooms start ``ok``, or as ``earlier`` changes left them.
-    """
-    mean, low, high = F.col("temperature"), F.col("temperature_min"), F.col("temperature_max")
-    status = F.when(mean <= low - DEAD_BAND, "cold").when(mean >= high + DEAD_BAND, "hot")
-    status = status.when(mean.between(low, high), "ok").alias("status")
-    decisive = with_ranges(means, ranges).select(*ROOM, "ts", status, mean).where(F.col("status").isNotNull())
-    if earlier is not None:
-        decisive = decisive.unionByName(earlier.select(*ROOM, "ts", "status"), allowMissingColumns=True)
-    return (
-        running(decisive, Track(ROOM, {"previous_status": Fold("last", F.col("status"))}, inclusive=False))
-        .fillna("ok", ["previous_status"])
-        .where(mean.isNotNull() & (F.col("status") != F.col("previous_status")))
-        .select(*ROOM, "ts", "previous_status", "status", mean)
-    )

@@ -124,6 +124,46 @@ def to_readings(records: DataFrame, use_arrival: bool = True, keep_raw: bool = F
     return readings if keep_raw else readings.drop("payload")
 
 
+def check_feed(records: DataFrame) -> DataFrame:
+    """Split records of any kind of broker message into building, local topic and payload, or give a ``reason``."""
+    key, payload = payloads.utf8_text("msg_key"), payloads.utf8_text("msg_value")
+    reason = F.when(~F.coalesce(topics.is_qualified(key), F.lit(False)), "bad_key")
+    reason = reason.when(payload.isNull() & F.col("msg_value").isNotNull(), "bad_value")
+    is_good, levels = F.col("reason").isNull(), F.col("levels")
+    return (
+        records.withColumn("reason", reason)
+        .withColumn("levels", F.when(is_good, F.split(key, "/", 5)))
+        .withColumns({"area": levels[1], "building": levels[3], "topic": levels[4]})
+        .withColumn("payload", F.when(is_good, payload))
+        .drop("levels")
+    )
+
+
+def accepted_feed(checked: DataFrame) -> DataFrame:
+    """The good ones among checked feed records, in the shape of ``broker_log``."""
+    return checked.where(F.col("reason").isNull()).select("seq", *BUILDING, "topic", "payload", "ingest_ts")
+
+
+def unframe_records(records: DataFrame) -> DataFrame:
+    """The records whose value has a converter's header: ``schema_id``, ``outcome`` and, if recovered, the reading.
+
+    The value as it arrived is kept as ``framed_value``.
+    """
+    header = payloads.frame_header("msg_value")
+    unframed = records.where(header != "").withColumns(
+        {
+            "schema_id": F.conv(F.substring(header, 3, 8), 16, 10).cast("bigint"),
+            "framed_value": F.col("msg_value"),
+            "msg_value": F.substr("msg_value", (F.length(header) / 2 + 1).cast("int")),
+        }
+    )
+    outcome = F.when(F.col("area").isNull(), "bad_key").when(F.col("is_object"), "recovered").otherwise("bad_body")
+    judged = with_event_time(check_records(unframed)).withColumn("outcome", outcome)
+    reading = [*ROOM, "sensor", "ts", "temperature", "humidity"]
+    recovered = [F.when(F.col("outcome") == "recovered", F.col(name)).alias(name) for name in reading]
+    return judged.select("seq", "schema_id", "outcome", *recovered, "ingest_ts", "msg_key", "framed_value")
+
+
 def filter_topic(messages: DataFrame, topic_filter: str) -> DataFrame:
     """The messages that a subscription with ``+`` and ``#`` wildcards would receive."""
     return messages.where(topics.matches_filter(F.col("topic"), topic_filter))
@@ -176,12 +216,12 @@ def parse_control(messages: DataFrame) -> DataFrame:
     return events.select("seq", *BUILDING, "ts", "kind", "sensor", "room")
 
 
-def parse_local_measures(messages: DataFrame) -> DataFrame:
-    """Readings as an actuator sees them: timed by their arrival at the building's broker."""
+def parse_local_measures(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Readings as an actuator sees them, timed by their arrival at the building's broker, and columns to ``keep``."""
     topic = F.col("topic")
     measures = parse_measure(_of_kind(messages, "measure")).where("is_object")
     located = measures.withColumns({"room": topics.level(topic, 2), "sensor": topics.level(topic, 4)})
-    return located.select("seq", *ROOM, "sensor", "ts", "temperature", "humidity")
+    return located.select("seq", *ROOM, "sensor", "ts", "temperature", "humidity", *keep)
 
 
 def parse_weather(messages: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roompulse.functions import totals
 from roompulse.functions.times import HOUR, day_number, midnight, period_start, utc_date
 from roompulse.schemas import ROOM, ROOM_FIELDS
-from roompulse.sources.folders import new_folder
-from roompulse.sources.versions import PartitionedTable
+from roompulse.sources.folders import Folder
+from roompulse.sources.partitioned import PartitionedTable
 
 _HOUR_KEY = [*ROOM, "utc_date", "hour_start"]
 _SCHEMA = (
@@ -27,43 +27,45 @@ def summarise_loads(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_hours(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """Insert a load's new hours and add it to those that exist."""
-    return (
-        stored.unionByName(load)
-        .groupBy(*_HOUR_KEY)
-        .agg(
-            *totals.added("n_loads"),
-            F.min("min_temperature").alias("min_temperature"),
-            F.max("max_temperature").alias("max_temperature"),
-            F.max("last_load").alias("last_load"),
-        )
+def merge_loads(summaries: DataFrame) -> DataFrame:
+    """Add up what several loads have for the same hours."""
+    return summaries.groupBy(*_HOUR_KEY).agg(
+        *totals.added("n_loads"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.max("last_load").alias("last_load"),
     )
 
 
 class HourlyRollup:
-    """The stored table. Each load is one version, which rewrites only the dates that the load touches."""
+    """The stored table. Each load's contribution is kept beside it, so that a load can be applied again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.table = PartitionedTable(spark, path, _SCHEMA, "utc_date")
+        self._loads = PartitionedTable(spark, f"{path}/_loads", _SCHEMA, "last_load")
+        self._finished = Folder(spark, f"{path}/_finished")
 
     def load(self, readings: DataFrame) -> None:
-        """Merge, oldest first, the arrival dates after the last finished one.
+        """Merge, oldest first, each arrival date that is new or has grown. A load rewrites only the dates it touches.
 
-        Pass whole dates only: a date that is finished is never looked at again.
+        ``readings`` must hold all rows so far of any arrival date that it has rows of.
         """
-        if finished := self.table.versions():
-            readings = readings.where(F.col("ingest_ts") >= midnight(finished[-1] + 1))
-        staging, summaries = new_folder(self.spark, "hourly-loads"), summarise_loads(readings)
-        summaries.hint("rebalance", "last_load").write.parquet(staging, partitionBy="last_load")
-        staged = self.spark.read.schema(summaries.schema).parquet(staging)
+        finished = set(self._finished.names())
+        sizes = sorted(readings.groupBy(utc_date("ingest_ts")).count().collect())
+        waiting = {day: mark for day, size in sizes if (mark := f"{day}_{size}_rows") not in finished}
+        if not waiting:
+            return
+        arrivals = readings.where(F.col("ingest_ts") >= midnight(day_number(min(waiting))))
+        summaries = summarise_loads(arrivals).where(F.col("last_load").isin(list(waiting)))
+        self._loads.replace(summaries.hint("rebalance", "last_load"))
 
         # One row per arrival date, naming the dates of the hours that it adds to.
-        dates_by_load = staged.groupBy("last_load").agg(F.collect_set(F.col("utc_date").cast("string")))
-        for load_date, touched in sorted(dates_by_load.collect()):
-            merged = merge_hours(self.table.read(partitions=touched), staged.where(F.col("last_load") == load_date))
-            self.table.replace_partitions(merged, day_number(load_date))
+        touched = dict(self._loads.read(waiting).groupBy("last_load").agg(F.collect_set("utc_date")).collect())
+        loads = self._loads.read()
+        for day, mark in waiting.items():
+            is_applied = ~F.col("last_load").isin([later for later in waiting if later > day])
+            self.table.replace(merge_loads(loads.where(F.col("utc_date").isin(touched[day]) & is_applied)))
+            self._finished.touch(mark)
 
     def read(self) -> DataFrame:
         """One row per room and hour, with means in place of the stored totals."""

@@ -1,6 +1,6 @@
 """Averages and summaries of the readings archive."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from roompulse.functions.times import utc_date
 from roompulse.operators import averages
 from roompulse.operators.averages import MEDIUM_WINDOW, SHORT_WINDOW, WINDOW, SlidingWindow
+from roompulse.operators.context import latest_state
 from roompulse.operators.messages import to_readings
 from roompulse.operators.rollup import HourlyRollup
+from roompulse.plans.inputs import covered_dates
 from roompulse.schemas import BUILDING, MEASURES, ROOM
 from roompulse.sources.folders import new_folder
+from roompulse.sources.partitioned import PartitionedTable
 from roompulse.sources.sinks import write_by_date
 from roompulse.sources.tables import read_table
 
@@ -30,12 +33,23 @@ def backfill_window_averages(
     """Rebuild the six sliding averages from the archive, so that they include what reached the stream too late.
 
     They are stored by the date of ``window_start``, and a rerun replaces the dates that it covers: all in the
-    archive, or only those from the first to the last of ``dates``.
+    archive, or only those from the first to the last of ``dates``. Windows that reach back into a date without
+    readings are added to what is stored for it; of two rows for one window, the one that saw more readings stays.
     """
-    readings = read_table(spark, data_dir, "readings")
+    readings, key = read_table(spark, data_dir, "readings"), ["level", "size_s", *WINDOW, *ROOM]
     rows = averages.averages_for_dates(readings, *dates) if dates else averages.window_averages(readings)
-    rows = rows.select("level", "size_s", *WINDOW, *ROOM, "n_readings", *MEASURES)
-    return write_by_date(rows, output or new_folder(spark, "averages"), utc_date("window_start"))
+    rows = rows.select(*key, "n_readings", *MEASURES)
+
+    def with_stored_eves(table: PartitionedTable) -> DataFrame:
+        covered = covered_dates(readings)
+        eves = {day - timedelta(days=1) for day in covered} - covered
+        on_eve = utc_date("window_start").isin(list(eves))
+        both = table.read(eves).unionByName(rows.where(on_eve), allowMissingColumns=True)
+        fuller = latest_state(both, key, ["n_readings", F.col("utc_date").isNotNull()])
+        return rows.where(~on_eve).unionByName(fuller.drop("utc_date"))
+
+    path = output or new_folder(spark, "averages")
+    return write_by_date(rows, path, utc_date("window_start"), None if dates else with_stored_eves)
 
 
 def area_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +89,7 @@ def hour_day_week_moving_averages(spark: SparkSession, data_dir: str) -> DataFra
 def merge_hourly_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day's arrivals into an hourly table per room, so that late readings correct earlier hours.
 
-    Run again on the same ``output``, it goes on from the first day that it has not finished.
+    Run again on the same ``output``, it merges only the days that are new or have grown since.
     """
     rollup = HourlyRollup(spark, output or new_folder(spark, "hourly"))
     rollup.load(read_table(spark, data_dir, "readings"))

@@ -1,13 +1,16 @@
 """The controller replayed over the archive, and reports on equipment and comfort."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roompulse.functions.times import utc_date
+from roompulse.functions.times import plus_seconds, utc_date
 from roompulse.operators import comfort, control, equipment
 from roompulse.operators.slices import slice_means
-from roompulse.plans.inputs import read_commands
-from roompulse.schemas import DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM
+from roompulse.plans.inputs import covered_dates, read_commands
+from roompulse.schemas import DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM, SLICE_SECONDS
 from roompulse.sources.folders import new_folder
+from roompulse.sources.partitioned import PartitionedTable
 from roompulse.sources.sinks import write_by_date
 from roompulse.sources.tables import read_table, read_tables
 
@@ -15,10 +18,19 @@ from roompulse.sources.tables import read_table, read_tables
 def replay_hvac_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The commands that each room should have had, on fixed 5-second slices.
 
-    They are stored by date; a rerun replaces the dates that it covers.
+    They are stored by date, and a rerun replaces the slices of the dates on which it has readings. A date's last
+    slice ends at midnight and is stored under the next, so runs for neighbouring dates keep each other's rows.
     """
-    commands = control.hvac_commands(*read_tables(spark, data_dir, "readings", "comfort_ranges"))
-    return write_by_date(commands, output or new_folder(spark, "replayed-commands"), utc_date("ts"))
+    readings, ranges = read_tables(spark, data_dir, "readings", "comfort_ranges")
+    commands = control.hvac_commands(readings, ranges)
+
+    def with_stored_neighbours(table: PartitionedTable) -> DataFrame:
+        covered = covered_dates(readings)
+        stored = table.read(covered | {day + timedelta(days=1) for day in covered}).drop("utc_date")
+        return commands.unionByName(stored.where(~utc_date(plus_seconds("ts", -SLICE_SECONDS)).isin(list(covered))))
+
+    path = output or new_folder(spark, "replayed-commands")
+    return write_by_date(commands, path, utc_date("ts"), with_stored_neighbours)
 
 
 def anchored_hvac_commands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Inputs that several groups of jobs prepare in the same way."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roompulse.functions.times import utc_date
 from roompulse.operators.control import valid_commands
 from roompulse.sources.tables import read_table, read_tables
 
@@ -14,3 +17,8 @@ def read_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_climate_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Readings, weather reports and commands, in the order in which operators take them."""
     return [*read_tables(spark, data_dir, "readings", "weather_reports"), read_commands(spark, data_dir)]
+
+
+def covered_dates(readings: DataFrame) -> set[date]:
+    """The UTC dates on which there are readings."""
+    return {day for (day,) in readings.select(utc_date("ts")).distinct().collect()}

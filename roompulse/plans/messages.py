@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roompulse.functions.times import utc_date
 from roompulse.operators import messages, traffic
 from roompulse.operators.control import valid_commands
+from roompulse.schemas import ROOM
 from roompulse.sources.folders import new_folder, saved_as_table
-from roompulse.sources.sinks import write_table
+from roompulse.sources.sinks import append_new_by_date, write_table
 from roompulse.sources.tables import read_table, read_tables
 
 
@@ -28,6 +30,21 @@ def parse_measures_zero_fill(spark: SparkSession, data_dir: str, output: str | N
     return parsed.where("is_object").select("seq", "temperature", "humidity", epoch, "n_filled")
 
 
+def recover_framed_measures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recover the readings whose JSON a converter hid behind a binary header, and report on every such record.
+
+    They are added to a dated table, ``readings``, and the hopeless ones to ``quarantine``. A rerun adds nothing.
+    """
+    folder = output or new_folder(spark, "recovered")
+    framed = saved_as_table(messages.unframe_records(read_table(spark, data_dir, "measure_log")))
+    is_recovered, raw_value = F.col("outcome") == "recovered", F.col("framed_value").alias("msg_value")
+    readings = framed.where(is_recovered).select("seq", *ROOM, "sensor", "ts", "ingest_ts", "temperature", "humidity")
+    append_new_by_date(readings, f"{folder}/readings", utc_date("ts"))
+    hopeless = framed.where(~is_recovered).select("seq", "msg_key", raw_value, "ingest_ts", "outcome")
+    append_new_by_date(hopeless, f"{folder}/quarantine", utc_date("ingest_ts"))
+    return framed.drop("ingest_ts", "msg_key", "framed_value")
+
+
 def rejected_measure_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the backend records that yield no reading, bytes unchanged, and list each with its reason."""
     rejects = messages.rejected_records(messages.check_records(read_table(spark, data_dir, "measure_log")))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roompulse.functions.times import utc_date
 from roompulse.operators import sensors
 from roompulse.operators.context import valid_reports
 from roompulse.plans.inputs import read_commands
 from roompulse.sources.folders import new_folder, saved
+from roompulse.sources.partitioned import PartitionedTable
 from roompulse.sources.tables import read_table
-from roompulse.sources.versions import SnapshotTable
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +25,12 @@ def expand_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every sensor's room and on/off state with validity intervals, superseding any earlier history."""
+    """Store every sensor's room and on/off state with validity intervals, in place of any earlier history."""
     history = sensors.state_intervals(_changes(spark, data_dir))
-    table = SnapshotTable(spark, output or new_folder(spark, "sensor-history"), history.schema)
-    table.replace(history)
-    return table.read()
+    dated = history.withColumn("utc_date", utc_date("valid_from"))
+    table = PartitionedTable(spark, output or new_folder(spark, "sensor-history"), dated.schema, "utc_date")
+    table.replace(dated, also=table.partitions())
+    return table.read().drop("utc_date")
 
 
 def ignored_attaches(spark: SparkSession, data_dir: str) -> DataFrame:

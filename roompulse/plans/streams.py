@@ -4,20 +4,21 @@ Each returns what its main output holds. Run again on the same ``output``, a job
 To keep one running, start it through ``roompulse.streaming`` and hand its queries to ``supervise``.
 """
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roompulse.functions.times import HOUR, period_number
 from roompulse.operators import messages
-from roompulse.operators.averages import LONG_WINDOW, STANDARD_WINDOWS, WINDOW
-from roompulse.schemas import BUILDING, EQUIPMENT, MEASURES, ROOM
+from roompulse.operators.averages import LONG_WINDOW, WINDOW
+from roompulse.schemas import BUILDING, EQUIPMENT, MEASURES, ROOM, TABLES
 from roompulse.session import NO_IDLE_BATCHES, borrowed_settings
 from roompulse.sources.folders import new_folder
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import read_table, stream_table
-from roompulse.streaming import controller, feedback, ingest, rooms, sensors, windows
-from roompulse.streaming.replay import replay_by_arrival
+from roompulse.streaming import controller, feedback, ingest, rooms, sensors, tracker, windows
+from roompulse.streaming.replay import replay_in_batches
 from roompulse.streaming.supervision import drain
 
 
@@ -37,23 +38,20 @@ def _appended(rows: DataFrame, output: str | None, name: str, holds_rows_back: b
 def stream_window_averages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw backend records to sliding averages in three window sizes, for rooms and for buildings."""
     destination = _destination(spark, output)
-    drain(windows.start_averages(messages.to_readings(stream_table(spark, data_dir, "measure_log")), destination))
-    stored = [
-        windows.read_averages(spark, destination, window).withColumn("size_s", F.lit(window.size))
-        for window in STANDARD_WINDOWS
-    ]
-    return reduce(DataFrame.unionByName, stored).select("level", "size_s", *WINDOW, *ROOM, *MEASURES)
+    drain([windows.start_averages(messages.to_readings(stream_table(spark, data_dir, "measure_log")), destination)])
+    return windows.read_averages(spark, destination).select("level", "size_s", *WINDOW, *ROOM, *MEASURES)
 
 
 def stream_late_row_averages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Buildings' ten-minute averages as the live job would have had them, given when readings really arrived."""
     destination = _destination(spark, output)
-    replay_by_arrival(
+    replay_in_batches(
         read_table(spark, data_dir, "readings").select(*BUILDING, "ts", "ingest_ts", *MEASURES),
+        period_number("ingest_ts", 12 * HOUR),
         destination.path("arrivals"),
         lambda readings: windows.start_averages(readings, destination, ["building"], [LONG_WINDOW]),
     )
-    return windows.read_averages(spark, destination, LONG_WINDOW).select(*WINDOW, *BUILDING, "n_readings", *MEASURES)
+    return windows.read_averages(spark, destination).select(*WINDOW, *BUILDING, "n_readings", *MEASURES)
 
 
 def stream_cascaded_averages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,6 +77,19 @@ def stream_hvac_controller(spark: SparkSession, data_dir: str, output: str | Non
     return destination.read(spark, rooms.COMMANDS, controller.MESSAGE_SCHEMA).select(*ROOM, "ts", "topic", *EQUIPMENT)
 
 
+def stream_controller_stragglers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The controller on the central feed as it was delivered: it waits ten seconds, and sets later measures aside."""
+    destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
+    replay_in_batches(
+        read_table(spark, data_dir, "broker_feed"),
+        F.col("delivery"),
+        destination.path("deliveries"),
+        lambda records: controller.start_feed_controller(records, ranges, destination),
+    )
+    commands = destination.read(spark, rooms.COMMANDS, controller.MESSAGE_SCHEMA)
+    return commands.select(*ROOM, "ts", "n_messages", *EQUIPMENT)
+
+
 def stream_fixed_slice_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Commands from typed readings on fixed slices of event time, equal to those of a later replay."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
@@ -102,8 +113,8 @@ def stream_command_feedback(spark: SparkSession, data_dir: str, output: str | No
 def stream_sensor_tracker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The log of changes to each sensor's room and on/off state, kept from raw broker messages."""
     destination = _destination(spark, output)
-    drain([sensors.start_tracker(stream_table(spark, data_dir, "broker_log"), destination)])
-    return destination.read(spark, sensors.CHANGE_LOG, sensors.CHANGE_SCHEMA)
+    drain([tracker.start_tracker(stream_table(spark, data_dir, "broker_log"), destination)])
+    return tracker.read_changes(spark, destination)
 
 
 def stream_upsert_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -142,8 +153,21 @@ def stream_route_broker_messages(spark: SparkSession, data_dir: str, output: str
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings stream without the copies that at-least-once delivery adds."""
-    readings = stream_table(spark, data_dir, "readings")
-    return _appended(ingest.without_redeliveries(readings), output, "distinct_readings", holds_rows_back=False)
+    destination = _destination(spark, output)
+    drain([ingest.start_dropping_redeliveries(stream_table(spark, data_dir, "readings"), destination)])
+    return destination.read(spark, ingest.DISTINCT_READINGS, ingest.DISTINCT_SCHEMA)
+
+
+def stream_ingest_broker_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, reader_options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Turn the central feed of keys and values into each building's messages, and quarantine the rest.
+
+    Returns both, with the ``reason`` for quarantine. ``reader_options`` can limit how much one batch takes.
+    """
+    destination, schema = _destination(spark, output), f"{TABLES['broker_log']}, reason string"
+    drain([ingest.start_feed_landing(stream_table(spark, data_dir, "broker_feed", reader_options), destination)])
+    return destination.read(spark, ingest.BROKER_LOG, schema).union(destination.read(spark, ingest.QUARANTINE, schema))
 
 
 def stream_room_tap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

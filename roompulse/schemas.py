@@ -30,6 +30,7 @@ EQUIPMENT_FIELDS = "heating int, cooling int, ventilation int"
 TABLES = {
     "measure_log": "seq bigint, msg_key binary, msg_value binary, ingest_ts timestamp",
     "broker_log": f"seq bigint, {BUILDING_FIELDS}, topic string, payload string, ingest_ts timestamp",
+    "broker_feed": "seq bigint, delivery int, msg_key binary, msg_value binary, ingest_ts timestamp",
     "readings": (
         f"seq bigint, {ROOM_FIELDS}, sensor string, ts timestamp, ingest_ts timestamp, "
         "temperature float, humidity float"

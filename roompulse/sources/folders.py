@@ -112,6 +112,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def files(self) -> list[str]:
+        """The data files in the folder and in its partition folders, as paths below it."""
+        found = []
+        for name in self.names():
+            if "=" in name:
+                found += [f"{name}/{below}" for below in (self / name).files()]
+            elif not name.startswith(("_", ".")):
+                found.append(name)
+        return found
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from roompulse.session import borrowed_settings, stream_settings
 from roompulse.sources.folders import Folder
-from roompulse.sources.versions import empty_table
+from roompulse.sources.partitioned import PartitionedTable, empty_table
 
 _FILE_FORMATS = {"parquet", "orc", "json"}
 
@@ -21,14 +21,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_back(rows.sparkSession, path, rows.schema)
 
 
-def write_by_date(rows: DataFrame, path: str, date: Column) -> DataFrame:
-    """Write rows to a table divided by ``utc_date``, replacing the dates they cover and leaving all others.
+def write_by_date(
+    rows: DataFrame, path: str, date: Column, merge: Callable[[PartitionedTable], DataFrame] | None = None
+) -> DataFrame:
+    """Write rows to a table divided by ``utc_date``, replacing the dates they fall on and leaving all others.
 
-    Returns the whole table as stored, with the columns of ``rows``.
+    Where some stored rows of those dates must stay, ``merge`` gets the table, if there is one, and returns what
+    to write instead. Returns the whole table as stored, with the columns of ``rows``.
     """
-    writer = rows.withColumn("utc_date", date).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="utc_date")
-    return read_back(rows.sparkSession, path, rows.schema)
+    table = PartitionedTable(rows.sparkSession, path, rows.withColumn("utc_date", date).schema, "utc_date")
+    table.replace((merge(table) if merge and table.partitions() else rows).withColumn("utc_date", date))
+    return table.read().select(rows.columns)
+
+
+def append_new_by_date(rows: DataFrame, path: str, date: Column) -> None:
+    """Add to a table divided by ``utc_date`` the rows that it does not hold yet, so that a rerun adds nothing."""
+    dated = rows.withColumn("utc_date", date)
+    PartitionedTable(rows.sparkSession, path, dated.schema, "utc_date").append_new(dated)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
@@ -60,6 +69,7 @@ class Destination:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     trigger: Mapping[str, object] = field(default_factory=dict)
+    buckets: int | None = None
 
     def path(self, name: str) -> str:
         """The folder of a named output or table."""
@@ -69,6 +79,17 @@ class Destination:
         """What a file output holds so far. It may be read while the job runs."""
         return read_back(spark, self.path(name), schema, self.format)
 
+    def remembered(self, spark: SparkSession, name: str, first_value: Callable[[], int]) -> int:
+        """A number that is worked out when a job first starts, and that stays the same whenever it resumes."""
+        folder = Folder(spark, self.path(f"_settings/{name}"))
+        if not folder.names():
+            folder.touch(str(first_value()))
+        return int(folder.names()[0])
+
+    def n_buckets(self, spark: SparkSession) -> int:
+        """Into how many hash buckets the job's keys fall: ``buckets``, or one per core, at its first start."""
+        return self.remembered(spark, "buckets", lambda: self.buckets or spark.sparkContext.defaultParallelism)
+
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending a stream to an output."""
         writer = self._shaped(rows).writeStream.format(self.format).options(**self._options(name))
@@ -77,13 +98,21 @@ class Destination:
         return self._start(rows.sparkSession, writer, name)
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start handing each micro-batch to a function, which may be given the same batch again after a stop."""
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle), name)
+        """Start handing each micro-batch, cached, to a function. After a stop it may get the same one again."""
+
+        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+            try:
+                handle(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle_cached), name)
 
     def write_batch(self, rows: DataFrame, name: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Write one micro-batch to an output. In files, a repeated batch replaces its own earlier attempt."""
         if self.format in _FILE_FORMATS:
-            writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy(*partition_by, "batch")
+            gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+            writer = gathered.withColumn("batch", F.lit(batch_id)).write.partitionBy(*partition_by, "batch")
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = self._shaped(rows).write.mode("append")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from roompulse.schemas import TABLES
 from roompulse.sources.folders import Folder
+from roompulse.sources.sinks import Destination
 
 # Parsing these costs far more than reading them, so even a small file is worth many tasks.
-_RAW_LOGS = {"measure_log", "broker_log"}
+_RAW_LOGS = {"measure_log", "broker_log", "broker_feed"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,9 +29,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as a stream: first everything it holds, then each file that is added."""
-    stream = _load(spark, name, "parquet", {"path": table_path(data_dir, name)}, streaming=True)
+def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Follow a table as a stream: first everything it holds, then each file that is added.
+
+    ``options`` go to Spark's reader. With a limit such as ``maxBytesPerTrigger``, the rest of a backlog waits.
+    """
+    stream = _load(spark, name, "parquet", {**(options or {}), "path": table_path(data_dir, name)}, streaming=True)
     return _on_all_cores(stream, _scan(spark, data_dir, name)) if name in _RAW_LOGS else stream
 
 
@@ -68,13 +72,19 @@ def read_messages(
     return from_kafka_records((spark.readStream if streaming else spark.read).format("kafka").options(**options).load())
 
 
-def tail_messages(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
-    """Subscribe to a log at its newest position: a stream of only the records that arrive from now on."""
+def tail_messages(
+    spark: SparkSession, source_format: str, options: Mapping[str, str], destination: Destination
+) -> DataFrame:
+    """Subscribe to a log at its newest position: a stream of the records that arrive after the job's first start."""
     if source_format == "kafka":
         return read_messages(spark, source_format, {**options, "startingOffsets": "latest"})
-    newest = read_messages(spark, source_format, options, streaming=False).agg(F.max("seq")).first()[0]
-    records = read_messages(spark, source_format, options)
-    return records if newest is None else records.where(F.col("seq") > newest)
+
+    def next_position() -> int:
+        stored = read_messages(spark, source_format, options, streaming=False)
+        return stored.agg(F.coalesce(F.max("seq") + 1, F.lit(-(2**63)))).first()[0]
+
+    first = destination.remembered(spark, "tail_from", next_position)
+    return read_messages(spark, source_format, options).where(F.col("seq") >= first)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -1,29 +1,22 @@
 """The control loop for every room, from raw broker messages to published commands.
 
-Slices are anchored, as on a real actuator, so no built-in window describes them. Between micro-batches the
-job remembers each room's last command and the totals that are still waiting for their slice to close.
+Slices are anchored, as on a real actuator, and timed by arrival at the building's broker. A command is published
+when the fleet's newest measure is ``delay_seconds`` past the end of its slice, and is never revised. A measure
+that comes when the fleet is already that far past its time is late.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.functions import totals
-from roompulse.functions.times import MICROS
-from roompulse.operators.control import demand_at_slice_end
-from roompulse.operators.messages import encode_commands, parse_local_measures
-from roompulse.operators.slices import anchored_totals, with_slice_means
-from roompulse.schemas import ROOM, ROOM_FIELDS, SLICE_SECONDS
-from roompulse.sources.folders import saved
+from roompulse.operators.messages import check_feed, encode_commands, parse_local_measures
+from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, ROOM, ROOM_FIELDS
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import KeyedTable, SnapshotTable
-from roompulse.streaming.rooms import COMMAND_SCHEMA, COMMANDS, CONTROL_DELAY_SECONDS, continue_commands
-from roompulse.streaming.state import start_with_state, touched_by
+from roompulse.streaming.rooms import COMMANDS, control_rule
+from roompulse.streaming.state import CONTROL_DELAY_SECONDS, decided_slices
 
-MESSAGE_SCHEMA = f"{COMMAND_SCHEMA}, topic string, payload string"
-
-_INSTANT_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {totals.TOTALS_FIELDS}"
-_INSTANT = [*ROOM, "ts", *totals.TOTALS]
+LATE_MESSAGES = "late_messages"
+MESSAGE_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, n_messages bigint, {EQUIPMENT_FIELDS}, topic string, payload string"
 
 
 def start_controller(
@@ -32,37 +25,29 @@ def start_controller(
     destination: Destination,
     delay_seconds: int = CONTROL_DELAY_SECONDS,
 ) -> StreamingQuery:
-    """Publish a command for each slice that ended ``delay_seconds`` before the fleet's newest measure.
+    """Publish a command for each slice. Other topics, malformed payloads and late measures are skipped."""
+    slices = _slices(parse_local_measures(broker_messages), ranges, destination, delay_seconds)
+    return destination.append(_commands(slices), COMMANDS)
+
+
+def start_feed_controller(
+    records: DataFrame, ranges: DataFrame | None, destination: Destination, delay_seconds: int = CONTROL_DELAY_SECONDS
+) -> StreamingQuery:
+    """The same on the keys and values of the central feed. Each late measure is set aside with its raw bytes."""
 
-    Other topics and malformed payloads are skipped, as is a measure older than its room's last command.
-    """
-    spark = broker_messages.sparkSession
-    published = KeyedTable(spark, destination.path("last_commands"), COMMAND_SCHEMA, ROOM)
-    waiting = SnapshotTable(spark, destination.path("open_slices"), _INSTANT_SCHEMA)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        late = batch.where("room IS NULL").select("seq", "msg_key", "msg_value", F.col("ts").alias("ingest_ts"))
+        destination.write_batch(_commands(batch.where("room IS NOT NULL")), COMMANDS, batch_id)
+        destination.write_batch(late, LATE_MESSAGES, batch_id)
 
-    def step(last_commands: DataFrame, measures: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        candidates = measures.unionByName(waiting.read(before=batch_id))
-        # The newest measure so far is always still waiting, so the job needs no clock of its own.
-        horizon = candidates.agg(F.max(F.unix_micros("ts"))).first()[0] - delay_seconds * MICROS
-        instants = saved(_unpublished(candidates, last_commands))
-        # This may keep instants of a slice that is closing now; the next batch discards them as published.
-        waiting.replace(instants.where(F.unix_micros("ts") > horizon - SLICE_SECONDS * MICROS), batch_id)
+    measures = parse_local_measures(check_feed(records), keep=["msg_key", "msg_value"])
+    return destination.for_each_batch(_slices(measures, ranges, destination, delay_seconds), "controller", publish)
 
-        slices = with_slice_means(anchored_totals(instants)).where(F.unix_micros("slice_end") <= horizon)
-        commands, changed = continue_commands(last_commands, saved(demand_at_slice_end(slices, ranges)))
-        return encode_commands(commands), changed
 
-    measures = parse_local_measures(broker_messages).withColumns(totals.of_one_reading()).select(_INSTANT)
-    return start_with_state(measures, step, published, destination, COMMANDS)
+def _slices(measures: DataFrame, ranges: DataFrame | None, destination: Destination, delay_seconds: int) -> DataFrame:
+    n_buckets = destination.n_buckets(measures.sparkSession)
+    return decided_slices(measures, ranges, control_rule(anchored=True), n_buckets, delay_seconds)
 
 
-def _unpublished(candidates: DataFrame, last_commands: DataFrame) -> DataFrame:
-    """Totals per room and instant, from the end of the room's last published slice onwards."""
-    published_until = touched_by(last_commands, candidates, ROOM).select(*ROOM, F.col("ts").alias("published_until"))
-    return (
-        candidates.groupBy(*ROOM, "ts")
-        .agg(*totals.added())
-        .join(published_until, ROOM, "left")
-        .where(F.col("ts") >= F.coalesce("published_until", "ts"))
-        .select(_INSTANT)
-    )
+def _commands(slices: DataFrame) -> DataFrame:
+    return encode_commands(slices.select(*ROOM, "ts", F.col("n_readings").alias("n_messages"), *EQUIPMENT))

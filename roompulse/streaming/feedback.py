@@ -10,19 +10,26 @@ from roompulse.streaming.windows import ANALYTICS_DELAY, with_lateness
 
 
 def command_feedback(
-    hvac_log: DataFrame, readings: DataFrame, within_seconds: int = SLICE_SECONDS, delay: str = ANALYTICS_DELAY
+    hvac_log: DataFrame,
+    readings: DataFrame,
+    within_seconds: int = SLICE_SECONDS,
+    delay: str = ANALYTICS_DELAY,
+    lanes: int = 4,
 ) -> DataFrame:
     """Each command that runs any equipment, paired with its room's readings in the seconds after it.
 
-    The join key holds a short period of time as well as the room. A busy room is thereby spread over all
-    partitions, and a row is compared only with its neighbours in time, not with the room's whole state.
+    The join key holds a short period of time as well as the room, so a row is compared only with its neighbours
+    in time. A room's sensors are also dealt into ``lanes``, each with a copy of its commands, so that even one
+    period of a hall is spread over several tasks. A job must resume with the lanes that it started with.
     """
     period = period_number("ts", within_seconds)
     active = with_lateness(valid_commands(hvac_log).where(F.greatest(*EQUIPMENT) > 0), delay)
-    command = active.withColumn("period", F.explode(F.array(period, period + 1))).alias("command")
-    reading = with_lateness(readings, delay).withColumn("period", period).alias("reading")
+    in_periods = active.withColumn("period", F.explode(F.array(period, period + 1)))
+    command = in_periods.withColumn("lane", F.explode(F.lit(list(range(lanes))))).alias("command")
+    place = {"period": period, "lane": F.pmod(F.hash("sensor"), F.lit(lanes))}
+    reading = with_lateness(readings, delay).withColumns(place).alias("reading")
 
-    same_key = [F.col(f"command.{name}") == F.col(f"reading.{name}") for name in [*ROOM, "period"]]
+    same_key = [F.col(f"command.{name}") == F.col(f"reading.{name}") for name in [*ROOM, *place]]
     follows = F.expr(f"reading.ts > command.ts AND reading.ts <= command.ts + INTERVAL {within_seconds} SECONDS")
     return command.join(reading, [*same_key, follows]).select(
         F.col("command.seq").alias("command_seq"),

@@ -13,11 +13,15 @@ from roompulse.functions import topics
 from roompulse.functions.times import utc_date
 from roompulse.operators import messages
 from roompulse.schemas import BUILDING_FIELDS, ROOM, ROOM_FIELDS
-from roompulse.sources.sinks import Destination
+from roompulse.sources.compaction import compact_dates, last_closed_date, open_archive
+from roompulse.sources.folders import Folder
+from roompulse.sources.sinks import Destination, append_new_by_date
 from roompulse.sources.tables import tail_messages
 
 BACKEND_LOG = "measure_log"
+BROKER_LOG = "broker_log"
 ARCHIVE = "readings"
+DISTINCT_READINGS = "distinct_readings"
 QUARANTINE = "quarantine"
 TAP = "tap"
 TAIL = "tail"
@@ -27,9 +31,10 @@ _READING_SCHEMA = (
     "temperature float, humidity float"
 )
 ARCHIVE_SCHEMA = f"{_READING_SCHEMA}, payload string"
+DISTINCT_SCHEMA = f"{ROOM_FIELDS}, sensor string, ts timestamp, temperature float, humidity float"
 
-# Readings may arrive days late, so copies are remembered for much longer than that.
-REDELIVERY_HORIZON = "30 days"
+# Dated outputs have their closed dates compacted after this many micro-batches: hourly, at one in five seconds.
+COMPACT_EVERY = 720
 
 
 def bridged_records(broker_messages: DataFrame) -> DataFrame:
@@ -49,23 +54,26 @@ def _start_split(
     destination: Destination,
     name: str,
 ) -> StreamingQuery:
-    """Parse each micro-batch once and write its parts side by side, each divided by ``utc_date``."""
+    """Parse each micro-batch once and write its parts side by side, each divided by ``utc_date``.
+
+    The job compacts its own Parquet outputs between two batches, when nothing else is writing to them.
+    """
 
     def write_parts(batch: DataFrame, batch_id: int) -> None:
+        spark, is_due = batch.sparkSession, batch_id and batch_id % COMPACT_EVERY == 0
+        closed = last_closed_date(batch) if is_due and destination.format == "parquet" else None
+
         def write(output: str, rows: DataFrame) -> None:
+            if closed and any("=" in entry for entry in Folder(spark, destination.path(output)).names()):
+                compact_dates(open_archive(spark, destination.path(output)), closed, unfinished_batch=batch_id)
             dated = rows.withColumn("utc_date", utc_date("ts" if "ts" in rows.columns else "ingest_ts"))
             destination.write_batch(dated, output, batch_id, ["utc_date"])
 
-        parts = split(batch.persist())
-        try:
-            with ThreadPoolExecutor(len(parts)) as pool:
-                writes = [
-                    pool.submit(inheritable_thread_target(batch.sparkSession)(write), *part) for part in parts.items()
-                ]
-            for finished in writes:
-                finished.result()
-        finally:
-            batch.unpersist()
+        parts = split(batch)
+        with ThreadPoolExecutor(len(parts)) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(write), *part) for part in parts.items()]
+        for finished in writes:
+            finished.result()
 
     return destination.for_each_batch(checked, name, write_parts)
 
@@ -97,16 +105,28 @@ def routing_outcomes(spark: SparkSession, destination: Destination) -> DataFrame
     return reduce(DataFrame.unionByName, outputs)
 
 
-def without_redeliveries(readings: DataFrame, horizon: str | None = REDELIVERY_HORIZON) -> DataFrame:
-    """Each distinct reading once, as soon as it first arrives.
+def start_feed_landing(records: DataFrame, destination: Destination) -> StreamingQuery:
+    """Land the central feed's keys and values as a ``broker_log``, and quarantine those that are not messages."""
+
+    def split(checked: DataFrame) -> dict[str, DataFrame]:
+        return {BROKER_LOG: messages.accepted_feed(checked), QUARANTINE: messages.rejected_records(checked)}
+
+    checked = messages.raw_only_if_rejected(messages.check_feed(records), ["msg_key", "msg_value"])
+    return _start_split(checked, split, destination, "feed")
+
+
+def start_dropping_redeliveries(readings: DataFrame, destination: Destination) -> StreamingQuery:
+    """Append each distinct reading to a dated Parquet table once, as soon as it first arrives.
 
-    A reading is forgotten when the stream is ``horizon`` past its ``ts``, and anything that old is refused from
-    then on, so a copy never gets through. With None nothing is forgotten or refused, and state grows for ever.
+    The table is the job's memory: a batch is compared with the dates that it touches. Nothing is ever forgotten
+    or too late, whatever the sensors' clocks say.
     """
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        append_new_by_date(batch.distinct(), destination.path(DISTINCT_READINGS), utc_date("ts"))
+
     values = readings.select(*ROOM, "sensor", "ts", "temperature", "humidity")
-    # Adding zero turns -0.0 into 0.0; the state store would take them for different values.
-    values = values.withColumns({name: F.col(name) + F.lit(0).cast("float") for name in ("temperature", "humidity")})
-    return (values.withWatermark("ts", horizon) if horizon else values).dropDuplicates()
+    return destination.for_each_batch(values, DISTINCT_READINGS, store)
 
 
 def tapped_messages(broker_messages: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -118,11 +138,8 @@ def start_tap(rows: DataFrame, destination: Destination, name: str = TAP, rows_s
     """Watch any stream: print its schema and the head of each micro-batch, and send all rows to an output."""
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        try:
-            destination.write_batch(batch.persist(), name, batch_id)
-            batch.show(rows_shown, truncate=False)
-        finally:
-            batch.unpersist()
+        destination.write_batch(batch, name, batch_id)
+        batch.show(rows_shown, truncate=False)
 
     rows.printSchema()
     return destination.for_each_batch(rows, name, show_and_keep)
@@ -132,7 +149,8 @@ def start_tail(
     spark: SparkSession, source_format: str, options: Mapping[str, str], destination: Destination
 ) -> StreamingQuery:
     """Subscribe to a live backend log at its newest position and tap the readings that arrive in it."""
-    return start_tap(messages.to_readings(tail_messages(spark, source_format, options)), destination, TAIL)
+    records = tail_messages(spark, source_format, options, destination)
+    return start_tap(messages.to_readings(records), destination, TAIL)
 
 
 def read_tail(spark: SparkSession, destination: Destination) -> DataFrame:

@@ -1,46 +1,42 @@
 """Replaying an archive as the stream that it once was, to see what a lateness rule would have cost."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.functions.times import HOUR, MINUTE, period_number
+from roompulse.functions.times import MINUTE, period_number
 from roompulse.session import NO_IDLE_BATCHES, borrowed_settings
 from roompulse.sources.folders import Folder
-from roompulse.sources.versions import PartitionedTable
-from roompulse.streaming.supervision import catch_up, stop_all
+from roompulse.sources.partitioned import PartitionedTable
+from roompulse.streaming.supervision import catch_up
 
 
-def replay_by_arrival(
-    rows: DataFrame,
-    path: str,
-    start: Callable[[DataFrame], Sequence[StreamingQuery]],
-    batch_seconds: int = 12 * HOUR,
-) -> None:
-    """Feed rows to the job that ``start`` starts: one micro-batch per period of ``ingest_ts``, oldest first.
+def replay_in_batches(rows: DataFrame, batch: Column, path: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Feed rows to the job that ``start`` starts: one micro-batch for each integer value of ``batch``, ascending.
 
-    One pass sorts the rows into a folder per period under ``path``. The folders then move into the stream's
+    One pass sorts the rows into a folder per batch under ``path``. The folders then move into the stream's
     inbox one at a time, which needs a file system with atomic renames. Calling again resumes the replay.
     """
     spark = rows.sparkSession
-    staging, inbox = PartitionedTable(spark, f"{path}/staging", rows.schema, "period"), Folder(spark, f"{path}/inbox")
     # Every partition costs files in every batch, so a small archive gets no more than it has splits.
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(rows.rdd.getNumPartitions(), 1))
-    # Dealing out minutes gives every period several files, so that each micro-batch runs on many tasks.
-    dealt = rows.repartition(partitions, period_number("ingest_ts", MINUTE))
-    staging.replace_partitions(dealt.withColumn("period", period_number("ingest_ts", batch_seconds)), version=0)
-    inbox.create()
+    # Dealing out minutes gives every batch several files, so that it runs on many tasks.
+    dealt = rows.repartition(partitions, period_number("ingest_ts", MINUTE)).withColumn("turn", batch)
+    staging, inbox = PartitionedTable(spark, f"{path}/staging", dealt.schema, "turn"), Folder(spark, f"{path}/inbox")
+    if not inbox.exists():
+        staging.replace(dealt)
+        inbox.create()
 
     with borrowed_settings(spark, {**NO_IDLE_BATCHES, "spark.sql.shuffle.partitions": str(partitions)}):
-        queries = start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
+        query = start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
     try:
-        catch_up(queries)
-        for period, folder in sorted(staging.folders().items(), key=lambda item: int(item[0])):
-            folder.move_to(inbox / period)
-            catch_up(queries)
+        catch_up([query])
+        for turn, folder in sorted(staging.partitions().items(), key=lambda item: int(item[0])):
+            folder.move_to(inbox / turn)
+            catch_up([query])
         # A last batch without rows lets the final watermark close its windows.
         rows.limit(0).write.parquet((inbox / "end").path, mode="append")
-        catch_up(queries)
+        catch_up([query])
     finally:
-        stop_all(queries)
+        query.stop()

@@ -1,25 +1,16 @@
-"""Per-room decisions on a stream of readings: equipment commands on fixed slices, and comfort alerts.
-
-Spark's streaming aggregation reduces readings to a mean per room and period, and releases the periods in
-order as the watermark passes them. All that is left to remember is each room's last decision.
-"""
+"""Per-room decisions on a stream of typed readings: equipment commands on fixed slices, and comfort alerts."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roompulse.functions.climate import MAX_LEVEL
 from roompulse.functions.times import MINUTE
-from roompulse.operators.comfort import status_changes
-from roompulse.operators.context import latest_state
-from roompulse.operators.control import hold_levels, with_demand
-from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, MEASURES, ROOM, ROOM_FIELDS, SLICE_SECONDS
-from roompulse.sources.folders import saved
+from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, ROOM, ROOM_FIELDS, SLICE_SECONDS
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import KeyedTable
-from roompulse.streaming.state import start_with_state, touched_by
-from roompulse.streaming.windows import with_lateness
-
-CONTROL_DELAY_SECONDS = 10
+from roompulse.streaming.state import CONTROL_DELAY_SECONDS, SliceRule, decided_slices
 
 COMMANDS = "commands"
 COMMAND_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {EQUIPMENT_FIELDS}"
@@ -27,46 +18,46 @@ COMMAND_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, {EQUIPMENT_FIELDS}"
 ALERTS = "alerts"
 ALERT_SCHEMA = f"{ROOM_FIELDS}, ts timestamp, previous_status string, status string, temperature double"
 
+# A room must be this many degrees outside its range to raise an alert, and back inside to clear it.
+DEAD_BAND = 1.0
+_STATUSES = ["cold", "hot", "ok"]
 
-def period_means(readings: DataFrame, seconds: int, delay_seconds: int = CONTROL_DELAY_SECONDS) -> DataFrame:
-    """Each room's means over epoch-aligned periods; ``ts`` is the period's end."""
-    return (
-        with_lateness(readings, f"{delay_seconds} seconds")
-        .groupBy(*ROOM, F.window("ts", f"{seconds} seconds"))
-        .agg(*[F.avg(measure).alias(measure) for measure in MEASURES])
-        .select(*ROOM, F.col("window.end").alias("ts"), *MEASURES)
-    )
 
-
-def continue_commands(last_commands: DataFrame, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The commands for new demand, holding levels from each room's last command; and those rooms' new last."""
-    columns = [*ROOM, "ts", *EQUIPMENT]
-    held = touched_by(last_commands, demand, ROOM)
-    both = demand.select(*columns, F.lit(True).alias("is_new")).unionByName(held, allowMissingColumns=True)
-    commands = saved(hold_levels(both))
-    return commands.where("is_new").select(columns), latest_state(commands.select(columns), ROOM, ["ts"])
+def control_rule(anchored: bool) -> SliceRule:
+    """An actuator's rule: one level for each whole unit beyond a limit, held while the measure is missing."""
+    return SliceRule(SLICE_SECONDS, anchored, _levels, EQUIPMENT_FIELDS, dict.fromkeys(EQUIPMENT, 0))
 
 
 def start_fixed_slice_commands(
     readings: DataFrame, ranges: DataFrame | None, destination: Destination, delay_seconds: int = CONTROL_DELAY_SECONDS
 ) -> StreamingQuery:
     """Append a command for every room and fixed slice: the same ones that a replay of the readings gives."""
-
-    def step(last_commands: DataFrame, slices: DataFrame, _batch_id: int) -> tuple[DataFrame, DataFrame]:
-        return continue_commands(last_commands, with_demand(slices, ranges))
-
-    state = KeyedTable(readings.sparkSession, destination.path("last_commands"), COMMAND_SCHEMA, ROOM)
-    return start_with_state(period_means(readings, SLICE_SECONDS, delay_seconds), step, state, destination, COMMANDS)
+    n_buckets = destination.n_buckets(readings.sparkSession)
+    slices = decided_slices(readings, ranges, control_rule(anchored=False), n_buckets, delay_seconds)
+    return destination.append(slices.select(*ROOM, "ts", *EQUIPMENT), COMMANDS)
 
 
 def start_comfort_alerts(
     readings: DataFrame, ranges: DataFrame | None, destination: Destination, delay_seconds: int = CONTROL_DELAY_SECONDS
 ) -> StreamingQuery:
     """Append every change of a room between ``ok``, ``cold`` and ``hot``, judged by its minute means."""
-
-    def step(last_alerts: DataFrame, minutes: DataFrame, _batch_id: int) -> tuple[DataFrame, DataFrame]:
-        alerts = saved(status_changes(minutes, ranges, touched_by(last_alerts, minutes, ROOM)))
-        return alerts, latest_state(alerts, ROOM, ["ts"])
-
-    state = KeyedTable(readings.sparkSession, destination.path("last_alerts"), ALERT_SCHEMA, ROOM)
-    return start_with_state(period_means(readings, MINUTE, delay_seconds), step, state, destination, ALERTS)
+    rule = SliceRule(MINUTE, False, _status, "status int", {"status": _STATUSES.index("ok")})
+    minutes = decided_slices(readings, ranges, rule, destination.n_buckets(readings.sparkSession), delay_seconds)
+    named = [F.get(F.lit(_STATUSES), name).alias(name) for name in ("previous_status", "status")]
+    changes = minutes.where("status != previous_status").select(*ROOM, "ts", *named, "temperature")
+    return destination.append(changes, ALERTS)
+
+
+def _levels(slices: pd.DataFrame) -> pd.DataFrame:
+    excess = {
+        "heating": slices["temperature_min"] - slices["temperature"],
+        "cooling": slices["temperature"] - slices["temperature_max"],
+        "ventilation": slices["humidity"] - slices["humidity_max"],
+    }
+    return np.floor(pd.DataFrame(excess)).clip(0, MAX_LEVEL)
+
+
+def _status(minutes: pd.DataFrame) -> pd.DataFrame:
+    mean, low, high = (minutes[name] for name in ("temperature", "temperature_min", "temperature_max"))
+    conditions = [mean <= low - DEAD_BAND, mean >= high + DEAD_BAND, mean.between(low, high)]
+    return pd.DataFrame({"status": np.select(conditions, range(len(_STATUSES)), np.nan)})

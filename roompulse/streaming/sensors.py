@@ -1,70 +1,26 @@
-"""Following sensors as their messages arrive: their state, their newest reading and their silences."""
+"""Following sensors as their readings arrive: the newest of each, and their silences."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roompulse.functions.times import plus_seconds
 from roompulse.operators.context import latest_state
-from roompulse.operators.messages import parse_control, to_readings
-from roompulse.operators.sensors import sensor_changes
-from roompulse.schemas import BUILDING, SENSOR, SENSOR_FIELDS
-from roompulse.sources.folders import saved
+from roompulse.operators.messages import to_readings
+from roompulse.schemas import SENSOR, SENSOR_FIELDS
+from roompulse.sources.partitioned import BucketedTable
 from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import KeyedTable
-from roompulse.streaming.state import start_with_state, touched_by
-from roompulse.streaming.windows import with_lateness
-
-CHANGE_LOG = "sensor_changes"
-CHANGE_SCHEMA = f"{SENSOR_FIELDS}, seq bigint, ts timestamp, room string, is_on boolean"
+from roompulse.streaming.windows import in_sessions
 
 _LATEST_SCHEMA = (
     f"{SENSOR_FIELDS}, room string, ts timestamp, temperature float, humidity float, origin string, seq bigint"
 )
-_ARCHIVE_VERSION = -1
-
-# Earlier than any message: the start of the year 1900.
-_BEFORE_ALL = -2_208_988_800
-
-
-def current_sensors(spark: SparkSession, destination: Destination) -> KeyedTable:
-    """The table in which ``start_tracker`` keeps each sensor's last change."""
-    return KeyedTable(spark, destination.path("current_sensors"), CHANGE_SCHEMA, SENSOR)
-
-
-def start_tracker(broker_messages: DataFrame, destination: Destination) -> StreamingQuery:
-    """Append every change of a sensor's room or on/off state to a log, and keep the current state in a table.
-
-    That table is the job's only state. Within a micro-batch messages may come in any order; from one to the
-    next, each building's must come in the order of their arrival, as a log has them.
-    """
 
-    def step(before: DataFrame, control: DataFrame, _batch_id: int) -> tuple[DataFrame, DataFrame]:
-        changes = saved(changes_since(before, control))
-        return changes, latest_state(changes, SENSOR)
 
-    current = current_sensors(broker_messages.sparkSession, destination)
-    return start_with_state(parse_control(broker_messages), step, current, destination, CHANGE_LOG)
-
-
-def changes_since(states: DataFrame, control: DataFrame) -> DataFrame:
-    """The changes that control events cause in sensors that are already in the given states.
-
-    The states are recreated by a short prologue: attach the sensors that are on, switch on, attach the others.
-    """
-    affected = touched_by(states, control, BUILDING)
-    attaches = affected.select(
-        *SENSOR, "room", F.lit("attach").alias("kind"), F.when(F.col("is_on"), 1).otherwise(3).alias("seq")
-    )
-    switches = affected.select(*BUILDING, F.lit("on").alias("kind"), F.lit(2).alias("seq")).distinct()
-    long_ago = F.timestamp_seconds(F.lit(_BEFORE_ALL))
-    prologue = attaches.unionByName(switches, allowMissingColumns=True).withColumn("ts", long_ago)
-    changes = sensor_changes(saved(control.unionByName(prologue)))
-    return changes.where(F.col("ts") > long_ago).select(*SENSOR, "seq", "ts", "room", "is_on")
-
-
-def latest_readings(spark: SparkSession, destination: Destination) -> KeyedTable:
+def latest_readings(spark: SparkSession, destination: Destination) -> BucketedTable:
     """The table in which ``start_latest_readings`` keeps each sensor's newest reading."""
-    return KeyedTable(spark, destination.path("latest_readings"), _LATEST_SCHEMA, SENSOR)
+    n_buckets = destination.n_buckets(spark)
+    return BucketedTable(spark, destination.path("latest_readings"), _LATEST_SCHEMA, SENSOR, n_buckets)
 
 
 def start_latest_readings(archive: DataFrame, records: DataFrame, destination: Destination) -> StreamingQuery:
@@ -81,23 +37,20 @@ def start_latest_readings(archive: DataFrame, records: DataFrame, destination: D
     def candidates(readings: DataFrame, origin: str) -> DataFrame:
         return readings.select(*SENSOR, "room", "ts", "temperature", "humidity", F.lit(origin).alias("origin"), "seq")
 
-    def upsert(readings: DataFrame, batch_id: int) -> None:
-        arrived = saved(newest(readings))
-        table.upsert(newest(arrived.unionByName(touched_by(table.read(before=batch_id), arrived, SENSOR))), batch_id)
-
-    if not table.versions():
-        table.replace(newest(candidates(archive, "readings")), _ARCHIVE_VERSION)
-    return destination.for_each_batch(candidates(to_readings(records), "measure_log"), "latest", upsert)
+    if not table.exists():
+        table.upsert(candidates(archive, "readings"), newest)
+    arriving = candidates(to_readings(records), "measure_log")
+    return destination.for_each_batch(arriving, "latest", lambda batch, _: table.upsert(batch, newest))
 
 
-def silence_alerts(readings: DataFrame, silence: str = "30 seconds", delay: str = "10 seconds") -> DataFrame:
+def silence_alerts(readings: DataFrame, silence_seconds: int = 30, delay_seconds: int = 10) -> DataFrame:
     """One alert each time a sensor that was reporting stays silent for that long.
 
     A silence is the end of a session window, so the watermark raises it without the sensor having to return.
     """
+    alert_ts = plus_seconds("last.ts", silence_seconds).alias("alert_ts")
     return (
-        with_lateness(readings, delay)
-        .groupBy(*SENSOR, F.session_window("ts", silence))
+        in_sessions(readings, SENSOR, silence_seconds, delay_seconds)
         .agg(F.max(F.struct("ts", "seq", "room")).alias("last"))
-        .select(*SENSOR, "last.room", F.col("last.ts").alias("last_ts"), F.col("session_window.end").alias("alert_ts"))
+        .select(*SENSOR, "last.room", F.col("last.ts").alias("last_ts"), alert_ts)
     )

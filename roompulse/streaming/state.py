@@ -1,44 +1,171 @@
-"""Streams whose memory is a table.
+"""Slicing a stream of readings per room and deciding on each slice, in Spark's keyed state.
 
-A keyed state function gives all rows of a key to one task, and pays for a Python call per key and batch,
-some milliseconds each. Here a micro-batch meets the remembered rows in ordinary DataFrame operations
-instead. The work stays in the JVM, a busy key is spread out as in a batch job, and because the same
-operators run in both, a live job cannot drift from its replay.
+Before the shuffle, each task reduces its readings to totals per room and instant, so a hall with a third of the
+fleet's sensors weighs no more than any other room. State is keyed by a hash bucket of rooms, which shares the
+cost of a Python call among them. A bucket remembers only its open slices and its rooms that are not idle.
+
+The job keeps its own clock, because a watermark has only milliseconds and drops late rows unseen. Each task sends
+its newest time to every bucket; the *cutoff* is the newest so far, less the delay. A slice is decided when the
+cutoff reaches its end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from roompulse.functions import totals
+from roompulse.functions.times import MICROS, round_down
+from roompulse.operators.control import with_ranges
+from roompulse.schemas import DEFAULT_LIMITS, MEASURES, ROOM
+
+CONTROL_DELAY_SECONDS = 10
 
-from roompulse.sources.folders import saved
-from roompulse.sources.sinks import Destination
-from roompulse.sources.versions import KeyedTable
+# The kinds of rows that reach a bucket.
+_TOTALS, _CLOCK, _RECORD = range(3)
+_INSTANT = ["room", "at", *DEFAULT_LIMITS]
+_RAW = {"seq": 0, "msg_key": None, "msg_value": None}
+_STATE_SCHEMA = "cutoff bigint, waiting binary, held binary"
 
-# From the state, a micro-batch and its number to the rows to append and the state's changed rows.
-Step = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
 
+@dataclass(frozen=True)
+class SliceRule:
+    """How a room's readings are sliced, and what is decided on each slice.
 
-def touched_by(state: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of the state that shares a key with the batch. The rest of the fleet takes no further part."""
-    return state.join(batch.select(*key).distinct(), list(key), "left_semi")
+    ``decide`` gets slices with their means and limits, and returns the columns of ``fields`` (a DDL schema).
+    Where one is null, the room's previous decision holds; before the first, that is ``idle``.
+    """
+
+    seconds: int
+    anchored: bool
+    decide: Callable[[pd.DataFrame], pd.DataFrame]
+    fields: str
+    idle: Mapping[str, float]
 
 
-def start_with_state(
-    rows: DataFrame, step: Step, state: KeyedTable, destination: Destination, name: str
-) -> StreamingQuery:
-    """Run ``step`` on every non-empty micro-batch and append its results to an output.
+def decided_slices(
+    readings: DataFrame, ranges: DataFrame | None, rule: SliceRule, n_buckets: int, delay_seconds: int
+) -> DataFrame:
+    """Each slice once: its room, end (``ts``), ``n_readings``, ``temperature``, decisions and ``previous_`` ones.
 
-    The state is committed last, under the batch's number. A batch that is interrupted therefore starts again
-    from the same state and replaces its own output, and one that had finished is skipped.
+    A reading is late, and left out, if the cutoff had reached its time (anchored slices) or the end of its slice
+    (fixed ones) before its micro-batch. If readings have ``msg_key`` and ``msg_value``, each late one comes out
+    too, with those, its ``seq`` and ``ts``, and no room.
     """
+    at, length = F.unix_micros("ts"), rule.seconds * MICROS
+    room, bucket = F.concat_ws("/", *ROOM), F.pmod(F.hash(*ROOM), F.lit(n_buckets))
+    instant = at if rule.anchored else round_down(at, length)
+    placed = {"kind": F.lit(_TOTALS), "bucket": bucket, "room": room, "at": instant}
+    single = with_ranges(readings, ranges).withColumns({**placed, **totals.of_one_reading(), "newest": at})
+    raw = list(_RAW) if "msg_key" in readings.columns else []
+    single = single.select("kind", "bucket", *_INSTANT, *totals.TOTALS, *raw, "newest")
+
+    def reduce_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _reduced(batches, n_buckets)
+
+    def advance(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _advance(rule, delay_seconds * MICROS, pd.concat(frames), state)
+
+    previous = ", ".join(f"previous_{field}" for field in rule.fields.split(", "))
+    schema = f"room string, at bigint, n_readings bigint, temperature double, {rule.fields}, {previous}"
+    decided = (
+        single.mapInArrow(reduce_in_task, _nullable(single.drop("newest")))
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            advance,
+            f"{schema}, seq bigint, msg_key binary, msg_value binary",
+            _STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    ids = {name: F.split("room", "/")[level] for level, name in enumerate(ROOM)}
+    return decided.withColumns({**ids, "ts": F.timestamp_micros("at")}).drop("at")
+
+
+def _nullable(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def _reduced(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Totals per room and instant; the raw records, if any, spread over all buckets; and at last the clock."""
+    newest = schema = None
+
+    def rows_of(kind: int, columns: Mapping[str, object]) -> list[pa.RecordBatch]:
+        size = len(columns["at"])
+        # A null would make pandas turn a column of integers into floats, which cannot hold every ``seq``.
+        zeros, nulls = pa.repeat(0, size), pa.nulls(size)
+        filler = {field.name: zeros if pa.types.is_integer(field.type) else nulls for field in schema}
+        return pa.table({**filler, **columns, "kind": pa.repeat(kind, size)}).cast(schema).to_batches()
+
+    for batch in batches:
+        schema = pa.schema([field.with_nullable(True) for field in batch.drop_columns("newest").schema])
+        newest = max(time for time in (newest, pc.max(batch["newest"]).as_py()) if time is not None)
+        grouped = pa.table(batch).group_by(["bucket", *_INSTANT], use_threads=False)
+        summed = grouped.aggregate([(name, "sum") for name in totals.TOTALS])
+        yield from rows_of(_TOTALS, {name.removesuffix("_sum"): summed[name] for name in summed.column_names})
+        if "msg_key" in schema.names:
+            spread = {"bucket": pd.util.hash_array(batch["seq"].to_numpy()) % n_buckets, "at": batch["newest"]}
+            yield from rows_of(_RECORD, {**spread, **{name: batch[name] for name in _RAW}})
+    if newest is not None:
+        yield from rows_of(_CLOCK, {"bucket": np.arange(n_buckets), "at": np.full(n_buckets, newest)})
+
+
+def _advance(rule: SliceRule, delay: int, rows: pd.DataFrame, state: GroupState) -> Iterator[pd.DataFrame]:
+    """One micro-batch in one bucket."""
+    length = rule.seconds * MICROS
+    cutoff, waiting, held = state.get if state.exists else (-(2**63), None, None)
+    is_late = (rows["at"] if rule.anchored else rows["at"] // length * length + length) <= cutoff
+    cutoff = max(cutoff, int(rows["at"].max()) - delay)
+    results = ["room", "at", "n_readings", "temperature", *rule.idle, *(f"previous_{name}" for name in rule.idle)]
+    late = rows[is_late & (rows["kind"] == _RECORD)]
+    if len(late):
+        yield late.reindex(columns=[*results, *_RAW], fill_value=0)
+
+    arrived = rows.loc[~is_late & (rows["kind"] == _TOTALS), [*_INSTANT, *totals.TOTALS]]
+    if waiting or len(arrived):
+        instants = _joined(waiting, arrived).groupby(_INSTANT, as_index=False).sum()
+        ends = _anchored_ends(instants, length) if rule.anchored else instants["at"].to_numpy() + length
+        waiting = _packed(instants[ends > cutoff])
+        slices = instants.assign(at=ends)[ends <= cutoff].groupby(_INSTANT, as_index=False).sum()
+        if len(slices):
+            slices, held = _decided(rule, slices, held)
+            yield slices[results].assign(**_RAW)
+    state.update((cutoff, waiting, held))
+
+
+def _anchored_ends(instants: pd.DataFrame, length: int) -> np.ndarray:
+    """For instants sorted by room and time, when each one's slice ends. The first outside any slice opens one."""
+    ends, current_room, end = [], None, 0
+    for room, at in zip(instants["room"], instants["at"].tolist()):
+        if room != current_room or at >= end:
+            current_room, end = room, at + length
+        ends.append(end)
+    return np.array(ends)
+
+
+def _decided(rule: SliceRule, slices: pd.DataFrame, held: bytes | None) -> tuple[pd.DataFrame, bytes | None]:
+    """Sorted slices with their means and decisions, and the last decision of every room that is not idle."""
+    slices = slices.assign(**{name: slices[f"sum_{name}"] / slices[f"n_{name}"] for name in MEASURES})
+    history = _joined(held, rule.decide(slices).assign(room=slices["room"]))
+    in_force = history.groupby("room").ffill().fillna(rule.idle)
+    previous = in_force.groupby(history["room"]).shift().fillna(rule.idle).add_prefix("previous_")
+    is_kept = ~history["room"].duplicated(keep="last") & (in_force != pd.Series(rule.idle)).any(axis=1)
+    decisions = pd.concat([in_force, previous], axis=1).tail(len(slices)).reset_index(drop=True)
+    return pd.concat([slices, decisions], axis=1), _packed(in_force.assign(room=history["room"])[is_kept])
+
+
+def _packed(rows: pd.DataFrame) -> bytes | None:
+    return pa.ipc.serialize_pandas(rows, preserve_index=False).to_pybytes() if len(rows) else None
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        # Even a skipped batch must be computed, since that is when upstream operators commit their state.
-        batch = saved(batch)
-        if batch_id not in state.versions() and not batch.isEmpty():
-            results, changed = step(state.read(before=batch_id), batch, batch_id)
-            destination.write_batch(results, name, batch_id)
-            state.upsert(changed, batch_id)
 
-    return destination.for_each_batch(rows, name, advance)
+def _joined(packed: bytes | None, rows: pd.DataFrame) -> pd.DataFrame:
+    """Stored rows followed by new ones; at least one of the two has some."""
+    stored = [pa.ipc.deserialize_pandas(packed, use_threads=False)] if packed else []
+    return pd.concat([frame for frame in [*stored, rows] if len(frame)], ignore_index=True)

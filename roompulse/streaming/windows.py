@@ -6,12 +6,13 @@ room costs one state row per window like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.functions import totals
-from roompulse.functions.times import HOUR, period_number
+from roompulse.functions.climate import clamp
+from roompulse.functions.times import HOUR, MICROS, MINUTE, period_number, round_down
 from roompulse.operators.averages import (
     ALL_LEVELS,
     MEDIUM_WINDOW,
@@ -25,12 +26,12 @@ from roompulse.operators.context import valid_reports
 from roompulse.schemas import BUILDING, MEASURES, ROOM, ROOM_FIELDS
 from roompulse.session import borrowed_settings
 from roompulse.sources.sinks import Destination
-from roompulse.streaming.supervision import start_together
 
 ANALYTICS_DELAY = "1 hour"
+AVERAGES = "averages"
 
 _AVERAGES_SCHEMA = (
-    f"level string, window_start timestamp, window_end timestamp, {ROOM_FIELDS}, "
+    f"level string, size_s int, slide_s int, window_start timestamp, window_end timestamp, {ROOM_FIELDS}, "
     "n_readings bigint, humidity double, temperature double"
 )
 
@@ -52,43 +53,51 @@ def _summary() -> list[Column]:
     return [F.count("*").alias("n_readings"), *[F.avg(measure).alias(measure) for measure in MEASURES]]
 
 
-def sliding_averages(readings: DataFrame, levels: Sequence[str], window: SlidingWindow) -> DataFrame:
-    """``n_readings`` and the means of watermarked readings in one sliding window, at several levels."""
+def sliding_averages(readings: DataFrame, levels: Sequence[str], windows: Sequence[SlidingWindow]) -> DataFrame:
+    """``n_readings`` and the means of watermarked readings in several sliding windows and at several levels.
+
+    A query can call ``window`` only once, so the windows are spelled out. Their end inherits the watermark.
+    """
+
+    def covering(window: SlidingWindow) -> list[Column]:
+        latest = round_down(F.unix_micros("ts"), window.slide * MICROS) + window.size * MICROS
+        shape = [F.lit(window.size).alias("size_s"), F.lit(window.slide).alias("slide_s")]
+        return [F.struct(*shape, (latest - back * MICROS).alias("end")) for back in range(0, window.size, window.slide)]
+
+    end = F.timestamp_micros("end").alias("window_end", metadata=readings.schema["ts"].metadata)
+    start = F.timestamp_micros(F.unix_micros("window_end") - F.col("size_s").cast("bigint") * MICROS)
     return (
         at_levels(readings, levels)
-        .groupBy(window.over("ts"), *ROOM)
+        .select("*", F.inline(F.array(*[each for window in windows for each in covering(window)])))
+        .where(F.col("end") > F.unix_micros("ts"))
+        .select("size_s", "slide_s", end, *ROOM, *MEASURES)
+        .groupBy("size_s", "slide_s", "window_end", *ROOM)
         .agg(*_summary())
-        .select(level_name().alias("level"), *_bounds(), *ROOM, "n_readings", *MEASURES)
+        .withColumns({"level": level_name(), "window_start": start})
+        .select("level", "size_s", "slide_s", "window_start", "window_end", *ROOM, "n_readings", *MEASURES)
     )
 
 
-def output_name(window: SlidingWindow) -> str:
-    """The output to which ``start_averages`` appends a window; it has a folder for each level."""
-    return f"averages_{window.size}s_every_{window.slide}s"
-
-
 def start_averages(
     readings: DataFrame,
     destination: Destination,
     levels: Sequence[str] = STANDARD_LEVELS,
     windows: Sequence[SlidingWindow] = STANDARD_WINDOWS,
     delay: str = ANALYTICS_DELAY,
-) -> list[StreamingQuery]:
-    """Start the averages for every level and window. The levels of a window share one query.
+) -> StreamingQuery:
+    """Start the averages for every level and window as one query, which reads each record once.
 
-    A late reading counts in those of its windows that are still open and silently misses the others.
+    In files, each size and level has a folder of its own. A late reading counts in those of its windows that are
+    still open and silently misses the others.
     """
-    timely = with_lateness(readings, delay)
+    averages = sliding_averages(with_lateness(readings, delay), levels, windows)
     with borrowed_settings(readings.sparkSession, _CURRENT_WATERMARK):
-        return start_together(
-            destination.append(sliding_averages(timely, levels, window), output_name(window), ["level"])
-            for window in windows
-        )
+        return destination.append(averages, AVERAGES, ["size_s", "level"])
 
 
-def read_averages(spark: SparkSession, destination: Destination, window: SlidingWindow) -> DataFrame:
+def read_averages(spark: SparkSession, destination: Destination) -> DataFrame:
     """The finished windows that ``start_averages`` has stored so far."""
-    return destination.read(spark, output_name(window), _AVERAGES_SCHEMA)
+    return destination.read(spark, AVERAGES, _AVERAGES_SCHEMA)
 
 
 def cascaded_averages(
@@ -109,11 +118,21 @@ def cascaded_averages(
     )
 
 
-def room_sessions(readings: DataFrame, gap: str = "60 seconds", delay: str = ANALYTICS_DELAY) -> DataFrame:
-    """Each unbroken period of sensing in a room; only a pause longer than ``gap`` breaks one."""
+def in_sessions(rows: DataFrame, key: Sequence[str], gap_seconds: int, delay_seconds: int) -> GroupedData:
+    """Group a key's rows into sessions, which close exactly when the newest ``ts`` is the delay past their gap.
+
+    A watermark counts milliseconds. It is given a clock that runs a thousand times as fast, so that it tells
+    microseconds apart. That clock stops in the year 2255.
+    """
+    fast_clock = F.timestamp_millis(clamp(F.unix_micros("ts"), 9 * 10**15))
+    timely = rows.withColumn("fast_ts", fast_clock).withWatermark("fast_ts", f"{1000 * delay_seconds} seconds")
+    return timely.groupBy(*key, F.session_window("fast_ts", f"{1000 * gap_seconds} seconds"))
+
+
+def room_sessions(readings: DataFrame, gap_seconds: int = MINUTE, delay_seconds: int = HOUR) -> DataFrame:
+    """Each unbroken period of sensing in a room; only a pause longer than the gap breaks one."""
     return (
-        with_lateness(readings, delay)
-        .groupBy(*ROOM, F.session_window("ts", gap))
+        in_sessions(readings, ROOM, gap_seconds, delay_seconds)
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *_summary())
         .drop("session_window")
     )

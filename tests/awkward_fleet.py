@@ -58,7 +58,7 @@ ODD_PAYLOADS = [
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """All ten input tables, as rows with the values that they have once stored."""
+    """All input tables, as rows with the values that they have once stored."""
     chance = random.Random(seed)
     places = [{"area": area, "building": building} for area, building in BUILDINGS]
     readings, commands = _readings(chance), _commands(chance)
@@ -75,6 +75,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         chance.shuffle(rows)
         for position, row in enumerate(rows):
             row["seq"] = (position - 100) * 10**12
+    tables["broker_feed"] = _broker_feed(random.Random(seed), tables["broker_log"])
     tables["comfort_ranges"] = [
         {**places[0], "room": "1", "temperature_min": 20.0, "temperature_max": 23.0},
         {**places[0], "room": "01", "temperature_min": 25.0, "temperature_max": 19.0, "humidity_max": -1e300},
@@ -174,6 +175,18 @@ def _broker_log(chance: random.Random, readings: list, commands: list, reports:
     return [{**row, "ingest_ts": row["ts"], "topic": topic, "payload": payload} for row, topic, payload in messages]
 
 
+def _broker_feed(chance: random.Random, broker_log: list) -> list[dict]:
+    """The same messages as keys and values, in four deliveries that overlap by seconds and sometimes by days."""
+    rows = []
+    for message in broker_log:
+        key = message["topic"] and f"area/{message['area']}/building/{message['building']}/{message['topic']}".encode()
+        value = None if message["payload"] is None else message["payload"].encode()
+        received = message["ingest_ts"] + (at(chance.choices([0, 8, 25, 200_000], [10, 6, 2, 1])[0]) - at(0))
+        delivery = sum(received >= at(second) for second in (-57_587.9, 57.3, 70))
+        rows.append({**message, "delivery": delivery, "msg_key": key or None, "msg_value": value})
+    return rows
+
+
 def _measure_log(chance: random.Random, readings: list) -> list[dict]:
     rows = []
     for reading in readings:

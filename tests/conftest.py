@@ -26,16 +26,22 @@ def spark():
     session.stop()
 
 
+def _sample_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the shared sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Enough sample data to measure the accuracy of a learned model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_set("sf0.01")
 
 
 @pytest.fixture(scope="session")

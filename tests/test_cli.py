@@ -1,10 +1,11 @@
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from roompulse import cli
 from roompulse.plans.catalog import jobs
 from roompulse.sources.dumps import write_dumps
 from roompulse.streaming.supervision import drain
-from tests.rows import table, values
+from tests.rows import at, table, values
 
 
 def test_list_describes_every_job(capsys):
@@ -23,12 +24,42 @@ def test_output_is_refused_for_a_job_that_stores_nothing(capsys):
     assert "--save" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("service", cli.SERVICES)
-def test_follow_starts_each_service(spark, sample_dir, tmp_path, monkeypatch, service):
+def test_a_backfill_can_be_limited_to_dates(spark, awkward_dir, tmp_path):
+    dates = ["--dates", "2024-03-01", "2024-03-01"]
+    cli.main(["run", "backfill_window_averages", awkward_dir, "--output", str(tmp_path), *dates], spark)
+    assert [folder.name for folder in tmp_path.glob("utc_date=*")] == ["utc_date=2024-03-01"]
+
+
+@pytest.mark.parametrize(
+    ("services", "source"), [(cli.SERVICES, []), (("bridge", "router", "controller", "tracker"), ["--feed"])]
+)
+def test_follow_starts_each_service(spark, sample_dir, tmp_path, monkeypatch, services, source):
+    monkeypatch.setattr(cli, "supervise", drain)
+    options = ["--format", "json", "--every", "0 seconds", *source]
+    cli.main(["follow", ",".join(services), sample_dir, str(tmp_path), *options], spark)
+    for service in services:
+        assert list((tmp_path / service).glob("_checkpoints/*/commits/0"))
+        assert service == "tail" or list((tmp_path / service).rglob("*.json"))
+
+
+@pytest.mark.parametrize(("service", "topic"), [("archive", "measure_log"), ("tail", "measure_log"), ("bridge", "all")])
+def test_follow_hands_its_options_to_the_kafka_reader(spark, tmp_path, monkeypatch, service, topic):
+    # No server runs here: files with the columns of Kafka's records stand in for it.
+    record = (b"area/a/building/b/room/1/sensor/2/measure", b"{}", 3, 7, at(0))
+    schema, asked = "key binary, value binary, partition int, offset bigint, timestamp timestamp", {}
+    spark.createDataFrame([record], schema).write.parquet(str(tmp_path / "records"))
+    records = spark.readStream.schema(schema).parquet(str(tmp_path / "records"))
+    monkeypatch.setattr(DataStreamReader, "format", lambda reader, name: asked.update(format=name) or reader)
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: asked.update(options) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: records)
     monkeypatch.setattr(cli, "supervise", drain)
-    cli.main(["follow", service, sample_dir, str(tmp_path), "--format", "json", "--every", "0 seconds"], spark)
-    assert list(tmp_path.glob("_checkpoints/*/commits/0"))
-    assert service == "tail" or list(tmp_path.rglob("*.json"))
+
+    options = ["--kafka", "broker.invalid:9092", "--feed-topic", "all", "--read", "maxOffsetsPerTrigger", "500"]
+    cli.main(["follow", service, "unused", str(tmp_path), "--every", "0 seconds", *options], spark)
+    expected = {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": topic, "maxOffsetsPerTrigger": "500"}
+    assert asked == {"format": "kafka", **expected, **({"startingOffsets": "latest"} if service == "tail" else {})}
+    written = [str(file) for file in (tmp_path / service).rglob("*.parquet")]
+    assert values(spark.read.parquet(*written), "seq") == [((7 << 16) + 3,)]
 
 
 def test_merge_dumps(spark, tmp_path):

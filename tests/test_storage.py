@@ -1,18 +1,22 @@
 """Stored outputs: reruns, merges, interrupted writes and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from roompulse.functions.times import utc_date
 from roompulse.plans import averages, averages_sql, hvac, messages, sensors
+from roompulse.sources.compaction import compact_archive
 from roompulse.sources.dumps import read_dumps, write_dumps
-from roompulse.sources.folders import shared_folder
+from roompulse.sources.folders import Folder, Scratch, shared_folder
+from roompulse.sources.partitioned import BucketedTable, PartitionedTable
 from roompulse.sources.tables import read_table
-from roompulse.sources.versions import KeyedTable, SnapshotTable
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, values, write_tables
+from tests.rows import at, table, values, write_tables
 
 DAY = 86_400
 
@@ -38,14 +42,36 @@ def test_a_new_history_supersedes_the_old(spark, tmp_path):
         events = [{"ts": at(0), "kind": "attach", "sensor": sensor, "room": "1"}]
         data_dir = write_tables(tmp_path / sensor, {"control_events": events})
         history = sensors.sensor_history(spark, data_dir, str(tmp_path / "history"))
-    assert values(history, "sensor") == [("2",)]
+    anyones_view = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "history"))
+    assert values(history, "sensor") == values(anyones_view, "sensor") == [("2",)]
+    assert values(spark.read.parquet(str(tmp_path / "history")), "sensor") == [("2",)]
+
+
+@pytest.mark.parametrize("days", [(0, 1), (1, 0)])
+def test_replaying_one_date_keeps_its_neighbour(spark, tmp_path, days):
+    for day in days:
+        readings = [{"ts": at(day * DAY + second), "temperature": 18.0 - day} for second in (1, DAY - 2)]
+        data_dir = write_tables(tmp_path / str(day), {"readings": readings, "comfort_ranges": []})
+        stored = hvac.replay_hvac_commands(spark, data_dir, str(tmp_path / "commands"))
+    assert values(stored, "ts", "heating") == [(5, 1), (DAY, 1), (DAY + 5, 2), (2 * DAY, 2)]
+
+
+def test_backfilling_the_next_date_keeps_the_one_before(spark, tmp_path):
+    def backfill(day, output):
+        readings = [{"ts": at(day * DAY + second), "temperature": 18.0 - day} for second in (1, DAY - 2)]
+        data_dir = write_tables(tmp_path / f"{output}-{day}", {"readings": readings})
+        stored = averages.backfill_window_averages(spark, data_dir, str(tmp_path / output))
+        return values(stored, "level", "size_s", "window_start", "temperature")
+
+    first, both, second = backfill(0, "shared"), backfill(1, "shared"), backfill(1, "alone")
+    assert set(first) <= set(both)
+    assert [row[:3] for row in both] == sorted({row[:3] for row in first + second})
 
 
 def test_hourly_rollup_resumes_and_ignores_loads_that_it_has(spark, awkward_dir, tmp_path):
     expected = run_sql(awkward_dir, averages_sql.MERGE_HOURLY_ROLLUP)
     averages.merge_hourly_rollup(spark, awkward_dir, str(tmp_path))
-    markers = sorted(tmp_path.glob("*/_FINISHED"))
-    for marker in markers[-3:]:
+    for marker in sorted(tmp_path.glob("_finished/[0-9]*"))[-3:]:
         marker.unlink()
     assert_same_rows(averages.merge_hourly_rollup(spark, awkward_dir, str(tmp_path)), expected)
 
@@ -54,33 +80,90 @@ def test_hourly_rollup_resumes_and_ignores_loads_that_it_has(spark, awkward_dir,
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
-def test_a_failed_commit_leaves_the_last_version_in_force(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path), "id bigint")
-    stored.replace(spark.range(1))
+def test_hourly_rollup_takes_in_a_load_that_has_grown(spark, tmp_path):
+    for seconds in ([0, 60], [120]):
+        data_dir = write_tables(tmp_path, {"readings": [{"ts": at(second)} for second in seconds]})
+        hours = averages.merge_hourly_rollup(spark, data_dir, str(tmp_path / "hours"))
+    assert values(hours, "n_readings", "n_loads") == [(3, 1)]
+
+
+def numbers(spark, path) -> PartitionedTable:
+    return PartitionedTable(spark, str(path), "id bigint, part bigint", "part")
+
+
+def first_numbers(spark, count):
+    return spark.range(count).selectExpr("id", "id % 3 AS part")
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    stored = numbers(spark, tmp_path)
+    stored.replace(first_numbers(spark, 1))
     with pytest.raises(Exception, match="disk full"):
-        stored.replace(spark.range(5).selectExpr("if(id = 3, raise_error('disk full'), id) AS id"))
-    assert values(stored.read(), "id") == [(0,)]
-
-
-def test_a_table_prunes_only_the_versions_that_it_wrote_itself(spark, tmp_path):
-    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
-    stored = SnapshotTable(spark, str(tmp_path), "id bigint")
-    for size in range(2, 6):
-        stored.replace(spark.range(size))
-    assert stored.versions() == [0, 3, 4]
-    assert (stored.read(before=4).count(), stored.read().count()) == (4, 5)
-
-
-def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], fold_after=2), {}
-    for version in range(8):
-        earlier = dict(expected)
-        for value in (version, -1):
-            stored.upsert(spark.range(version % 3, version % 3 + 2).withColumn("value", F.lit(value)), version)
-        expected.update({version % 3: version, version % 3 + 1: version})
-        assert values(stored.read(), "id", "value") == sorted(expected.items())
-        assert values(stored.read(before=version), "id", "value") == sorted(earlier.items())
-    assert stored.versions() == [3, 4, 5, 6, 7]
+        stored.replace(first_numbers(spark, 5).withColumn("id", F.expr("if(id = 3, raise_error('disk full'), id)")))
+    assert values(numbers(spark, tmp_path).read(), "id") == [(0,)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 5])
+def test_a_replacement_that_stops_among_its_renames_is_completed(spark, tmp_path, monkeypatch, renames):
+    numbers(spark, tmp_path).replace(first_numbers(spark, 3))
+    allowed, move_to = iter(range(renames)), Folder.move_to
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move_to(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        numbers(spark, tmp_path).replace(first_numbers(spark, 6))
+    assert values(numbers(spark, tmp_path).read(), "id") == [(number,) for number in range(6)]
+
+
+def test_a_table_deletes_only_the_files_that_it_wrote_itself(spark, tmp_path):
+    numbers(spark, tmp_path).replace(first_numbers(spark, 1))
+    foreign, stored = [file.name for file in tmp_path.rglob("*.parquet")], numbers(spark, tmp_path)
+    for count in (2, 3, 4):
+        stored.replace(first_numbers(spark, count))
+    assert [file.name for file in (tmp_path / "_work").rglob("*.parquet")] == foreign
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_hits(spark, tmp_path):
+    stored = BucketedTable(spark, str(tmp_path), "id bigint, value int", ["id"], n_buckets=8)
+    stored.upsert(spark.range(100).withColumn("value", F.lit(0)))
+    files = set(tmp_path.rglob("*.parquet"))
+    stored.upsert(spark.range(99, 101).withColumn("value", F.lit(1)))
+    assert values(stored.read(), "id", "value") == [(number, int(number >= 99)) for number in range(101)]
+    assert len(files & set(tmp_path.rglob("*.parquet"))) >= 6
+
+
+def test_compaction_rewrites_only_closed_dates_that_have_new_files(spark, tmp_path):
+    path = tmp_path / "readings"
+
+    def load(*times):
+        rows = table(spark, "readings", [{"room": "007", "ts": at(ts), "ingest_ts": at(came)} for ts, came in times])
+        rows.coalesce(1).withColumn("utc_date", utc_date("ts")).write.parquet(str(path), "append", "utc_date")
+
+    def files():
+        return [len(list(folder.glob("*.parquet"))) for folder in sorted(path.glob("utc_date=*"))]
+
+    load((0.000001, 1), (DAY, DAY))
+    load((0.000001, 1), (DAY, DAY + 3_599.999999))
+    assert (compact_archive(spark, str(path)), files()) == ([], [2, 2])
+    load((5, DAY + 3_600))
+    assert (compact_archive(spark, str(path)), files()) == (["2024-03-01"], [1, 2])
+    assert compact_archive(spark, str(path)) == []
+    load((6, DAY + 3_601))
+    assert (compact_archive(spark, str(path)), files()) == (["2024-03-01"], [1, 2])
+    expected = [(second, "007") for second in (0.000001, 0.000001, 5, 6, DAY, DAY)]
+    assert values(spark.read.option("recursiveFileLookup", "true").parquet(str(path)), "ts", "room") == expected
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        files = [Path(urlparse(file).path) for file in scratch.table(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_dumps_keep_every_value(spark, awkward_dir, tmp_path):

@@ -1,9 +1,12 @@
 """What streaming jobs do besides returning rows: side tables, lateness, supervision and live views."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roompulse.functions.times import period_number
 from roompulse.operators.averages import LONG_WINDOW, SHORT_WINDOW
 from roompulse.operators.context import latest_state
 from roompulse.operators.messages import parse_local_measures
@@ -13,8 +16,8 @@ from roompulse.session import CLUSTER_STATE, borrowed_settings
 from roompulse.sources.folders import Folder
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import read_messages, read_table, stream_table
-from roompulse.streaming import ingest, sensors, windows
-from roompulse.streaming.replay import replay_by_arrival
+from roompulse.streaming import ingest, tracker, windows
+from roompulse.streaming.replay import replay_in_batches
 from roompulse.streaming.supervision import drain, start_together, supervise
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, table, values, write_tables
@@ -25,13 +28,13 @@ KEY = b"area/a/building/b/room/1/sensor/2/measure"
 def test_a_late_reading_counts_only_in_windows_that_are_still_open(spark, tmp_path):
     arrivals = [{"ts": at(second), "ingest_ts": at(60 * i)} for i, second in enumerate([100, 3_704, 101, 7_400])]
     destination = Destination(str(tmp_path))
-    replay_by_arrival(
+    replay_in_batches(
         table(spark, "readings", arrivals),
+        period_number("ingest_ts", 60),
         str(tmp_path / "replay"),
         lambda readings: windows.start_averages(readings, destination, ["room"], [SHORT_WINDOW]),
-        batch_seconds=60,
     )
-    counts = dict(values(windows.read_averages(spark, destination, SHORT_WINDOW), "window_start", "n_readings"))
+    counts = dict(values(windows.read_averages(spark, destination), "window_start", "n_readings"))
     assert counts == {92: 1, 94: 1, 96: 2, 98: 2, 100: 2, **dict.fromkeys(range(3_696, 3_706, 2), 1)}
 
 
@@ -56,7 +59,7 @@ def test_an_interrupted_replay_resumes(spark, awkward_dir, tmp_path, monkeypatch
 def test_all_queries_stop_when_one_ends(spark, tmp_path, ending):
     readings = stream_table(spark, write_tables(tmp_path, {"readings": [{"ts": at(0)}]}), "readings")
     destination = Destination(str(tmp_path / "output"))
-    queries = windows.start_averages(readings, destination)
+    queries = [windows.start_averages(readings, destination), destination.append(readings, "copy")]
     if ending == "stops":
         queries[1].stop()
         supervise(queries)
@@ -82,7 +85,7 @@ def test_a_query_that_cannot_start_stops_those_before_it(spark, tmp_path):
 def test_starting_streams_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     readings = stream_table(spark, write_tables(tmp_path, {"readings": []}), "readings")
-    drain(windows.start_averages(readings, Destination(str(tmp_path / "output"), "console"), windows=[LONG_WINDOW]))
+    drain([windows.start_averages(readings, Destination(str(tmp_path / "output"), "console"), windows=[LONG_WINDOW])])
     assert spark.conf.getAll == before
 
 
@@ -116,12 +119,14 @@ def test_the_bridge_feeds_the_archive(spark, awkward_dir, tmp_path):
     [
         (streams.stream_room_sessions, [0, 60, 120.000001, 130], 130 + 3_660, "last_ts", [60, 130]),
         (streams.stream_silent_sensors, [0, 30, 60.000001, 70], 70 + 40, "last_ts", [30, 70]),
+        (streams.stream_room_sessions, [0.0005], 3_660.0005, "last_ts", [0.0005]),
+        (streams.stream_silent_sensors, [0.0005], 40.0005, "last_ts", [0.0005]),
         (streams.stream_fixed_slice_commands, [4.999999, 5], 10 + 10, "ts", [5, 10]),
     ],
 )
 def test_gaps_and_deadlines_include_their_ends(spark, tmp_path, job, seconds, due, column, expected):
     write_tables(tmp_path, {"readings": [{"ts": at(second)} for second in seconds], "comfort_ranges": []})
-    for newest, emitted in ((due - 0.001, expected[:-1]), (due, expected)):
+    for newest, emitted in ((due - 0.000001, expected[:-1]), (due, expected)):
         data_dir = write_tables(tmp_path, {"readings": [{"building": "other", "ts": at(newest)}]})
         assert values(job(spark, data_dir, str(tmp_path)), column) == [(second,) for second in emitted]
 
@@ -148,7 +153,7 @@ def test_routed_tables_are_typed(spark, tmp_path):
 
 def test_tracker_keeps_each_sensors_last_change(spark, awkward_dir, tmp_path):
     changes = streams.stream_sensor_tracker(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(sensors.current_sensors(spark, Destination(str(tmp_path))).read(), latest_state(changes, SENSOR))
+    assert_same_rows(tracker.current_sensors(spark, Destination(str(tmp_path))).read(), latest_state(changes, SENSOR))
 
 
 def test_controller_waits_for_stragglers_but_never_revises_a_command(spark, tmp_path):
@@ -161,11 +166,11 @@ def test_controller_waits_for_stragglers_but_never_revises_a_command(spark, tmp_
 
     write_tables(tmp_path, {"comfort_ranges": []})
     deliver((3, 10), (12, "null"))
-    deliver((1, 16), (16, "null"))
-    deliver((2, 99), (27, 22))
+    deliver((2.5, 16), (2, 99), (17.5, "null"), (16, "null"))
+    deliver((4, 99), (27, 22))
     published = values(spark.read.parquet(str(tmp_path / "commands")), "ts", "topic", "payload")
     message = ("area/a/building/b/room/1/hvac", '{"heating":6,"ventilation":0,"cooling":0}')
-    assert published == [(6, *message), (17, *message)]
+    assert published == [(7.5, *message), (17, *message)]
 
 
 def test_copies_are_recognised_after_a_restart(spark, awkward, tmp_path):
@@ -175,6 +180,37 @@ def test_copies_are_recognised_after_a_restart(spark, awkward, tmp_path):
     assert_same_rows(distinct, run_sql(data_dir, streams_sql.STREAM_DROP_REDELIVERIES))
 
 
+def test_no_clock_is_too_odd_for_a_distinct_reading(spark, tmp_path):
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    for times in ([epoch, at(0), at(40 * 86_400)], [at(1)], [at(2), at(0)], [at(3), epoch]):
+        data_dir = write_tables(tmp_path, {"readings": [{"ts": time} for time in times]})
+        distinct = streams.stream_drop_redeliveries(spark, data_dir, str(tmp_path))
+    assert values(distinct, "ts") == [(second,) for second in (-at(0).timestamp(), 0, 1, 2, 3, 40 * 86_400)]
+
+
+def test_tail_misses_nothing_that_arrives_during_a_stop(spark, tmp_path):
+    def publish(seq):
+        write_tables(tmp_path, {"measure_log": [{"seq": seq, "msg_key": KEY, "msg_value": b"{}"}]})
+
+    destination = Destination(str(tmp_path / "output"))
+    for before_start, while_running in ((1, 2), (3, 4)):
+        publish(before_start)
+        query = ingest.start_tail(spark, "parquet", {"path": str(tmp_path / "measure_log.parquet")}, destination)
+        publish(while_running)
+        drain([query])
+    assert values(ingest.read_tail(spark, destination), "seq") == [(2,), (3,), (4,)]
+
+
+def test_the_archive_compacts_its_closed_dates_as_it_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_EVERY", 3)
+    for seq, second in enumerate([1, 2, 3, 86_400 + 3_600]):
+        record = {"seq": seq, "msg_key": KEY, "msg_value": b"{}", "ingest_ts": at(second)}
+        data_dir = write_tables(tmp_path, {"measure_log": [record]})
+        archived = streams.stream_archive_readings(spark, data_dir, str(tmp_path))
+    assert values(archived, "seq") == [(0,), (1,), (2,), (3,)]
+    assert len(list((tmp_path / ingest.ARCHIVE / "utc_date=2024-03-01").rglob("*.parquet"))) == 1
+
+
 def test_tail_shows_only_what_arrives_and_can_be_read_while_running(spark, tmp_path, capsys):
     def publish(seq, temperature):
         record = {"seq": seq, "msg_key": KEY, "msg_value": b'{"temperature":%r}' % temperature}

@@ -11,8 +11,20 @@ from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, write_tables
 
 JOBS = {name: job for name, job in jobs().items() if job.__module__ == streams.__name__}
-# This job makes its own micro-batches out of a finished archive; its restarts are tested with the replay.
-del JOBS["stream_late_row_averages"]
+# These two make their own micro-batches out of a finished table, and the third has no SQL. Their restarts are
+# tested with the replay and with the feed.
+del JOBS["stream_late_row_averages"], JOBS["stream_controller_stragglers"], JOBS["stream_ingest_broker_feed"]
+
+# For these nothing is ever too late, so they get their rows in no order at all.
+ORDER_FREE = [
+    streams.stream_archive_readings,
+    streams.stream_bridge_and_land,
+    streams.stream_drop_redeliveries,
+    streams.stream_room_tap,
+    streams.stream_route_broker_messages,
+    streams.stream_sensor_tracker,
+    streams.stream_upsert_latest_readings,
+]
 
 # Deliveries end in the middle of activity, so that windows, slices and sessions are open at each stop.
 DELIVERY_ENDS = [at(-86_400 + 28_812.1), at(57.3), at(10**7)]
@@ -26,22 +38,19 @@ STREAMED_BY = {
 }
 
 
-def undo_last_commits(output: Path, including_state: bool) -> None:
-    """Leave a job as if it had died in its last batch: after writing its output, and perhaps its state."""
+def undo_last_commits(output: Path) -> None:
+    """Leave a job as if it had died in its last batch, after writing its output."""
     for commits in output.glob("_checkpoints/*/commits"):
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
-        if including_state:
-            for marker in output.glob(f"*/{last}_*/_FINISHED"):
-                marker.unlink()
 
 
 def run_with_interruptions(spark, job, tables, folder: Path):
     data_dir, output = folder / "data", folder / "output"
     # A clock that shows 1970 would make its record late in any delivery but the first.
     timely = [row for row in tables["measure_log"] if b'"timestamp": 7 ' not in (row["msg_value"] or b"")]
-    tables = {**tables, "measure_log": timely}
+    tables = tables if job in ORDER_FREE else {**tables, "measure_log": timely}
     streamed = dict(STREAMED_BY)
     if job is streams.stream_upsert_latest_readings:
         del streamed["readings"]
@@ -49,8 +58,10 @@ def run_with_interruptions(spark, job, tables, folder: Path):
 
     for number, (start, end) in enumerate(zip([at(-(10**7)), *DELIVERY_ENDS], DELIVERY_ENDS)):
         if number:
-            undo_last_commits(output, including_state=number == 1)
+            undo_last_commits(output)
         delivery = {name: [row for row in tables[name] if start <= row[time] < end] for name, time in streamed.items()}
+        if job in ORDER_FREE:
+            delivery = {name: tables[name][number :: len(DELIVERY_ENDS)] for name in streamed}
         result = job(spark, write_tables(data_dir, delivery), str(output))
     return result.toArrow(), run_sql(data_dir, sql_for(job))
 

@@ -29,7 +29,10 @@ def test_a_building_weights_readings_not_rooms(spark):
 @pytest.mark.parametrize("window", [SlidingWindow(7, 3), SlidingWindow(30, 30), SlidingWindow(100, 40)])
 def test_panes_give_the_same_windows_as_spark(spark, awkward_dir, window):
     readings = read_table(spark, awkward_dir, "readings")
-    direct = sliding_averages(readings, averages.ALL_LEVELS, window)
+    direct = sliding_averages(readings, averages.ALL_LEVELS, [window]).drop("slide_s")
+    sparks_own = readings.groupBy(window.over("ts"), *ROOM).count().select("window.*", *ROOM, "count")
+    rooms = direct.where("level = 'room'").select(*averages.WINDOW, *ROOM, "n_readings")
+    assert_same_rows(rooms, sparks_own.toDF(*rooms.columns))
     assert_same_rows(averages.window_averages(readings, averages.ALL_LEVELS, [window]).select(direct.columns), direct)
 
 
