@@ -8,6 +8,7 @@ import pytest
 from roompulse.plans.catalog import jobs, sql_for
 from roompulse.schemas import TABLES
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import recorded_plans
 from tests.rows import write_tables
 
 JOBS = jobs()
@@ -28,14 +29,15 @@ def results(spark, folders, request):
     """The selected cases, run a few at a time, since a job on so few rows mostly waits."""
 
     def run(name, data):
-        result = JOBS[name](spark, folders[data])
-        assert not re.findall(UNSCALABLE_STEPS, result._jdf.queryExecution().executedPlan().toString())
-        return result.toArrow()
+        rows = JOBS[name](spark, folders[data]).toArrow()
+        assert not re.findall(UNSCALABLE_STEPS, "\n".join(take_plans()))
+        return rows
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans() as take_plans:
+        pool = ThreadPoolExecutor(4)
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
