@@ -147,7 +147,9 @@ def _neighbourhoods(lists: DataFrame, n_reverse: int) -> DataFrame:
     return both.toDF("meeting", "node", "is_old")
 
 
-def _updated_lists(lists: DataFrame | None, offers: DataFrame, threshold: float, settings: DescentSettings) -> DataFrame:
+def _updated_lists(
+    lists: DataFrame | None, offers: DataFrame, threshold: float, settings: DescentSettings
+) -> DataFrame:
     """Each node's nearest, in a list whose ``size`` has been doubled until it holds more than the node's links."""
     entries = offers.select("node", "other", "cosine", F.lit(False).alias("is_old"))
     if lists is not None:
@@ -166,7 +168,9 @@ def _updated_lists(lists: DataFrame | None, offers: DataFrame, threshold: float,
     )
 
 
-def _standing(nodes: DataFrame, lists: DataFrame, ties: DataFrame, n_nodes: int, settings: DescentSettings) -> DataFrame:
+def _standing(
+    nodes: DataFrame, lists: DataFrame, ties: DataFrame, n_nodes: int, settings: DescentSettings
+) -> DataFrame:
     """Add the cosine that a newcomer to each list must beat (``floor``), ``pooled``, and the links ``found``.
 
     A pooled node counts as having found all of its links, since they are counted exactly later.

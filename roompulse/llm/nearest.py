@@ -166,7 +166,9 @@ def _scan_tiles(k: int, tiled: Groups):
     return [], _first_few(found, k)
 
 
-def _closest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[dict]:
+def _closest(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[dict[str, np.ndarray]]:
     """Each query's ``k`` nearest. Matrix products shortlist them; the distances are then taken from differences."""
     squares, step, last = (vectors**2).sum(axis=1), max(1, _DIFFERENCES_PER_BLOCK // vectors.size), min(k, len(ids)) - 1
     for start in range(0, len(queries), step):

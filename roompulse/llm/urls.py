@@ -30,9 +30,8 @@ def judge_urls(
     rule = _rule(lower_ascii("host"), F.coalesce("path", F.lit("")), F.col("verdict"))
     listed = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(rule.alias("key"))
     url, keys, winner = F.coalesce("url", F.lit("")), spare_name("keys"), spare_name("winner")
-    located = pages.withColumns(
-        {"host": lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    ).withColumn(keys, _possible_rules(listed))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    located = pages.withColumns({"host": lower_ascii(host), "path": path}).withColumn(keys, _possible_rules(listed))
 
     cascade = build_cascade(listed, located.select(F.explode_outer(keys).alias("key")), max_bytes)
     fitting = F.zip_with(keys, cascade.contains(F.col(keys)), lambda key, exists: F.when(exists, _ranked(key)))
