@@ -12,7 +12,7 @@ from roompulse.sources.folders import saved
 def join_components(links: DataFrame, node: str, parent: str, scope: Sequence[str] = ()) -> DataFrame:
     """Turn links from a ``node`` to a lesser ``parent`` into one per node, to the least of its component.
 
-    The least node itself has no row. Nodes are named within the ``scope`` columns. The rounds alternate the
+    The least node itself has no row. Nodes are named within the ``scope`` columns. The passes alternate the
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     key = [*scope, node]

@@ -13,6 +13,7 @@ from roompulse.operators.slices import slice_means, to_instants
 from roompulse.operators.spans import SPAN, gather_spans, within_span
 from roompulse.operators.timeline import carry_forward
 from roompulse.schemas import BUILDING, DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM, SLICE_SECONDS
+from roompulse.sources.folders import saved
 
 
 def valid_commands(hvac_log: DataFrame) -> DataFrame:
@@ -75,11 +76,13 @@ def with_trailing_means(events: DataFrame, readings: DataFrame, seconds: int = S
 
     That range is the tail of one fixed period and the head of the next, split at the event's phase. Two
     running sums therefore replace a range join, and the work stays linear however busy both sides are.
+    Both are first reduced to one row per instant, so the clock limits what meets in a task.
     """
     period, phase = period_number("ts", seconds), F.pmod(F.unix_micros("ts"), F.lit(seconds * MICROS))
     age = F.col("periods_ago")
     instants = to_instants(readings).withColumn("periods_ago", F.explode(F.lit([0, 1])))
-    both = events.unionByName(instants, allowMissingColumns=True).withColumns(
+    asked = events.select(*ROOM, "ts").distinct()
+    both = asked.unionByName(instants, allowMissingColumns=True).withColumns(
         {SPAN: period + F.coalesce(age, F.lit(0)), "position": phase * 2 + age.isNotNull().cast("int")}
     )
     head = within_span(ROOM).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
@@ -89,7 +92,8 @@ def with_trailing_means(events: DataFrame, readings: DataFrame, seconds: int = S
         + F.sum(F.when(age == 1, F.col(name)).otherwise(0)).over(tail)
         for name in totals.TOTALS
     }
-    return gather_spans(both, ROOM).withColumns(sums).where(age.isNull()).select(*events.columns, *totals.means())
+    means = gather_spans(both, ROOM).withColumns(sums).where(age.isNull()).select(*ROOM, "ts", *totals.means())
+    return events.join(saved(means), [*ROOM, "ts"]).select(*events.columns, *MEASURES)
 
 
 def audit_commands(commands: DataFrame, readings: DataFrame, ranges: DataFrame | None = None) -> DataFrame:

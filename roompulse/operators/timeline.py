@@ -84,6 +84,8 @@ def running(
             updates = placed(track.source, track.folds, BEFORE if track.inclusive else AFTER)
             carried = _carried_in(_summary(updates, track.key, track.folds), track, readers=summary)
             helpers = updates.select(*track.key, SPAN, AT, ROLE, TIE, *track.folds)
+            if timeline is not hourly:
+                helpers = _one_per_instant(helpers, track)
             helpers = helpers.unionByName(carried, allowMissingColumns=True)
         merged = merged.unionByName(helpers.withColumn("_track", F.lit(number)), allowMissingColumns=True)
 
@@ -110,6 +112,12 @@ def _summary(updates: DataFrame, key: Sequence[str], folds: Mapping[str, Fold])
     )
 
 
+def _one_per_instant(updates: DataFrame, track: Track) -> DataFrame:
+    """Fold the looked-up rows of each instant into one, since no cut in time could divide a crowd of them."""
+    folds = [fold.of_span(name, F.col(TIE)).alias(name) for name, fold in track.folds.items()]
+    return updates.groupBy(*track.key, SPAN, AT, ROLE).agg(F.max(TIE).alias(TIE), *folds)
+
+
 def _coarser(summary: DataFrame, track: Track) -> DataFrame:
     """A summary by a finer key, folded further to the key of a track."""
     folds = [fold.of_span(name, F.col(f"_position_of_{name}")).alias(name) for name, fold in track.folds.items()]
