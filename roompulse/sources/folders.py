@@ -5,6 +5,7 @@ Scratch data has an owner. What a ``Scratch`` block writes goes when the block e
 """
 
 import copy
+import re
 import tempfile
 import uuid
 
@@ -112,6 +113,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def below(self, depth: int, name: str) -> list["Folder"]:
+        """The entries of that name which lie so many folders further down."""
+        literal = re.sub(r"[][\\*?{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._to_location(f"{literal}/{'*/' * depth}{name}")) or []
+        return [self / "/".join(status.getPath().toString().split("/")[-depth - 1 :]) for status in found]
+
     def files(self) -> list[str]:
         """The data files in the folder and in its partition folders, as paths below it."""
         found = []

@@ -1,5 +1,6 @@
 """Writing results, from batch jobs and from streams."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -109,8 +110,12 @@ class Destination:
         return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle_cached), name)
 
     def write_batch(self, rows: DataFrame, name: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Write one micro-batch to an output. In files, a repeated batch replaces its own earlier attempt."""
+        """Write one micro-batch to an output. In files, a repeated batch sets its earlier attempt aside."""
         if self.format in _FILE_FORMATS:
+            output, aside = (Folder(rows.sparkSession, self.path(each)) for each in (name, "_superseded"))
+            for earlier in output.below(len(partition_by), f"batch={batch_id}"):
+                aside.create()
+                earlier.move_to(aside / uuid.uuid4().hex)
             gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
             writer = gathered.withColumn("batch", F.lit(batch_id)).write.partitionBy(*partition_by, "batch")
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
