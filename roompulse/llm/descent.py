@@ -1,9 +1,9 @@
 """A neighbour graph by NN-descent (Dong, Charikar and Li, 2011), grown until it holds the links above a cosine.
 
 Each node has a list of the nearest nodes it has met. Nodes first meet in the leaves of random projection trees.
-Then, round after round, each node's neighbours and reverse neighbours meet each other. A list that links alone
-would fill is saturated, and doubles. After every round an audit compares a sample of nodes with all others; if
-too many of their links are missing, new trees are planted for the next round.
+Then, again and again, each node's neighbours and reverse neighbours meet each other. A list that links alone
+would fill is saturated, and doubles. After every pass an audit compares a sample of nodes with all others; if
+too many of their links are missing, new trees are planted for the next pass.
 
 A node that saturates even the longest list is *pooled*. Its links to other pooled nodes are no longer listed
 one by one, which for a crowd of near copies would be all pairs. They are kept only as *ties* that hold the
@@ -36,7 +36,7 @@ _GUEST = ["node", "dice", "embedding", "floor", "pooled"]
 
 @dataclass(frozen=True)
 class DescentSettings:
-    """The descent ends once the audit finds ``target_recall`` and a round adds less than ``min_gain`` of the links."""
+    """The descent ends once the audit finds ``target_recall`` and a pass adds less than ``min_gain`` of the links."""
 
     list_size: int = 8
     max_list_size: int = 64
@@ -45,7 +45,7 @@ class DescentSettings:
     audited_nodes: int = 2_048
     target_recall: float = 0.98
     min_gain: float = 0.005
-    max_rounds: int = 16
+    max_passes: int = 16
 
 
 @dataclass(frozen=True)
@@ -96,10 +96,10 @@ def descend(
     standing = nodes.withColumns({"floor": F.lit(-math.inf), "pooled": F.lit(False)})
     lists = offers = None
     depth, known, plant = max(0, math.ceil(math.log2(n_nodes / settings.leaf_size))), 0, True
-    for round_number in range(settings.max_rounds):
+    for iteration in range(settings.max_passes):
         meetings = [] if lists is None else [_neighbourhoods(lists, settings.list_size)]
         if plant:
-            meetings.append(_leaves(nodes, audit.centre, depth, round_number, settings, scratch))
+            meetings.append(_leaves(nodes, audit.centre, depth, iteration, settings, scratch))
         guests = reduce(DataFrame.unionByName, meetings).join(standing.select(_GUEST), "node")
         kernel = partial(_meet, threshold, settings.max_list_size)
         latest = scratch.table(map_groups(guests, ["meeting"], ["dice", "node", "is_old"], kernel, [], _OFFER_SCHEMA))
@@ -108,11 +108,11 @@ def descend(
         standing = scratch.table(_standing(nodes, lists, offers.where("is_tie"), n_nodes, settings))
 
         before, known = known, standing.agg(F.sum(F.least("found", F.lit(settings.max_list_size)))).first()[0]
-        plant = round_number > 0 and audit.recall(standing, "nodes") < settings.target_recall
-        if round_number > 0 and not plant and known - before <= settings.min_gain * known:
+        plant = iteration > 0 and audit.recall(standing, "nodes") < settings.target_recall
+        if iteration > 0 and not plant and known - before <= settings.min_gain * known:
             break
     else:
-        warnings.warn(f"The neighbour graph had not settled after {settings.max_rounds} rounds.")
+        warnings.warn(f"The neighbour graph had not settled after {settings.max_passes} passes.")
     links = offers.where(~F.col("is_tie") & (F.col("cosine") >= threshold))
     return NeighbourGraph(standing, links.select("node", "other"), offers.where("is_tie").select("node", "other"))
 

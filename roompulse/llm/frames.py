@@ -77,7 +77,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     """For links between the integers ``node`` and ``other``: each ``node`` and the least it can reach, its ``root``.
 
     A root has no row of its own. Tasks first shrink ``links_per_task`` links at a time to stars, which spares
-    the joins that follow most of their rounds.
+    the joins that follow most of their passes.
     """
     ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
     with Scratch(links.sparkSession) as scratch:

@@ -65,7 +65,7 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable vector, in lists that are home to about ``list_size`` each.
 
-    At most ``sample_size`` vectors reach the driver. That also bounds the graph, to one centroid for every eight
+    At most ``sample_size`` vectors are collected. That also bounds the graph, to one centroid for every eight
     of them; beyond that the lists grow longer.
     """
     dimensions = commonest_dimensions(embeddings)

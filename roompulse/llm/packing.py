@@ -3,7 +3,7 @@
 Pieces of equal length are interchangeable, so the method needs only the count of each length. From those at most
 ``capacity`` numbers it plans which patterns of lengths to use and how often. Spark numbers the pieces of each
 length and looks their places up in the plan. The whole corpus is thus packed as a single problem, with no
-space lost at the borders of partitions, and no piece passes through the driver.
+space lost at the borders of partitions, and no piece is ever collected.
 """
 
 from bisect import bisect_right, insort

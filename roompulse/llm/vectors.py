@@ -21,6 +21,6 @@ def commonest_dimensions(embeddings: DataFrame) -> int:
 
 
 def bounded_sample(rows: DataFrame, n_rows: int, size: int, drawn_by: str) -> pa.Table:
-    """At most ``size`` of a table's ``n_rows`` rows, in the driver: those first by a hash of one column."""
+    """Collect at most ``size`` of a table's ``n_rows`` rows: those first by a hash of one column."""
     ticket = lottery(F.lit("sample"), drawn_by)
     return rows.where(ticket < 2 * size / max(n_rows, 1)).orderBy(ticket).limit(size).toArrow()
