@@ -11,6 +11,7 @@ cutoff reaches its end.
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -65,9 +66,7 @@ def decided_slices(
     single = with_ranges(readings, ranges).withColumns({**placed, **totals.of_one_reading(), "newest": at})
     raw = list(_RAW) if "msg_key" in readings.columns else []
     single = single.select("kind", "bucket", *_INSTANT, *totals.TOTALS, *raw, "newest")
-
-    def reduce_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _reduced(batches, n_buckets)
+    reduced_schema = ", ".join(f"{name} {kind}" for name, kind in single.drop("newest").dtypes)
 
     def advance(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         return _advance(rule, delay_seconds * MICROS, pd.concat(frames), state)
@@ -75,7 +74,7 @@ def decided_slices(
     previous = ", ".join(f"previous_{field}" for field in rule.fields.split(", "))
     schema = f"room string, at bigint, n_readings bigint, temperature double, {rule.fields}, {previous}"
     decided = (
-        single.mapInArrow(reduce_in_task, _nullable(single.drop("newest")))
+        single.mapInArrow(partial(_reduced, n_buckets), reduced_schema)
         .groupBy("bucket")
         .applyInPandasWithState(
             advance,
@@ -89,11 +88,7 @@ def decided_slices(
     return decided.withColumns({**ids, "ts": F.timestamp_micros("at")}).drop("at")
 
 
-def _nullable(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-
-
-def _reduced(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _reduced(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Totals per room and instant; the raw records, if any, spread over all buckets; and at last the clock."""
     newest = schema = None
 
@@ -130,16 +125,22 @@ def _advance(rule: SliceRule, delay: int, rows: pd.DataFrame, state: GroupState)
 
     arrived = rows.loc[~is_late & (rows["kind"] == _TOTALS), [*_INSTANT, *totals.TOTALS]]
     if waiting or len(arrived):
-        instants = _joined(waiting, arrived).groupby(_INSTANT, as_index=False).sum()
+        instants = _added_up(_joined(waiting, arrived))
         ends = _anchored_ends(instants, length) if rule.anchored else instants["at"].to_numpy() + length
         waiting = _packed(instants[ends > cutoff])
-        slices = instants.assign(at=ends)[ends <= cutoff].groupby(_INSTANT, as_index=False).sum()
+        slices = _added_up(instants.assign(at=ends)[ends <= cutoff])
         if len(slices):
             slices, held = _decided(rule, slices, held)
             yield slices[results].assign(**_RAW)
     state.update((cutoff, waiting, held))
 
 
+def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per room and time, in that order. If a room's limits changed during a stop, the newer ones hold."""
+    how = {**dict.fromkeys(DEFAULT_LIMITS, "last"), **dict.fromkeys(totals.TOTALS, "sum")}
+    return rows.groupby(["room", "at"], as_index=False).agg(how)
+
+
 def _anchored_ends(instants: pd.DataFrame, length: int) -> np.ndarray:
     """For instants sorted by room and time, when each one's slice ends. The first outside any slice opens one."""
     ends, current_room, end = [], None, 0

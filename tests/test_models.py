@@ -251,3 +251,12 @@ def test_faulty_sensors_rank_first_with_their_symptom(spark):
     worst = dict(values(scores.where("place <= 4"), "sensor", "main_symptom"))
     assert worst.keys() == faults.keys()
     assert (worst["frozen"], worst["biased"], worst["dry"]) == ("frozen_share", "peer_gap", "missing_share")
+
+
+def test_without_a_breach_to_learn_from_the_risk_is_a_base_rate_and_a_warning(spark, tmp_path):
+    readings = [{"ts": at(day * 86_400 + 60 * minute), "temperature": 21.0} for day in range(4) for minute in range(5)]
+    data_dir = write_tables(tmp_path, {"readings": readings, "comfort_ranges": [], "weather_reports": []})
+    with pytest.warns(UserWarning, match="base rate"):
+        risks = values(models.predict_comfort_breach(spark, data_dir), "risk")
+    # Four training minutes are eight examples, one for each side of the range; smoothed, each side has 1 in 10.
+    assert risks == [(pytest.approx(1 - 0.9**2),)] * 12

@@ -16,7 +16,7 @@ from roompulse.session import CLUSTER_STATE, borrowed_settings
 from roompulse.sources.folders import Folder
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import read_messages, read_table, stream_table
-from roompulse.streaming import ingest, tracker, windows
+from roompulse.streaming import ingest, rooms, tracker, windows
 from roompulse.streaming.replay import replay_in_batches
 from roompulse.streaming.supervision import drain, start_together, supervise
 from tests.compare import assert_same_rows, run_sql
@@ -156,6 +156,29 @@ def test_tracker_keeps_each_sensors_last_change(spark, awkward_dir, tmp_path):
     assert_same_rows(tracker.current_sensors(spark, Destination(str(tmp_path))).read(), latest_state(changes, SENSOR))
 
 
+def test_late_orders_correct_and_withdraw_what_the_tracker_has_logged(spark, tmp_path):
+    def deliver(*orders):
+        log = [{"seq": second, "topic": topic, "ingest_ts": at(second)} for second, topic in orders]
+        changes = streams.stream_sensor_tracker(spark, write_tables(tmp_path, {"broker_log": log}), str(tmp_path))
+        current = spark.read.parquet(str(tmp_path / "current_sensors"))
+        assert values(current, "ts", "room", "is_on") == values(changes, "ts", "room", "is_on")[-1:]
+        return values(changes, "ts", "room", "is_on")
+
+    first = deliver((0, "room/1/sensor/7/attach"), (15, "room/2/sensor/7/attach"), (20, "sensors/off"))
+    assert first == [(0, "1", False), (15, "2", False)]
+    assert deliver((10, "sensors/on")) == [(0, "1", False), (10, "1", True), (20, "1", False)]
+    last = deliver((5, "room/3/sensor/7/attach"))
+    assert last == [(0, "1", False), (5, "3", False), (10, "3", True), (20, "3", False)]
+
+
+def test_limits_that_change_during_a_stop_do_not_split_an_open_slice(spark, tmp_path):
+    for seconds, minimum in (([1], 19.0), ([2, 15], 21.0)):
+        data_dir = write_tables(tmp_path, {"readings": [{"ts": at(second), "temperature": 17.0} for second in seconds]})
+        ranges, destination = table(spark, "comfort_ranges", [{"temperature_min": minimum}]), Destination(data_dir)
+        drain([rooms.start_fixed_slice_commands(stream_table(spark, data_dir, "readings"), ranges, destination)])
+    assert values(destination.read(spark, rooms.COMMANDS, rooms.COMMAND_SCHEMA), "ts", "heating") == [(5, 4)]
+
+
 def test_controller_waits_for_stragglers_but_never_revises_a_command(spark, tmp_path):
     def deliver(*measures):
         log = [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roompulse.operators.grouped import map_groups
 from roompulse.operators.ranks import values_at_ranks, with_rank
 from roompulse.operators.runs import runs
+from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.operators.slices import slice_means
 from roompulse.operators.timeline import Fold, Track, running
 from roompulse.schemas import BUILDING, ROOM
@@ -131,3 +132,9 @@ def test_ranks_are_exact_for_values_of_any_size(spark):
     ]
     expected = [(number, 1 + sum(other > number for other in numbers)) for number in numbers]
     assert values(with_rank(rows, "value", "place"), "value", "place") == sorted(expected)
+
+
+def test_every_crowded_group_is_split_however_many_there_are(spark):
+    sizes = spark.range(150_000).selectExpr("id AS key", "id % 100 AS n")
+    parts = with_parts(sizes.select("key"), crowded_groups(sizes, 1), ["key"], 1)
+    assert parts.where("n_parts != greatest(key % 100, 1)").isEmpty()
