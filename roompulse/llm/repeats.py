@@ -105,9 +105,10 @@ def _text_id() -> Column:
 
 
 def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scratch: Scratch) -> DataFrame:
-    """Where the repeats within stretches lie: ``text_id`` and the columns of ``_PLACE_SCHEMA``."""
+    """Where repeats lie: ``text_id``, ``start`` and ``length``; if ``nested``, every place and with its group."""
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long.")
+    columns = ["text_id", "start", "length"] + ["group_id", "n_occurrences"] * nested
 
     def search(texts: DataFrame, reach: int) -> DataFrame:
         cut = scratch.table(texts.mapInArrow(partial(_cut_stretches, min_length, reach), _STRETCH_SCHEMA))
@@ -120,17 +121,24 @@ def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scr
         plain = distinct if crowded is None else distinct.join(crowded, "seed", "left_anti")
         found = map_groups(plain, ["seed"], [], partial(_scan, min_length, nested), ["text_id"], _PLACE_SCHEMA)
         if crowded is not None:
-            found = found.unionByName(search(distinct.join(crowded, "seed", "left_semi"), max(reach // 16, 1)))
+            deeper = search(distinct.join(crowded, "seed", "left_semi"), max(reach // 16, 1))
+            found = found.select(columns).unionByName(deeper if nested else _one_span_per_stretch(deeper))
 
-        inside = scratch.table(found.withColumnsRenamed({"text_id": "stretch_id", "start": "offset"}))
+        inside = scratch.table(found.select(columns).withColumnsRenamed({"text_id": "stretch_id", "start": "offset"}))
         placed = suspects.select("text_id", "start", "stretch_id").join(inside, "stretch_id")
-        return placed.select("text_id", "group_id", "n_occurrences", F.expr("start + offset AS start"), "length")
+        return placed.withColumn("start", F.col("start") + F.col("offset")).select(columns)
 
     long_enough = documents.where(F.octet_length("text") >= min_length)
     corpus = long_enough.select(_text_id().alias("text_id"), _bytes().alias("data"), F.expr("1L AS weight"))
     return search(corpus, max(min_length * 16 // 25, 1))
 
 
+def _one_span_per_stretch(places: DataFrame) -> DataFrame:
+    """What the places in each stretch cover together. They all hold its seed, so that is a single span."""
+    end = F.max(F.col("start") + F.col("length"))
+    return places.groupBy("text_id").agg(F.min("start").alias("start"), (end - F.min("start")).alias("length"))
+
+
 def _distinct_stretches(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """Each stretch once, as a text of its own with the weight of all its copies; one copy supplies the bytes."""
     copies = stretches.groupBy("stretch_id", "seed", "anchor", "length").agg(
