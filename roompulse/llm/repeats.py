@@ -111,7 +111,7 @@ def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scr
     columns = ["text_id", "start", "length"] + ["group_id", "n_occurrences"] * nested
 
     def search(texts: DataFrame, reach: int) -> DataFrame:
-        cut = scratch.table(texts.mapInArrow(partial(_cut_stretches, min_length, reach), _STRETCH_SCHEMA))
+        cut = scratch.table(texts.mapInArrow(partial(_cut_stretches, min_length, reach, nested), _STRETCH_SCHEMA))
         repeated = scratch.table(cut.groupBy("seed").agg(F.sum("weight").alias("n")).where("n > 1").select("seed"))
         suspects = scratch.table(cut.join(repeated, "seed"))
         distinct = scratch.table(_distinct_stretches(suspects, texts))
@@ -164,13 +164,15 @@ def _merged(spans: DataFrame, key: str, first: Column | None = None) -> DataFram
     )
 
 
-def _cut_stretches(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(
+    window: int, reach: int, nested: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     cutter = StretchCutter(window, reach)
     for batch in batches:
         for rows in slices(batch["data"]):
             cuts, digests = [], []
             for text in batch["data"][rows].to_pylist():
-                starts, ends, anchors, seeds = cutter.cut(text)
+                starts, ends, anchors, seeds = cutter.cut(text) if nested else cutter.cut_thinly(text)
                 cuts.append((np.full(len(starts), len(cuts)), starts, ends - starts, anchors - starts, seeds))
                 digests += [xxh3_128_digest(text[start:end]) for start, end in zip(starts.data, ends.data)]
             row, *spans, seeds = map(np.concatenate, zip(*cuts))

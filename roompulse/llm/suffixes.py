@@ -55,6 +55,22 @@ class StretchCutter:
         ends = np.concatenate([starts[begins[1:]], [n_windows]]) + self._window - 1
         return starts[begins], ends, anchors[begins], seeds[begins].view(np.int64)
 
+    def cut_thinly(self, text: bytes) -> tuple[np.ndarray, ...]:
+        """Like ``cut``, but of a run of identical stretches only its two ends and enough to cover it between them.
+
+        A text with a short period has such a stretch for every period, all repeating each other.
+        """
+        starts, ends, _, seeds = stretches = self.cut(text)
+        alike = np.flatnonzero(seeds[1:] == seeds[:-1])
+        if len(alike) == 0:
+            return stretches
+        pairs = zip(starts[alike].data, ends[alike].data, starts[alike + 1].data, ends[alike + 1].data)
+        equals_next = np.zeros(len(starts) - 1, dtype=bool)
+        equals_next[alike] = [text[start:end] == text[later:later_end] for start, end, later, later_end in pairs]
+        is_close = np.diff(starts[:-1] // self._seed_length) == 0
+        spare = 1 + np.flatnonzero(equals_next[:-1] & equals_next[1:] & is_close)
+        return tuple(np.delete(values, spare) for values in stretches)
+
     def _cut_block(self, data: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         block = data[first : first + _WINDOWS_PER_BLOCK + self._window - 1]
         sums = np.zeros(len(block) + 1, dtype=np.uint64)

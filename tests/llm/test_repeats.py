@@ -52,6 +52,7 @@ def test_removal_equals_brute_force(spark, sample_documents, tmp_path):
     just_enough, too_short, inner = (prose(chance, 200, "abcdefgh")[:size] for size in (400, 399, 700))
     texts = [None, "", f"1{just_enough}2", f"3{just_enough}", f"1{too_short}2", f"3{too_short}4", f"{inner}é{inner}"]
     texts += ["x" * 400, "y" * 401, "ab" * 20_000, just_enough[:200], just_enough[200:], prose(chance, 15_000) + inner]
+    texts += [f"<{(prose(chance, 80)[:period] * 3_000)[:3_000]}>" for period in (1, 7, 144, 145, 146, 256, 300)]
     rows = [*enumerate(texts + [row["text"] for row in sample_documents[:100]]), *[(None, prose(chance, 90))] * 2]
     encoded = [(text or "").encode() for _, text in rows]
     expected = []
