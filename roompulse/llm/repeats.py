@@ -42,8 +42,8 @@ def repeat_groups(
 ) -> DataFrame:
     """A row for every occurrence of every maximal repeat of ``min_length`` bytes or more.
 
-    Returns ``group_id``, ``n_occurrences``, ``length``, ``doc_id`` and ``start`` (bytes, from 0). If the middle of a
-    long repeat has further copies of its own, the repeat is reported as the groups on either side of that part.
+    Returns ``group_id``, ``n_occurrences``, ``length``, ``doc_id`` and ``start`` (bytes, from 0). Where a long part of
+    a repeat has further copies, and so is a group of its own, the rest is reported as groups that reach into it.
     """
     with Scratch(documents.sparkSession) as scratch:
         places = scratch.table(_places(documents, min_length, stretches_per_seed, True, scratch))
