@@ -31,7 +31,9 @@ _CHANGE = [*SENSOR, "seq", "ts", "room", "is_on"]
 _STANDS, _WITHDRAWN, _CURRENT = "stands", "withdrawn", "current"
 
 
-class _Order(NamedTuple):
+class Order(NamedTuple):
+    """An attach, or a switch for the whole building; ``at`` is in epoch microseconds."""
+
     at: int
     seq: int
     kind: str
@@ -39,7 +41,9 @@ class _Order(NamedTuple):
     room: str | None
 
 
-class _Change(NamedTuple):
+class Change(NamedTuple):
+    """A sensor's state after the order that changed it."""
+
     sensor: str
     seq: int
     at: int
@@ -80,34 +84,38 @@ def current_sensors(spark: SparkSession, destination: Destination) -> BucketedTa
     return BucketedTable(spark, destination.path("current_sensors"), CHANGE_SCHEMA, SENSOR, n_buckets)
 
 
+def take_in(orders: list[Order], sensors: dict[str, Change], arrived: set[Order]) -> tuple[set[Change], set[Change]]:
+    """Add to the sorted orders and bring the sensors up to date. Returns the changes to log and to withdraw."""
+    if not orders or min(arrived) > orders[-1]:
+        orders += sorted(arrived)
+        return _obey(sorted(arrived), sensors), set()
+    logged = _obey(orders, {})
+    orders[:] = sorted({*orders, *arrived})
+    sensors.clear()
+    changes = _obey(orders, sensors)
+    standing = {(change.sensor, change.seq) for change in changes}
+    return changes - logged, {change for change in logged if (change.sensor, change.seq) not in standing}
+
+
 def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     stored_orders, stored_sensors = map(json.loads, state.get if state.exists else ("[]", "[]"))
-    orders, before = [_Order(*order) for order in stored_orders], {last[0]: _Change(*last) for last in stored_sensors}
-    rows = pd.concat(frames)
-    arrived = sorted(set(map(_Order, *(rows[name].tolist() for name in _Order._fields))))
-    if orders and arrived[0] <= orders[-1]:
-        logged, orders, sensors = _obey(orders, {}), sorted({*orders, *arrived}), {}
-        changes = _obey(orders, sensors)
-    else:
-        logged, orders, sensors = set(), orders + arrived, dict(before)
-        changes = _obey(arrived, sensors)
+    orders, before = [Order(*order) for order in stored_orders], {last[0]: Change(*last) for last in stored_sensors}
+    rows, sensors = pd.concat(frames), dict(before)
+    made, withdrawn = take_in(orders, sensors, set(map(Order, *(rows[name].tolist() for name in Order._fields))))
     state.update((json.dumps(orders), json.dumps(list(sensors.values()))))
 
-    standing = {(change.sensor, change.seq) for change in changes}
-    news = [(*change, _STANDS) for change in changes - logged]
-    news += [(*change, _WITHDRAWN) for change in logged if (change.sensor, change.seq) not in standing]
-    news += [(*last, _CURRENT) for sensor, last in sensors.items() if last != before.get(sensor)]
-    if news:
-        yield pd.DataFrame([(*key[:2], *row) for row in news], columns=[*BUILDING, *_Change._fields, "says"])
+    says = {_STANDS: made, _WITHDRAWN: withdrawn, _CURRENT: set(sensors.values()) - set(before.values())}
+    if news := [(*key[:2], *change, said) for said, changes in says.items() for change in changes]:
+        yield pd.DataFrame(news, columns=[*BUILDING, *Change._fields, "says"])
 
 
-def _obey(orders: Iterable[_Order], sensors: dict[str, _Change]) -> set[_Change]:
+def _obey(orders: Iterable[Order], sensors: dict[str, Change]) -> set[Change]:
     """Apply sorted orders to the last change of each attached sensor, and return all changes that they make."""
     changes = set()
     for at, seq, kind, sensor, room in orders:
         if kind == "attach":
             last = sensors.get(sensor)
-            made = [] if last and (last.is_on or last.room == room) else [_Change(sensor, seq, at, room, False)]
+            made = [] if last and (last.is_on or last.room == room) else [Change(sensor, seq, at, room, False)]
         else:
             flipped = [last for last in sensors.values() if last.is_on != (kind == "on")]
             made = [last._replace(seq=seq, at=at, is_on=not last.is_on) for last in flipped]

@@ -4,10 +4,8 @@ from itertools import product
 
 import pytest
 
-from roompulse.operators.context import latest_state
 from roompulse.operators.sensors import sensor_changes
-from roompulse.schemas import SENSOR
-from roompulse.streaming.sensors import changes_since
+from roompulse.streaming.tracker import Order, take_in
 from tests.rows import at, grouped, table, values
 
 ORDERS = [
@@ -45,9 +43,15 @@ def test_changes_from_the_whole_log(spark, expected):
     assert values(sensor_changes(table(spark, "control_events", EVENTS)), *COLUMNS) == expected
 
 
-@pytest.mark.parametrize("cut", [2, 3])
-def test_changes_from_a_remembered_state(spark, expected, cut):
-    log = table(spark, "control_events", EVENTS)
-    states = latest_state(sensor_changes(log.where(f"seq < {cut}")), SENSOR)
-    later = changes_since(states, log.where(f"seq >= {cut}"))
-    assert values(later, *COLUMNS) == [change for change in expected if change[2] >= cut]
+@pytest.mark.parametrize("batches", ["01 234", "012 34", "4 3 2 1 0", "024 13", "34 01 2 2"])
+def test_changes_from_a_remembered_state_in_any_order_of_arrival(expected, batches):
+    log = {}
+    for (building,), events in grouped(EVENTS, ["building"]).items():
+        given = [Order(row["seq"] // 2, row["seq"], row["kind"], row.get("sensor"), row.get("room")) for row in events]
+        orders, sensors = [], {}
+        for batch in batches.split():
+            made, withdrawn = take_in(orders, sensors, {given[int(step)] for step in batch})
+            log |= {(building, change.sensor, change.seq): (change.room, change.is_on) for change in made}
+            for change in withdrawn:
+                del log[building, change.sensor, change.seq]
+    assert sorted(key + state for key, state in log.items()) == expected
