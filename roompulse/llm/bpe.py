@@ -8,25 +8,32 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from roompulse.llm.arrays import as_lists, batched, clean_text, expand, offsets_of, slices
 from roompulse.llm.automaton import TokenAutomaton
+from roompulse.llm.frames import columns_of
 
 # Byte-level vocabularies write the printable Latin-1 bytes as themselves and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), start=0x100))
 
 # The normaliser and word pattern of lower-case vocabularies that drop white space.
-_LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_LOWER_CASE = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BARE_WORDS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -74,19 +81,27 @@ class BpeTokenizer:
         self._splitter = _WordSplitter(spec, list(added))
         self._printer = _LabelPrinter(model["vocab"], added, as_bytes=spec["decoder"] is not None)
 
-    def tokenize(self, documents: DataFrame) -> DataFrame:
+    def tokenize(self, documents: DataFrame, round_trip: bool = False) -> DataFrame:
         """Every row with its whole ``text``, of any length, replaced by ``ids``. Null and empty texts have none.
 
-        The other columns are kept, except one that is itself named ``ids``.
+        ``round_trip`` adds what they decode to, as ``decoded``, without a second visit to Python. The other
+        columns are kept, except those named like the results.
         """
-        texts = documents.drop("ids").withColumn("text", clean_text("text"))
+        added = {"ids": ArrayType(IntegerType()), **({"decoded": StringType()} if round_trip else {})}
+        # The other columns travel as one struct, whatever their names, with places kept for the results.
+        row = F.struct(*columns_of(documents.drop("text", *added)), *[F.lit(0).alias(name) for name in added])
+        texts = documents.select(row.alias("row"), clean_text("text").alias("text"))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in slices(batch["text"]):
-                    yield batch[rows].drop_columns("text").append_column("ids", self.encode_array(batch["text"][rows]))
+                    ids = self.encode_array(batch["text"][rows])
+                    decoded = {"decoded": self._printer.print(ids)} if round_trip else {}
+                    yield pa.record_batch({"row": batch["row"][rows], "ids": ids, **decoded})
 
-        return texts.mapInArrow(encode, texts.drop("text").schema.add("ids", ArrayType(IntegerType())))
+        encoded = texts.mapInArrow(encode, StructType([texts.schema["row"], *starmap(StructField, added.items())]))
+        filled = reduce(lambda fields, name: fields.withField(name, F.col(name)), added, F.col("row"))
+        return encoded.select(filled.alias("row")).select("row.*")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids, special tokens included. Null and unknown ids are skipped; null is empty."""
@@ -171,7 +186,8 @@ class _LabelPrinter:
         labels = as_lists(self._labels.take(np.delete(flat, unknown)), offsets - np.searchsorted(unknown, offsets))
         if not self._as_bytes:
             return pc.binary_join(labels, b" ").view(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(labels, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(labels, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def _raw_bytes(spelled: str) -> bytes:

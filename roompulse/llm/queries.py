@@ -66,12 +66,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document: the number of its tokens, and digests of their ids and of the decoded text."""
     tokenizer = load_tokenizer(vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
-    encoded = tokenizer.tokenize(read_documents(spark, data_dir).select("doc_id", "text"))
+    encoded = tokenizer.tokenize(read_documents(spark, data_dir).select("doc_id", "text"), round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
