@@ -8,19 +8,25 @@ as it takes. No close pair is lost, and a bucket reports one link per member at
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from roompulse.llm.arrays import batched, clean_text, flat_bytes
 from roompulse.llm.frames import columns_of, component_roots, spare_name
-from roompulse.llm.words import lower_words
+from roompulse.llm.words import split_words
 from roompulse.operators.components import least_connected
 from roompulse.operators.grouped import Groups, map_groups
 from roompulse.operators.skew import crowded_groups
 from roompulse.sources.folders import Scratch, saved_as_table
 
 SHINGLE_WORDS = 3
+HASH_SEED = 42
 MAX_DISTANCE = 3
 BUCKET_LIMIT = 256
 
@@ -40,8 +46,7 @@ def near_duplicates(
     all returned; null ids never name a component, which has a null id if it holds no other.
     """
     classes = _classes(documents, shingle_words, max_distance, bucket_limit)
-    each_row = classes.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return each_row.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return classes.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -55,28 +60,9 @@ def drop_near_duplicates(
     return keyed.dropDuplicates([key]).join(kept, key, "left_semi").select(columns_of(documents))
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The ``fingerprint`` and ``n_rows`` of each distinct ``doc_id`` and ``text_hash``.
-
-    A bit is set if it is set in the XXH64 of more than half of the shingles. The votes are added up before the
-    shuffle, which carries a row per document.
-    """
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))))
-    votes = [f"sum(shiftright(nvl(hash, 0), {bit}) & 1)" for bit in range(64)]
-    majority = "aggregate(reverse(votes), 0L, (bits, n) -> shiftleft(bits, 1) | if(2 * n > n_shingles, 1L, 0L))"
-    return (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), lower_words("text").alias("words"))
-        .select("doc_id", "text_hash", F.posexplode_outer(F.when(F.size(words) > 0, hashes)).alias("nth", "hash"))
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.expr(f"array({', '.join(votes)})").alias("votes"),
-            F.count("hash").alias("n_shingles"),
-            F.count_if(F.nvl("nth", F.lit(0)) == 0).alias("n_rows"),
-        )
-        .select("doc_id", "text_hash", "n_rows", F.expr(majority).alias("fingerprint"))
-    )
+def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """64 bits for a whole text. Each is set if it is set in the XXH64 of more than half of the text's shingles."""
+    return batched(partial(_fingerprints, shingle_words), "bigint")(clean_text(text))
 
 
 def fingerprint_roots(prints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -92,13 +78,31 @@ def fingerprint_roots(prints: DataFrame, max_distance: int, bucket_limit: int =
 
 
 def _classes(documents: DataFrame, shingle_words: int, max_distance: int, bucket_limit: int) -> DataFrame:
-    """``fingerprints`` with the least ``_rank`` in each one's component, as ``first``."""
-    prints = saved_as_table(fingerprints(documents, shingle_words))
+    """Each row's ``doc_id``, ``text_hash`` and ``fingerprint``, and the least ``_rank`` in its component, ``first``."""
+    hashes = [F.xxhash64("text").alias("text_hash"), fingerprint("text", shingle_words).alias("fingerprint")]
+    prints = saved_as_table(documents.select("doc_id", *hashes))
     rooted = prints.join(fingerprint_roots(prints, max_distance, bucket_limit), "fingerprint", "left")
     rooted = saved_as_table(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     return rooted.join(saved_as_table(rooted.groupBy("root").agg(F.min(_rank()).alias("first"))), "root")
 
 
+def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    words, text_of = split_words(pc.ascii_lower(texts))
+    data, offsets = flat_bytes(pc.binary_join_element_wise(words, " ", ""))
+    n_words = np.bincount(text_of, minlength=len(texts))
+    word, text_end = np.arange(len(words)), np.cumsum(n_words)[text_of]
+    first = word[(word + shingle_words <= text_end) | (word == text_end - n_words[text_of])]
+    end = np.minimum(first + shingle_words, text_end[first])
+    shingles = map(data.tobytes().__getitem__, map(slice, offsets[first].data, (offsets[end] - 1).data))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(first)).view(np.int64)
+
+    filled, borders, n_shingles = np.unique(text_of[first], return_index=True, return_counts=True)
+    prints = np.zeros(len(texts), dtype=np.int64)
+    for bit in range(64):
+        prints[filled] |= (2 * np.add.reduceat(hashes >> bit & 1, borders) > n_shingles).astype(np.int64) << bit
+    return pa.array(prints)
+
+
 def _rank() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
 
@@ -110,7 +114,7 @@ def _buckets(prints: DataFrame, max_distance: int, limit: int, scratch: Scratch)
     which they differ, so each split makes it smaller; with no more such bits than blocks, it is small already.
     """
     n_blocks, limit = max_distance + 1, max(limit, 2**max_distance)
-    blocks = _with_each_block(F.expr("0L"), F.expr("-1L"), n_blocks)
+    blocks = F.lit([int((1 << np.arange(block, 64, n_blocks)).sum()) for block in range(n_blocks)])
     members = scratch.table(_in_buckets(prints.withColumn("masks", blocks)))
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))

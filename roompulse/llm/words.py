@@ -1,7 +1,10 @@
-"""Column functions on the ASCII letters and white space of a text."""
+"""The ASCII letters and white space of texts."""
 
-from string import ascii_lowercase, ascii_uppercase, whitespace
+from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def lower_words(text: Column | str) -> Column:
-    """What lies between ASCII white space, with A to Z lower-cased. A null text has no words."""
-    spaced = F.translate(
-        F.coalesce(text, F.lit("")), ascii_uppercase + whitespace, ascii_lowercase + " " * len(whitespace)
-    )
-    return F.array_remove(F.split(spaced, " "), "")
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Inside a task: all that lies between ASCII white space, in order, and the text that each word is from."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), split.value_parent_indices().filter(filled).to_numpy()
