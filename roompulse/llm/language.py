@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roompulse.llm.arrays import batched, clean_text, flat_bytes, offsets_of, slices
 from roompulse.llm.frames import lottery, spare_name
 from roompulse.llm.trie import ByteTrie
+from roompulse.llm.words import split_words
 from roompulse.sources.folders import Scratch
 
 UNDETERMINED = "und"
@@ -72,7 +73,7 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The natural logarithm of the likelihood of each text (rows) in each language (columns)."""
-        words, text_of = _words(texts)
+        words, text_of = split_words(pc.utf8_lower(texts))
         coded, weights = words.dictionary_encode(), self._weights()
         per_word = np.zeros((len(coded.dictionary), len(self.languages)))
         for lattice in _lattices(self.vocabulary, coded.dictionary, _LATTICE_CELLS // len(self.languages)):
@@ -116,8 +117,9 @@ def learn_languages(
     """Learn from the rows that have both a ``text`` and a ``lang``; with none, the model knows no language.
 
     Of a language with more than ``documents_per_language`` rows, about that many are drawn by a hash of the
-    text; None learns from all. Spark counts their words once. Each iteration then sums expected piece counts
-    over that table, and only those sums, one per language and piece, reach the driver.
+    text; None learns from all. Copies of a text count once, so that they cannot take over a language. Spark
+    counts the words, and each iteration sums expected piece counts over that table. Only those sums, one per
+    language and piece, are collected.
     """
     labelled = labelled.select("lang", "text").dropna()
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -131,9 +133,8 @@ def learn_languages(
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     shares = F.lit([(documents_per_language or sizes[name]) / sizes[name] for name in languages])
     drawn = labelled.where(lottery("text") < F.get(shares, number))
-    counted = drawn.select(number.alias("language"), clean_text("text").alias("text")).mapInArrow(
-        _count_words, "language int, word string, n bigint"
-    )
+    texts = drawn.select(number.alias("language"), clean_text("text").alias("text")).distinct()
+    counted = texts.mapInArrow(_count_words, "language int, word string, n bigint")
     with Scratch(labelled.sparkSession) as scratch:
         words = scratch.table(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
@@ -210,18 +211,10 @@ def _lattices(vocabulary: Vocabulary, words: pa.Array, n_bytes: int) -> Iterator
         yield _Lattice(vocabulary, data[cuts[first] : cuts[end]], cuts[first : end + 1] - cuts[first], word[first:end])
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words in lower case, and the text that each is from."""
-    split = pc.ascii_split_whitespace(pc.utf8_lower(texts.cast(pa.string())))
-    words = split.flatten()
-    filled = pc.greater(pc.binary_length(words), 0)
-    return words.filter(filled), split.value_parent_indices().filter(filled).to_numpy()
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            words, text_of = _words(batch["text"][rows])
+            words, text_of = split_words(pc.utf8_lower(batch["text"][rows]))
             uses = pa.table({"language": batch["language"][rows].take(text_of), "word": words})
             counts = uses.group_by(["language", "word"], use_threads=False).aggregate([([], "count_all")])
             yield from counts.rename_columns({"count_all": "n"}).to_batches()

@@ -82,6 +82,15 @@ def test_odd_texts_ties_and_the_far_end_of_a_long_text(spark):
     assert tuples(tied, "lang_pred", "score") == [("x", 0.5)]
 
 
+def test_copies_of_a_text_count_once(spark):
+    rows = [(1, "abba", "x"), (2, "baba é", "x")]
+    once, often = (
+        language.learn_languages(frame(spark, "documents", rows + rows[:1] * copies), VOCABULARY, iterations=1)
+        for copies in (0, 500)
+    )
+    assert often.probabilities == pytest.approx(once.probabilities)
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     documents = frame(spark, "documents", [(1, "some words")])
     guessed = language.with_language(documents, language.learn_languages(documents, VOCABULARY))
