@@ -59,7 +59,11 @@ def with_context(
 
 def with_residuals(readings: DataFrame, reports: DataFrame, commands: DataFrame) -> DataFrame:
     """Add what the room formula expects after the sensor's ``previous`` reading, and observed minus expected."""
-    previous = Track(SENSOR, {"previous": Fold("last", F.struct(*MEASURES))}, inclusive=False)
+    # A missing measure travels as NaN. Carrying a struct instead would make the summary sort all readings.
+    carried = {f"_{name}": Fold("last", F.coalesce(name, F.expr("float('NaN')"))) for name in MEASURES}
+    restored = F.struct(*[F.nullif(F.col(f"_{name}"), F.expr("float('NaN')")).alias(name) for name in MEASURES])
+    in_context = with_context(readings, reports, commands, Track(SENSOR, carried, inclusive=False))
+    with_previous = in_context.withColumn("previous", F.when(F.col("_humidity").isNotNull(), restored)).drop(*carried)
 
     def before(measure: str, initial: float) -> Column:
         return F.when(F.col("previous").isNull(), initial).otherwise(F.col("previous")[measure])
@@ -69,7 +73,7 @@ def with_residuals(readings: DataFrame, reports: DataFrame, commands: DataFrame)
         "expected_humidity": expected_humidity(before("humidity", DEFAULT_HUMIDITY)),
     }
     residuals = {f"{measure}_residual": F.col(measure) - expected[f"expected_{measure}"] for measure in MEASURES}
-    return with_context(readings, reports, commands, previous).withColumns({**expected, **residuals})
+    return with_previous.withColumns({**expected, **residuals})
 
 
 def worst_sensors(residuals: DataFrame, places: int = 5, min_residuals: int = 20) -> DataFrame:

@@ -67,7 +67,7 @@ def running(
         return timeline.place(frame, role).withColumns({name: fold.value for name, fold in folds.items()})
 
     def summarised() -> DataFrame:
-        per_span = _summary(placed(rows, own_folds, ROW), finest, own_folds)
+        per_span = _summary(placed(rows, own_folds, ROW), finest, own_folds, positioned=len(tracks) > 1)
         return saved(per_span) if dense or len(tracks) > 1 else per_span
 
     summary = summarised()
@@ -100,15 +100,20 @@ def running(
     return merged.select(*rows.columns, *[name for track in tracks for name in track.folds if name not in rows.columns])
 
 
-def _summary(updates: DataFrame, key: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Per key and span: its extent, and each fold with the position of the last value that went into it."""
+def _summary(updates: DataFrame, key: Sequence[str], folds: Mapping[str, Fold], positioned: bool = False) -> DataFrame:
+    """Per key and span: its extent and each fold; if ``positioned``, also where the fold's last value lay."""
     # Time and tie-breaker as one number: a struct would turn the hash aggregation into a sort of all updates.
     with_tie = F.expr(f"CAST(pmod({AT}, {spans.SPAN_SECONDS * MICROS}) AS DECIMAL(10)) * {2**64} + {TIE}")
-    position = with_tie if "seq" in updates.columns else F.col(AT)
-    return updates.groupBy(*key, SPAN).agg(
-        *spans.extent(),
-        *[fold.of_span(name, position).alias(name) for name, fold in folds.items()],
-        *[F.max(F.when(F.col(name).isNotNull(), position)).alias(f"_position_of_{name}") for name in folds],
+    position = F.col("_position")
+    lasts = [F.max(F.when(F.col(name).isNotNull(), position)).alias(f"_position_of_{name}") for name in folds]
+    return (
+        updates.withColumn("_position", with_tie if "seq" in updates.columns else F.col(AT))
+        .groupBy(*key, SPAN)
+        .agg(
+            *spans.extent(),
+            *[fold.of_span(name, position).alias(name) for name, fold in folds.items()],
+            *(lasts if positioned else []),
+        )
     )
 
 
