@@ -55,8 +55,9 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each component of ``near_duplicates``: one with the least id."""
     key = spare_name("key")
     classes = _classes(documents, shingle_words, max_distance, BUCKET_LIMIT)
-    kept = classes.where(_rank() == F.col("first")).select(F.struct("doc_id", "text_hash").alias(key))
-    keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    # A flat key lets the removal of identical rows and the join share one shuffle of the texts.
+    kept = classes.where(_rank() == F.col("first")).select(F.concat_ws(":", "doc_id", "text_hash").alias(key))
+    keyed = documents.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
     return keyed.dropDuplicates([key]).join(kept, key, "left_semi").select(columns_of(documents))
 
 
