@@ -25,6 +25,10 @@ def order(second, kind, sensor=None, room=None, **more):
     return {"ts": at(second), "kind": kind, "sensor": sensor, "room": room, **more}
 
 
+def report(second, tempc, humidity=50.0, **more):
+    return {"ts": at(second), "tempc": tempc, "humidity": humidity, **more}
+
+
 ORDERS = [
     order(0, "attach", "1", "1"),
     order(10, "on"),
@@ -170,6 +174,204 @@ CASES = {
         "sensor offset_s corrected_ts",
         [("1", 13, 87), ("1", 13, 87), ("1", 13, 100), ("2", -4, 100), ("3", -5, 105), ("4", None, 100)],
     ),
+    "unexpected_readings": (
+        {"control_events": ORDERS[:4], "readings": [*map(reading, (-1, 0, 10, 100, 100)), reading(50, sensor="2")]},
+        "ts sensor reason",
+        [(-1, "1", "unattached"), (0, "1", "off"), (50, "2", "unattached"), (100, "1", "off"), (100, "1", "off")],
+    ),
+    "sensor_delivery_rate": (
+        {
+            "control_events": [*ORDERS[:4], order(50, "attach", "2", "1")],
+            "readings": [*map(reading, (9, 10, 10, 32.5)), reading(15, room="7")],
+        },
+        "sensor on_s n_expected n_received delivery_rate",
+        [("1", 22.5, 4, 3, 0.75), ("2", 0, 0, 0, None)],
+    ),
+    "readings_with_weather": (
+        {
+            "weather_reports": [report(5, 1.0, 60.0), report(5, 2.0, 70.0), report(6, 9.0, None)],
+            "readings": list(map(reading, (4.999999, 5, 200_000))),
+        },
+        "ts weather_ts tempc outdoor_humidity",
+        [(4.999999, None, 22, 50), (5, 5, 2, 70), (200_000, 5, 2, 70)],
+    ),
+    "readings_with_hvac": (
+        {
+            "hvac_log": [command(5, 1), command(5, -3), command(6, None), command(7, 9, room="01")],
+            "readings": list(map(reading, (4, 5, 200_000))),
+        },
+        "ts command_ts heating",
+        [(4, None, 0), (5, 5, -3), (200_000, 5, -3)],
+    ),
+    "city_indoor_outdoor_daily": (
+        {
+            "buildings": [{"building": name, "city": city, "country": "Y"} for name, city in zip("bcd", [*"XX", None])],
+            "weather_reports": [report(0, 4.0), report(0, 10.0, building="c"), report(0, 0.0, building="d")],
+            "readings": [
+                *map(reading, (-1, 0, 0, 1), (99.0, 20.0, 20.0, None)),
+                reading(0, 26.0, building="c"),
+                reading(0, 50.0, building="d"),
+            ],
+        },
+        "city utc_date n_buildings n_readings indoor_temperature outdoor_temperature",
+        [("X", FIRST, 2, 3, 22, 6)],
+    ),
+    "fleet_inventory": (
+        {
+            "buildings": [{"building": "c", "room_count": 4}],
+            "readings": [reading(0), reading(5, room="2")],
+            "hvac_log": [command(0, None), command(0, room="3"), command(0, building="d")],
+        },
+        "building listed room_count n_rooms n_sensors n_uncontrolled n_unsensed last_reading_ts",
+        [("b", False, None, 2, 1, 1, 1, 5), ("c", True, 4, 0, 0, 0, 0, None), ("d", False, None, 0, 0, 0, 1, None)],
+    ),
+    "lateness_profile": (
+        {"readings": [reading(second, ingest_ts=at(4_000)) for second in (4_001, 3_991, 3_990.5, 401, 400)]},
+        "median_lag_s p99_lag_s n_out_of_order n_behind_10s n_behind_1h",
+        [(9.5, 3_600, 4, 3, 1)],
+    ),
+    "sensor_peer_bias": (
+        {
+            "readings": [
+                *map(reading, (0, 59, 60, 120), (19.0, 21.0, 20.0, 99.0)),
+                reading(0, 22.0, sensor="2"),
+                reading(60, 19.0, sensor="2"),
+                reading(0, 27.0, sensor="3"),
+            ]
+        },
+        "sensor n_cells bias worst_gap",
+        [("1", 2, -1.75, 4.5), ("2", 2, -1.25, 1.5), ("3", 1, 6, 6)],
+    ),
+    "stuck_sensor_runs": (
+        {
+            "readings": [
+                reading(500),
+                reading(3_000, 25.0),
+                *(reading(1_000 * i, 20.0) for i in range(12)),
+                *(reading(i % 11, 20.0, sensor="2") for i in range(22)),
+            ]
+        },
+        "sensor start_ts end_ts n_points temperature",
+        [("1", 0, 11_000, 12, 20)],
+    ),
+    "temperature_spikes": (
+        {
+            "readings": [
+                reading(second, peak if second == 30 else 20.0, sensor=sensor)
+                for sensor, peak, last in (("1", 25.5, 60), ("2", 25.0, 60), ("3", 25.5, 60.000001))
+                for second in (0, 10, 30, 50, last)
+            ]
+        },
+        "sensor ts local_median n_points",
+        [("1", 30, 20, 5)],
+    ),
+    "resample_sensor_series": (
+        {"readings": list(map(reading, (2, 10, 10, 70.5, 75), (10.0, 99.0, 26.0, 0.0, 9.0)))},
+        "grid_ts temperature observed",
+        [(5, 16, False), (10, 26, True), (75, 9, True)],
+    ),
+    "calendar_period_summary": (
+        {"readings": [reading(-1, 10.0), reading(0, 14.0), reading(3 * 86_400, 20.0)]},
+        "unit period_start temperature temperature_change",
+        [
+            ("day", date(2024, 2, 29), 10, None),
+            ("day", FIRST, 14, 4),
+            ("day", date(2024, 3, 4), 20, None),
+            ("month", date(2024, 2, 1), 10, None),
+            ("month", FIRST, 17, 7),
+            ("week", date(2024, 2, 26), 12, None),
+            ("week", date(2024, 3, 4), 20, 8),
+        ],
+    ),
+    "room_weighted_building_averages": (
+        {"readings": [*UNEVEN_PANES, reading(59, 40.0, room="2"), reading(0, room="3")]},
+        "window_start n_rooms by_reading by_room coldest_room_mean warmest_room_mean",
+        [(start, 2, 20, 27.5, 15, 40) for start in range(-540, 60, 60)],
+    ),
+    "day_night_difference": (
+        {
+            "readings": [
+                *map(reading, (28_799.999999, 28_800, 72_000), (10.0, 20.0, 14.0)),
+                reading(71_999, 26.0, room="2"),
+            ]
+        },
+        "level day_temperature night_temperature difference",
+        [("area", 23, 12, 11), ("building", 23, 12, 11), ("room", 20, 12, 8), ("room", 26, None, None)],
+    ),
+    "warmest_rooms_daily": (
+        {
+            "readings": [
+                reading(0, temperature, room=room)
+                for room, temperature in (("9", 20.0), ("10", 20.0), ("a", 20.0), ("B", 10.0), ("B", 40.0), ("B", None))
+            ]
+        },
+        "place room temperature n_values",
+        [(1, "B", 25, 2), (2, "10", 20, 1), (3, "9", 20, 1)],
+    ),
+    "comfort_range_what_if": (
+        {"readings": [reading(0, 17.5, humidity=51.5), reading(5)], "comfort_ranges": [{"temperature_min": 20.0}]},
+        "margin n_slices heating_total cooling_total ventilation_total",
+        [(-1, 2, 6, 0, 4), (0, 2, 4, 0, 2), (1, 2, 2, 0, 0), (2, 2, 0, 0, 0)],
+    ),
+    "residual_worst_sensors": (
+        {
+            "readings": [
+                *(reading(i, 22.0) for i in range(20)),
+                *(reading(i, 24.0, sensor="2") for i in range(20)),
+                *(reading(i, None if i == 10 else 90.0, sensor="3") for i in range(21)),
+            ]
+        },
+        "place sensor n_residuals mean_abs_residual",
+        [(1, "2", 20, 21 / 20), (2, "1", 20, 0)],
+    ),
+    "hour_day_week_moving_averages": (
+        {"readings": [reading(0, 10.0), reading(0, 10.0), reading(599, 40.0, room="2")]},
+        "span level room n_readings temperature",
+        [
+            (span, *place)
+            for span, n_windows in (("day", 24), ("hour", 6), ("week", 7))
+            for place in (("area", "", 3, 20), ("building", "", 3, 20), ("room", "1", 2, 10), ("room", "2", 1, 40))
+            for _ in range(n_windows)
+        ],
+    ),
+    "payload_field_profile": (
+        {
+            "broker_log": [
+                {"topic": "x/", "payload": '{"a":1,"a":1e0,"b":{"c":1}}'},
+                {"topic": "y", "payload": '{"a":null,"A":-0}'},
+                {"topic": "y", "payload": "[1]"},
+                {"payload": '{"a":1}'},
+            ]
+        },
+        "leaf field json_type n_messages",
+        [("", "a", "float", 1), ("", "b", "object", 1), ("y", "A", "integer", 1), ("y", "a", "null", 1)],
+    ),
+    "payload_time_averages": (
+        {
+            "measure_log": [
+                {"msg_key": KEY, "msg_value": b'{"temperature":%d,"timestamp":%s}' % fields}
+                for fields in ((20, b"1709251200"), (99, b"1709251200.0"), (99, b"1709251200000"), (99, b"null"))
+            ]
+        },
+        "window_start temperature",
+        [(start, 20) for start in range(-50, 10, 10)],
+    ),
+    "stream_command_feedback": (
+        {
+            "hvac_log": [command(4, 1), command(4), command(4, None, 1)],
+            "readings": list(map(reading, (4, 4.5, 9, 9.000001))),
+        },
+        "command_seq reading_seq delay_s",
+        [(0, 1, 0.5), (0, 2, 5)],
+    ),
+    "stream_indoor_outdoor_windows": (
+        {
+            "readings": list(map(reading, (0, 600, 1_200, 9_000), (20.0, 22.0, 30.0, None))),
+            "weather_reports": [report(599, 4.0), report(600, 9.0, None), report(4_800, 1.0)],
+        },
+        "window_start indoor_temperature n_reports outdoor_temperature",
+        [(0, 20, 1, 4), (600, 22, 0, None)],
+    ),
     "recover_framed_measures": (
         {
             # Made-up records, some deliberately corrupt.

@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roompulse.operators.spans import SPAN_ROWS, SPAN_ROWS_SETTING
 from roompulse.plans import context, fleet
 from roompulse.session import borrowed_settings
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import stream_table
+from roompulse.streaming.feedback import command_feedback
 from roompulse.streaming.rooms import start_fixed_slice_commands
 from roompulse.streaming.supervision import drain
 from tests.plans import recorded_plans
-from tests.rows import at, write_tables
+from tests.rows import at, values, write_tables
 
 
 @pytest.mark.parametrize("job", [context.model_residuals, context.readings_with_hvac, fleet.lateness_profile])
@@ -32,3 +34,15 @@ def test_idle_rooms_take_up_no_state(spark, tmp_path):
         return query.recentProgress[0].stateOperators[0].customMetrics["stateOnCurrentVersionSizeBytes"]
 
     assert state_bytes(5_000) == state_bytes(1)
+
+
+def test_one_period_of_a_hall_meets_its_command_in_several_tasks(spark, tmp_path):
+    tables = {
+        "hvac_log": [{"ts": at(0), "heating": 1, "cooling": 0, "ventilation": 0}],
+        "readings": [{"sensor": str(sensor), "ts": at(1)} for sensor in range(400)],
+    }
+    folder = write_tables(tmp_path, tables)
+    pairs, destination = command_feedback(*(stream_table(spark, folder, name) for name in tables)), Destination(folder)
+    drain([destination.append(pairs.select(F.spark_partition_id().alias("task")), "tasks")])
+    per_task = [n for (n,) in values(destination.read(spark, "tasks", "task int").groupBy("task").count(), "count")]
+    assert sum(per_task) == 400 and len(per_task) > 1
