@@ -1,86 +1,94 @@
-"""Room baselines by sigma clipping: drop values far from the mean, and repeat until none is."""
+"""Room baselines by sigma clipping: drop values far from the mean, and repeat until none is.
 
-from functools import partial
+Spark sums each room's values into narrow bins, of which a float's range allows only so many. A task then clips
+whole bins for as long as every limit falls between two of them, which is exact and nearly always finishes the
+room. Where a limit falls inside a bin, Spark applies it to the values themselves and bins the rest again.
+"""
+
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.operators.grouped import Groups, map_groups
-from roompulse.operators.skew import split_by_size
 from roompulse.schemas import ROOM
-from roompulse.sources.folders import saved
+from roompulse.sources.folders import Scratch, saved
 
-VALUES_PER_TASK = 500_000
+# A bin is under a hundredth of a degree wide at room temperature, and no room has more than 1.2 million.
+BINS_PER_DOUBLING = 2_048
 
 # Keeps rounding noise from dropping a value that lies exactly on the limit.
 _SLACK = 1e-6
 
+_PROGRESS = (
+    "n_values bigint, n_kept bigint, baseline double, spread double, n_rounds int, "
+    "least double, most double, settled boolean"
+)
+
 
 def clipped_baselines(
-    readings: DataFrame, deviations: float = 3.0, values_per_task: int = VALUES_PER_TASK
+    readings: DataFrame, deviations: float = 3.0, bins_per_doubling: int = BINS_PER_DOUBLING
 ) -> DataFrame:
     """Each room's mean (``baseline``) and standard deviation (``spread``) once no value is left to drop.
 
-    Readings are first counted by distinct value. A room with at most ``values_per_task`` of those is
-    clipped inside a task; any larger room is clipped by one Spark job per pass, with the same result.
+    The result does not depend on ``bins_per_doubling``; fewer bins only take more passes. ``readings`` is read
+    once, and a second time if some room needs another pass.
     """
     value = F.col("temperature").cast("double").alias("value")
-    counts = readings.where(F.col("temperature").isNotNull()).groupBy(*ROOM, value).count()
-    small, large = split_by_size(counts, ROOM, values_per_task)
-    computed = "n_kept bigint, n_dropped bigint, baseline double, spread double, n_rounds int"
-    baselines = map_groups(small, ROOM, ["value"], partial(_clip_in_task, deviations), ROOM, computed)
-    return baselines if large is None else baselines.unionByName(_clip_across_tasks(large, deviations))
+    values = readings.where(F.col("temperature").isNotNull()).select(*ROOM, value)
+    kept, passes = values.withColumns({"n_values": F.lit(0), "n_rounds": F.lit(0)}), []
+    with Scratch(readings.sparkSession) as scratch:
+        while True:
+            bins = _binned(kept, bins_per_doubling)
+            passes.append(saved(map_groups(bins, ROOM, ["low"], partial(_clip_bins, deviations), ROOM, _PROGRESS)))
+            unsettled = passes[-1].where("NOT settled")
+            if unsettled.isEmpty():
+                break
+            if len(passes) == 1:
+                values = scratch.table(values.join(unsettled, ROOM, "left_semi"))
+            kept = values.join(unsettled, ROOM).where("value BETWEEN least AND most")
+    rooms = reduce(DataFrame.union, passes).where("settled")
+    return rooms.select(*ROOM, "n_kept", F.expr("n_values - n_kept AS n_dropped"), "baseline", "spread", "n_rounds")
+
+
+def _binned(values: DataFrame, bins_per_doubling: int) -> DataFrame:
+    magnitude = F.floor(F.log2(F.abs("value")) * bins_per_doubling).alias("magnitude")
+    return values.groupBy(*ROOM, "n_values", "n_rounds", F.signum("value").alias("sign"), magnitude).agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
 
 
-def _clip_in_task(deviations: float, rooms: Groups):
-    values, kept = rooms["value"], rooms["count"]
-    per_room = partial(np.add.reduceat, indices=rooms.starts)
-    n_rounds = np.zeros(len(rooms.starts), dtype=np.int32)
+def _clip_bins(deviations: float, rooms: Groups):
+    """Clip each room until it is ``settled``, or until its limits, ``least`` and ``most``, divide a bin."""
+    kept, low, high, variance = (rooms[name] for name in ("n", "low", "high", "variance"))
+    mean, room, starts = rooms["mean"].clip(low, high), rooms.of_row, rooms.starts
+    total, any_of = partial(np.add.reduceat, indices=starts), partial(np.logical_or.reduceat, indices=starts)
+    n_rounds = rooms["n_rounds"][starts]
     while True:
-        n_kept = per_room(kept)
-        baseline = per_room(kept * values) / n_kept
-        distance = np.abs(values - baseline[rooms.of_row])
-        spread = np.sqrt(per_room(kept * distance**2) / n_kept)
-        dropped = (kept > 0) & (distance > deviations * spread[rooms.of_row] + _SLACK)
+        n_kept = total(kept)
+        baseline = total(kept * mean) / n_kept
+        spread = np.sqrt(total(kept * (variance + (mean - baseline[room]) ** 2)) / n_kept)
+        reach = deviations * spread + _SLACK
+        least, most = baseline - reach, baseline + reach
+        reaches_out = (kept > 0) & ((low < least[room]) | (high > most[room]))
+        divided = any_of(reaches_out & (high >= least[room]) & (low <= most[room]))
+        dropped = reaches_out & ~divided[room]
         if not dropped.any():
             break
-        n_rounds += np.logical_or.reduceat(dropped, rooms.starts)
+        n_rounds += any_of(dropped)
         kept = np.where(dropped, 0, kept)
-    return rooms.starts, {
+    return starts, {
+        "n_values": np.maximum(rooms["n_values"][starts], total(rooms["n"])),
         "n_kept": n_kept,
-        "n_dropped": per_room(rooms["count"]) - n_kept,
         "baseline": baseline,
         "spread": spread,
-        "n_rounds": n_rounds,
+        "n_rounds": n_rounds + divided,
+        "least": np.maximum(least, np.minimum.reduceat(np.where(kept > 0, low, np.inf), starts)),
+        "most": np.minimum(most, np.maximum.reduceat(np.where(kept > 0, high, -np.inf), starts)),
+        "settled": ~divided,
     }
-
-
-def _clip_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    """The kept values always form a range, so a pass only has to narrow two bounds per unfinished room."""
-    value, count, baseline = F.col("value"), F.col("count"), F.col("baseline")
-    reach = deviations * F.col("spread") + _SLACK
-    settled = (F.col("low") >= baseline - reach) & (F.col("high") <= baseline + reach)
-    extent = [F.min(value).alias("low"), F.max(value).alias("high")]
-
-    bounds = counts.groupBy(*ROOM).agg(F.sum(count).alias("n_values"), F.lit(0).alias("n_rounds"), *extent)
-    finished = None
-    while finished is None or not bounds.isEmpty():
-        kept = counts.join(bounds, ROOM).where(value.between(F.col("low"), F.col("high")))
-        means = kept.groupBy(*ROOM).agg((F.sum(value * count) / F.sum(count)).alias("baseline"))
-        variance = F.sum(count * (value - baseline) ** 2) / F.sum(count)
-        rooms = saved(
-            kept.join(means, ROOM)
-            .groupBy(*ROOM, "n_values", "n_rounds", baseline)
-            .agg(F.sum(count).alias("n_kept"), F.sqrt(variance).alias("spread"), *extent)
-        )
-        finished = rooms.where(settled) if finished is None else finished.unionByName(rooms.where(settled))
-        bounds = rooms.where(~settled).select(
-            *ROOM,
-            "n_values",
-            (F.col("n_rounds") + 1).alias("n_rounds"),
-            F.greatest("low", baseline - reach).alias("low"),
-            F.least("high", baseline + reach).alias("high"),
-        )
-    n_dropped = (F.col("n_values") - F.col("n_kept")).alias("n_dropped")
-    return finished.select(*ROOM, "n_kept", n_dropped, "baseline", "spread", "n_rounds")

@@ -21,16 +21,24 @@ from tests.rows import at, grouped, minute_means, points, records, table, values
 IN_TASK_AND_ACROSS_TASKS = pytest.mark.parametrize("rows_per_task", [10**6, 100])
 
 
-@IN_TASK_AND_ACROSS_TASKS
-def test_clipped_baselines(spark, awkward, awkward_dir, rows_per_task):
-    expected = {}
-    for room, rows in grouped([row for row in awkward["readings"] if row["temperature"] is not None], ROOM).items():
+@pytest.mark.parametrize("bins_per_doubling", [baselines.BINS_PER_DOUBLING, 4])
+def test_clipped_baselines(spark, awkward, bins_per_doubling):
+    # Made-up rooms: heavy tails on both sides of zero, values that differ in their last bits, and the largest floats.
+    more = {
+        "tails": np.random.default_rng(3).standard_t(3, 400),
+        "narrow": [20 + step * 2**-19 for step in [0, 1, 2] * 20 + [40]],
+        "huge": [3e38] * 30 + [-3e38, 0.0],
+    }
+    readings, expected = list(awkward["readings"]), {}
+    for room, series in more.items():
+        readings += [{**readings[0], "room": room, "temperature": value} for value in np.float32(series).tolist()]
+    for room, rows in grouped([row for row in readings if row["temperature"] is not None], ROOM).items():
         kept, passes = np.array([row["temperature"] for row in rows]), 0
         while (far := np.abs(kept - kept.mean()) > 3 * kept.std() + 1e-6).any():
             kept, passes = kept[~far], passes + 1
         expected[room] = pytest.approx((len(kept), len(rows) - len(kept), kept.mean(), kept.std(), passes))
 
-    result = baselines.clipped_baselines(read_table(spark, awkward_dir, "readings"), values_per_task=rows_per_task)
+    result = baselines.clipped_baselines(table(spark, "readings", readings), bins_per_doubling=bins_per_doubling)
     found = values(result, *result.columns)
     assert len(found) == len(expected)
     assert {row[:3]: row[3:] for row in found} == expected
