@@ -3,7 +3,10 @@
 Centroids are fitted on a bounded sample. Spark then files every vector under its nearest centroid, and a vector
 near a boundary under the neighbouring ones too. A query walks the graph of centroids, takes the lists that are
 within a ratio of the nearest one's distance, and is compared exactly with their vectors. Lists and their queries
-meet in tiles of bounded size, so a list that many copies have swollen is spread over many tasks.
+meet in tiles of bounded size, so a long list is spread over many tasks.
+
+Copies are never compared pair by pair. Identical queries are searched once and share the answer, and of identical
+vectors only those are scanned that the rule for ties lets into an answer. Neither changes the result.
 
 Distances are Euclidean, in double precision. A row takes no part if its ``vec_id`` is null, or its ``embedding``
 is null, zero, holds a null or non-finite component, or has another length than most. Rows that share an id count
@@ -29,7 +32,8 @@ from roompulse.llm.centroids import CentroidGraph, balanced_centroids
 from roompulse.llm.frames import tiles
 from roompulse.llm.vectors import bounded_sample, commonest_dimensions, is_usable
 from roompulse.operators.grouped import Groups, map_groups
-from roompulse.sources.folders import saved_as_table
+from roompulse.operators.skew import crowded_groups
+from roompulse.sources.folders import Scratch, saved_as_table
 
 SAMPLE_VECTORS = 32_768
 AUDITED_QUERIES = 256
@@ -91,6 +95,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | N
     Ties go to the smaller id. A query never finds its own id, and gets fewer than ``k`` only if the index has no
     more. Without a ``ratio``, ``tune_ratio`` chooses one.
     """
+    queries = saved_as_table(_one_per_id(queries, index.dimensions))
     ratio = ratio or tune_ratio(index, queries, k)[0]
     graph = index.graph
 
@@ -100,11 +105,22 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | N
     def per_list(vectors: DataFrame) -> DataFrame:
         return vectors.select(F.explode_outer("lists").alias("list"), "vec_id", "embedding")
 
-    probing = _one_per_id(queries, index.dimensions)
-    probing = saved_as_table(probing.withColumn("lists", F.arrow_udf(select_lists, "array<int>")("embedding")))
-    tiled = tiles(per_list(probing), per_list(index.vectors), "list", "vec_id", _TILE_SIDE)
-    tile = ["list", "left_block", "right_block"]
-    return _ranked(map_groups(tiled, tile, ["is_left"], partial(_scan_tiles, k), [], _FOUND_SCHEMA), k)
+    # One more than k is sought, since one of them may be the query itself.
+    with Scratch(queries.sparkSession) as scratch:
+        lists = F.arrow_udf(select_lists, "array<int>")("embedding")
+        probes = scratch.table(_one_per_vector(queries).withColumn("lists", lists))
+        candidates = _first_copies(index.vectors, k + 1, scratch)
+        tiled = tiles(per_list(probes), per_list(candidates), "list", "vec_id", _TILE_SIDE)
+        tile = ["list", "left_block", "right_block"]
+        found = map_groups(tiled, tile, ["is_left"], partial(_scan_tiles, k + 1), [], _FOUND_SCHEMA)
+        answers = _nearest_first(found, k + 1).join(probes, F.col("query_id") == F.col("vec_id"))
+        answers = saved_as_table(answers.select("embedding", "nearest"))
+    others = F.slice(F.filter("nearest", lambda each: each["vec_id"] != F.col("vec_id")), 1, k)
+    return (
+        queries.join(answers, "embedding")
+        .select(F.col("vec_id").alias("query_id"), F.posexplode(others).alias("place", "found"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score")
+    )
 
 
 def tune_ratio(
@@ -112,9 +128,9 @@ def tune_ratio(
 ) -> tuple[float, float]:
     """The least distance ratio that reaches a target recall, and the recall measured with it. Warns if none does.
 
-    Recall is measured for up to ``audited`` of the queries, against their exact neighbours among all vectors.
+    Recall is measured for up to ``audited`` different queries, against their exact neighbours among all vectors.
     """
-    queries = _one_per_id(queries, index.dimensions)
+    queries = _one_per_vector(_one_per_id(queries, index.dimensions))
     sample = bounded_sample(queries, queries.count(), audited, "vec_id")
     if sample.num_rows == 0:
         return 1.0, 1.0
@@ -123,11 +139,11 @@ def tune_ratio(
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             candidates = batch["vec_id"].to_numpy()
-            found = _first_few(list(_closest(ids, points, candidates, matrix(batch["embedding"]), k)), k)
+            found = _first_few(list(_closest(ids, points, candidates, matrix(batch["embedding"]), k + 1)), k + 1)
             rows = pc.index_in(found["vec_id"], batch["vec_id"])
             yield pa.record_batch({**found, "lists": batch["lists"].take(rows)})
 
-    exact = index.vectors.mapInArrow(compare_with_all, f"{_FOUND_SCHEMA}, lists array<int>")
+    exact = index.vectors.mapInArrow(compare_with_all, f"{_FOUND_SCHEMA}, lists array<int>").where("query_id != vec_id")
     truth = exact.withColumn("rank", _rank()).where(F.col("rank") <= k).select("query_id", "lists").collect()
 
     def recall(ratio: float) -> float:
@@ -147,13 +163,33 @@ def _one_per_id(embeddings: DataFrame, dimensions: int) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def _one_per_vector(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
+
+
+def _first_copies(vectors: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """Of identical vectors, the ``n`` with the least ids. They win ties, so no other is among anyone's ``n`` nearest.
+
+    Only hashes are shuffled to find the larger groups, and each task sheds its spare copies before they are ranked.
+    """
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    crowded = crowded_groups(hashed.groupBy("hash").agg(F.count("*").alias("n")), n)
+    if crowded is None:
+        return vectors
+    nth = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    first = hashed.join(crowded, "hash", "left_semi").withColumn("nth", nth).where(F.col("nth") <= n)
+    return hashed.join(crowded, "hash", "left_anti").unionByName(scratch.table(first.drop("nth"))).drop("hash")
+
+
 def _rank() -> Column:
     return F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
+def _nearest_first(found: DataFrame, k: int) -> DataFrame:
+    """A row for each ``query_id``, with its ``k`` best distinct findings in order as ``nearest``."""
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return once.select("query_id", _rank().alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = once.withColumn("rank", _rank()).where(F.col("rank") <= k)
+    return best.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("nearest"))
 
 
 def _scan_tiles(k: int, tiled: Groups):
@@ -173,10 +209,9 @@ def _closest(
     squares, step, last = (vectors**2).sum(axis=1), max(1, _DIFFERENCES_PER_BLOCK // vectors.size), min(k, len(ids)) - 1
     for start in range(0, len(queries), step):
         block, block_ids = queries[start : start + step], query_ids[start : start + step]
-        is_other = block_ids[:, None] != ids
-        rough = np.where(is_other, squares - 2 * block @ vectors.T, np.inf)
+        rough = squares - 2 * block @ vectors.T
         rounding = 1e-12 * (squares.max() + (block**2).sum(axis=1))
-        a, b = np.nonzero(is_other & (rough <= (np.partition(rough, last, axis=1)[:, last] + rounding)[:, None]))
+        a, b = np.nonzero(rough <= (np.partition(rough, last, axis=1)[:, last] + rounding)[:, None])
         shortlist = {"query_id": block_ids[a], "vec_id": ids[b], "score": np.linalg.norm(block[a] - vectors[b], axis=1)}
         yield shortlist if len(a) <= k * len(block) else _first_few([shortlist], k)
 

@@ -6,6 +6,7 @@ import pytest
 from roompulse.llm import nearest, queries
 from roompulse.llm.centroids import CentroidGraph, balanced_centroids
 from roompulse.llm.descent import DescentSettings
+from roompulse.llm.frames import tiles
 from roompulse.llm.similar_vectors import near_duplicate_vectors
 from tests.llm import plain
 from tests.llm.tables import frame, stored, tuples
@@ -55,6 +56,25 @@ def test_few_candidates_are_all_returned_and_an_id_counts_once(spark):
     assert tuples(result) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
 
 
+def test_copies_get_the_answers_of_brute_force_though_few_of_them_are_scanned(spark, monkeypatch):
+    chance = np.random.default_rng(17)
+    distinct = np.array([[1.0, 0.0], [1.0, 1.0], [1.0, -1.0], [5.0, 0.0], [2.0, 0.0], [9.0, 9.0]])
+    vectors = chance.permutation(np.repeat(distinct, [600, 3, 4, 5, 1, 1], axis=0))
+    embeddings, expected, scanned = frame(spark, "embeddings", enumerate(vectors.tolist())), [], []
+    for query, vector in enumerate(vectors):
+        distances = np.linalg.norm(vectors - vector, axis=1)
+        others = [other for other in np.argsort(distances, kind="stable") if other != query]
+        expected += [(query, rank, other, distances[other]) for rank, other in enumerate(others[:3], start=1)]
+
+    def counted_tiles(left, right, *layout):
+        scanned.extend(side.select("vec_id").distinct().count() for side in (left, right))
+        return tiles(left, right, *layout)
+
+    monkeypatch.setattr(nearest, "tiles", counted_tiles)
+    assert tuples(nearest.search(nearest.build_index(embeddings), embeddings, k=3)) == expected
+    assert scanned == [len(distinct), 4 + 3 + 4 + 4 + 1 + 1]
+
+
 def planted_vectors() -> np.ndarray:
     """Scattered vectors, pairs and a chain just above the threshold, pairs just below, and three kinds of crowd."""
     chance = np.random.default_rng(14)
