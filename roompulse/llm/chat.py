@@ -1,8 +1,9 @@
 """Turning conversations into training examples: one per assistant turn, with all earlier turns as its context.
 
-Everything is done with Spark's own functions and one shuffle, by conversation. Each turn is escaped and rendered
-once; the examples are prefixes of the transcript and are produced one at a time. A conversation has to fit in a
-row, since its last example holds all of it.
+Everything is done with Spark's own functions and one shuffle of the texts, by conversation. The examples are
+prefixes of the rendered transcript and are produced one at a time. Together they grow with the square of a
+conversation's length, so a long conversation is copied into lanes, each of which makes a share of its examples.
+A conversation has to fit in a row, since its last example holds all of it.
 """
 
 import re
@@ -11,7 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roompulse.operators.skew import crowded_groups, with_parts
+
 ASSISTANT = "assistant"
+EXAMPLE_BYTES_PER_TASK = 256 << 20
+
+# A lane makes about this many examples at least, so that its copy of the turns is small beside them.
+_MIN_EXAMPLES_PER_LANE = 64
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,7 @@ def training_examples(
     template: ChatTemplate = ChatTemplate(),
     train_turn_end: bool = False,
     keep_unanswered: bool = False,
+    bytes_per_task: int = EXAMPLE_BYTES_PER_TASK,
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, an example for each assistant turn.
 
@@ -74,14 +82,16 @@ def training_examples(
     ``keep_unanswered`` adds one for the whole conversation with an empty mask.
 
     A null role or text is empty. Rows are ordered by turn (null last), then role and text; repeated rows are
-    repeated turns. Rows without an id form one conversation. Other columns are ignored.
+    repeated turns. Rows without an id form one conversation. Other columns are ignored. A conversation whose
+    examples come to more than about ``bytes_per_task`` is shared among tasks, with the same result.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    turns, key, is_own = _in_lanes(turns, template, bytes_per_task)
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     rendered = (
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-        .repartition("conv_id")
+        turns.repartition(*key)
         .withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})
         .withColumn("rendered", F.concat("header", "body", F.lit(template.turn_end)))
         .withColumns({"n_turns": F.count("*").over(so_far), "end": F.sum(F.length("rendered")).over(so_far)})
@@ -96,11 +106,12 @@ def training_examples(
         F.when(is_reply, end if train_turn_end else body_end).otherwise(end).alias("loss_end"),
     )
     transcript = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))["rendered"], "")
-    conversations = rendered.groupBy("conv_id").agg(
+    conversations = rendered.groupBy(*key).agg(
         transcript.alias("transcript"), F.collect_list(F.when(is_reply, cut)).alias("cuts"), F.max(cut).alias("whole")
     )
     cuts = F.array_union("cuts", F.array("whole")) if keep_unanswered else F.col("cuts")
-    return conversations.select("conv_id", "transcript", "whole", F.inline(cuts)).select(
+    examples = conversations.select(*key, "transcript", "whole", F.inline(cuts)).where(is_own)
+    return examples.select(
         "conv_id",
         "n_turns",
         (F.col("n_turns") == F.col("whole.n_turns")).alias("is_complete"),
@@ -114,3 +125,19 @@ def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
     """What lies under the loss mask of an example, unescaped."""
     start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     return template.unescape(F.substring("text", start + 1, end - start))
+
+
+def _in_lanes(turns: DataFrame, template: ChatTemplate, bytes_per_task: int) -> tuple[DataFrame, list[str], Column]:
+    """The turns with a copy for each lane, the columns that name a lane, and whether an example is that lane's."""
+    markers = len(template.turn_start + template.role_end + template.turn_end)
+    mean_example = F.sum(F.octet_length("role") + F.octet_length("text") + markers) / 2
+    counted = F.least(mean_example, F.lit(bytes_per_task / _MIN_EXAMPLES_PER_LANE))
+    hashed = turns.withColumn("hash", F.xxhash64("conv_id"))
+    sizes = hashed.groupBy("hash").agg((F.count_if(F.col("role") == ASSISTANT) * counted).alias("n"))
+    long = crowded_groups(sizes, bytes_per_task)
+    if long is None:
+        return turns, ["conv_id"], F.lit(True)
+    n_lanes = F.col("n_parts")
+    lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    copied = with_parts(hashed, long, ["hash"], bytes_per_task).withColumn("lane", lane)
+    return copied, ["conv_id", "n_parts", "lane"], F.pmod(F.xxhash64("n_turns"), n_lanes) == F.col("lane")

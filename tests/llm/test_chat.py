@@ -2,8 +2,10 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roompulse.llm import chat, queries
+from roompulse.session import borrowed_settings
 from tests.llm.tables import frame, tuples
 
 # All conversations here are made up.
@@ -53,6 +55,17 @@ def test_any_conversation_can_be_read_back_and_no_control_string_gets_through(sp
         assert list(map(formatted.count, template.controls)) == [n_turns] * 3 + [0] * len(template.reserved)
 
 
+@pytest.mark.parametrize("conv_id", [9, None])
+def test_a_long_conversation_is_shared_among_tasks_with_the_same_examples(spark, conv_id):
+    long = [(conv_id, turn, "assistant" if turn % 2 else "user", f"é{turn}") for turn in range(801)]
+    turns = frame(spark, "conversations", [*TURNS, *long, long[1]])
+    shared = chat.training_examples(turns, SHORT, keep_unanswered=True, bytes_per_task=10_000)
+    assert tuples(shared) == tuples(chat.training_examples(turns, SHORT, keep_unanswered=True))
+    with borrowed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = shared.select("conv_id", F.spark_partition_id()).distinct().collect()
+    assert len([task for owner, task in tasks if owner == conv_id]) > 1
+
+
 def test_no_turns_give_no_examples(spark):
     assert queries.conversation_digests(frame(spark, "conversations", [])).isEmpty()
 
