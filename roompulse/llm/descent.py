@@ -150,10 +150,13 @@ def _neighbourhoods(lists: DataFrame, n_reverse: int) -> DataFrame:
 def _updated_lists(
     lists: DataFrame | None, offers: DataFrame, threshold: float, settings: DescentSettings
 ) -> DataFrame:
-    """Each node's nearest, in a list whose ``size`` has been doubled until it holds more than the node's links."""
+    """Each node's nearest, in a list whose ``size`` has been doubled until it holds more than the node's links.
+
+    An entry ``is_old`` once it has been listed for a whole pass. Two old neighbours are not introduced again.
+    """
     entries = offers.select("node", "other", "cosine", F.lit(False).alias("is_old"))
     if lists is not None:
-        entries = entries.union(lists.select(entries.columns))
+        entries = entries.union(lists.select("node", "other", "cosine", F.lit(True)))
     nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     rank_of_link = F.when(F.col("cosine") >= threshold, F.col("rank")).otherwise(0)
     doublings = F.greatest(F.ceil(F.log2((F.col("n_links") + 1) / settings.list_size)), F.lit(0))

@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from roompulse.llm import nearest, queries
+from roompulse.llm import descent, nearest, queries
 from roompulse.llm.centroids import CentroidGraph, balanced_centroids
 from roompulse.llm.descent import DescentSettings
 from roompulse.llm.frames import tiles
@@ -112,3 +112,18 @@ def test_the_audit_keeps_a_poor_start_going_until_it_has_the_links(spark):
     found, true_links = tuples(result), (units @ units.T >= 0.9).sum(axis=1) - 1
     assert found[300:] == [(None, 1, None, True)] * 2
     assert 0.95 <= recall == pytest.approx(np.mean([row[1] / n for row, n in zip(found, true_links) if n]))
+
+
+def test_neighbours_that_have_met_are_not_offered_to_each_other_again(spark, monkeypatch):
+    vectors, n_offers, updated_lists = np.random.default_rng(18).normal(size=(5, SIZE)), [], descent._updated_lists
+
+    def counting(lists, offers, *rest):
+        n_offers.append(offers.count())
+        return updated_lists(lists, offers, *rest)
+
+    monkeypatch.setattr(descent, "_updated_lists", counting)
+    embeddings = frame(spark, "embeddings", enumerate((10 + vectors).tolist()))
+    with pytest.warns(UserWarning, match="not settled"):
+        result, _ = near_duplicate_vectors(embeddings, settings=DescentSettings(min_gain=-1, max_passes=3))
+    assert tuples(result, "n_links") == [(4,)] * 5
+    assert n_offers[1] > 0 == n_offers[2]
