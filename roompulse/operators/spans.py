@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.times import HOUR, MICROS, round_down
 from roompulse.operators.skew import crowded_groups
+from roompulse.sources.folders import saved
 
 SPAN = "_span"
 SPAN_SECONDS = HOUR
@@ -58,21 +59,49 @@ class Timeline:
         if hours is not None:
             extents[0] = hours.select(extents[0].columns)
         sizes = reduce(DataFrame.unionByName, extents).groupBy(*self.key, SPAN).agg(n.alias("n"), width.alias("_width"))
-        by_time = replace(self, crowded_hours=crowded_groups(sizes, limit))
-        if by_time.crowded_hours is None:
+        crowded = crowded_groups(sizes, limit)
+        if crowded is None:
             return self
-        return replace(by_time, crowded_instants=by_time._peaks(rows, limit))
-
-    def _peaks(self, rows: DataFrame, limit: int) -> DataFrame | None:
+        grains = self._grains(rows, crowded)
+        by_time = replace(self, crowded_hours=self._narrowed_for_bursts(crowded, grains, limit))
+        return replace(by_time, crowded_instants=by_time._peaks(rows, grains, limit))
+
+    def _grains(self, rows: DataFrame, crowded: DataFrame) -> DataFrame:
+        """For each grain of a crowded hour: its rows, ``_n``, and its fullest instant with ``_n_at`` of them."""
+        hour = [*self.key, SPAN]
+        instants = self.place(rows).join(crowded, hour, "left_semi").groupBy(*hour, AT).count()
+        sizes = [F.sum("count").alias("_n"), F.max("count").alias("_n_at"), F.max_by(AT, "count").alias(AT)]
+        return saved(instants.groupBy(*hour, round_down(F.col(AT), _GRAIN).alias("_grain")).agg(*sizes))
+
+    def _narrowed_for_bursts(self, crowded: DataFrame, grains: DataFrame, limit: int) -> DataFrame:
+        """Halve an hour's ``_width`` until no span has over twice the limit of rows beside its fullest grain."""
+        hour, n_grains = [*self.key, SPAN], f"_width div {_GRAIN}"
+        halved = f"transform(sequence(1, length(bin({n_grains}))), i -> shiftright({n_grains}, i - 1) * {_GRAIN})"
+        narrowed = (
+            grains.join(crowded, hour)
+            .withColumn("_tried", F.explode(F.expr(halved)))
+            .groupBy(*hour, "n", "_width", "_tried", round_down(F.col(AT) - F.col(SPAN), F.col("_tried")))
+            .agg((F.sum("_n") - F.max("_n")).alias("_rest"))
+            .groupBy(*hour, "n", "_width", "_tried")
+            .agg(F.max("_rest").alias("_rest"))
+            .where(F.col("_rest") <= 2 * limit)
+            .groupBy(*hour, "n", "_width")
+            .agg(F.max("_tried").alias("_tried"))
+        )
+        bursts = crowded_groups(narrowed.where("_tried < _width"), limit)
+        if bursts is None:
+            return crowded
+        hours = crowded.join(bursts.select(*hour, "_tried"), hour, "left")
+        return crowded_groups(hours.select(*hour, "n", F.least("_tried", "_width").alias("_width")), limit)
+
+    def _peaks(self, rows: DataFrame, grains: DataFrame, limit: int) -> DataFrame | None:
         """Each span's most crowded instant, if it has one, with the quantiles of the tie-breaker there."""
         span = [*self.key, SPAN]
-        in_crowded_hours = self._by_time(rows, ROW).where(F.col("_width").isNotNull()).select(*span, AT, TIE)
-        instants = in_crowded_hours.groupBy(*span, AT).count().where(F.col("count") > limit)
-        fullest = instants.groupBy(span).agg(F.max("count").alias("n"), F.max_by(AT, "count").alias("_peak"))
-        peaks = crowded_groups(fullest, limit)
+        fullest = [F.max("_n_at").alias("n"), F.max_by(AT, "_n_at").alias("_peak")]
+        peaks = crowded_groups(self._in_cut_hours(grains).groupBy(span).agg(*fullest), limit)
         if peaks is None:
             return None
-        at_peaks = in_crowded_hours.join(peaks, span).where(F.col(AT) == F.col("_peak"))
+        at_peaks = self._by_time(rows, ROW).select(*span, AT, TIE).join(peaks, span).where(F.col(AT) == F.col("_peak"))
         cuts = F.percentile_approx(TIE, [i / _SEGMENTS for i in range(_SEGMENTS + 1)], 1_000).alias("_cuts")
         per_segment = F.least(F.ceil(F.col("n") / limit / _SEGMENTS), F.lit(_IDS_PER_SEGMENT - 2)).alias("_parts")
         return crowded_groups(at_peaks.groupBy(*span, "n", "_peak").agg(cuts, per_segment), limit)
@@ -94,8 +123,9 @@ class Timeline:
         if self.backward:
             at, tie = F.bitwise_not(at), F.bitwise_not(tie)
         placed = rows.withColumns({AT: at, ROLE: F.lit(role), TIE: tie, SPAN: round_down(at, SPAN_SECONDS * MICROS)})
-        if self.crowded_hours is None:
-            return placed
+        return placed if self.crowded_hours is None else self._in_cut_hours(placed)
+
+    def _in_cut_hours(self, placed: DataFrame) -> DataFrame:
         return self._shifted(placed, self.crowded_hours, round_down(F.col(AT) - F.col(SPAN), F.col("_width")))
 
     def _shifted(self, placed: DataFrame, crowded: DataFrame, offset: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from roompulse.operators.ranks import values_at_ranks, with_rank
 from roompulse.operators.runs import runs
 from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.operators.slices import slice_means
+from roompulse.operators.spans import SPAN, SPAN_ROWS_SETTING, Timeline
 from roompulse.operators.timeline import Fold, Track, running
 from roompulse.schemas import BUILDING, ROOM
 from roompulse.session import borrowed_settings
@@ -138,3 +139,13 @@ def test_every_crowded_group_is_split_however_many_there_are(spark):
     sizes = spark.range(150_000).selectExpr("id AS key", "id % 100 AS n")
     parts = with_parts(sizes.select("key"), crowded_groups(sizes, 1), ["key"], 1)
     assert parts.where("n_parts != greatest(key % 100, 1)").isEmpty()
+
+
+@pytest.mark.parametrize(("n_seconds", "per_second"), [(6, 400), (24, 100)])
+def test_a_burst_in_an_otherwise_quiet_hour_is_spread_over_spans(spark, n_seconds, per_second):
+    seconds = [0, *(1_810 + second for second in range(n_seconds) for _ in range(per_second)), 3_599]
+    rows = table(spark, "hvac_log", [{"ts": at(second)} for second in seconds])
+    (fullest,) = values(Timeline(ROOM).fitted_to(rows).place(rows).groupBy(SPAN).count(), "count")[-1]
+    assert fullest <= 3 * int(spark.conf.get(SPAN_ROWS_SETTING))
+    counted = running(rows, Track(ROOM, {"nth": Fold("sum", F.lit(1))}), dense=True)
+    assert values(counted, "seq", "nth") == [(seq, seq + 1) for seq in range(len(seconds))]
