@@ -28,13 +28,18 @@ _SEGMENT = [*ROOM, "segment"]
 def level_segments(readings: DataFrame, min_gain: float = 10.0, minutes_per_task: int = MINUTES_PER_TASK) -> DataFrame:
     """Keep cutting each room's minute means at the best place while that gains more than ``min_gain``.
 
-    A room with at most ``minutes_per_task`` means is cut inside a task; any longer history is cut by Spark
-    jobs, one level of cuts at a time, with the same result.
+    Spark makes one cut at a time in segments of more than ``minutes_per_task`` means. As soon as a segment is
+    shorter, a task makes the rest of its cuts, so a long history costs only the few passes that break it up.
     """
-    short, long = split_by_size(minute_temperatures(readings), ROOM, minutes_per_task)
     computed = "first_minute timestamp, last_minute timestamp, n_minutes bigint, temperature double"
-    segments = map_groups(short, ROOM, ["ts"], partial(_cut_in_task, min_gain), ROOM, computed)
-    return segments if long is None else segments.unionByName(_cut_across_tasks(long, min_gain))
+    undecided, final = minute_temperatures(readings).withColumn("segment", F.lit(-(2**62))), []
+    while True:
+        short, long = split_by_size(undecided, _SEGMENT, minutes_per_task)
+        final.append(map_groups(short, _SEGMENT, ["ts"], partial(_cut_in_task, min_gain), ROOM, computed))
+        if long is None:
+            return reduce(DataFrame.unionByName, final)
+        uncut, undecided = _cut_once(long, min_gain)
+        final.append(uncut)
 
 
 def _cut_in_task(min_gain: float, rooms: Groups):
@@ -61,21 +66,18 @@ def _cut_in_task(min_gain: float, rooms: Groups):
     }
 
 
-def _cut_across_tasks(minutes: DataFrame, min_gain: float) -> DataFrame:
-    """A ``segment`` is named by the time of the cut before it."""
-    undecided, final = minutes.withColumn("segment", F.lit(-(2**62))), []
-    while not final or not undecided.isEmpty():
-        segments = undecided.groupBy(*_SEGMENT).agg(
-            F.min("ts").alias("first_minute"),
-            F.max("ts").alias("last_minute"),
-            F.count("*").alias("n_minutes"),
-            F.avg("temperature").alias("mean"),
-        )
-        cuts = saved(_best_cuts(saved(undecided.join(segments, _SEGMENT)), min_gain))
-        final.append(segments.join(cuts, _SEGMENT, "left_anti"))
-        side = F.when(F.col("ts") > F.col("cut"), F.unix_micros("cut")).otherwise(F.col("segment"))
-        undecided = saved(undecided.join(cuts, _SEGMENT).withColumn("segment", side).drop("cut"))
-    return reduce(DataFrame.unionByName, final).drop("segment").withColumnRenamed("mean", "temperature")
+def _cut_once(minutes: DataFrame, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """The segments that no cut improves, and the minutes of the others. A ``segment`` is named by the cut before it."""
+    segments = minutes.groupBy(*_SEGMENT).agg(
+        F.min("ts").alias("first_minute"),
+        F.max("ts").alias("last_minute"),
+        F.count("*").alias("n_minutes"),
+        F.avg("temperature").alias("mean"),
+    )
+    cuts = saved(_best_cuts(saved(minutes.join(segments, _SEGMENT)), min_gain))
+    uncut = segments.join(cuts, _SEGMENT, "left_anti").drop("segment").withColumnRenamed("mean", "temperature")
+    side = F.when(F.col("ts") > F.col("cut"), F.unix_micros("cut")).otherwise(F.col("segment"))
+    return uncut, minutes.join(cuts, _SEGMENT).withColumn("segment", side).drop("cut")
 
 
 def _best_cuts(minutes: DataFrame, min_gain: float) -> DataFrame:

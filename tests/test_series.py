@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roompulse.models import change_points
 from roompulse.models.change_points import level_segments
 from roompulse.operators import zones
 from roompulse.operators.components import join_components
@@ -78,6 +79,17 @@ def test_change_points(spark, awkward, awkward_dir, minutes_per_task):
     assert {row[:-1]: row[-1] for row in found} == pytest.approx(expected)
 
 
+def test_a_long_history_is_cut_by_spark_only_until_its_parts_fit_in_tasks(spark, monkeypatch):
+    passes, cut_once = [], change_points._cut_once
+    monkeypatch.setattr(change_points, "_cut_once", lambda *given: passes.append(given) or cut_once(*given))
+    stairs = [{"room": "stairs", "ts": at(60 * i), "temperature": 10.0 * (i // 4)} for i in range(128)]
+    flat = [{"room": "flat", "ts": at(60 * i), "temperature": 20.0} for i in range(128)]
+    segments = level_segments(table(spark, "readings", stairs + flat), minutes_per_task=100)
+    steps = [("stairs", 10 * step, 4) for step in range(32)]
+    assert values(segments, "room", "temperature", "n_minutes") == [("flat", 20, 128), *steps]
+    assert len(passes) == 1
+
+
 def test_tiles_do_not_change_correlations_or_zones(spark, larger_sample_dir):
     readings = read_table(spark, larger_sample_dir, "readings")
     correlations = zones.room_correlations(readings, rooms_per_block=2)
