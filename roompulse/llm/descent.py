@@ -2,12 +2,13 @@
 
 Each node has a list of the nearest nodes it has met. Nodes first meet in the leaves of random projection trees.
 Then, again and again, each node's neighbours and reverse neighbours meet each other. A list that links alone
-would fill is saturated, and doubles. After every pass an audit compares a sample of nodes with all others; if
-too many of their links are missing, new trees are planted for the next pass.
+would fill is saturated, and doubles. An audit compares a sample of nodes with all others; if too many of their
+links are missing after a pass, new trees are planted for the next one.
 
 A node that saturates even the longest list is *pooled*. Its links to other pooled nodes are no longer listed
 one by one, which for a crowd of near copies would be all pairs. They are kept only as *ties* that hold the
-crowd together, and are counted afterwards.
+crowd together, and are counted afterwards. Only unpooled nodes have a say in when the descent ends, so that a
+crowd cannot outvote them.
 """
 
 import math
@@ -48,22 +49,15 @@ class DescentSettings:
     max_passes: int = 16
 
 
-@dataclass(frozen=True)
-class NeighbourGraph:
-    """The ``nodes`` with ``pooled`` added; and ``links`` and ``ties`` from a ``node`` to an ``other``, with repeats."""
-
-    nodes: DataFrame
-    links: DataFrame
-    ties: DataFrame
-
-
 class Audit:
-    """The true links of a bounded sample of nodes, found by comparing it with all of them in blocks."""
+    """The true links of a bounded sample of the unpooled nodes, found by comparing it with all nodes in blocks."""
 
-    def __init__(self, nodes: DataFrame, n_nodes: int, threshold: float, size: int):
-        sample = bounded_sample(nodes, n_nodes, size, "dice")
+    def __init__(self, nodes: DataFrame, n_unpooled: int, threshold: float, settings: DescentSettings):
+        self.n_unpooled = n_unpooled
+        if n_unpooled == 0:
+            return
+        sample = bounded_sample(nodes.where("NOT pooled"), n_unpooled, settings.audited_nodes, "dice")
         ids, points = sample["node"].to_numpy(), matrix(sample["embedding"])
-        self.centre = (points / np.linalg.norm(points, axis=1, keepdims=True)).mean(axis=0)
 
         def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((len(ids), 2))
@@ -80,41 +74,63 @@ class Audit:
 
     def recall(self, found: DataFrame, unit: str) -> float:
         """The mean share of its links, to ``nodes`` or to ``rows``, that an audited node with any has ``found``."""
+        if self.n_unpooled == 0:
+            return 1.0
         share = F.least(F.col("found") / F.col(unit), F.lit(1.0))
         return found.join(self._truth, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
+@dataclass(frozen=True)
+class NeighbourGraph:
+    """The ``nodes`` with ``pooled`` added; and ``links`` and ``ties`` from a ``node`` to an ``other``, with repeats."""
+
+    nodes: DataFrame
+    links: DataFrame
+    ties: DataFrame
+    audit: Audit
+
+
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The cosine between each row of ``a`` and each row of ``b``."""
     return a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
 
 
+def _directions(points: np.ndarray) -> np.ndarray:
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def descend(
-    nodes: DataFrame, n_nodes: int, threshold: float, settings: DescentSettings, audit: Audit, scratch: Scratch
+    nodes: DataFrame, n_nodes: int, threshold: float, settings: DescentSettings, scratch: Scratch
 ) -> NeighbourGraph:
-    """Grow the graph over rows of ``node``, ``embedding`` and ``dice``, a hash that stands in for chance."""
+    """Grow the graph over rows of ``node``, ``embedding``, ``copies`` and ``dice``, a hash that stands for chance."""
     standing = nodes.withColumns({"floor": F.lit(-math.inf), "pooled": F.lit(False)})
-    lists = offers = None
-    depth, known, plant = max(0, math.ceil(math.log2(n_nodes / settings.leaf_size))), 0, True
+    sample = bounded_sample(nodes, n_nodes, settings.audited_nodes, "dice")
+    centre = _directions(matrix(sample["embedding"])).mean(axis=0)
+    lists = offers = audit = None
+    depth, plant = max(0, math.ceil(math.log2(n_nodes / settings.leaf_size))), True
     for iteration in range(settings.max_passes):
         meetings = [] if lists is None else [_neighbourhoods(lists, settings.list_size)]
         if plant:
-            meetings.append(_leaves(nodes, audit.centre, depth, iteration, settings, scratch))
+            meetings.append(_leaves(nodes, centre, depth, iteration, settings, scratch))
         guests = reduce(DataFrame.unionByName, meetings).join(standing.select(_GUEST), "node")
         kernel = partial(_meet, threshold, settings.max_list_size)
         latest = scratch.table(map_groups(guests, ["meeting"], ["dice", "node", "is_old"], kernel, [], _OFFER_SCHEMA))
         offers = latest if offers is None else offers.union(latest)
         lists = scratch.table(_updated_lists(lists, latest.where("NOT is_tie"), threshold, settings))
-        standing = scratch.table(_standing(nodes, lists, offers.where("is_tie"), n_nodes, settings))
-
-        before, known = known, standing.agg(F.sum(F.least("found", F.lit(settings.max_list_size)))).first()[0]
-        plant = iteration > 0 and audit.recall(standing, "nodes") < settings.target_recall
-        if iteration > 0 and not plant and known - before <= settings.min_gain * known:
+        standing = scratch.table(_standing(nodes, lists, offers.where("is_tie"), settings))
+
+        progress = scratch.table(_progress(standing, lists, threshold))
+        n_unpooled, known, gained = progress.agg(F.count("*"), F.sum("found"), F.sum("gained")).fillna(0).first()
+        if audit is None or audit.n_unpooled != n_unpooled:
+            audit = Audit(standing, n_unpooled, threshold, settings)
+        plant = iteration > 0 and audit.recall(progress, "nodes") < settings.target_recall
+        if iteration > 0 and not plant and gained <= settings.min_gain * known:
             break
     else:
         warnings.warn(f"The neighbour graph had not settled after {settings.max_passes} passes.")
     links = offers.where(~F.col("is_tie") & (F.col("cosine") >= threshold))
-    return NeighbourGraph(standing, links.select("node", "other"), offers.where("is_tie").select("node", "other"))
+    ties = offers.where("is_tie")
+    return NeighbourGraph(standing, links.select("node", "other"), ties.select("node", "other"), audit)
 
 
 def _leaves(
@@ -125,7 +141,7 @@ def _leaves(
 
     def leaves_of(batch: pa.Array) -> pa.Array:
         points = matrix(batch)
-        sides = (points / np.linalg.norm(points, axis=1, keepdims=True) - centre) @ planes > 0
+        sides = (_directions(points) - centre) @ planes > 0
         codes = sides.reshape(len(points), settings.n_trees, depth) @ (1 << np.arange(depth))
         return as_lists(codes.ravel(), np.arange(len(points) + 1) * settings.n_trees)
 
@@ -171,24 +187,27 @@ def _updated_lists(
     )
 
 
-def _standing(
-    nodes: DataFrame, lists: DataFrame, ties: DataFrame, n_nodes: int, settings: DescentSettings
-) -> DataFrame:
-    """Add the cosine that a newcomer to each list must beat (``floor``), ``pooled``, and the links ``found``.
-
-    A pooled node counts as having found all of its links, since they are counted exactly later.
-    """
+def _standing(nodes: DataFrame, lists: DataFrame, ties: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Add the cosine that a newcomer to each list must beat (``floor``), and whether the node is ``pooled``."""
     listed = lists.select("node", "n_links", F.when(F.col("rank") == F.col("size"), F.col("cosine")).alias("floor"))
     tied = ties.select("node", F.lit(settings.max_list_size).alias("n_links"), F.lit(None).alias("floor"))
     summary = listed.union(tied).groupBy("node").agg(F.max("n_links").alias("found"), F.max("floor").alias("floor"))
-    pooled = F.col("found") >= settings.max_list_size
     return (
         nodes.join(summary, "node", "left")
         .fillna({"found": 0, "floor": -math.inf})
-        .withColumns({"pooled": pooled, "found": F.when(pooled, n_nodes).otherwise(F.col("found"))})
+        .withColumn("pooled", F.col("found") >= settings.max_list_size)
+        .drop("found")
     )
 
 
+def _progress(standing: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    """For each unpooled ``node``, the links that it has ``found``, and how many of them the last pass ``gained``."""
+    unpooled = standing.where("NOT pooled").select("node")
+    links = lists.where(F.col("cosine") >= threshold)
+    counts = F.count("other").alias("found"), F.count_if(~F.col("is_old")).alias("gained")
+    return unpooled.join(links, "node", "left").groupBy("node").agg(*counts)
+
+
 def _meet(threshold: float, max_links: int, meetings: Groups):
     """Compare the nodes at each meeting, and offer each its links and the few nearest that would enter its list."""
     guests = meetings.starts_within("node")

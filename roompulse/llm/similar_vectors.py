@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.llm.arrays import matrix
-from roompulse.llm.descent import Audit, DescentSettings, NeighbourGraph, cosines, descend
+from roompulse.llm.descent import DescentSettings, NeighbourGraph, cosines, descend
 from roompulse.llm.frames import component_roots, tiles
 from roompulse.llm.vectors import commonest_dimensions, is_usable
 from roompulse.operators.grouped import Groups, map_groups
@@ -27,7 +27,7 @@ _TILE_SIDE = 1_024
 
 
 class NearDuplicates(NamedTuple):
-    """The result, and the mean share of an audited vector's links to different vectors that it holds."""
+    """The result, and the mean share of an audited, unpooled vector's links to different vectors that it holds."""
 
     rows: DataFrame
     recall: float
@@ -55,12 +55,11 @@ def near_duplicate_vectors(
         n_nodes = nodes.count()
         if n_nodes == 0:
             return NearDuplicates(_verdicts(rows.withColumns({"n_links": F.lit(None), "least_id": F.lit(None)})), 1.0)
-        audit = Audit(nodes, n_nodes, threshold, settings.audited_nodes)
-        graph = descend(nodes, n_nodes, threshold, settings, audit, scratch)
+        graph = descend(nodes, n_nodes, threshold, settings, scratch)
 
         counted = nodes.join(_link_counts(graph, threshold, scratch), "node", "left").fillna({"found": 0})
         rooted = scratch.table(_with_root(counted, graph.links.union(graph.ties)))
-        recall = audit.recall(rooted, "rows")
+        recall = graph.audit.recall(rooted, "rows")
         named = rooted.join(scratch.table(rooted.groupBy("root").agg(F.min("first_id").alias("least_id"))), "root")
         results = saved_as_table(named.select("embedding", F.expr("found + copies - 1 AS n_links"), "least_id"))
     if recall < settings.target_recall:

@@ -127,3 +127,21 @@ def test_neighbours_that_have_met_are_not_offered_to_each_other_again(spark, mon
         result, _ = near_duplicate_vectors(embeddings, settings=DescentSettings(min_gain=-1, max_passes=3))
     assert tuples(result, "n_links") == [(4,)] * 5
     assert n_offers[1] > 0 == n_offers[2]
+
+
+def turned(chance: np.random.Generator, vectors: np.ndarray, angle: float) -> np.ndarray:
+    """For each vector, a unit vector at that angle to it, in a random direction."""
+    units, aside = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), chance.normal(size=vectors.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    return np.cos(angle) * units + np.sin(angle) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def test_a_crowd_does_not_hide_missing_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(19)
+    scattered, crowd = chance.normal(size=(1_500, SIZE)), chance.normal(chance.normal(size=SIZE), 0.01, (3_000, SIZE))
+    vectors = np.vstack([turned(chance, scattered[:30], np.arccos(0.901)), scattered, crowd])
+    settings = DescentSettings(list_size=4, max_list_size=8, n_trees=4, leaf_size=4)
+    embeddings = frame(spark, "embeddings", enumerate(vectors.tolist()))
+    result, recall = near_duplicate_vectors(embeddings, settings=settings)
+    n_pairs = result.where("vec_id BETWEEN 30 AND 59 AND component_id = vec_id - 30").count()
+    assert (n_pairs, recall) == (30, 1.0)
