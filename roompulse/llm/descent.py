@@ -5,14 +5,19 @@ Then, again and again, each node's neighbours and reverse neighbours meet each o
 would fill is saturated, and doubles. An audit compares a sample of nodes with all others; if too many of their
 links are missing after a pass, new trees are planted for the next one.
 
+Trees get deeper as the table grows, and part more pairs. Whatever the audit says, so many are planted that a pair
+at the threshold shares a leaf with the target recall as its chance; twice as many if links are too rare to audit.
+
 A node that saturates even the longest list is *pooled*. Its links to other pooled nodes are no longer listed
 one by one, which for a crowd of near copies would be all pairs. They are kept only as *ties* that hold the
 crowd together, and are counted afterwards. Only unpooled nodes have a say in when the descent ends, so that a
 crowd cannot outvote them.
 """
 
+import itertools
 import math
 import warnings
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -37,7 +42,11 @@ _GUEST = ["node", "dice", "embedding", "floor", "pooled"]
 
 @dataclass(frozen=True)
 class DescentSettings:
-    """The descent ends once the audit finds ``target_recall`` and a pass adds less than ``min_gain`` of the links."""
+    """The descent ends once the audit finds ``target_recall`` and a pass adds less than ``min_gain`` of the links.
+
+    A pass plants up to ``n_trees``. Passes after which the depth calls for more do not count towards ``max_passes``.
+    The audit measures recall only if its sample holds ``min_linked_nodes`` with a link, or leaves no node out.
+    """
 
     list_size: int = 8
     max_list_size: int = 64
@@ -47,13 +56,14 @@ class DescentSettings:
     target_recall: float = 0.98
     min_gain: float = 0.005
     max_passes: int = 16
+    min_linked_nodes: int = 150
 
 
 class Audit:
     """The true links of a bounded sample of the unpooled nodes, found by comparing it with all nodes in blocks."""
 
     def __init__(self, nodes: DataFrame, n_unpooled: int, threshold: float, settings: DescentSettings):
-        self.n_unpooled = n_unpooled
+        self.n_unpooled, self.n_linked, self.is_conclusive, self.points = n_unpooled, 0, True, None
         if n_unpooled == 0:
             return
         sample = bounded_sample(nodes.where("NOT pooled"), n_unpooled, settings.audited_nodes, "dice")
@@ -70,14 +80,20 @@ class Audit:
 
         counted = nodes.mapInArrow(count_links, "node bigint, nodes bigint, rows bigint").where("nodes > 0")
         totals = counted.groupBy("node").agg(F.sum("nodes").alias("nodes"), F.sum("rows").alias("rows"))
-        self._truth = F.broadcast(nodes.sparkSession.createDataFrame(totals.toArrow()))
-
-    def recall(self, found: DataFrame, unit: str) -> float:
-        """The mean share of its links, to ``nodes`` or to ``rows``, that an audited node with any has ``found``."""
-        if self.n_unpooled == 0:
-            return 1.0
+        truth = totals.toArrow()
+        self.points, self.n_linked = points, len(truth)
+        self.is_conclusive = len(truth) >= settings.min_linked_nodes or len(ids) == n_unpooled
+        self._truth = F.broadcast(nodes.sparkSession.createDataFrame(truth))
+
+    def recall(self, found: DataFrame, unit: str) -> float | None:
+        """The mean share of its links, to ``nodes`` or to ``rows``, that an audited node with any has ``found``.
+
+        None if no audited node has a link, unless all nodes were audited, so that there is none to miss.
+        """
+        if self.n_linked == 0:
+            return 1.0 if self.is_conclusive else None
         share = F.least(F.col("found") / F.col(unit), F.lit(1.0))
-        return found.join(self._truth, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+        return found.join(self._truth, "node").agg(F.avg(share)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -107,11 +123,12 @@ def descend(
     sample = bounded_sample(nodes, n_nodes, settings.audited_nodes, "dice")
     centre = _directions(matrix(sample["embedding"])).mean(axis=0)
     lists = offers = audit = None
-    depth, plant = max(0, math.ceil(math.log2(n_nodes / settings.leaf_size))), True
-    for iteration in range(settings.max_passes):
+    depth = max(0, math.ceil(math.log2(n_nodes / settings.leaf_size)))
+    trees, passes_left = range(settings.n_trees), settings.max_passes
+    for iteration in itertools.count():
         meetings = [] if lists is None else [_neighbourhoods(lists, settings.list_size)]
-        if plant:
-            meetings.append(_leaves(nodes, centre, depth, iteration, settings, scratch))
+        if trees:
+            meetings.append(_leaves(nodes, centre, depth, trees, settings, scratch))
         guests = reduce(DataFrame.unionByName, meetings).join(standing.select(_GUEST), "node")
         kernel = partial(_meet, threshold, settings.max_list_size)
         latest = scratch.table(map_groups(guests, ["meeting"], ["dice", "node", "is_old"], kernel, [], _OFFER_SCHEMA))
@@ -123,33 +140,51 @@ def descend(
         n_unpooled, known, gained = progress.agg(F.count("*"), F.sum("found"), F.sum("gained")).fillna(0).first()
         if audit is None or audit.n_unpooled != n_unpooled:
             audit = Audit(standing, n_unpooled, threshold, settings)
-        plant = iteration > 0 and audit.recall(progress, "nodes") < settings.target_recall
-        if iteration > 0 and not plant and gained <= settings.min_gain * known:
+        needed = _trees_needed(audit.points, centre, depth, threshold, settings.target_recall) if n_unpooled else 0
+        owed = max(0, needed * (1 if audit.is_conclusive else 2) - trees.stop)
+        recall = audit.recall(progress, "nodes") if iteration > 0 else None
+        falls_short = recall is not None and recall < settings.target_recall
+        trees = range(trees.stop, trees.stop + (settings.n_trees if falls_short else min(owed, settings.n_trees)))
+        if iteration > 0 and not trees and gained <= settings.min_gain * known:
+            break
+        if not owed and (passes_left := passes_left - 1) <= 0:
+            warnings.warn(f"The neighbour graph had not settled after {iteration + 1} passes.")
             break
-    else:
-        warnings.warn(f"The neighbour graph had not settled after {settings.max_passes} passes.")
     links = offers.where(~F.col("is_tie") & (F.col("cosine") >= threshold))
     ties = offers.where("is_tie")
     return NeighbourGraph(standing, links.select("node", "other"), ties.select("node", "other"), audit)
 
 
+def _trees_needed(points: np.ndarray, centre: np.ndarray, depth: int, threshold: float, chance: float) -> int:
+    """With how many trees a point and a partner at the threshold share a leaf by that chance, on average.
+
+    A random plane parts a pair in proportion to its angle as seen from the ``centre``, which is wider nearby.
+    """
+    half_chord = math.sqrt(max(1 - threshold, np.finfo(float).eps) / 2)
+    distances = np.linalg.norm(_directions(points) - centre, axis=1)
+    # A point at the centre itself lies on either side of a plane by even chance, as at a right angle.
+    angles = 2 * np.arcsin(half_chord / distances.clip(math.sqrt(2) * half_chord))
+    parted = 1 - (1 - angles / math.pi) ** depth
+    return bisect_left(range(1 << 62), chance, key=lambda n_trees: 1 - (parted**n_trees).mean())
+
+
 def _leaves(
-    nodes: DataFrame, centre: np.ndarray, depth: int, seed: int, settings: DescentSettings, scratch: Scratch
+    nodes: DataFrame, centre: np.ndarray, depth: int, trees: range, settings: DescentSettings, scratch: Scratch
 ) -> DataFrame:
     """Meetings of the nodes on the same sides of a tree's random planes; an overfull leaf meets in random parts."""
-    planes = np.random.default_rng(seed).normal(size=(len(centre), settings.n_trees * depth))
+    planes = np.random.default_rng(trees.start).normal(size=(len(centre), len(trees) * depth))
 
     def leaves_of(batch: pa.Array) -> pa.Array:
         points = matrix(batch)
         sides = (_directions(points) - centre) @ planes > 0
-        codes = sides.reshape(len(points), settings.n_trees, depth) @ (1 << np.arange(depth))
-        return as_lists(codes.ravel(), np.arange(len(points) + 1) * settings.n_trees)
+        codes = sides.reshape(len(points), len(trees), depth) @ (1 << np.arange(depth))
+        return as_lists(codes.ravel(), np.arange(len(points) + 1) * len(trees))
 
     codes = F.arrow_udf(leaves_of, "array<bigint>")("embedding")
     members = scratch.table(nodes.select("node", "dice", F.posexplode_outer(codes).alias("tree", "leaf")))
     leaf, limit = ["tree", "leaf"], 3 * settings.leaf_size
     overfull = crowded_groups(members.groupBy(*leaf).agg(F.count("*").alias("n")), limit)
-    part = F.pmod(F.xxhash64("dice", "tree", F.lit(seed)), F.col("n_parts"))
+    part = F.pmod(F.xxhash64("dice", "tree", F.lit(trees.start)), F.col("n_parts"))
     return with_parts(members, overfull, leaf, limit).select(
         F.xxhash64(*leaf, part).alias("meeting"), "node", F.lit(False).alias("is_old")
     )

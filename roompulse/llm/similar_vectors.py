@@ -27,10 +27,13 @@ _TILE_SIDE = 1_024
 
 
 class NearDuplicates(NamedTuple):
-    """The result, and the mean share of an audited, unpooled vector's links to different vectors that it holds."""
+    """The result, and the mean share of an audited, unpooled vector's links to different vectors that it holds.
+
+    ``recall`` is None if the audit's sample held too few linked vectors to measure it.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicate_vectors(
@@ -41,7 +44,7 @@ def near_duplicate_vectors(
     Cosines are taken in double precision, and no pair below the threshold is linked. An ``embedding`` that is
     null, zero, holds a null or non-finite component, or has another length than most links with nothing. Every
     row is a vector, so repeated rows link with each other. Null ids never name a component, which has a null id
-    if it holds no other. Other columns are ignored. Warns if the audited recall is below the target.
+    if it holds no other. Other columns are ignored. Warns if the recall is below the target or not measured.
     """
     usable = F.when(is_usable(commonest_dimensions(embeddings)), F.col("embedding"))
     rows = embeddings.select("vec_id", usable.alias("embedding"))
@@ -62,7 +65,10 @@ def near_duplicate_vectors(
         recall = graph.audit.recall(rooted, "rows")
         named = rooted.join(scratch.table(rooted.groupBy("root").agg(F.min("first_id").alias("least_id"))), "root")
         results = saved_as_table(named.select("embedding", F.expr("found + copies - 1 AS n_links"), "least_id"))
-    if recall < settings.target_recall:
+    if not graph.audit.is_conclusive:
+        recall = None
+        warnings.warn(f"Recall was not measured: only {graph.audit.n_linked} audited vectors have a link.")
+    elif recall < settings.target_recall:
         warnings.warn(f"The audit found only {recall:.3f} of the links.")
     return NearDuplicates(_verdicts(rows.join(results, "embedding", "left")), recall)
 

@@ -145,3 +145,20 @@ def test_a_crowd_does_not_hide_missing_pairs_from_the_audit(spark):
     result, recall = near_duplicate_vectors(embeddings, settings=settings)
     n_pairs = result.where("vec_id BETWEEN 30 AND 59 AND component_id = vec_id - 30").count()
     assert (n_pairs, recall) == (30, 1.0)
+
+
+def test_pairs_too_rare_for_the_audit_are_found_and_no_recall_is_claimed(spark, recwarn):
+    chance = np.random.default_rng(20)
+    scattered = chance.normal(size=(3_000, SIZE))
+    vectors = np.vstack([turned(chance, scattered[:100], np.arccos(0.901)), scattered])
+    settings = DescentSettings(list_size=4, n_trees=6, leaf_size=8, audited_nodes=8)
+    embeddings = frame(spark, "embeddings", enumerate(vectors.tolist()))
+    result, recall = near_duplicate_vectors(embeddings, settings=settings)
+    assert (result.where("NOT kept").count(), recall) == (100, None)
+    assert any("not measured" in str(warning.message) for warning in recwarn)
+
+
+def test_deeper_trees_and_points_nearer_to_the_centre_call_for_more_trees():
+    point, origin = np.eye(1, SIZE), np.zeros(SIZE)
+    assert [descent._trees_needed(point, origin, depth, 0.9, 0.98) for depth in (0, 9, 17)] == [1, 14, 53]
+    assert descent._trees_needed(point, point[0] / 2, 9, 0.9, 0.98) > 53
