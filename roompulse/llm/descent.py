@@ -6,25 +6,26 @@ would fill is saturated, and doubles. An audit compares a sample of nodes with a
 links are missing after a pass, new trees are planted for the next one.
 
 Trees get deeper as the table grows, and part more pairs. Whatever the audit says, so many are planted that a pair
-at the threshold shares a leaf with the target recall as its chance; twice as many if links are too rare to audit.
+at the threshold shares a leaf with the target recall as its chance; about twice that if links are too rare to audit.
 
-A node that saturates even the longest list is *pooled*. Its links to other pooled nodes are no longer listed
-one by one, which for a crowd of near copies would be all pairs. They are kept only as *ties* that hold the
-crowd together, and are counted afterwards. Only unpooled nodes have a say in when the descent ends, so that a
-crowd cannot outvote them.
+A node that saturates even the longest list is *pooled*. Its links are no longer listed one by one, which for a
+crowd of near copies would be all pairs. They are kept only as *ties* that hold the crowd together, and are counted
+exactly afterwards. So the descent answers for the links between unpooled nodes, and only those have a say in when
+it ends. The first pass divides overfull leaves, to find the crowds cheaply; after it, all unpooled nodes of a leaf
+meet, those of the divided leaves too.
 """
 
 import itertools
 import math
 import warnings
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.llm.arrays import as_lists, matrix
@@ -38,6 +39,7 @@ from roompulse.sources.folders import Scratch
 _OFFERS_PER_MEETING = 4
 _OFFER_SCHEMA = "node bigint, other bigint, cosine double, is_tie boolean"
 _GUEST = ["node", "dice", "embedding", "floor", "pooled"]
+_LEAF = ["tree", "leaf"]
 
 
 @dataclass(frozen=True)
@@ -75,20 +77,21 @@ class Audit:
                 for block in (batch[start : start + 512] for start in range(0, len(batch), 512)):
                     linked = cosines(points, matrix(block["embedding"])) >= threshold
                     linked &= ids[:, None] != block["node"].to_numpy()
-                    counts += linked @ np.stack([np.ones(len(block)), block["copies"].to_numpy()], axis=1)
+                    unpooled = 1.0 - block["pooled"].to_numpy(zero_copy_only=False)
+                    counts += linked @ np.stack([unpooled, block["copies"].to_numpy()], axis=1)
             yield pa.record_batch([ids, *counts.astype(np.int64).T.copy()], names=["node", "nodes", "rows"])
 
-        counted = nodes.mapInArrow(count_links, "node bigint, nodes bigint, rows bigint").where("nodes > 0")
+        counted = nodes.mapInArrow(count_links, "node bigint, nodes bigint, rows bigint").where("rows > 0")
         totals = counted.groupBy("node").agg(F.sum("nodes").alias("nodes"), F.sum("rows").alias("rows"))
-        truth = totals.toArrow()
+        truth = totals.where("nodes > 0").toArrow()
         self.points, self.n_linked = points, len(truth)
         self.is_conclusive = len(truth) >= settings.min_linked_nodes or len(ids) == n_unpooled
         self._truth = F.broadcast(nodes.sparkSession.createDataFrame(truth))
 
     def recall(self, found: DataFrame, unit: str) -> float | None:
-        """The mean share of its links, to ``nodes`` or to ``rows``, that an audited node with any has ``found``.
+        """The mean share of its links, to unpooled ``nodes`` or to all ``rows``, that an audited node has ``found``.
 
-        None if no audited node has a link, unless all nodes were audited, so that there is none to miss.
+        Only those linked to an unpooled node count. Without any it is None, unless the sample left no node out.
         """
         if self.n_linked == 0:
             return 1.0 if self.is_conclusive else None
@@ -123,12 +126,21 @@ def descend(
     sample = bounded_sample(nodes, n_nodes, settings.audited_nodes, "dice")
     centre = _directions(matrix(sample["embedding"])).mean(axis=0)
     lists = offers = audit = None
-    depth = max(0, math.ceil(math.log2(n_nodes / settings.leaf_size)))
+    depth, planted = _depth(n_nodes, settings), []
     trees, passes_left = range(settings.n_trees), settings.max_passes
     for iteration in itertools.count():
         meetings = [] if lists is None else [_neighbourhoods(lists, settings.list_size)]
-        if trees:
-            meetings.append(_leaves(nodes, centre, depth, trees, settings, scratch))
+        unpooled = standing.where("NOT pooled")
+        if iteration == 0:
+            leaves = _in_parts(_leaves(nodes, centre, depth, trees, scratch), settings)
+            divided = leaves.where("n_parts > 1").drop("part", "n_parts")
+            meetings.append(_meetings(leaves, "part"))
+        else:
+            leaves = [_leaves(unpooled, centre, depth, trees, scratch)] if trees else []
+            if iteration == 1:
+                leaves.append(scratch.table(divided.join(unpooled, "node", "left_semi")))
+            if leaves:
+                meetings.append(_whole_leaves(reduce(DataFrame.unionByName, leaves), settings))
         guests = reduce(DataFrame.unionByName, meetings).join(standing.select(_GUEST), "node")
         kernel = partial(_meet, threshold, settings.max_list_size)
         latest = scratch.table(map_groups(guests, ["meeting"], ["dice", "node", "is_old"], kernel, [], _OFFER_SCHEMA))
@@ -140,8 +152,10 @@ def descend(
         n_unpooled, known, gained = progress.agg(F.count("*"), F.sum("found"), F.sum("gained")).fillna(0).first()
         if audit is None or audit.n_unpooled != n_unpooled:
             audit = Audit(standing, n_unpooled, threshold, settings)
-        needed = _trees_needed(audit.points, centre, depth, threshold, settings.target_recall) if n_unpooled else 0
-        owed = max(0, needed * (1 if audit.is_conclusive else 2) - trees.stop)
+        planted.append((depth, len(trees)))
+        depth = _depth(n_unpooled, settings)
+        chance = settings.target_recall if audit.is_conclusive else 1 - (1 - settings.target_recall) ** 2
+        owed = _trees_needed(audit.points, centre, depth, threshold, chance, planted) if n_unpooled else 0
         recall = audit.recall(progress, "nodes") if iteration > 0 else None
         falls_short = recall is not None and recall < settings.target_recall
         trees = range(trees.stop, trees.stop + (settings.n_trees if falls_short else min(owed, settings.n_trees)))
@@ -155,23 +169,34 @@ def descend(
     return NeighbourGraph(standing, links.select("node", "other"), ties.select("node", "other"), audit)
 
 
-def _trees_needed(points: np.ndarray, centre: np.ndarray, depth: int, threshold: float, chance: float) -> int:
-    """With how many trees a point and a partner at the threshold share a leaf by that chance, on average.
+def _depth(n_nodes: int, settings: DescentSettings) -> int:
+    return math.ceil(math.log2(max(n_nodes / settings.leaf_size, 1)))
 
-    A random plane parts a pair in proportion to its angle as seen from the ``centre``, which is wider nearby.
+
+def _trees_needed(
+    points: np.ndarray,
+    centre: np.ndarray,
+    depth: int,
+    threshold: float,
+    chance: float,
+    planted: Sequence[tuple[int, int]] = (),
+) -> int:
+    """With how many more trees a point and a partner at the threshold share a leaf by that chance, on average.
+
+    ``planted`` has the depth and the number of each earlier pass's trees. A random plane parts a pair in proportion
+    to its angle as seen from the ``centre``, which is wider nearby.
     """
     half_chord = math.sqrt(max(1 - threshold, np.finfo(float).eps) / 2)
     distances = np.linalg.norm(_directions(points) - centre, axis=1)
     # A point at the centre itself lies on either side of a plane by even chance, as at a right angle.
     angles = 2 * np.arcsin(half_chord / distances.clip(math.sqrt(2) * half_chord))
-    parted = 1 - (1 - angles / math.pi) ** depth
-    return bisect_left(range(1 << 62), chance, key=lambda n_trees: 1 - (parted**n_trees).mean())
+    same_side = 1 - angles / math.pi
+    missed, parted = math.prod((1 - same_side**earlier) ** n for earlier, n in planted), 1 - same_side**depth
+    return bisect_left(range(1 << 62), chance, key=lambda n_trees: 1 - (missed * parted**n_trees).mean())
 
 
-def _leaves(
-    nodes: DataFrame, centre: np.ndarray, depth: int, trees: range, settings: DescentSettings, scratch: Scratch
-) -> DataFrame:
-    """Meetings of the nodes on the same sides of a tree's random planes; an overfull leaf meets in random parts."""
+def _leaves(nodes: DataFrame, centre: np.ndarray, depth: int, trees: range, scratch: Scratch) -> DataFrame:
+    """Each node's ``leaf`` in each ``tree``: the sides of the tree's random planes on which it lies."""
     planes = np.random.default_rng(trees.start).normal(size=(len(centre), len(trees) * depth))
 
     def leaves_of(batch: pa.Array) -> pa.Array:
@@ -181,13 +206,27 @@ def _leaves(
         return as_lists(codes.ravel(), np.arange(len(points) + 1) * len(trees))
 
     codes = F.arrow_udf(leaves_of, "array<bigint>")("embedding")
-    members = scratch.table(nodes.select("node", "dice", F.posexplode_outer(codes).alias("tree", "leaf")))
-    leaf, limit = ["tree", "leaf"], 3 * settings.leaf_size
-    overfull = crowded_groups(members.groupBy(*leaf).agg(F.count("*").alias("n")), limit)
-    part = F.pmod(F.xxhash64("dice", "tree", F.lit(trees.start)), F.col("n_parts"))
-    return with_parts(members, overfull, leaf, limit).select(
-        F.xxhash64(*leaf, part).alias("meeting"), "node", F.lit(False).alias("is_old")
-    )
+    members = nodes.select("node", "dice", F.posexplode_outer(codes).alias("tree", "leaf"))
+    return scratch.table(members.withColumn("tree", F.col("tree") + trees.start))
+
+
+def _in_parts(members: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Add the random ``part`` of its leaf that a member is in, out of ``n_parts``; only an overfull one has several."""
+    limit = 3 * settings.leaf_size
+    overfull = crowded_groups(members.groupBy(*_LEAF).agg(F.count("*").alias("n")), limit)
+    part = F.pmod(F.xxhash64("dice", "tree"), F.col("n_parts"))
+    return with_parts(members, overfull, _LEAF, limit).withColumn("part", part)
+
+
+def _whole_leaves(members: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Meetings of bounded size at which any two members of a leaf meet: one for each pair of its parts."""
+    parts = _in_parts(members, settings).withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    pairs = parts.where("facing != part OR n_parts = 1")
+    return _meetings(pairs, F.least("part", "facing"), F.greatest("part", "facing"))
+
+
+def _meetings(members: DataFrame, *within_leaf: Column | str) -> DataFrame:
+    return members.select(F.xxhash64(*_LEAF, *within_leaf).alias("meeting"), "node", F.lit(False).alias("is_old"))
 
 
 def _neighbourhoods(lists: DataFrame, n_reverse: int) -> DataFrame:
@@ -236,9 +275,9 @@ def _standing(nodes: DataFrame, lists: DataFrame, ties: DataFrame, settings: Des
 
 
 def _progress(standing: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
-    """For each unpooled ``node``, the links that it has ``found``, and how many of them the last pass ``gained``."""
+    """For each unpooled ``node``, the links to others that it has ``found``, and how many the last pass ``gained``."""
     unpooled = standing.where("NOT pooled").select("node")
-    links = lists.where(F.col("cosine") >= threshold)
+    links = lists.where(F.col("cosine") >= threshold).join(unpooled.toDF("other"), "other", "left_semi")
     counts = F.count("other").alias("found"), F.count_if(~F.col("is_old")).alias("gained")
     return unpooled.join(links, "node", "left").groupBy("node").agg(*counts)
 

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: how many others each is linked to by a high cosine, and the groups those links form.
 
-Identical vectors become one node with a number of copies. ``descend`` finds the links between nodes. Links
-inside a *pool*, a crowd too large for neighbour lists, are counted exactly without being listed: members within
-half the threshold's angle of the pool's centre are all linked to each other, and the rest are compared in tiles.
+Identical vectors become one node with a number of copies. ``descend`` finds the links between nodes. The links
+of a *pool*, a crowd too large for neighbour lists, are counted exactly without being listed: members within half
+the threshold's angle of the pool's centre are all linked to each other, and the rest are compared in tiles. So are
+its *visitors*: all other nodes, pooled or not, within the pool's radius plus the threshold's angle of its centre.
 """
 
 import math
@@ -24,6 +25,9 @@ from roompulse.sources.folders import Scratch, saved_as_table
 MIN_COSINE = 0.9
 
 _TILE_SIDE = 1_024
+_BLOCKS = ["left_block", "right_block"]
+# In radians; far more than rounding can take from an angle that is worked out from its cosine.
+_ANGLE_MARGIN = 1e-5
 
 
 class NearDuplicates(NamedTuple):
@@ -60,8 +64,9 @@ def near_duplicate_vectors(
             return NearDuplicates(_verdicts(rows.withColumns({"n_links": F.lit(None), "least_id": F.lit(None)})), 1.0)
         graph = descend(nodes, n_nodes, threshold, settings, scratch)
 
-        counted = nodes.join(_link_counts(graph, threshold, scratch), "node", "left").fillna({"found": 0})
-        rooted = scratch.table(_with_root(counted, graph.links.union(graph.ties)))
+        counts, bridges = _link_counts(graph, threshold, scratch)
+        counted = nodes.join(counts, "node", "left").fillna({"found": 0})
+        rooted = scratch.table(_with_root(counted, graph.links.union(bridges)))
         recall = graph.audit.recall(rooted, "rows")
         named = rooted.join(scratch.table(rooted.groupBy("root").agg(F.min("first_id").alias("least_id"))), "root")
         results = saved_as_table(named.select("embedding", F.expr("found + copies - 1 AS n_links"), "least_id"))
@@ -87,27 +92,30 @@ def _with_root(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _link_counts(graph: NeighbourGraph, threshold: float, scratch: Scratch) -> DataFrame:
-    """For each linked ``node``, how many rows of other nodes were ``found`` to be linked with it."""
+def _link_counts(graph: NeighbourGraph, threshold: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """For each linked ``node``, how many rows of other nodes were ``found`` to be linked with it.
+
+    Also the bridges from each ``node`` that is in a pool, or linked to one, to an ``other`` that is its root.
+    """
     both_ways = graph.links.union(graph.links.select("other", "node")).distinct()
     far_ends = graph.nodes.select(F.col("node").alias("other"), "copies", F.col("pooled").alias("other_pooled"))
     listed = scratch.table(both_ways.join(far_ends, "other").join(graph.nodes.select("node", "pooled"), "node"))
-    in_pool = F.col("pooled") & F.col("other_pooled")
-    counts, pooled = listed.where(~in_pool).select("node", "copies"), graph.nodes.where("pooled")
-    if not pooled.isEmpty():
-        ties = graph.ties.union(listed.where(in_pool).select("node", "other"))
-        members = scratch.table(_with_root(pooled.select("node", "embedding", "copies"), ties))
-        counts = counts.union(_pool_counts(members, threshold, scratch))
-    return counts.groupBy("node").agg(F.sum("copies").alias("found"))
+    counts, bridges = listed.where("NOT (pooled OR other_pooled)").select("node", "copies"), graph.ties
+    if not graph.nodes.where("pooled").isEmpty():
+        ties = graph.ties.union(listed.where("pooled AND other_pooled").select("node", "other"))
+        nodes = scratch.table(_with_root(graph.nodes.select("node", "embedding", "copies", "pooled"), ties))
+        in_pools = scratch.table(_pool_counts(nodes, threshold, scratch))
+        counts, bridges = counts.union(in_pools.select("node", "copies")), in_pools.selectExpr("node", "root AS other")
+    return counts.groupBy("node").agg(F.sum("copies").alias("found")), bridges
 
 
-def _pool_counts(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Rows of ``node`` and ``copies`` that add up to each member's links within the pool of its ``root``."""
+def _pool_counts(nodes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Rows whose ``copies`` add up to each ``node``'s links with a pooled end, by the ``root`` of that pool."""
 
     def dot(a: str, b: str) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda sum_, x: sum_ + x)
 
-    normed = members.withColumn("norm", F.sqrt(dot("embedding", "embedding")))
+    normed = nodes.where("pooled").withColumn("norm", F.sqrt(dot("embedding", "embedding")))
     centres = (
         normed.select("root", "norm", F.posexplode("embedding").alias("axis", "value"))
         .groupBy("root", "axis")
@@ -115,26 +123,59 @@ def _pool_counts(members: DataFrame, threshold: float, scratch: Scratch) -> Data
         .groupBy("root")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
     )
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-    is_core = dot("embedding", "centre") > half_angle * F.col("norm") * F.sqrt(dot("centre", "centre"))
-    placed = normed.join(scratch.table(centres), "root").withColumn("is_core", is_core)
-    placed = scratch.table(placed.drop("centre", "norm"))
-
-    core = placed.where("is_core")
+    centres, half_angle = scratch.table(centres), math.sqrt((1 + threshold) / 2) + 1e-9
+    cosine = F.try_divide(dot("embedding", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
+    placed = normed.join(centres, "root").withColumn("cosine", F.coalesce(cosine, F.lit(-1.0)))
+    placed = scratch.table(placed.select("root", "node", "embedding", "copies", "cosine"))
+    pools = centres.join(placed.groupBy("root").agg(F.min("cosine").alias("rim")), "root")
+    members = placed.withColumns({"is_core": F.col("cosine") > half_angle, "is_visitor": F.lit(False)}).drop("cosine")
+    visitors = scratch.table(_visitors(nodes, pools, threshold))
+    visitors = visitors.withColumns({"is_core": F.lit(False), "is_visitor": F.lit(True)})
+
+    core = members.where("is_core")
     core_sizes = scratch.table(core.groupBy("root").agg(F.sum("copies").alias("in_core")))
-    within_core = core.join(core_sizes, "root").select("node", F.expr("in_core - copies AS copies"))
-    tiled = tiles(placed.where("NOT is_core"), placed, "root", "node", _TILE_SIDE)
-    kernel, tile = partial(_count_in_tiles, threshold), ["root", "left_block", "right_block"]
-    return within_core.union(map_groups(tiled, tile, ["is_left"], kernel, ["node"], "copies bigint"))
+    within_core = core.join(core_sizes, "root").select("node", "root", F.expr("in_core - copies AS copies"))
+    tiled = tiles(members.where("NOT is_core").unionByName(visitors), members, "root", "node", _TILE_SIDE)
+    kernel, tile = partial(_count_in_tiles, threshold), ["root", *_BLOCKS]
+    return within_core.union(map_groups(tiled, tile, ["is_left"], kernel, ["node", "root"], "copies bigint"))
+
+
+def _visitors(nodes: DataFrame, pools: DataFrame, threshold: float) -> DataFrame:
+    """The nodes outside each pool that are near enough to its centre to have a link into it, under its ``root``."""
+    centres = pools.selectExpr("root AS node", "root", "centre AS embedding", "0L AS copies", "true AS pooled", "rim")
+    sides = (side.withColumn("all", F.lit(0)) for side in (centres, nodes.withColumn("rim", F.lit(1.0))))
+    tiled, kernel = tiles(*sides, "all", "node", _TILE_SIDE), partial(_within_reach, threshold)
+    return map_groups(tiled, _BLOCKS, ["is_left"], kernel, ["node", "embedding", "copies"], "root bigint")
+
+
+def _within_reach(threshold: float, tiled: Groups):
+    """Match pools' centres (left) with nodes. Of two pools only one visits the other, so that a link counts once."""
+    roots, pooled, is_centre = (tiled[name] for name in ("root", "pooled", "is_left"))
+    reach = np.arccos(tiled["rim"].clip(-1, 1)) + np.arccos(np.clip(threshold, -1, 1)) + _ANGLE_MARGIN
+    least_cosine = np.where(reach < math.pi, np.cos(reach), -np.inf)
+    points, visits = matrix(tiled.table["embedding"]), []
+    for first, end in tiled.bounds():
+        middle = end - int(is_centre[first:end].sum())
+        anyone, centres = slice(first, middle), slice(middle, end)
+        too_far = cosines(points[centres], points[anyone]) < least_cosine[centres, None]
+        pool, node = np.nonzero(~too_far & (~pooled[anyone] | (roots[anyone] > roots[centres, None])))
+        visits.append((first + node, roots[middle + pool]))
+    rows, visited = map(np.concatenate, zip(*visits))
+    return rows, {"root": visited}
 
 
 def _count_in_tiles(threshold: float, tiled: Groups):
-    """Members outside the core (left) count their links to all; core members count their links to those."""
+    """Visitors and members outside the core (left) count their links to all members.
+
+    A member counts those to visitors too, and if it is in the core, those to the other members on the left.
+    """
     nodes, copies, is_outer, is_core = (tiled[name] for name in ("node", "copies", "is_left", "is_core"))
     points, counts = matrix(tiled.table["embedding"]), np.zeros(len(nodes), dtype=np.int64)
+    is_visitor = tiled["is_visitor"]
     for first, end in tiled.bounds():
         middle = end - int(is_outer[first:end].sum())
         anyone, outer = slice(first, middle), slice(middle, end)
         linked = (cosines(points[outer], points[anyone]) >= threshold) & (nodes[outer, None] != nodes[anyone])
-        counts[outer], counts[anyone] = linked @ copies[anyone], copies[outer] @ linked * is_core[anyone]
+        counts[outer] = linked @ copies[anyone]
+        counts[anyone] = copies[outer] @ (linked & (is_visitor[outer, None] | is_core[anyone]))
     return np.flatnonzero(counts), {"copies": counts[counts > 0]}

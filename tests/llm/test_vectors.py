@@ -162,3 +162,29 @@ def test_deeper_trees_and_points_nearer_to_the_centre_call_for_more_trees():
     point, origin = np.eye(1, SIZE), np.zeros(SIZE)
     assert [descent._trees_needed(point, origin, depth, 0.9, 0.98) for depth in (0, 9, 17)] == [1, 14, 53]
     assert descent._trees_needed(point, point[0] / 2, 9, 0.9, 0.98) > 53
+
+
+def test_a_crowd_has_all_of_its_links_to_vectors_on_its_edge_and_to_another_crowd(spark):
+    chance = np.random.default_rng(21)
+    centre, angle = np.eye(1, SIZE), np.arccos(0.9)
+    edge = turned(chance, centre.repeat(40, axis=0), angle + 0.025)
+    crowds = [chance.normal(middle, 0.01, (1_200, SIZE)) for middle in (centre, turned(chance, centre, angle + 0.05))]
+    vectors = np.vstack([edge, edge[:10], *crowds, crowds[0][:300]]).astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    settings = DescentSettings(list_size=4, max_list_size=16, leaf_size=8, max_passes=4)
+    result, _ = near_duplicate_vectors(frame(spark, "embeddings", enumerate(vectors.tolist())), settings=settings)
+    _, n_links, components, _ = map(np.array, zip(*tuples(result)))
+    wrong_counts, wrong_groups = n_links != linked.sum(axis=1) - 1, components != plain.least_reachable(linked)
+    assert (wrong_counts.sum(), wrong_groups.sum()) == (0, 0)
+
+
+def test_all_members_of_an_overfull_leaf_meet_though_never_all_at_once(spark):
+    members = spark.range(100).selectExpr("id AS node", "id AS dice", "0 AS tree", "if(id < 95, 0L, 1L) AS leaf")
+    guests, met = defaultdict(list), np.zeros((100, 100), dtype=bool)
+    for meeting, node in tuples(descent._whole_leaves(members, DescentSettings(leaf_size=4)), "meeting", "node"):
+        guests[meeting].append(node)
+    for nodes in guests.values():
+        met[np.ix_(nodes, nodes)] = True
+    assert met[:95, :95].all() and met[95:, 95:].all() and not met[:95, 95:].any()
+    assert max(map(len, guests.values())) < 48
