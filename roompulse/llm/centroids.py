@@ -41,6 +41,18 @@ class CentroidGraph:
             followed[promising], seen = True, np.append(seen, frontier)
         return _within(seen, distances, ratio, min_lists)
 
+    def lists_in_reach(self, query: np.ndarray, radius: float) -> np.ndarray:
+        """Every list that can be home to a vector within ``radius`` of a query.
+
+        A list's vectors lie beyond the plane halfway between its centroid and the one nearest to the query.
+        """
+        if np.isinf(radius):
+            return np.arange(len(self.centroids))
+        squares = ((self.centroids - query) ** 2).sum(axis=1)
+        apart = np.linalg.norm(self.centroids - self.centroids[squares.argmin()], axis=1)
+        rounding = 1e-12 * (query @ query + squares + radius**2)
+        return np.flatnonzero(squares - squares.min() <= 2 * radius * apart + rounding)
+
 
 def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     """Up to ``n_lists`` centroids that are each nearest to about equally many of the sample, and to one at least."""

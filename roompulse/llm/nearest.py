@@ -1,10 +1,13 @@
-"""Approximate nearest neighbours from balanced posting lists (Chen et al., "SPANN", 2021).
+"""Nearest neighbours from balanced posting lists (Chen et al., "SPANN", 2021).
 
 Centroids are fitted on a bounded sample. Spark then files every vector under its nearest centroid, and a vector
 near a boundary under the neighbouring ones too. A query walks the graph of centroids, takes the lists that are
 within a ratio of the nearest one's distance, and is compared exactly with their vectors. Lists and their queries
 meet in tiles of bounded size, so a long list is spread over many tasks.
 
+One ratio suits the average query, not one that lies apart from the rest. An exact check therefore follows: what a
+query has found bounds how far its neighbours can be, and any other list that reaches within that bound is scanned.
+
 Copies are never compared pair by pair. Identical queries are searched once and share the answer, and of identical
 vectors only those are scanned that the rule for ties lets into an answer. Neither changes the result.
 
@@ -41,6 +44,8 @@ TARGET_RECALL = 0.97
 
 _MIN_SAMPLED_PER_LIST = 8
 _TILE_SIDE = 1_024
+# Lists with consecutive numbers lie close together, so the exact check sends a query once to a shelf of them.
+_LISTS_PER_SHELF = 32
 _DIFFERENCES_PER_BLOCK = 4_000_000
 _FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _RATIOS = 1 + 0.005 * 1.1 ** np.arange(80)
@@ -89,11 +94,14 @@ def build_index(
     return VectorIndex(graph, saved_as_table(filed))
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | None = None, exact: bool = True
+) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Ties go to the smaller id. A query never finds its own id, and gets fewer than ``k`` only if the index has no
-    more. Without a ``ratio``, ``tune_ratio`` chooses one.
+    more. Without a ``ratio``, ``tune_ratio`` chooses one. Turning the ``exact`` check off saves work on vectors
+    without clusters, of which it can rule out few; then only the mean recall is looked after.
     """
     queries = saved_as_table(_one_per_id(queries, index.dimensions))
     ratio = ratio or tune_ratio(index, queries, k)[0]
@@ -102,18 +110,15 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | N
     def select_lists(batch: pa.Array) -> pa.Array:
         return pa.array([graph.search(query, ratio, k + 1) for query in matrix(batch)], pa.list_(pa.int32()))
 
-    def per_list(vectors: DataFrame) -> DataFrame:
-        return vectors.select(F.explode_outer("lists").alias("list"), "vec_id", "embedding")
-
     # One more than k is sought, since one of them may be the query itself.
     with Scratch(queries.sparkSession) as scratch:
         lists = F.arrow_udf(select_lists, "array<int>")("embedding")
         probes = scratch.table(_one_per_vector(queries).withColumn("lists", lists))
         candidates = _first_copies(index.vectors, k + 1, scratch)
-        tiled = tiles(per_list(probes), per_list(candidates), "list", "vec_id", _TILE_SIDE)
-        tile = ["list", "left_block", "right_block"]
-        found = map_groups(tiled, tile, ["is_left"], partial(_scan_tiles, k + 1), [], _FOUND_SCHEMA)
-        answers = _nearest_first(found, k + 1).join(probes, F.col("query_id") == F.col("vec_id"))
+        best = _nearest_first(_scanned(probes, candidates, k + 1), k + 1)
+        if exact:
+            best = _completed(graph, best, probes, candidates, k + 1, scratch)
+        answers = best.join(probes, F.col("query_id") == F.col("vec_id"))
         answers = saved_as_table(answers.select("embedding", "nearest"))
     others = F.slice(F.filter("nearest", lambda each: each["vec_id"] != F.col("vec_id")), 1, k)
     return (
@@ -158,6 +163,38 @@ def tune_ratio(
     return ratio, reached
 
 
+def _scanned(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Findings that include each probe's ``k`` nearest among the candidates with which it shares one of ``lists``."""
+
+    def per_list(vectors: DataFrame) -> DataFrame:
+        return vectors.select(F.explode_outer("lists").alias("list"), "vec_id", "embedding")
+
+    tiled = tiles(per_list(probes), per_list(candidates), "list", "vec_id", _TILE_SIDE)
+    tile = ["list", "left_block", "right_block"]
+    return map_groups(tiled, tile, ["is_left"], partial(_scan_tiles, k), [], _FOUND_SCHEMA)
+
+
+def _completed(
+    graph: CentroidGraph, best: DataFrame, probes: DataFrame, candidates: DataFrame, k: int, scratch: Scratch
+) -> DataFrame:
+    """Each probe's true ``k`` nearest: its ``best`` so far, checked against the lists that could hold nearer ones."""
+
+    def shelves_in_reach(vectors: pa.Array, probed: pa.Array, radii: pa.Array) -> pa.Array:
+        rows = zip(matrix(vectors), probed, radii.to_pylist())
+        rest = (np.setdiff1d(graph.lists_in_reach(query, radius), lists.values) for query, lists, radius in rows)
+        return pa.array([np.unique(lists // _LISTS_PER_SHELF) for lists in rest], pa.list_(pa.int32()))
+
+    best = scratch.table(best)
+    bound = F.coalesce(F.get("nearest", k - 1)["score"], F.lit(math.inf))
+    shelves = F.arrow_udf(shelves_in_reach, "array<int>")("embedding", "lists", bound).alias("lists")
+    bounded = probes.join(best, F.col("query_id") == F.col("vec_id"))
+    unsure = scratch.table(bounded.select("vec_id", "embedding", shelves)).where(F.size("lists") > 0)
+    if unsure.isEmpty():
+        return best
+    shelved = candidates.withColumn("lists", F.array((F.col("lists")[0] / _LISTS_PER_SHELF).cast("int")))
+    return _nearest_first(_scanned(unsure, shelved, k).unionByName(best.select("query_id", F.inline("nearest"))), k)
+
+
 def _one_per_id(embeddings: DataFrame, dimensions: int) -> DataFrame:
     usable = embeddings.where(is_usable(dimensions) & F.col("vec_id").isNotNull())
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))

@@ -49,6 +49,17 @@ def test_neighbours_have_exact_scores_and_high_recall(spark, tmp_path):
     assert np.mean(hits[:30]) >= 0.9 and set(hits[30:]) == {1}
 
 
+def test_queries_that_lie_apart_from_the_rest_get_their_true_neighbours(spark, tmp_path):
+    vectors = np.random.default_rng(19).normal(size=(4_000, 64)).astype(np.float32).astype(float)
+    vectors[::100] *= 16
+    expected = set()
+    for query in range(0, len(vectors), 100):
+        others = np.argsort(np.linalg.norm(vectors - vectors[query], axis=1))[1:11]
+        expected |= {(query, other) for other in others.tolist()}
+    found = queries.nearest_vectors(spark, stored(tmp_path, "embeddings", rows_of(vectors)))
+    assert tuples(found, "query_id", "vec_id") == sorted(expected)
+
+
 def test_few_candidates_are_all_returned_and_an_id_counts_once(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0]), (None, [1.0, 0.0])]
     embeddings = frame(spark, "embeddings", rows)
