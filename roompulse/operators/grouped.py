@@ -70,6 +70,29 @@ def map_groups(
     return shuffled.sortWithinPartitions("_hash", *key, *order).drop("_hash").mapInArrow(run, schema)
 
 
+def in_tables(batches: Iterable[pa.RecordBatch], n_rows: int = 200_000) -> Iterator[pa.Table]:
+    """A task's batches gathered into tables of about so many rows, none of them empty."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= n_rows:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def key_numbers(table: pa.Table, key: Sequence[str]) -> np.ndarray:
+    """For each row a number from 0 that it shares with just the rows of the same ``key``. Nulls are equal."""
+    numbers = np.zeros(table.num_rows, dtype=np.int64)
+    for name in key:
+        coded = table[name].combine_chunks().dictionary_encode("encode")
+        combined = pa.array(numbers * len(coded.dictionary) + coded.indices.to_numpy())
+        numbers = combined.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
 def _group_starts(table: pa.Table, key: Sequence[str]) -> np.ndarray:
     differs = np.zeros(table.num_rows - 1, dtype=bool)
     for name in key:

@@ -1,13 +1,38 @@
-"""Joining the command stream to the readings that follow each command."""
+"""Joining the command stream to the readings that follow each command.
 
-from pyspark.sql import DataFrame
+A watermark moves only between micro-batches, so all of a backlog passes through the state. Spark's join of two
+streams stores each row under a key of its own, at many times its size in the log. Here rows are shuffled and kept
+in Spark's keyed state as compressed blocks, one for each *cell*: an hour of a hash bucket of rooms.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roompulse.functions.times import period_number, seconds_between
+from roompulse.functions.times import HOUR, MICROS, round_down
 from roompulse.operators.control import valid_commands
-from roompulse.schemas import EQUIPMENT, ROOM, SLICE_SECONDS
+from roompulse.operators.grouped import in_tables, key_numbers
+from roompulse.schemas import EQUIPMENT, EQUIPMENT_FIELDS, ROOM, ROOM_FIELDS, SLICE_SECONDS
 from roompulse.streaming.windows import ANALYTICS_DELAY, with_lateness
 
+_CELL = ["cell_end", "bucket"]
+_CELL_MICROS = HOUR * MICROS
+_PAIRS_PER_FRAME = 100_000
+_MEASURES = ["temperature", "humidity"]
+_PAIR_SCHEMA = (
+    f"command_seq bigint, reading_seq bigint, {ROOM_FIELDS}, delay_s double, {EQUIPMENT_FIELDS}, "
+    "temperature float, humidity float, temperature_is_nan boolean, humidity_is_nan boolean"
+)
+
 
 def command_feedback(
     hvac_log: DataFrame,
@@ -15,28 +40,114 @@ def command_feedback(
     within_seconds: int = SLICE_SECONDS,
     delay: str = ANALYTICS_DELAY,
     lanes: int = 4,
+    buckets: int = 8,
 ) -> DataFrame:
     """Each command that runs any equipment, paired with its room's readings in the seconds after it.
 
-    The join key holds a short period of time as well as the room, so a row is compared only with its neighbours
-    in time. A room's sensors are also dealt into ``lanes``, each with a copy of its commands, so that even one
-    period of a hall is spread over several tasks. A job must resume with the lanes that it started with.
+    A pair comes out as soon as both its rows have arrived. An hour is forgotten, and takes no more rows, once the
+    slower stream is ``delay`` past its end. Each hour is divided into ``buckets``. A room's sensors are dealt into
+    ``lanes`` of them, each with a copy of its commands, so that even one instant of a hall is spread over several
+    tasks. A job must resume with the lanes and buckets that it started with.
     """
-    period = period_number("ts", within_seconds)
-    active = with_lateness(valid_commands(hvac_log).where(F.greatest(*EQUIPMENT) > 0), delay)
-    in_periods = active.withColumn("period", F.explode(F.array(period, period + 1)))
-    command = in_periods.withColumn("lane", F.explode(F.lit(list(range(lanes))))).alias("command")
-    place = {"period": period, "lane": F.pmod(F.hash("sensor"), F.lit(lanes))}
-    reading = with_lateness(readings, delay).withColumns(place).alias("reading")
-
-    same_key = [F.col(f"command.{name}") == F.col(f"reading.{name}") for name in [*ROOM, *place]]
-    follows = F.expr(f"reading.ts > command.ts AND reading.ts <= command.ts + INTERVAL {within_seconds} SECONDS")
-    return command.join(reading, [*same_key, follows]).select(
-        F.col("command.seq").alias("command_seq"),
-        F.col("reading.seq").alias("reading_seq"),
-        *[f"command.{name}" for name in ROOM],
-        seconds_between("command.ts", "reading.ts").alias("delay_s"),
-        *EQUIPMENT,
-        "temperature",
-        "humidity",
+
+    def bucket(lane: Column) -> Column:
+        return F.pmod(F.hash(*ROOM).cast("bigint") + lane, F.lit(max(buckets, lanes)))
+
+    def cell_end(micros: Column) -> Column:
+        return round_down(micros, _CELL_MICROS) + _CELL_MICROS
+
+    at, reach = F.unix_micros("ts"), within_seconds * MICROS
+    command = (
+        with_lateness(valid_commands(hvac_log).where(F.greatest(*EQUIPMENT) > 0), delay)
+        .withColumn("cell_end", F.explode(F.sequence(cell_end(at), cell_end(at + reach), F.lit(_CELL_MICROS))))
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        .withColumns({"bucket": bucket(F.col("lane")), "at": at, "is_command": F.lit(True)})
     )
+    lane = F.pmod(F.hash("sensor"), F.lit(lanes))
+    reading = with_lateness(readings.select("seq", *ROOM, "sensor", "ts", *_MEASURES), delay).withColumns(
+        {"cell_end": cell_end(at), "bucket": bucket(lane), "at": at, "is_command": F.lit(False)}
+    )
+    shared = [*_CELL, "is_command", "seq", *ROOM, "at"]
+    both = command.select(*shared, *EQUIPMENT).unionByName(
+        reading.select(*shared, *_MEASURES), allowMissingColumns=True
+    )
+    # The end of a cell inherits the watermark.
+    closes = F.timestamp_micros("cell_end").alias("closes", metadata=reading.schema["ts"].metadata)
+    pairs = (
+        both.dropna(subset=[*ROOM, "at"])
+        .mapInArrow(_in_blocks, "cell_end bigint, bucket bigint, block binary")
+        .select("*", closes)
+        .groupBy(*_CELL)
+        .applyInPandasWithState(
+            partial(_advance, reach), _PAIR_SCHEMA, "block binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+    # pandas takes NaN for null, so it travels as a flag.
+    nan = F.expr("float('NaN')")
+    measures = {name: F.when(F.col(f"{name}_is_nan"), nan).otherwise(F.col(name)) for name in _MEASURES}
+    return pairs.withColumns(measures).drop(*[f"{name}_is_nan" for name in _MEASURES])
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows as blocks, each of a single cell."""
+    for rows in in_tables(batches):
+        cells = key_numbers(rows, _CELL)
+        rows, borders = rows.take(np.argsort(cells, kind="stable")), np.append(0, np.cumsum(np.bincount(cells)))
+        blocks = [_packed(rows[first:end].drop_columns(_CELL)) for first, end in pairwise(borders.tolist())]
+        yield from rows.select(_CELL).take(borders[:-1]).append_column("block", pa.array(blocks)).to_batches()
+
+
+def _advance(reach: int, cell: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One micro-batch in one cell."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    stored = [_unpacked(state.get[0])] if state.exists else []
+    rows = pa.concat_tables([*stored, *(_unpacked(block) for frame in frames for block in frame["block"])])
+    yield from _new_pairs(rows.combine_chunks(), sum(map(len, stored)), reach)
+    state.update((_packed(rows),))
+    state.setTimeoutTimestamp(max(int(cell[0]) // 1_000, state.getCurrentWatermarkMs() + 1))
+
+
+def _new_pairs(rows: pa.Table, n_stored: int, reach: int) -> Iterator[pd.DataFrame]:
+    """The pairs of a cell, except those among its first ``n_stored`` rows, which have met before."""
+    times, is_command = rows["at"].to_numpy(), rows["is_command"].to_numpy()
+    # With rooms set further apart than a command reaches, one search serves them all.
+    axis = times - times.min() + key_numbers(rows, ROOM) * (np.ptp(times) + reach + 1)
+    order = np.argsort(axis, kind="stable")
+    commands, readings = order[is_command[order]], order[~is_command[order]]
+    is_stored = readings < n_stored
+    for asking, answering in ((commands, readings[~is_stored]), (commands[commands >= n_stored], readings[is_stored])):
+        first, end = (np.searchsorted(axis[answering], axis[asking] + after, "right") for after in (0, reach))
+        before = np.append(0, np.cumsum(end - first))
+        for start in range(0, before[-1], _PAIRS_PER_FRAME):
+            pair = np.arange(start, min(start + _PAIRS_PER_FRAME, before[-1]))
+            owner = np.searchsorted(before, pair, "right") - 1
+            yield _pairs(rows, asking[owner], answering[first[owner] + pair - before[owner]])
+
+
+def _pairs(rows: pa.Table, commands: np.ndarray, readings: np.ndarray) -> pd.DataFrame:
+    command = rows.select(["seq", "at", *ROOM, *EQUIPMENT]).take(commands)
+    reading = rows.select(["seq", "at", *_MEASURES]).take(readings)
+    columns = {
+        "command_seq": command["seq"],
+        "reading_seq": reading["seq"],
+        **{name: command[name] for name in ROOM},
+        "delay_s": (reading["at"].to_numpy() - command["at"].to_numpy()) / MICROS,
+        **{name: command[name] for name in EQUIPMENT},
+        **{name: reading[name] for name in _MEASURES},
+        **{f"{name}_is_nan": pc.is_nan(reading[name]).fill_null(False) for name in _MEASURES},
+    }
+    return pa.table(columns).to_pandas(use_threads=False)
+
+
+def _packed(rows: pa.Table) -> bytes:
+    sink, ascending = pa.BufferOutputStream(), dict.fromkeys(["seq", "at"], "DELTA_BINARY_PACKED")
+    repetitive = [name for name in rows.column_names if name not in ascending]
+    bare = {"write_statistics": False, "store_schema": False}
+    pq.write_table(rows, sink, compression="zstd", use_dictionary=repetitive, column_encoding=ascending, **bare)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(block: bytes) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)
