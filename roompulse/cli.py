@@ -90,6 +90,11 @@ def _start_service(spark: SparkSession, service: str, args: argparse.Namespace)
     def ranges() -> DataFrame:
         return read_table(spark, args.data_dir, "comfort_ranges")
 
+    if service == "alerts":
+        destination.fit_buckets(read_table(spark, args.data_dir, "readings"))
+    elif service == "controller" and not args.kafka:
+        destination.fit_buckets(read_table(spark, args.data_dir, "broker_feed" if from_feed else "broker_log"))
+
     match service:
         case "averages":
             return windows.start_averages(to_readings(backend_log()), destination)

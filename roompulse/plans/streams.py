@@ -73,6 +73,7 @@ def stream_indoor_outdoor_windows(spark: SparkSession, data_dir: str, output: st
 def stream_hvac_controller(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Act as every room's actuator: slice raw measure messages by arrival and publish a command per slice."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
+    destination.fit_buckets(read_table(spark, data_dir, "broker_log"))
     drain([controller.start_controller(stream_table(spark, data_dir, "broker_log"), ranges, destination)])
     return destination.read(spark, rooms.COMMANDS, controller.MESSAGE_SCHEMA).select(*ROOM, "ts", "topic", *EQUIPMENT)
 
@@ -80,6 +81,7 @@ def stream_hvac_controller(spark: SparkSession, data_dir: str, output: str | Non
 def stream_controller_stragglers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The controller on the central feed as it was delivered: it waits ten seconds, and sets later measures aside."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
+    destination.fit_buckets(read_table(spark, data_dir, "broker_feed"))
     replay_in_batches(
         read_table(spark, data_dir, "broker_feed"),
         F.col("delivery"),
@@ -93,6 +95,7 @@ def stream_controller_stragglers(spark: SparkSession, data_dir: str, output: str
 def stream_fixed_slice_commands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Commands from typed readings on fixed slices of event time, equal to those of a later replay."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
+    destination.fit_buckets(read_table(spark, data_dir, "readings"))
     drain([rooms.start_fixed_slice_commands(stream_table(spark, data_dir, "readings"), ranges, destination)])
     return destination.read(spark, rooms.COMMANDS, rooms.COMMAND_SCHEMA)
 
@@ -100,6 +103,7 @@ def stream_fixed_slice_commands(spark: SparkSession, data_dir: str, output: str
 def stream_comfort_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts when a room gets a degree too cold or too hot, cleared once it is back within its range."""
     destination, ranges = _destination(spark, output), read_table(spark, data_dir, "comfort_ranges")
+    destination.fit_buckets(read_table(spark, data_dir, "readings"))
     drain([rooms.start_comfort_alerts(stream_table(spark, data_dir, "readings"), ranges, destination)])
     return destination.read(spark, rooms.ALERTS, rooms.ALERT_SCHEMA)
 

@@ -1,5 +1,6 @@
 """Writing results, from batch jobs and from streams."""
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from roompulse.sources.partitioned import PartitionedTable, empty_table
 
 _FILE_FORMATS = {"parquet", "orc", "json"}
 
+BACKLOG_ROWS_PER_BUCKET = 250_000
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return it as stored. An existing path is an error."""
@@ -91,6 +94,15 @@ class Destination:
         """Into how many hash buckets the job's keys fall: ``buckets``, or one per core, at its first start."""
         return self.remembered(spark, "buckets", lambda: self.buckets or spark.sparkContext.defaultParallelism)
 
+    def fit_buckets(self, backlog: DataFrame) -> None:
+        """Before a job's first start, give it more than a bucket per core if the waiting rows call for that."""
+        spark = backlog.sparkSession
+
+        def needed() -> int:
+            return max(spark.sparkContext.defaultParallelism, math.ceil(backlog.count() / BACKLOG_ROWS_PER_BUCKET))
+
+        self.remembered(spark, "buckets", lambda: self.buckets or needed())
+
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending a stream to an output."""
         writer = self._shaped(rows).writeStream.format(self.format).options(**self._options(name))

@@ -2,6 +2,10 @@
 
 import math
 
+import pytest
+
+from roompulse.plans import streams
+from roompulse.sources import sinks
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import stream_table
 from roompulse.streaming.feedback import command_feedback
@@ -38,3 +42,13 @@ def test_feedback_pairs_once_across_hours_and_batches_and_keeps_odd_values(spark
     expected = [(1, 1, 5), (1, large, 3), (2, 1, 3), (2, 2, 3.000001), (2, large, 1)]
     assert values(pairs, "command_seq", "reading_seq", "delay_s") == expected
     assert values(pairs.where("isnan(temperature)"), "reading_seq", "humidity") == [(large, None)] * 2
+
+
+@pytest.mark.parametrize("job", [streams.stream_fixed_slice_commands, streams.stream_comfort_alerts])
+def test_buckets_follow_the_first_backlog_and_then_stay(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(sinks, "BACKLOG_ROWS_PER_BUCKET", 10)
+    readings = [{"room": str(room), "ts": at(0), "temperature": 10.0} for room in range(89)]
+    folder = write_tables(tmp_path, {"readings": [*readings, {"ts": at(100)}], "comfort_ranges": []})
+    assert job(spark, folder, folder).count() == 89
+    Destination(folder).fit_buckets(spark.range(1_000))
+    assert Destination(folder).n_buckets(spark) == 9
