@@ -12,6 +12,7 @@ cutoff reaches its end.
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ _TOTALS, _CLOCK, _RECORD = range(3)
 _INSTANT = ["room", "at", *DEFAULT_LIMITS]
 _RAW = {"seq": 0, "msg_key": None, "msg_value": None}
 _STATE_SCHEMA = "cutoff bigint, waiting binary, held binary"
+# A backlog waits in Arrow's compact form, and about this many of its instants are worked on at a time.
+_INSTANTS_PER_STEP = 100_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def decided_slices(
     reduced_schema = ", ".join(f"{name} {kind}" for name, kind in single.drop("newest").dtypes)
 
     def advance(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _advance(rule, delay_seconds * MICROS, pd.concat(frames), state)
+        return _advance(rule, delay_seconds * MICROS, frames, state)
 
     previous = ", ".join(f"previous_{field}" for field in rule.fields.split(", "))
     schema = f"room string, at bigint, n_readings bigint, temperature double, {rule.fields}, {previous}"
@@ -112,9 +115,9 @@ def _reduced(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield from rows_of(_CLOCK, {"bucket": np.arange(n_buckets), "at": np.full(n_buckets, newest)})
 
 
-def _advance(rule: SliceRule, delay: int, rows: pd.DataFrame, state: GroupState) -> Iterator[pd.DataFrame]:
+def _advance(rule: SliceRule, delay: int, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One micro-batch in one bucket."""
-    length = rule.seconds * MICROS
+    rows, length = pd.concat(frames), rule.seconds * MICROS
     cutoff, waiting, held = state.get if state.exists else (-(2**63), None, None)
     is_late = (rows["at"] if rule.anchored else rows["at"] // length * length + length) <= cutoff
     cutoff = max(cutoff, int(rows["at"].max()) - delay)
@@ -123,18 +126,36 @@ def _advance(rule: SliceRule, delay: int, rows: pd.DataFrame, state: GroupState)
     if len(late):
         yield late.reindex(columns=[*results, *_RAW], fill_value=0)
 
-    arrived = rows.loc[~is_late & (rows["kind"] == _TOTALS), [*_INSTANT, *totals.TOTALS]]
-    if waiting or len(arrived):
-        instants = _added_up(_joined(waiting, arrived))
-        ends = _anchored_ends(instants, length) if rule.anchored else instants["at"].to_numpy() + length
-        waiting = _packed(instants[ends > cutoff])
-        slices = _added_up(instants.assign(at=ends)[ends <= cutoff])
-        if len(slices):
-            slices, held = _decided(rule, slices, held)
-            yield slices[results].assign(**_RAW)
+    arrived = [_compact(rows[~is_late & (rows["kind"] == _TOTALS)])]
+    for step, complete_until in _in_time_order(arrived):
+        if waiting or len(step):
+            instants = _added_up(_joined(waiting, step))
+            ends = _anchored_ends(instants, length) if rule.anchored else instants["at"].to_numpy() + length
+            is_over = ends <= min(cutoff, complete_until)
+            waiting = _packed(instants[~is_over])
+            slices = _added_up(instants.assign(at=ends)[is_over])
+            if len(slices):
+                slices, held = _decided(rule, slices, held)
+                yield slices[results].assign(**_RAW)
     state.update((cutoff, waiting, held))
 
 
+def _compact(instants: pd.DataFrame) -> pa.RecordBatch:
+    """Instants sorted by time, with the name of each room stored once."""
+    columns = {name: instants[name].to_numpy() for name in [*_INSTANT, *totals.TOTALS]}
+    batch = pa.record_batch({**columns, "room": pa.array(columns["room"], pa.string()).dictionary_encode()})
+    return batch.take(np.argsort(columns["at"], kind="stable"))
+
+
+def _in_time_order(parts: list[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, int]]:
+    """The instants of sorted parts in one or more steps, each with the time before which none is still to come."""
+    times = [part["at"].to_numpy() for part in parts]
+    borders = np.unique(np.sort(np.concatenate(times))[_INSTANTS_PER_STEP::_INSTANTS_PER_STEP]).tolist()
+    for start, end in pairwise([-(2**63), *borders, 2**63 - 1]):
+        step = pa.Table.from_batches([part[slice(*at.searchsorted([start, end]))] for part, at in zip(parts, times)])
+        yield step.set_column(0, "room", step["room"].cast(pa.string())).to_pandas(use_threads=False), end
+
+
 def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
     """One row per room and time, in that order. If a room's limits changed during a stop, the newer ones hold."""
     how = {**dict.fromkeys(DEFAULT_LIMITS, "last"), **dict.fromkeys(totals.TOTALS, "sum")}

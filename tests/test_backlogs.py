@@ -1,13 +1,19 @@
 """What a job holds at once, in state or in a task, when much input is waiting."""
 
 import math
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from roompulse.functions.times import MICROS
 from roompulse.plans import streams
+from roompulse.schemas import DEFAULT_LIMITS
 from roompulse.sources import sinks
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import stream_table
+from roompulse.streaming import rooms, state
 from roompulse.streaming.feedback import command_feedback
 from roompulse.streaming.supervision import drain
 from tests.rows import at, values, write_tables
@@ -52,3 +58,28 @@ def test_buckets_follow_the_first_backlog_and_then_stay(spark, tmp_path, monkeyp
     assert job(spark, folder, folder).count() == 89
     Destination(folder).fit_buckets(spark.range(1_000))
     assert Destination(folder).n_buckets(spark) == 9
+
+
+def instants(times: np.ndarray, kind: int = state._TOTALS) -> pd.DataFrame:
+    """What reaches a bucket from two rooms, whose readings have a temperature now and then."""
+    measured = (times % 11 == 0).astype(int)
+    sums = {"sum_humidity": 0.0, "n_humidity": 0, "sum_temperature": measured * (times % 37.0)}
+    place = {"kind": kind, "room": np.where(times % 3, "a/b/1", "a/b/2"), "at": times}
+    return pd.DataFrame({**place, **DEFAULT_LIMITS, "n_readings": 1, **sums, "n_temperature": measured, **state._RAW})
+
+
+@pytest.mark.parametrize("anchored", [True, False])
+def test_a_bucket_decides_its_backlog_in_steps_with_the_same_outcome(monkeypatch, anchored):
+    times = np.random.default_rng(3).integers(0, 8_000, 5_000) * MICROS // 4
+
+    def decide():
+        stored, frames = [], map(instants, np.array_split(times, 7))
+        bucket = SimpleNamespace(exists=False, update=stored.extend)
+        steps = list(state._advance(rooms.control_rule(anchored), 10 * MICROS, frames, bucket))
+        return len(steps), pd.concat(steps).sort_values(["room", "at"], ignore_index=True), stored[:2]
+
+    _, at_once, left_open = decide()
+    monkeypatch.setattr(state, "_INSTANTS_PER_STEP", 500)
+    n_steps, in_steps, left_open_by_steps = decide()
+    assert n_steps == 10 and left_open_by_steps == left_open
+    pd.testing.assert_frame_equal(in_steps, at_once)
