@@ -10,7 +10,7 @@ from roompulse.operators.messages import to_readings
 from roompulse.schemas import SENSOR, SENSOR_FIELDS
 from roompulse.sources.partitioned import BucketedTable
 from roompulse.sources.sinks import Destination
-from roompulse.streaming.windows import in_sessions
+from roompulse.streaming.windows import in_sessions, thinned
 
 _LATEST_SCHEMA = (
     f"{SENSOR_FIELDS}, room string, ts timestamp, temperature float, humidity float, origin string, seq bigint"
@@ -49,8 +49,9 @@ def silence_alerts(readings: DataFrame, silence_seconds: int = 30, delay_seconds
     A silence is the end of a session window, so the watermark raises it without the sensor having to return.
     """
     alert_ts = plus_seconds("last.ts", silence_seconds).alias("alert_ts")
+    heard = thinned(readings.select(*SENSOR, "room", "ts", "seq"), SENSOR, silence_seconds)
     return (
-        in_sessions(readings, SENSOR, silence_seconds, delay_seconds)
+        in_sessions(heard, SENSOR, silence_seconds, delay_seconds)
         .agg(F.max(F.struct("ts", "seq", "room")).alias("last"))
         .select(*SENSOR, "last.room", F.col("last.ts").alias("last_ts"), alert_ts)
     )

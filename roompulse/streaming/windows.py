@@ -4,8 +4,11 @@ All of this is Spark's own streaming aggregation, which combines rows before it
 room costs one state row per window like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,7 @@ from roompulse.operators.averages import (
     level_name,
 )
 from roompulse.operators.context import valid_reports
+from roompulse.operators.grouped import in_tables, key_numbers
 from roompulse.schemas import BUILDING, MEASURES, ROOM, ROOM_FIELDS
 from roompulse.session import borrowed_settings
 from roompulse.sources.sinks import Destination
@@ -129,12 +133,39 @@ def in_sessions(rows: DataFrame, key: Sequence[str], gap_seconds: int, delay_sec
     return timely.groupBy(*key, F.session_window("fast_ts", f"{1000 * gap_seconds} seconds"))
 
 
+def thinned(rows: DataFrame, key: Sequence[str], gap_seconds: int, summed: Sequence[str] = ()) -> DataFrame:
+    """Fewer rows that form the same sessions, since Spark sorts all that a task brings to session windows.
+
+    A key's rows in one period as long as the gap share a session, so a task keeps only the first and the last by
+    ``ts``, then by any ``seq``. The last carries the sums of the ``summed`` columns, which must not be null.
+    """
+    return rows.where("ts IS NOT NULL").mapInArrow(partial(_period_ends, key, gap_seconds, summed), rows.schema)
+
+
+def _period_ends(
+    key: Sequence[str], seconds: int, summed: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in in_tables(batches):
+        keys, times = key_numbers(rows, key), rows["ts"].cast(pa.int64()).to_numpy()
+        ties = [rows["seq"].to_numpy()] if "seq" in rows.column_names else []
+        order = np.lexsort((*ties, times, keys))
+        changes = (np.diff(keys[order]) != 0) | (np.diff(times[order] // (seconds * MICROS)) != 0)
+        is_first, is_last = np.append(True, changes), np.append(changes, True)
+        ends = rows.take(order[is_first | is_last])
+        for name in summed:
+            sums = np.zeros_like(ends[name].to_numpy())
+            sums[is_last[is_first | is_last]] = np.add.reduceat(rows[name].to_numpy()[order], np.flatnonzero(is_first))
+            ends = ends.set_column(ends.column_names.index(name), ends.field(name), pa.array(sums))
+        yield from ends.to_batches()
+
+
 def room_sessions(readings: DataFrame, gap_seconds: int = MINUTE, delay_seconds: int = HOUR) -> DataFrame:
     """Each unbroken period of sensing in a room; only a pause longer than the gap breaks one."""
+    single = readings.withColumns(totals.of_one_reading()).select(*ROOM, "ts", *totals.TOTALS)
     return (
-        in_sessions(readings, ROOM, gap_seconds, delay_seconds)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *_summary())
-        .drop("session_window")
+        in_sessions(thinned(single, ROOM, gap_seconds, totals.TOTALS), ROOM, gap_seconds, delay_seconds)
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *totals.added())
+        .select(*ROOM, "first_ts", "last_ts", "n_readings", *totals.means())
     )
 
 

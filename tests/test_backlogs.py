@@ -13,10 +13,10 @@ from roompulse.schemas import DEFAULT_LIMITS
 from roompulse.sources import sinks
 from roompulse.sources.sinks import Destination
 from roompulse.sources.tables import stream_table
-from roompulse.streaming import rooms, state
+from roompulse.streaming import rooms, state, windows
 from roompulse.streaming.feedback import command_feedback
 from roompulse.streaming.supervision import drain
-from tests.rows import at, values, write_tables
+from tests.rows import at, table, values, write_tables
 
 HEATING = {"heating": 1, "cooling": 0, "ventilation": 0}
 
@@ -83,3 +83,11 @@ def test_a_bucket_decides_its_backlog_in_steps_with_the_same_outcome(monkeypatch
     n_steps, in_steps, left_open_by_steps = decide()
     assert n_steps == 10 and left_open_by_steps == left_open
     pd.testing.assert_frame_equal(in_steps, at_once)
+
+
+def test_sessions_are_built_from_two_rows_per_room_and_minute(spark):
+    rows = [{"ts": at(second), "temperature": float(second)} for second in [*range(600), *range(660, 720)]]
+    readings = table(spark, "readings", rows[::-1]).coalesce(1)
+    assert windows.thinned(readings, ["room"], 60).count() == 2 * 11
+    sessions = values(windows.room_sessions(readings), "first_ts", "last_ts", "n_readings", "temperature", "humidity")
+    assert sessions == [(0, 599, 600, 299.5, None), (660, 719, 60, 689.5, None)]
