@@ -116,17 +116,19 @@ def _reduced(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _advance(rule: SliceRule, delay: int, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One micro-batch in one bucket."""
-    rows, length = pd.concat(frames), rule.seconds * MICROS
-    cutoff, waiting, held = state.get if state.exists else (-(2**63), None, None)
-    is_late = (rows["at"] if rule.anchored else rows["at"] // length * length + length) <= cutoff
-    cutoff = max(cutoff, int(rows["at"].max()) - delay)
+    """One micro-batch in one bucket. Raw records are judged as they come and never held."""
+    length = rule.seconds * MICROS
+    last_cutoff, waiting, held = state.get if state.exists else (-(2**63), None, None)
     results = ["room", "at", "n_readings", "temperature", *rule.idle, *(f"previous_{name}" for name in rule.idle)]
-    late = rows[is_late & (rows["kind"] == _RECORD)]
-    if len(late):
-        yield late.reindex(columns=[*results, *_RAW], fill_value=0)
+    cutoff, arrived = last_cutoff, []
+    for rows in frames:
+        is_late = (rows["at"] if rule.anchored else rows["at"] // length * length + length) <= last_cutoff
+        cutoff = max(cutoff, int(rows["at"].max()) - delay)
+        late = rows[is_late & (rows["kind"] == _RECORD)]
+        if len(late):
+            yield late.reindex(columns=[*results, *_RAW], fill_value=0)
+        arrived.append(_compact(rows[~is_late & (rows["kind"] == _TOTALS)]))
 
-    arrived = [_compact(rows[~is_late & (rows["kind"] == _TOTALS)])]
     for step, complete_until in _in_time_order(arrived):
         if waiting or len(step):
             instants = _added_up(_joined(waiting, step))

@@ -91,3 +91,10 @@ def test_sessions_are_built_from_two_rows_per_room_and_minute(spark):
     assert windows.thinned(readings, ["room"], 60).count() == 2 * 11
     sessions = values(windows.room_sessions(readings), "first_ts", "last_ts", "n_readings", "temperature", "humidity")
     assert sessions == [(0, 599, 600, 299.5, None), (660, 719, 60, 689.5, None)]
+
+
+def test_late_records_are_set_aside_before_more_are_read():
+    frames = iter([instants(np.array([second, 100]) * MICROS, state._RECORD) for second in (1, 2, 3)])
+    bucket = SimpleNamespace(exists=True, get=(50 * MICROS, None, None))
+    first = next(state._advance(rooms.control_rule(anchored=True), 10 * MICROS, frames, bucket))
+    assert first["at"].tolist() == [MICROS] and len(list(frames)) == 2
