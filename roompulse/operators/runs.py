@@ -27,12 +27,14 @@ def runs(
 
     A run has ``start_ts``, ``start_seq``, ``last_ts``, ``n_rows`` and ``next_ts``, the time of the row after
     it. ``aggregates`` maps further columns to ``F.sum``, ``F.min`` or ``F.max``. A pause of more than
-    ``max_gap_seconds`` ends a run, ``keep`` selects runs, and ``dense`` cuts crowded hours further.
+    ``max_gap_seconds`` ends a run, and ``keep`` selects runs. ``dense`` counts the rows, to cut crowded hours
+    further and to give each task a bounded share.
     """
     rule = _Rule(key, same, aggregates or {}, max_gap_seconds)
     keep = F.lit(True) if keep is None else keep
     timeline = Timeline(key).fitted_to(rows) if dense else Timeline(key)
-    runs_of_one = gather_spans(timeline.place(rows), key).withColumns(
+    n_rows = rows.count() if dense else 0
+    runs_of_one = gather_spans(timeline.place(rows), key, n_rows).withColumns(
         {
             "start_ts": F.col("ts"),
             "start_seq": F.col(TIE),
@@ -43,7 +45,7 @@ def runs(
     )
     at_border = F.col("_is_first") | F.col("next_ts").isNull()
     in_spans = rule.join_neighbours(runs_of_one).where(at_border | keep)
-    borders_together = gather_spans(in_spans.withColumn(SPAN, F.when(~at_border, F.col(SPAN))), key)
+    borders_together = gather_spans(in_spans.withColumn(SPAN, F.when(~at_border, F.col(SPAN))), key, n_rows)
     return rule.join_neighbours(borders_together).where(keep).drop(SPAN, "_is_first")
 
 

@@ -5,6 +5,7 @@ fleet's readings. A span is normally one hour of one key. Its id, ``SPAN``, asce
 it is the span's first microsecond, plus a small number where a single instant has been divided.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -28,6 +29,9 @@ BEFORE, ROW, AFTER = -1, 0, 1
 SPAN_ROWS_SETTING = "spark.roompulse.spanRows"
 SPAN_ROWS = 250_000
 
+# Spark sizes tasks by compressed bytes, but a repetitive log takes many times that once it is sorted and grouped.
+ROWS_PER_TASK = 250_000
+
 # Cut spans are a multiple of this many microseconds long, which leaves ids free for parts of an instant.
 _GRAIN = 10_000
 # A crowded instant is divided into this many segments of equal size, and each of those into equal ranges.
@@ -151,9 +155,14 @@ def with_overlap(
     return rows.withColumn(SPAN, F.explode(spans)).withColumn("is_own", F.col(SPAN) == round_down(at, width))
 
 
-def gather_spans(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Bring each key's rows of one span together, for any number of ``within_span`` windows."""
-    return with_sort_hash(rows.repartition(*key, SPAN), key)
+def gather_spans(rows: DataFrame, key: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Bring each key's rows of one span together, for any number of ``within_span`` windows.
+
+    Given ``n_rows``, a table that overfills a task per core gets a task for every ``ROWS_PER_TASK``.
+    """
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    is_large = n_tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return with_sort_hash(rows.repartition(n_tasks, *key, SPAN) if is_large else rows.repartition(*key, SPAN), key)
 
 
 def with_sort_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from roompulse.functions.times import MICROS
+from roompulse.operators import equipment, spans
 from roompulse.plans import streams
 from roompulse.schemas import DEFAULT_LIMITS
 from roompulse.sources import sinks
@@ -98,3 +99,11 @@ def test_late_records_are_set_aside_before_more_are_read():
     bucket = SimpleNamespace(exists=True, get=(50 * MICROS, None, None))
     first = next(state._advance(rooms.control_rule(anchored=True), 10 * MICROS, frames, bucket))
     assert first["at"].tolist() == [MICROS] and len(list(frames)) == 2
+
+
+def test_a_longer_command_log_is_reduced_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spans, "ROWS_PER_TASK", 10)
+    log = [{**HEATING, "ts": at(1_000 * i), "heating": i // 6} for i in range(120)]
+    changes = equipment.setting_changes(table(spark, "hvac_log", log))
+    assert changes.rdd.getNumPartitions() == 12
+    assert values(changes, "seq", "n_commands") == [(seq, 6) for seq in range(0, 120, 6)]
