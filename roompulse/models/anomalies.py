@@ -35,8 +35,10 @@ _HALF_TRUST_READINGS = 20
 
 def sensor_symptoms(readings: DataFrame, reports: DataFrame, commands: DataFrame) -> DataFrame:
     """Each sensor's errors against fleet-wide models of the next reading, its shares of bad ones, and its bias."""
-    previous = Track(SENSOR, {"previous": Fold("last", F.struct("ts", *MEASURES))}, inclusive=False)
-    wait = seconds_between("previous.ts", "ts")
+    # A missing measure travels as NaN. Carrying a struct instead would make the summary sort all readings.
+    carried = {f"last_{name}": Fold("last", F.coalesce(name, F.expr("float('NaN')"))) for name in MEASURES}
+    previous = Track(SENSOR, {"last_ts": Fold("max", F.col("ts")), **carried}, inclusive=False)
+    wait = seconds_between("last_ts", "ts")
     follows = (wait > 0) & (wait <= 2 * REPORT_SECONDS)
     influences = [name for outdoor, equipment in _INFLUENCES.values() for name in (outdoor, *equipment)]
     steps = saved_as_table(
@@ -44,12 +46,12 @@ def sensor_symptoms(readings: DataFrame, reports: DataFrame, commands: DataFrame
             *SENSOR,
             *MEASURES,
             *influences,
-            *[F.when(follows, F.col("previous")[name].cast("double")).alias(f"last_{name}") for name in MEASURES],
+            *[F.when(follows & ~F.isnan(name), F.col(name)).alias(name) for name in carried],
         )
     )
     errors = {}
     for measure, (outdoor, equipment) in _INFLUENCES.items():
-        last = F.col(f"last_{measure}")
+        last = F.col(f"last_{measure}").cast("double")
         change = F.col(measure) - last
         features = {name: clamp(F.col(name), 20) for name in equipment}
         features["outdoor_gap"] = clamp(F.col(outdoor) - last, 40.0)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from roompulse.functions.times import MICROS
+from roompulse.models import anomalies
 from roompulse.operators import equipment, spans
 from roompulse.plans import streams
 from roompulse.schemas import DEFAULT_LIMITS
@@ -17,6 +18,7 @@ from roompulse.sources.tables import stream_table
 from roompulse.streaming import rooms, state, windows
 from roompulse.streaming.feedback import command_feedback
 from roompulse.streaming.supervision import drain
+from tests.plans import recorded_plans
 from tests.rows import at, table, values, write_tables
 
 HEATING = {"heating": 1, "cooling": 0, "ventilation": 0}
@@ -107,3 +109,13 @@ def test_a_longer_command_log_is_reduced_by_more_tasks(spark, monkeypatch):
     changes = equipment.setting_changes(table(spark, "hvac_log", log))
     assert changes.rdd.getNumPartitions() == 12
     assert values(changes, "seq", "n_commands") == [(seq, 6) for seq in range(0, 120, 6)]
+
+
+def test_symptoms_need_no_sorting_aggregate_and_skip_missing_or_stale_predecessors(spark):
+    series = [(3_590, 20.0), (3_595, None), (3_600, 20.0), (3_605, 20.0), (3_610, 21.0), (3_700, 21.0)]
+    readings = table(spark, "readings", [{"ts": at(second), "temperature": value} for second, value in series])
+    reports, commands = (table(spark, name, []) for name in ("weather_reports", "hvac_log"))
+    with recorded_plans() as take_plans:
+        symptoms = anomalies.sensor_symptoms(readings, reports, commands)
+        assert values(symptoms, "n_readings", "frozen_share") == [(6, 0.5)]
+        assert "SortAggregate" not in "\n".join(take_plans())
