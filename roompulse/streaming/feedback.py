@@ -47,11 +47,12 @@ def command_feedback(
     A pair comes out as soon as both its rows have arrived. An hour is forgotten, and takes no more rows, once the
     slower stream is ``delay`` past its end. Each hour is divided into ``buckets``. A room's sensors are dealt into
     ``lanes`` of them, each with a copy of its commands, so that even one instant of a hall is spread over several
-    tasks. A job must resume with the lanes and buckets that it started with.
+    cells. Spark hashes those to tasks, so some may share one. A job must resume with the lanes and buckets that it
+    started with.
     """
 
     def bucket(lane: Column) -> Column:
-        return F.pmod(F.hash(*ROOM).cast("bigint") + lane, F.lit(max(buckets, lanes)))
+        return F.pmod(F.hash(*ROOM).cast("bigint") + lane, F.lit(max(buckets, lanes))).cast("int")
 
     def cell_end(micros: Column) -> Column:
         return round_down(micros, _CELL_MICROS) + _CELL_MICROS
@@ -75,7 +76,7 @@ def command_feedback(
     closes = F.timestamp_micros("cell_end").alias("closes", metadata=reading.schema["ts"].metadata)
     pairs = (
         both.dropna(subset=[*ROOM, "at"])
-        .mapInArrow(_in_blocks, "cell_end bigint, bucket bigint, block binary")
+        .mapInArrow(_in_blocks, "cell_end bigint, bucket int, block binary")
         .select("*", closes)
         .groupBy(*_CELL)
         .applyInPandasWithState(
