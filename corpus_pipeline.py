@@ -13,6 +13,7 @@ from roompulse.sources.folders import saved_as_table
 from roompulse.sources.tables import table_path
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_PASSAGE_WORDS = 51
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and the rest of any character that is cut in two.
+    """Cut out every passage that occurs twice and has over 50 words, or 400 bytes or more.
 
-    ``n_chars`` follows the new text. A document of which the cuts leave nothing is dropped; one without cuts
-    stays exactly as it is.
+    The rest of any character that is cut in two goes with it, and ``n_chars`` follows the new text. A document of
+    which the cuts leave nothing is dropped; one without cuts stays exactly as it is.
     """
     removed, kept = spare_name("removed"), spare_name("kept")
-    cut = repeats.remove_repeats(queries.on_all_cores(docs), whole_characters=True, names=(removed, kept))
+    cut = repeats.remove_repeats(
+        queries.on_all_cores(docs), whole_characters=True, names=(removed, kept), min_words=MIN_PASSAGE_WORDS
+    )
     was_cut, rest = F.size(removed) > 0, F.col(kept).cast("string")
     first_cut = F.get(removed, 0)
     return (

@@ -9,12 +9,14 @@ such that all occurrences of a string lie in stretches with the same seed, and S
 4. A seed with too many different stretches, as at the edge of a common passage, is not given to one task. Its
    stretches are searched as a corpus of their own, with longer seeds; at last the seed is the whole window.
 
+Repeats that are long in words, however few their bytes, take a second such search, with windows of whole words.
+
 Texts are UTF-8 bytes, null is empty, and no match crosses from one row to another. Every row is a document,
 whatever its id, so repeated rows repeat each other. Stretches are told apart by 128-bit hashes. The smaller side
 of each join is a written table, which lets Spark split the partition of a very common seed or stretch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from roompulse.llm.arrays import slices
 from roompulse.llm.frames import columns_of, spare_name
-from roompulse.llm.suffixes import Stretch, StretchCutter, maximal_repeats
+from roompulse.llm.suffixes import Stretch, StretchCutter, maximal_repeats, maximal_word_repeats
 from roompulse.operators.grouped import Groups, map_groups
 from roompulse.operators.skew import crowded_groups
 from roompulse.sources.folders import Scratch, saved_as_table
@@ -65,6 +67,7 @@ def remove_repeats(
     whole_characters: bool = False,
     names: tuple[str, str] = ("removed", "kept"),
     stretches_per_seed: int = STRETCHES_PER_SEED,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of ``text`` that is covered by ``min_length`` bytes which also start anywhere else.
 
@@ -72,10 +75,18 @@ def remove_repeats(
     ``removed``, the ``start`` and ``end`` of each longest removed run in order, and ``kept``, the remaining bytes;
     ``names`` renames the two, and they replace columns of those names. A cut can fall inside a character. With
     ``whole_characters`` the rest of that character is left out of ``kept`` too, which is then valid UTF-8.
+
+    With ``min_words``, a shorter passage goes too if it has so many words and stands anywhere else as whole words,
+    with the same white space between them. Words are what lies between ASCII white space.
     """
+    if min_words is not None and min_words < 2:
+        raise ValueError("A passage must be at least two words long.")
     key, spans = spare_name("text_id"), spare_name("spans")
     with Scratch(documents.sparkSession) as scratch:
-        runs = _merged(_places(documents, min_length, stretches_per_seed, False, scratch), "text_id")
+        places = _places(documents, min_length, stretches_per_seed, False, scratch)
+        if min_words is not None:
+            places = places.unionByName(_word_places(documents, min_words, stretches_per_seed, scratch))
+        runs = _merged(places, "text_id")
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
         removed = saved_as_table(runs.groupBy("text_id").agg(in_order.alias(spans)).withColumnRenamed("text_id", key))
 
@@ -108,10 +119,23 @@ def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scr
     """Where repeats lie: ``text_id``, ``start`` and ``length``; if ``nested``, every place and with its group."""
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long.")
+    cut_text = StretchCutter.cut if nested else StretchCutter.cut_thinly
+    return _search(documents, min_length, cut_text, partial(maximal_repeats, nested=nested), limit, nested, scratch)
+
+
+def _word_places(documents: DataFrame, min_words: int, limit: int, scratch: Scratch) -> DataFrame:
+    """Where repeats of so many whole words lie: ``text_id``, and ``start`` and ``length`` in bytes."""
+    return _search(documents, min_words - 1, StretchCutter.cut_at_words, maximal_word_repeats, limit, False, scratch)
+
+
+def _search(
+    documents: DataFrame, window: int, cut_text: Callable, find: Callable, limit: int, nested: bool, scratch: Scratch
+) -> DataFrame:
+    """Cut every text into stretches with ``cut_text``, and ``find`` the repeats among those of each seed."""
     columns = ["text_id", "start", "length"] + ["group_id", "n_occurrences"] * nested
 
     def search(texts: DataFrame, reach: int) -> DataFrame:
-        cut = scratch.table(texts.mapInArrow(partial(_cut_stretches, min_length, reach, nested), _STRETCH_SCHEMA))
+        cut = scratch.table(texts.mapInArrow(partial(_cut_stretches, window, reach, cut_text), _STRETCH_SCHEMA))
         repeated = scratch.table(cut.groupBy("seed").agg(F.sum("weight").alias("n")).where("n > 1").select("seed"))
         suspects = scratch.table(cut.join(repeated, "seed"))
         distinct = scratch.table(_distinct_stretches(suspects, texts))
@@ -119,7 +143,7 @@ def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scr
         sizes = distinct.groupBy("seed").agg(F.count("*").alias("n"))
         crowded = crowded_groups(sizes, limit) if reach > 1 else None
         plain = distinct if crowded is None else distinct.join(crowded, "seed", "left_anti")
-        found = map_groups(plain, ["seed"], [], partial(_scan, min_length, nested), ["text_id"], _PLACE_SCHEMA)
+        found = map_groups(plain, ["seed"], [], partial(_scan, window, find), ["text_id"], _PLACE_SCHEMA)
         if crowded is not None:
             deeper = search(distinct.join(crowded, "seed", "left_semi"), max(reach // 16, 1))
             found = found.select(columns).unionByName(deeper if nested else _one_span_per_stretch(deeper))
@@ -128,9 +152,9 @@ def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scr
         placed = suspects.select("text_id", "start", "stretch_id").join(inside, "stretch_id")
         return placed.withColumn("start", F.col("start") + F.col("offset")).select(columns)
 
-    long_enough = documents.where(F.octet_length("text") >= min_length)
+    long_enough = documents.where(F.octet_length("text") >= window)
     corpus = long_enough.select(_text_id().alias("text_id"), _bytes().alias("data"), F.expr("1L AS weight"))
-    return search(corpus, max(min_length * 16 // 25, 1))
+    return search(corpus, max(window * 16 // 25, 1))
 
 
 def _one_span_per_stretch(places: DataFrame) -> DataFrame:
@@ -165,14 +189,14 @@ def _merged(spans: DataFrame, key: str, first: Column | None = None) -> DataFram
 
 
 def _cut_stretches(
-    window: int, reach: int, nested: bool, batches: Iterator[pa.RecordBatch]
+    window: int, reach: int, cut_text: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     cutter = StretchCutter(window, reach)
     for batch in batches:
         for rows in slices(batch["data"]):
             cuts, digests = [], []
             for text in batch["data"][rows].to_pylist():
-                starts, ends, anchors, seeds = cutter.cut(text) if nested else cutter.cut_thinly(text)
+                starts, ends, anchors, seeds = cut_text(cutter, text)
                 cuts.append((np.full(len(starts), len(cuts)), starts, ends - starts, anchors - starts, seeds))
                 digests += [xxh3_128_digest(text[start:end]) for start, end in zip(starts.data, ends.data)]
             row, *spans, seeds = map(np.concatenate, zip(*cuts))
@@ -192,11 +216,11 @@ def _slice_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield wanted.drop_columns(["start", "length"]).append_column("data", data)
 
 
-def _scan(min_length: int, nested: bool, seeds: Groups):
+def _scan(window: int, find: Callable, seeds: Groups):
     stretches = list(map(Stretch, seeds["data"], seeds["anchor"].tolist(), seeds["weight"].tolist()))
     rows, places = [], {"group_id": [], "n_occurrences": [], "start": [], "length": []}
     for first, end in seeds.bounds():
-        for repeat in maximal_repeats(stretches[first:end], min_length, nested):
+        for repeat in find(stretches[first:end], window):
             rows += [first + stretch for stretch, _ in repeat.places]
             places["start"] += [start for _, start in repeat.places]
             places["group_id"] += [xxh3_128_digest(repeat.data)] * len(repeat.places)

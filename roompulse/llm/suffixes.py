@@ -4,6 +4,9 @@ A *window* is a string of the least length that counts as a repeat. Its *seed* i
 long substrings that has the least hash (a minimizer; Roberts et al., 2004). A *stretch* is a longest run of
 consecutive windows with the same seed in the same place. Equal windows have equal seeds, so a string inside one
 stretch has all its other occurrences inside stretches with that seed: they can be searched apart from the rest.
+
+Passages of whole words are found the same way. In place of its bytes a text then has its *pairs*: each two
+neighbouring words with the white space between them. Two passages of n words are equal if their n - 1 pairs are.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,18 +14,22 @@ from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
+
+Symbols = bytes | list[bytes]
 
 _WINDOWS_PER_BLOCK = 1 << 15
 # An odd multiplier for the rolling hash: 2**64 over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 # What stands before a suffix, or before all suffixes of an interval, when it is not one and the same byte.
 _DIVERSE = -1
+_IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 
 class Stretch(NamedTuple):
-    """A distinct stretch: its bytes, where its seed starts, and how often the corpus has it."""
+    """A distinct stretch: its bytes or pairs, where its seed starts, and how often the corpus has it."""
 
-    data: bytes
+    data: Symbols
     anchor: int
     weight: int
 
@@ -30,13 +37,13 @@ class Stretch(NamedTuple):
 class Repeat(NamedTuple):
     """A repeated string, how often the corpus has it, and some or all of its places as ``(stretch, start)``."""
 
-    data: bytes
+    data: Symbols
     n_occurrences: int
     places: list[tuple[int, int]]
 
 
 class StretchCutter:
-    """Cuts texts into stretches, each with at most ``reach`` windows of ``window`` bytes."""
+    """Cuts texts into stretches, each with at most ``reach`` windows of ``window`` bytes or pairs."""
 
     def __init__(self, window: int, reach: int):
         self._window, self._reach, self._seed_length = window, reach, window - reach + 1
@@ -46,16 +53,16 @@ class StretchCutter:
         self._positions = np.arange(size, dtype=np.uint64)
         self._position_bits = np.uint64((1 << size.bit_length()) - 1)
 
-    def cut(self, text: bytes) -> tuple[np.ndarray, ...]:
+    def cut(self, text: Symbols) -> tuple[np.ndarray, ...]:
         """For a text of a window or more: each stretch's start and end, and its seed's start and hash."""
-        data, n_windows = np.frombuffer(text, dtype=np.uint8), len(text) - self._window + 1
+        data, n_windows = _numbers(text), len(text) - self._window + 1
         blocks = [self._cut_block(data, first) for first in range(0, n_windows, _WINDOWS_PER_BLOCK)]
         starts, anchors, seeds = map(np.concatenate, zip(*blocks))
         begins = _changes(anchors)
         ends = np.concatenate([starts[begins[1:]], [n_windows]]) + self._window - 1
         return starts[begins], ends, anchors[begins], seeds[begins].view(np.int64)
 
-    def cut_thinly(self, text: bytes) -> tuple[np.ndarray, ...]:
+    def cut_thinly(self, text: Symbols) -> tuple[np.ndarray, ...]:
         """Like ``cut``, but of a run of identical stretches only its two ends and enough to cover it between them.
 
         A text with a short period has such a stretch for every period, all repeating each other.
@@ -71,6 +78,14 @@ class StretchCutter:
         spare = 1 + np.flatnonzero(equals_next[:-1] & equals_next[1:] & is_close)
         return tuple(np.delete(values, spare) for values in stretches)
 
+    def cut_at_words(self, text: bytes) -> tuple[np.ndarray, ...]:
+        """Like ``cut_thinly``, but for any text and with windows of pairs. Positions are still in bytes."""
+        pairs = _word_pairs(text)
+        if len(pairs.data) < self._window:
+            return (np.empty(0, dtype=np.int64),) * 4
+        starts, ends, anchors, seeds = self.cut_thinly(pairs.data)
+        return pairs.starts[starts], pairs.ends[ends - 1], pairs.starts[anchors], seeds
+
     def _cut_block(self, data: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         block = data[first : first + _WINDOWS_PER_BLOCK + self._window - 1]
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
@@ -105,8 +120,41 @@ def maximal_repeats(stretches: Sequence[Stretch], min_length: int, nested: bool)
             yield Repeat(suffixes[first].data[:length], weights[end] - weights[first], list(places))
 
 
+def maximal_word_repeats(stretches: Sequence[Stretch], min_pairs: int) -> Iterator[Repeat]:
+    """The outermost ``maximal_repeats`` of whole words, among stretches from ``cut_at_words``. Places are in bytes."""
+    pairs = [_word_pairs(stretch.data) for stretch in stretches]
+    paired = [
+        Stretch(own.data, int(own.starts.searchsorted(stretch.anchor)), stretch.weight)
+        for own, stretch in zip(pairs, stretches)
+    ]
+    for data, n_occurrences, places in maximal_repeats(paired, min_pairs, False):
+        one, first = places[0]
+        passage = stretches[one].data[pairs[one].starts[first] : pairs[one].ends[first + len(data) - 1]]
+        yield Repeat(passage, n_occurrences, [(index, int(pairs[index].starts[start])) for index, start in places])
+
+
+class _Pairs(NamedTuple):
+    data: list[bytes]
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _word_pairs(text: bytes) -> _Pairs:
+    """A text's pairs, and the bytes at which they start and end. Words are what lies between ASCII white space."""
+    borders = _changes(_IS_SPACE[_numbers(b" " + text + b" ")])[1:] - 1
+    starts, ends = borders[:-2:2], borders[3::2]
+    return _Pairs([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], starts, ends)
+
+
+def _numbers(text: Symbols) -> np.ndarray:
+    """The value of each byte, or the hash of each pair."""
+    if isinstance(text, bytes):
+        return np.frombuffer(text, dtype=np.uint8)
+    return np.fromiter(map(xxh3_64_intdigest, text), dtype=np.uint64, count=len(text))
+
+
 class _Suffix(NamedTuple):
-    data: bytes
+    data: Symbols
     stretch: int
     start: int
     weight: int
@@ -163,8 +211,10 @@ def _outermost(suffixes: list[_Suffix], intervals: list[tuple[int, int, int]]) -
     return listed
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
-    """For ``a <= b``, how many leading bytes they share."""
+def _common_prefix(a: Symbols, b: Symbols) -> int:
+    """For ``a <= b``, how many leading bytes or pairs they share."""
+    if isinstance(a, list):
+        return next((index for index, (one, other) in enumerate(zip(a, b)) if one != other), len(a))
     if b.startswith(a):
         return len(a)
     size = min(len(a), len(b))

@@ -40,5 +40,18 @@ def repeated_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]
     return runs
 
 
+def repeated_word_runs(texts: list[bytes], length: int, n_words: int) -> list[list[tuple[int, int]]]:
+    """Like ``repeated_runs``, but so many whole words with the white space between them are a window too."""
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", text)) for text in texts]
+    windows = [[(first.start(), last.end()) for first, last in zip(own, own[n_words - 1 :])] for own in words]
+    counts, runs = Counter(text[start:end] for text, own in zip(texts, windows) for start, end in own), []
+    for text, own, of_bytes in zip(texts, windows, repeated_runs(texts, length)):
+        covered = bytearray(len(text))
+        for start, end in of_bytes + [(start, end) for start, end in own if counts[text[start:end]] > 1]:
+            covered[start:end] = b"\1" * (end - start)
+        runs.append([match.span() for match in re.finditer(b"\1+", covered)])
+    return runs
+
+
 def parts_between(text: bytes, runs: list[tuple[int, int]]) -> list[bytes]:
     return [text[start:end] for (_, start), (end, _) in zip([(0, 0), *runs], [*runs, (len(text), 0)])]

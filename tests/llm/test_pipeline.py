@@ -34,6 +34,19 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert tuples(packed) == [(doc_id, len(library.encode(text).ids) + 1) for doc_id, text in left.items()]
 
 
+def test_a_repeated_passage_is_cut_if_it_has_over_50_words_or_400_bytes(spark):
+    chance = random.Random(17)
+    just_enough, too_few = (prose(chance, size, "abcdefgh") for size in (51, 50))
+    unspaced = "".join(chance.choices("abcdefgh", k=400))
+    assert len(just_enough) < 390
+    texts = [f"één {just_enough} two", f"{just_enough}\nthree", just_enough]
+    texts += [f"four {too_few} five", f"six {too_few}", f"7{unspaced}8", f"9{unspaced}"]
+    documents = frame(spark, "documents", [(doc_id, text, "xx", None, len(text)) for doc_id, text in enumerate(texts)])
+    left = {0: "één  two", 1: "\nthree", 3: texts[3], 4: texts[4], 5: "78", 6: "9"}
+    result = corpus_pipeline.cut_repeated_passages(spark, documents, "")
+    assert tuples(result, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in left.items()]
+
+
 def test_without_labels_only_documents_without_letters_are_dropped(spark):
     documents = frame(spark, "documents", [(1, "words"), (2, "42"), (3, None)])
     assert tuples(corpus_pipeline.keep_identified_languages(spark, documents, ""), "doc_id") == [(1,)]

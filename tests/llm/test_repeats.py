@@ -74,6 +74,25 @@ def test_crowded_seeds_are_searched_again_without_losing_a_repeat(spark):
     ]
 
 
+def test_removal_by_words_and_bytes_equals_brute_force_even_for_crowded_seeds(spark):
+    chance = random.Random(12)
+    common, passage, inner, copied = (prose(chance, size) for size in (10, 12, 12, 12))
+    edges = [" ".join(chance.choices(["x", "y", "xy", "é"], k=3)) for _ in range(80)]
+    texts = [f"{before} {common} {after}" for before, after in zip(edges[::2], edges[1::2])]
+    texts += [None, "", " " * 50, "z" * 50, "y" * 121, f"{inner}\t{inner}", "a b " * 25, "c " * 12, "d " * 13]
+    texts += [passage, f"\r\n{passage}\x0b", f"un{passage}", f"{passage}s", passage.replace(" ", "\n", 1)]
+    texts += [f"{prose(chance, 32_760)} {passage} {prose(chance, 40)}"]
+    texts += ["".join(chance.choices(["p ", "q ", "p\n", "q"], [9, 9, 1, 1], k=60)) for _ in range(20)]
+    rows = [*enumerate(texts), *[(None, copied)] * 2]
+    encoded = [(text or "").encode() for _, text in rows]
+    expected = plain.repeated_word_runs(encoded, 120, 12)
+    assert sum(map(bool, plain.repeated_runs(encoded, 120))) == 1 and sum(map(bool, expected)) > 40
+    cut = repeats.remove_repeats(frame(spark, "documents", rows), min_length=120, stretches_per_seed=4, min_words=12)
+    assert [
+        ([tuple(span.values()) for span in spans], kept) for _, spans, kept in tuples(cut, "doc_id", "removed", "kept")
+    ] == [(runs, b"".join(plain.parts_between(data, runs))) for data, runs in zip(encoded, expected)]
+
+
 def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     chance = random.Random(11)
     long, short = prose(chance, 900, "abcdefgh")[:3_000], prose(chance, 200, "abcdefgh")[:450]
