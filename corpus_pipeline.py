@@ -13,7 +13,6 @@ from roompulse.sources.folders import saved_as_table
 from roompulse.sources.tables import table_path
 
 MIN_LANGUAGE_SCORE = 0.5
-MIN_PASSAGE_WORDS = 51
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     removed, kept = spare_name("removed"), spare_name("kept")
     cut = repeats.remove_repeats(
-        queries.on_all_cores(docs), whole_characters=True, names=(removed, kept), min_words=MIN_PASSAGE_WORDS
+        queries.on_all_cores(docs), whole_characters=True, names=(removed, kept), min_words=repeats.MIN_PASSAGE_WORDS
     )
     was_cut, rest = F.size(removed) > 0, F.col(kept).cast("string")
     first_cut = F.get(removed, 0)

@@ -4,7 +4,7 @@ Where an operator's output is as large as the corpus, the job reports digests of
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roompulse.llm import chat, language, nearest, packing, repeats, sharding, simhash, urls
@@ -90,15 +90,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeats of 400 bytes or more takes from each document, and a digest of what is left."""
+    """What removing all repeats of 400 bytes or more takes from each document, and a digest of what is left.
+
+    A repeated passage of over 50 words can be shorter than that, and then stays. ``n_passage_bytes`` and
+    ``n_passages`` count the bytes and the longest runs that all repeats of over 50 words cover, removed or not.
+    """
+
+    def bytes_in(spans: str) -> Column:
+        return F.aggregate(spans, F.expr("0L"), lambda total, span: total + span["end"] - span["start"])
+
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    n_removed = F.aggregate("removed", F.expr("0L"), lambda total, span: total + span["end"] - span["start"])
-    return repeats.remove_repeats(documents).select(
+    return repeats.remove_repeats(documents, min_words=repeats.MIN_PASSAGE_WORDS, listed_as="passages").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        bytes_in("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("bigint").alias("n_passages"),
     )
 
 

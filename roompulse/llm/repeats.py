@@ -33,6 +33,7 @@ from roompulse.operators.skew import crowded_groups
 from roompulse.sources.folders import Scratch, saved_as_table
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 STRETCHES_PER_SEED = 256
 
 _STRETCH_SCHEMA = "text_id binary, weight bigint, start int, length int, anchor int, seed bigint, stretch_id binary"
@@ -68,6 +69,7 @@ def remove_repeats(
     names: tuple[str, str] = ("removed", "kept"),
     stretches_per_seed: int = STRETCHES_PER_SEED,
     min_words: int | None = None,
+    listed_as: str | None = None,
 ) -> DataFrame:
     """Remove each byte of ``text`` that is covered by ``min_length`` bytes which also start anywhere else.
 
@@ -77,18 +79,23 @@ def remove_repeats(
     ``whole_characters`` the rest of that character is left out of ``kept`` too, which is then valid UTF-8.
 
     With ``min_words``, a shorter passage goes too if it has so many words and stands anywhere else as whole words,
-    with the same white space between them. Words are what lies between ASCII white space.
+    with the same white space between them. Words are what lies between ASCII white space. With ``listed_as`` too,
+    ``min_length`` alone decides what goes, and a further column of that name lists the longest runs that repeats of
+    ``min_words`` words cover, in the form of ``removed``, whether they go or stay.
     """
     if min_words is not None and min_words < 2:
         raise ValueError("A passage must be at least two words long.")
-    key, spans = spare_name("text_id"), spare_name("spans")
+    if listed_as is not None and min_words is None:
+        raise ValueError("Passages can be listed only with min_words.")
+    key, spans, listed = spare_name("text_id"), spare_name("spans"), spare_name("listed")
     with Scratch(documents.sparkSession) as scratch:
         places = _places(documents, min_length, stretches_per_seed, False, scratch)
-        if min_words is not None:
-            places = places.unionByName(_word_places(documents, min_words, stretches_per_seed, scratch))
-        runs = _merged(places, "text_id")
-        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-        removed = saved_as_table(runs.groupBy("text_id").agg(in_order.alias(spans)).withColumnRenamed("text_id", key))
+        passages = None if min_words is None else _word_places(documents, min_words, stretches_per_seed, scratch)
+        if listed_as is None:
+            runs = _runs_per_text(places if passages is None else places.unionByName(passages), spans)
+        else:
+            runs = _runs_per_text(places, spans).join(_runs_per_text(passages, listed), "text_id", "full")
+        found = saved_as_table(runs.withColumnRenamed("text_id", key))
 
     def remainders(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, cuts in batches:
@@ -96,12 +103,14 @@ def remove_repeats(
                 pairs = zip(texts[rows].to_pylist(), cuts[rows].to_pylist())
                 yield pa.array([_remainder(text, cut, whole_characters) for text, cut in pairs], pa.binary())
 
+    listing = {} if listed_as is None else {listed_as: F.coalesce(listed, F.array())}
     return (
         documents.withColumn(key, _text_id())
-        .join(removed, key, "left")
+        .join(found, key, "left")
         .withColumn(names[0], F.coalesce(spans, F.array()))
         .withColumn(names[1], F.arrow_udf(remainders, "binary")(_bytes(), names[0]))
-        .select(columns_of(documents, *names))
+        .withColumns(listing)
+        .select(columns_of(documents, *names, *listing))
     )
 
 
@@ -188,6 +197,12 @@ def _merged(spans: DataFrame, key: str, first: Column | None = None) -> DataFram
     )
 
 
+def _runs_per_text(places: DataFrame, name: str) -> DataFrame:
+    """A row for each ``text_id`` that has places, with the longest runs that they cover, in order, as ``name``."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return _merged(places, "text_id").groupBy("text_id").agg(in_order.alias(name))
+
+
 def _cut_stretches(
     window: int, reach: int, cut_text: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -55,13 +55,32 @@ def test_removal_equals_brute_force(spark, sample_documents, tmp_path):
     texts += [f"<{(prose(chance, 80)[:period] * 3_000)[:3_000]}>" for period in (1, 7, 144, 145, 146, 256, 300)]
     rows = [*enumerate(texts + [row["text"] for row in sample_documents[:100]]), *[(None, prose(chance, 90))] * 2]
     encoded = [(text or "").encode() for _, text in rows]
+    by_words_alone = plain.repeated_word_runs(encoded, max(map(len, encoded)) + 1, 51)
     expected = []
-    for (doc_id, _), data, runs in zip(rows, encoded, plain.repeated_runs(encoded, 400)):
+    for (doc_id, _), data, runs, passages in zip(rows, encoded, plain.repeated_runs(encoded, 400), by_words_alone):
         kept = b"".join(plain.parts_between(data, runs))
-        expected.append((doc_id, len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        removal = (doc_id, len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        expected.append((*removal, sum(end - start for start, end in passages), len(passages)))
     assert tuples(queries.repeated_passages(spark, stored(tmp_path, "documents", rows))) == expected
 
 
+def test_a_repeat_of_over_50_words_but_under_400_bytes_is_reported_and_stays(spark, tmp_path):
+    chance = random.Random(13)
+    just_enough, too_few = (prose(chance, size, "abcdefgh") for size in (51, 50))
+    assert len(just_enough) < 390
+    texts = [f"één {just_enough} two", f"{just_enough}\nthree {just_enough}", f"four {too_few} five", f"six {too_few}"]
+    result = queries.repeated_passages(spark, stored(tmp_path, "documents", enumerate(texts)))
+    assert tuples(result, "doc_id", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes", "n_passages") == [
+        (doc_id, 0, 0, hashlib.sha256(text.encode()).hexdigest(), count * len(just_enough), count)
+        for doc_id, (text, count) in enumerate(zip(texts, [1, 2, 0, 0]))
+    ]
+
+
+def test_passages_cannot_be_listed_without_their_number_of_words(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        repeats.remove_repeats(frame(spark, "documents", []), listed_as="passages")
+
+
 def test_crowded_seeds_are_searched_again_without_losing_a_repeat(spark):
     chance = random.Random(10)
     common = prose(chance, 30, "abcdefgh")[:50]
