@@ -7,7 +7,9 @@ such that all occurrences of a string lie in stretches with the same seed, and S
 2. Identical stretches become one with a weight, so a passage with a billion copies is searched once.
 3. A task builds the enhanced suffix array of each seed's stretches and scans it for maximal repeats.
 4. A seed with too many different stretches, as at the edge of a common passage, is not given to one task. Its
-   stretches are searched as a corpus of their own, with longer seeds; at last the seed is the whole window.
+   stretches are compared with one of them, the pivot. What they share with it is a repeat; the at most two other
+   parts of each go on under seeds that say where they branch off, until no seed is crowded. ``repeat_groups``, which
+   also needs the repeats inside what is shared, searches them as a corpus of their own instead, with longer seeds.
 
 Repeats that are long in words, however few their bytes, take a second such search, with windows of whole words.
 
@@ -17,17 +19,27 @@ of each join is a written table, which lets Spark split the partition of a very
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from roompulse.llm.arrays import slices
 from roompulse.llm.frames import columns_of, spare_name
-from roompulse.llm.suffixes import Stretch, StretchCutter, maximal_repeats, maximal_word_repeats
+from roompulse.llm.suffixes import (
+    Stretch,
+    StretchCutter,
+    aligned_bytes,
+    aligned_pairs,
+    maximal_repeats,
+    maximal_word_repeats,
+    most_typical,
+    split_by_pivot,
+)
 from roompulse.operators.grouped import Groups, map_groups
 from roompulse.operators.skew import crowded_groups
 from roompulse.sources.folders import Scratch, saved_as_table
@@ -36,8 +48,13 @@ MIN_REPEAT_BYTES = 400
 MIN_PASSAGE_WORDS = 51
 STRETCHES_PER_SEED = 256
 
+_PIVOT_CANDIDATES = 32
 _STRETCH_SCHEMA = "text_id binary, weight bigint, start int, length int, anchor int, seed bigint, stretch_id binary"
 _PLACE_SCHEMA = "group_id binary, n_occurrences bigint, start int, length int"
+_PART_SCHEMA = pa.schema(
+    {"text_id": "binary", "start": "int32", "length": "int32", "pivot_id": "binary", "pivot_start": "int32"}
+    | {"stretch_id": "binary", "seed": "int64", "anchor": "int32", "weight": "int64", "data": "binary"}
+)
 
 
 def repeat_groups(
@@ -129,16 +146,25 @@ def _places(documents: DataFrame, min_length: int, limit: int, nested: bool, scr
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long.")
     cut_text = StretchCutter.cut if nested else StretchCutter.cut_thinly
-    return _search(documents, min_length, cut_text, partial(maximal_repeats, nested=nested), limit, nested, scratch)
+    find = partial(maximal_repeats, nested=nested)
+    return _search(documents, min_length, cut_text, find, aligned_bytes, limit, nested, scratch)
 
 
 def _word_places(documents: DataFrame, min_words: int, limit: int, scratch: Scratch) -> DataFrame:
     """Where repeats of so many whole words lie: ``text_id``, and ``start`` and ``length`` in bytes."""
-    return _search(documents, min_words - 1, StretchCutter.cut_at_words, maximal_word_repeats, limit, False, scratch)
+    cut_text = StretchCutter.cut_at_words
+    return _search(documents, min_words - 1, cut_text, maximal_word_repeats, aligned_pairs, limit, False, scratch)
 
 
 def _search(
-    documents: DataFrame, window: int, cut_text: Callable, find: Callable, limit: int, nested: bool, scratch: Scratch
+    documents: DataFrame,
+    window: int,
+    cut_text: Callable,
+    find: Callable,
+    align: Callable,
+    limit: int,
+    nested: bool,
+    scratch: Scratch,
 ) -> DataFrame:
     """Cut every text into stretches with ``cut_text``, and ``find`` the repeats among those of each seed."""
     columns = ["text_id", "start", "length"] + ["group_id", "n_occurrences"] * nested
@@ -148,24 +174,87 @@ def _search(
         repeated = scratch.table(cut.groupBy("seed").agg(F.sum("weight").alias("n")).where("n > 1").select("seed"))
         suspects = scratch.table(cut.join(repeated, "seed"))
         distinct = scratch.table(_distinct_stretches(suspects, texts))
+        found = every_place(distinct, reach) if nested else _covered(distinct, window, find, align, limit, scratch)
+        return _in_texts(scratch.table(found.select(columns)), suspects)
 
+    def every_place(distinct: DataFrame, reach: int) -> DataFrame:
         sizes = distinct.groupBy("seed").agg(F.count("*").alias("n"))
         crowded = crowded_groups(sizes, limit) if reach > 1 else None
         plain = distinct if crowded is None else distinct.join(crowded, "seed", "left_anti")
         found = map_groups(plain, ["seed"], [], partial(_scan, window, find), ["text_id"], _PLACE_SCHEMA)
-        if crowded is not None:
-            deeper = search(distinct.join(crowded, "seed", "left_semi"), max(reach // 16, 1))
-            found = found.select(columns).unionByName(deeper if nested else _one_span_per_stretch(deeper))
-
-        inside = scratch.table(found.select(columns).withColumnsRenamed({"text_id": "stretch_id", "start": "offset"}))
-        placed = suspects.select("text_id", "start", "stretch_id").join(inside, "stretch_id")
-        return placed.withColumn("start", F.col("start") + F.col("offset")).select(columns)
+        if crowded is None:
+            return found
+        return found.unionByName(search(distinct.join(crowded, "seed", "left_semi"), max(reach // 16, 1)))
 
     long_enough = documents.where(F.octet_length("text") >= window)
     corpus = long_enough.select(_text_id().alias("text_id"), _bytes().alias("data"), F.expr("1L AS weight"))
     return search(corpus, max(window * 16 // 25, 1))
 
 
+def _covered(
+    stretches: DataFrame, window: int, find: Callable, align: Callable, limit: int, scratch: Scratch
+) -> DataFrame:
+    """Places that cover all repeats in distinct stretches. Seeds are split until none has more than ``limit``.
+
+    That ends, because a split settles its pivot and lengthens what the stretches of each branch have in common.
+    """
+    plain, splits = [], []
+    while (crowded := crowded_groups(_seed_sizes(stretches), limit)) is not None:
+        plain.append(stretches.join(crowded, "seed", "left_anti"))
+        beside_pivot = stretches.join(scratch.table(_pivots(stretches, crowded, align)), "seed")
+        parts = beside_pivot.mapInArrow(partial(_split_stretches, window, align), from_arrow_schema(_PART_SCHEMA))
+        splits.append(scratch.table(parts))
+        branching = splits[-1].where("seed IS NOT NULL")
+        copies = branching.groupBy(F.col("stretch_id").alias("text_id"), "seed", "anchor", "data")
+        stretches = scratch.table(copies.agg(F.sum("weight").alias("weight")))
+
+    by_depth = [rows.withColumn("depth", F.lit(depth)) for depth, rows in enumerate([*plain, stretches])]
+    scan = partial(_scan, window, find)
+    found = map_groups(reduce(DataFrame.unionByName, by_depth), ["seed"], [], scan, ["text_id", "depth"], _PLACE_SCHEMA)
+    if not splits:
+        return found
+    found = scratch.table(found.select("text_id", "start", "length", "depth"))
+    places = found.where(F.col("depth") == len(splits)).drop("depth")
+    for depth, parts in reversed(list(enumerate(splits))):
+        shared = parts.where("seed IS NULL")
+        in_both = shared.select("text_id", "start", "length").union(shared.select("pivot_id", "pivot_start", "length"))
+        in_crowded = _one_span_per_stretch(_in_texts(scratch.table(places), parts).unionByName(in_both))
+        places = found.where(F.col("depth") == depth).drop("depth").unionByName(in_crowded)
+    return places
+
+
+def _seed_sizes(stretches: DataFrame) -> DataFrame:
+    """Each seed's number ``n`` of distinct stretches, and a hash of the id of the ``heaviest``."""
+    heaviest = F.max_by(F.xxhash64("text_id"), "weight")
+    return stretches.groupBy("seed").agg(F.count("*").alias("n"), heaviest.alias("heaviest"))
+
+
+def _pivots(stretches: DataFrame, crowded: DataFrame, align: Callable) -> DataFrame:
+    """A pivot for each crowded seed: the most typical of its heaviest stretch and a few others drawn by lot.
+
+    Any stretch would give the same repeats; a typical one saves splits.
+    """
+    is_drawn = F.pmod(F.xxhash64("seed", "text_id"), F.col("n")) < _PIVOT_CANDIDATES
+    candidates = stretches.join(crowded, "seed").where(is_drawn | (F.xxhash64("text_id") == F.col("heaviest")))
+
+    def choose(seeds: Groups):
+        data, anchors = seeds["data"], seeds["anchor"]
+        rows = [
+            first + most_typical(list(map(align, data[first:end], anchors[first:end].tolist())))
+            for first, end in seeds.bounds()
+        ]
+        return rows, {"pivot_id": seeds["text_id"][rows], "pivot": data[rows], "pivot_anchor": anchors[rows]}
+
+    return map_groups(candidates, ["seed"], [], choose, ["seed"], "pivot_id binary, pivot binary, pivot_anchor int")
+
+
+def _in_texts(places: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Carry places in distinct stretches over to all the texts from which those were cut."""
+    inside = places.withColumnsRenamed({"text_id": "stretch_id", "start": "offset"})
+    placed = stretches.select("text_id", "start", "stretch_id").join(inside, "stretch_id")
+    return placed.withColumn("start", F.col("start") + F.col("offset")).select(places.columns)
+
+
 def _one_span_per_stretch(places: DataFrame) -> DataFrame:
     """What the places in each stretch cover together. They all hold its seed, so that is a single span."""
     end = F.max(F.col("start") + F.col("length"))
@@ -231,6 +320,24 @@ def _slice_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield wanted.drop_columns(["start", "length"]).append_column("data", data)
 
 
+def _split_stretches(window: int, align: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each part of each stretch: with its place in the pivot or, if it branches off, as a new stretch."""
+    for batch in batches:
+        for rows in slices(batch["data"]):
+            parts, align_pivot = [], cache(align)
+            for row in batch[rows].to_pylist():
+                own, pivot = align(row["data"], row["anchor"]), align_pivot(row["pivot"], row["pivot_anchor"])
+                for start, end, branch in split_by_pivot(own, pivot, window):
+                    part = {"text_id": row["text_id"], "start": start, "length": end - start, "weight": row["weight"]}
+                    anchor, data = row["anchor"] - start, row["data"][start:end]
+                    if branch is not None:
+                        seed = int.from_bytes(xxh3_64_digest(b"%d %b" % (row["seed"], branch)), signed=True)
+                        parts.append(dict(part, stretch_id=xxh3_128_digest(data), seed=seed, anchor=anchor, data=data))
+                    elif row["text_id"] != row["pivot_id"] or row["weight"] > 1:
+                        parts.append(dict(part, pivot_id=row["pivot_id"], pivot_start=row["pivot_anchor"] - anchor))
+            yield pa.RecordBatch.from_pylist(parts, _PART_SCHEMA)
+
+
 def _scan(window: int, find: Callable, seeds: Groups):
     stretches = list(map(Stretch, seeds["data"], seeds["anchor"].tolist(), seeds["weight"].tolist()))
     rows, places = [], {"group_id": [], "n_occurrences": [], "start": [], "length": []}

@@ -7,10 +7,14 @@ stretch has all its other occurrences inside stretches with that seed: they can
 
 Passages of whole words are found the same way. In place of its bytes a text then has its *pairs*: each two
 neighbouring words with the white space between them. Two passages of n words are equal if their n - 1 pairs are.
+
+The stretches of a seed can be divided further by one of them, the *pivot*. A window either is in the pivot too or,
+read outwards from the seed, *branches* off it. Equal windows do so at the same place and with the same byte or pair.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +46,15 @@ class Repeat(NamedTuple):
     places: list[tuple[int, int]]
 
 
+class Aligned(NamedTuple):
+    """A stretch's bytes or pairs, the byte at which each starts and ends, and which of them starts the seed."""
+
+    data: Symbols
+    starts: Sequence[int]
+    ends: Sequence[int]
+    anchor: int
+
+
 class StretchCutter:
     """Cuts texts into stretches, each with at most ``reach`` windows of ``window`` bytes or pairs."""
 
@@ -133,6 +146,54 @@ def maximal_word_repeats(stretches: Sequence[Stretch], min_pairs: int) -> Iterat
         yield Repeat(passage, n_occurrences, [(index, int(pairs[index].starts[start])) for index, start in places])
 
 
+def aligned_bytes(data: bytes, anchor: int) -> Aligned:
+    """A stretch from ``cut`` or ``cut_thinly``, ready to be compared with others of its seed."""
+    return Aligned(data, range(len(data)), range(1, len(data) + 1), anchor)
+
+
+def aligned_pairs(data: bytes, anchor: int) -> Aligned:
+    """Like ``aligned_bytes``, for a stretch from ``cut_at_words``."""
+    pairs, starts, ends = _word_pairs(data)
+    return Aligned(pairs, starts.tolist(), ends.tolist(), bisect_left(starts, anchor))
+
+
+def most_typical(stretches: Sequence[Aligned]) -> int:
+    """Which of a few stretches with one seed agrees furthest with the others; among equals, the shortest."""
+    agreed = [0] * len(stretches)
+    for one, other in combinations(range(len(stretches)), 2):
+        first, end = _agreement(stretches[one], stretches[other])
+        agreed[one] += end - first
+        agreed[other] += end - first
+    return max(range(len(stretches)), key=lambda index: (agreed[index], -stretches[index].ends[-1]))
+
+
+def split_by_pivot(stretch: Aligned, pivot: Aligned, window: int) -> Iterator[tuple[int, int, bytes | None]]:
+    """At most three parts that hold each window of a stretch once, as ``(start, end, branch)`` in bytes.
+
+    They are the windows that branch off before the seed, those that the pivot has too, and the rest, which branch
+    off only further on. ``branch`` says where and with what; for the pivot's own windows it is None.
+    """
+    data, starts, ends, anchor = stretch
+    first, end = _agreement(stretch, pivot)
+
+    def branch(position: int) -> bytes:
+        return b"%d %r" % (position - anchor, data[position])
+
+    if first > 0:
+        yield starts[0], ends[min(first - 1 + window, len(data)) - 1], branch(first - 1)
+    if end - first >= window:
+        yield starts[first], ends[end - 1], None
+    if (rest := max(first, end - window + 1)) + window <= len(data):
+        yield starts[rest], ends[-1], branch(end)
+
+
+def _agreement(one: Aligned, other: Aligned) -> tuple[int, int]:
+    """From where to where in ``one`` two stretches are equal if their seeds are laid together."""
+    before = _common_prefix(*sorted(each.data[: each.anchor][::-1] for each in (one, other)))
+    after = _common_prefix(*sorted(each.data[each.anchor :] for each in (one, other)))
+    return one.anchor - before, one.anchor + after
+
+
 class _Pairs(NamedTuple):
     data: list[bytes]
     starts: np.ndarray

@@ -5,7 +5,8 @@ from collections import defaultdict
 import pytest
 
 from roompulse.llm import queries, repeats
-from roompulse.llm.suffixes import Stretch, StretchCutter, maximal_repeats
+from roompulse.llm.suffixes import Stretch, StretchCutter, aligned_bytes, maximal_repeats, split_by_pivot
+from roompulse.sources.folders import Scratch
 from tests.llm import plain
 from tests.llm.tables import frame, prose, stored, tuples
 
@@ -47,6 +48,23 @@ def test_stretches_hold_every_window_once_and_do_not_depend_on_where_a_text_begi
     assert set(zip(later_starts[1:] + 777, later_seeds[1:])) <= set(zip(starts, seeds))
 
 
+def test_any_pivot_puts_each_window_in_one_part_and_equal_windows_in_one_branch():
+    text, by_seed = bytes(random.Random(15).choices(b"\0a", [3, 1], k=1_500)), defaultdict(set)
+    for start, end, anchor, hashed in zip(*StretchCutter(12, 8).cut(text)):
+        by_seed[hashed].add(aligned_bytes(text[start:end], int(anchor - start)))
+    for stretches in by_seed.values():
+        for pivot in stretches:
+            branches = {}
+            for stretch in stretches:
+                parts = split_by_pivot(stretch, pivot, 12)
+                windows = [(at, branch) for start, end, branch in parts for at in range(start, end - 11)]
+                assert [at for at, _ in windows] == list(range(len(stretch.data) - 11))
+                for at, branch in windows:
+                    window = stretch.data[at : at + 12]
+                    assert branches.setdefault(window, branch) == branch
+                    assert (branch is None) == (window in pivot.data)
+
+
 def test_removal_equals_brute_force(spark, sample_documents, tmp_path):
     chance = random.Random(9)
     just_enough, too_short, inner = (prose(chance, 200, "abcdefgh")[:size] for size in (400, 399, 700))
@@ -93,6 +111,29 @@ def test_crowded_seeds_are_searched_again_without_losing_a_repeat(spark):
     ]
 
 
+def test_near_copies_and_a_common_passage_do_not_multiply_the_rows_of_the_search(spark, monkeypatch):
+    chance, sizes, write = random.Random(14), [], Scratch.table
+    words, passage = prose(chance, 110).split(), prose(chance, 70)
+    edited = [chance.randrange(len(words)) for _ in range(1_000)]
+    texts = [" ".join([*words[:at], prose(chance, 1), *words[at + 1 :]]) for at in edited]
+    texts += [f"{prose(chance, 30)} {passage} {prose(chance, 30)}" for _ in range(1_000)]
+
+    def counted(scratch, rows):
+        table = write(scratch, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    cut = repeats.remove_repeats(frame(spark, "documents", enumerate(texts)), min_words=51, listed_as="passages")
+    encoded = [text.encode() for text in texts]
+    expected = zip(plain.repeated_runs(encoded, 400), plain.repeated_word_runs(encoded, max(map(len, encoded)) + 1, 51))
+    assert [
+        tuple([tuple(span.values()) for span in spans] for spans in both)
+        for _, *both in tuples(cut, "doc_id", "removed", "passages")
+    ] == list(expected)
+    assert max(sizes) < 6 * len(texts)
+
+
 def test_removal_by_words_and_bytes_equals_brute_force_even_for_crowded_seeds(spark):
     chance = random.Random(12)
     common, passage, inner, copied = (prose(chance, size) for size in (10, 12, 12, 12))
