@@ -18,6 +18,7 @@ from roompulse.functions.times import (
     HOUR,
     MINUTE,
     day_number,
+    floor_div,
     midnight,
     period_number,
     period_start,
@@ -68,6 +69,10 @@ DAYTIME_HOURS = range(8, 20)
 # A task builds one location's windows for this many window lengths of time.
 _BLOCK_WINDOWS = 64
 
+# Spark sizes tasks by their compressed panes, but a task holds all the windows that it makes of them. A sensor that
+# reports steadily opens up to six standard windows with each reading.
+READINGS_PER_TASK = 125_000
+
 
 def at_levels(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Each row once for every level, with the ids below that level set to ``''``."""
@@ -91,13 +96,40 @@ def to_panes(readings: DataFrame, seconds: int, key: Sequence[str] = ROOM) -> Da
     return readings.groupBy(*key, period_start("ts", seconds).alias("pane_start")).agg(*totals.of_readings())
 
 
+def readings_per_day(readings: DataFrame) -> list[int]:
+    """The number of readings on each UTC date that has any."""
+    return [n for _, n in readings.groupBy(utc_date("ts")).count().collect()]
+
+
+def _gather_blocks(panes: DataFrame, key: Sequence[str], daily_readings: Sequence[int]) -> DataFrame:
+    """Bring each key's panes of one ``block`` together.
+
+    If the readings overfill a task per core, blocks get a ``task``, and every day as many as the fullest needs. Days
+    take the tasks in turn, so that a task which writes by date makes a few files and not one for every date.
+    """
+    spark, n_readings = panes.sparkSession, sum(daily_readings)
+    if n_readings <= READINGS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return panes.repartition(*key, "block")
+    share = min(READINGS_PER_TASK, n_readings / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    per_day = math.ceil(max(daily_readings) / share)
+    # Wrong clocks leave many days with next to nothing; those share the tasks of other days.
+    n_tasks = min(per_day * len(daily_readings), 2 * math.ceil(n_readings / share))
+    turn = floor_div(F.col("block"), DAY) * per_day + F.pmod(F.xxhash64(*key, "block"), F.lit(per_day))
+    return panes.withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+
+
 def rewindow(
-    panes: DataFrame, key: Sequence[str], windows: Sequence[SlidingWindow], pane_seconds: int = 1
+    panes: DataFrame,
+    key: Sequence[str],
+    windows: Sequence[SlidingWindow],
+    pane_seconds: int = 1,
+    daily_readings: Sequence[int] = (),
 ) -> DataFrame:
     """Totals, ``n_panes`` and means for every window of a key that holds a pane.
 
     The key may be coarser than that of the panes. Panes are shuffled in blocks of time and only then copied
     into their windows, so the overlap between windows costs no network and a busy key fills many tasks.
+    Given ``daily_readings``, the ``readings_per_day`` behind the panes, the number of tasks grows with them.
     """
     if any(window.pane % pane_seconds for window in windows):
         raise ValueError(f"Panes of {pane_seconds} seconds do not add up to {list(windows)}")
@@ -113,11 +145,12 @@ def rewindow(
     earliest = round_down(at - size, slide) + slide
     blocks = F.sequence(round_down(earliest, block_length), at, block_length)
     starts = F.sequence(F.greatest(earliest, block), F.least(at, block + block_length - 1), slide.cast("bigint"))
+    gathered = _gather_blocks(coarse.withColumn("block", F.explode(blocks)), key, daily_readings)
+    # Grouping by the task as well shows Spark that it need not shuffle again.
+    task = ["task"] if "task" in gathered.columns else []
     return (
-        coarse.withColumn("block", F.explode(blocks))
-        .repartition(*key, block)
-        .withColumn("start", F.explode(starts))
-        .groupBy(*key, block, size, slide, start)
+        gathered.withColumn("start", F.explode(starts))
+        .groupBy(*task, *key, block, size, slide, start)
         .agg(*totals.added("n_panes"))
         .select(
             size.alias("size_s"),
@@ -133,18 +166,26 @@ def rewindow(
 
 
 def window_averages(
-    readings: DataFrame, levels: Sequence[str] = STANDARD_LEVELS, windows: Sequence[SlidingWindow] = STANDARD_WINDOWS
+    readings: DataFrame,
+    levels: Sequence[str] = STANDARD_LEVELS,
+    windows: Sequence[SlidingWindow] = STANDARD_WINDOWS,
+    daily_readings: Sequence[int] = (),
 ) -> DataFrame:
-    """Mean humidity and temperature, with their totals, for several levels and windows in one scan."""
+    """Mean humidity and temperature, with their totals, for several levels and windows in one scan.
+
+    For a large archive, pass its ``readings_per_day`` as ``daily_readings`` to limit what each task holds.
+    """
     single = at_levels(readings, levels).withColumns({"pane_start": F.col("ts"), **totals.of_one_reading()})
-    return rewindow(single, ROOM, windows).drop("n_panes").withColumn("level", level_name())
+    averages = rewindow(single, ROOM, windows, daily_readings=daily_readings)
+    return averages.drop("n_panes").withColumn("level", level_name())
 
 
 def averages_for_dates(readings: DataFrame, first: date, last: date) -> DataFrame:
     """The standard averages whose windows start on those UTC dates, reading no more than these windows hold."""
     start, end = midnight(day_number(first)), midnight(day_number(last) + 1)
     reach = plus_seconds(end, max(window.size for window in STANDARD_WINDOWS))
-    windows = window_averages(readings.where((F.col("ts") >= start) & (F.col("ts") < reach)))
+    held = readings.where((F.col("ts") >= start) & (F.col("ts") < reach))
+    windows = window_averages(held, daily_readings=readings_per_day(held))
     return windows.where((F.col("window_start") >= start) & (F.col("window_start") < end))
 
 

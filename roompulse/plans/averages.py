@@ -37,7 +37,10 @@ def backfill_window_averages(
     readings are added to what is stored for it; of two rows for one window, the one that saw more readings stays.
     """
     readings, key = read_table(spark, data_dir, "readings"), ["level", "size_s", *WINDOW, *ROOM]
-    rows = averages.averages_for_dates(readings, *dates) if dates else averages.window_averages(readings)
+    if dates:
+        rows = averages.averages_for_dates(readings, *dates)
+    else:
+        rows = averages.window_averages(readings, daily_readings=averages.readings_per_day(readings))
     rows = rows.select(*key, "n_readings", *MEASURES)
 
     def with_stored_eves(table: PartitionedTable) -> DataFrame:
