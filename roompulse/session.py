@@ -34,6 +34,9 @@ CLUSTER_STATE = {
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# To report how many rows it holds, the RocksDB store reads every key once more before it writes or removes it.
+UNCOUNTED_STATE = {f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # Hadoop's local file system renames atomically and keeps checksums of its own. Spark's general way of
 # doing both starts several processes per file there, which doubles the time of a small micro-batch.
 _LOCAL_CHECKPOINTS = {

@@ -28,7 +28,7 @@ from roompulse.operators.averages import (
 from roompulse.operators.context import valid_reports
 from roompulse.operators.grouped import in_tables, key_numbers
 from roompulse.schemas import BUILDING, MEASURES, ROOM, ROOM_FIELDS
-from roompulse.session import borrowed_settings
+from roompulse.session import UNCOUNTED_STATE, borrowed_settings
 from roompulse.sources.sinks import Destination
 
 ANALYTICS_DELAY = "1 hour"
@@ -93,9 +93,12 @@ def start_averages(
 
     In files, each size and level has a folder of its own. A late reading counts in those of its windows that are
     still open and silently misses the others.
+
+    Every window passes through the state, so RocksDB is spared counting them. To see ``numRowsTotal`` in the
+    query's progress, turn on RocksDB's ``trackTotalNumberOfRows`` in the session.
     """
-    averages = sliding_averages(with_lateness(readings, delay), levels, windows)
-    with borrowed_settings(readings.sparkSession, _CURRENT_WATERMARK):
+    spark, averages = readings.sparkSession, sliding_averages(with_lateness(readings, delay), levels, windows)
+    with borrowed_settings(spark, _CURRENT_WATERMARK), borrowed_settings(spark, UNCOUNTED_STATE, override=False):
         return destination.append(averages, AVERAGES, ["size_s", "level"])
 
 
