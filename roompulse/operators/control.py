Let commands meet their readings in a single shuffle

Symptom: command_audit shuffles about seven times the bytes that it reads.
Evidence: Of 553 MB on 0.08 GB, 302 MB came from sending every reading instant to two 5-second periods along with the commands' times, and 131 MB from joining the means back to the commands.
Fix: Gather whole commands and reading instants once per room and five minutes, and take both running sums there. Only a span's last period is sent twice, nothing is joined back, and a span with too many commands is shared among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 703 s, shuffle 7.05 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 537 -> 841 MB; at 6 GB of input CPU 4734 -> 2886 s, shuffle 43.16 -> 19.12 GB, spill 7.41 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1074 -> 889 MB; with hot keys, at 1 GB of input CPU 956 -> 668 s, shuffle 7.47 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 604 -> 774 MB.

@@ -3,17 +3,27 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions import totals
 from roompulse.functions.climate import demanded_levels
 from roompulse.functions.times import MICROS, period_number
+from roompulse.operators.skew import crowded_groups, with_parts
 from roompulse.operators.slices import slice_means, to_instants
-from roompulse.operators.spans import SPAN, gather_spans, within_span
+from roompulse.operators.spans import (
+    SPAN,
+    SPAN_ROWS,
+    SPAN_ROWS_SETTING,
+    gather_spans,
+    with_overlap,
+    with_sort_hash,
+    within_span,
+)
 from roompulse.operators.timeline import carry_forward
 from roompulse.schemas import BUILDING, DEFAULT_LIMITS, EQUIPMENT, MEASURES, ROOM, SLICE_SECONDS
-from roompulse.sources.folders import saved
+
+_PERIODS_PER_SPAN = 60
 
 
 def valid_commands(hvac_log: DataFrame) -> DataFrame:
@@ -76,24 +86,44 @@ def with_trailing_means(events: DataFrame, readings: DataFrame, seconds: int = S
 
     That range is the tail of one fixed period and the head of the next, split at the event's phase. Two
     running sums therefore replace a range join, and the work stays linear however busy both sides are.
-    Both are first reduced to one row per instant, so the clock limits what meets in a task.
+    Readings are first reduced to one row per instant, and meet the events in spans of many periods, so only a
+    span's last period is shuffled twice. Events without a room or a time are left out.
     """
+    span_seconds, is_reading = seconds * _PERIODS_PER_SPAN, F.col("_is_reading")
+    asked, instants = _divide_crowded_spans(
+        with_overlap(events.dropna(subset=[*ROOM, "ts"]), span_seconds=span_seconds),
+        with_overlap(to_instants(readings), look_back=seconds, span_seconds=span_seconds),
+    )
+    both = asked.withColumn("_is_reading", F.lit(0)).unionByName(
+        instants.withColumn("_is_reading", F.lit(1)), allowMissingColumns=True
+    )
     period, phase = period_number("ts", seconds), F.pmod(F.unix_micros("ts"), F.lit(seconds * MICROS))
-    age = F.col("periods_ago")
-    instants = to_instants(readings).withColumn("periods_ago", F.explode(F.lit([0, 1])))
-    asked = events.select(*ROOM, "ts").distinct()
-    both = asked.unionByName(instants, allowMissingColumns=True).withColumns(
-        {SPAN: period + F.coalesce(age, F.lit(0)), "position": phase * 2 + age.isNotNull().cast("int")}
+    position = phase * 2 + is_reading
+    heads = _with_running_totals(gather_spans(both, ROOM), "_head", period, position)
+    tails = _with_running_totals(heads, "_tail", period + is_reading, -position)
+    sums = {name: F.col(f"_head_{name}") + F.col(f"_tail_{name}") for name in totals.TOTALS}
+    return tails.where(is_reading == 0).withColumns(sums).select(*events.columns, *totals.means())
+
+
+def _divide_crowded_spans(events: DataFrame, instants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the events of a span that has too many over several spans, each with a copy of its instants."""
+    key, limit = [*ROOM, SPAN], int(events.sparkSession.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS)))
+    crowded = crowded_groups(events.groupBy(*key).agg(F.count("*").alias("n")), limit)
+    if crowded is None:
+        return events, instants
+    span, n_parts = F.col(SPAN), F.col("n_parts")
+    return (
+        with_parts(events, crowded, key, limit).withColumn(SPAN, span + F.pmod(F.xxhash64(*events.columns), n_parts)),
+        with_parts(instants, crowded, key, limit).withColumn(SPAN, F.explode(F.sequence(span, span + n_parts - 1))),
     )
-    head = within_span(ROOM).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    tail = within_span(ROOM).orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.sum(F.when(age == 0, F.col(name)).otherwise(0)).over(head)
-        + F.sum(F.when(age == 1, F.col(name)).otherwise(0)).over(tail)
-        for name in totals.TOTALS
-    }
-    means = gather_spans(both, ROOM).withColumns(sums).where(age.isNull()).select(*ROOM, "ts", *totals.means())
-    return events.join(saved(means), [*ROOM, "ts"]).select(*events.columns, *MEASURES)
+
+
+def _with_running_totals(rows: DataFrame, prefix: str, period: Column, order: Column) -> DataFrame:
+    """Add, under a prefix, the totals of a room's gathered rows in the same period up to each one."""
+    key = [*ROOM, "_period"]
+    so_far = within_span(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"{prefix}_{name}": F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in totals.TOTALS}
+    return with_sort_hash(rows.withColumn("_period", period), key).withColumns(sums)
 
 
 def audit_commands(commands: DataFrame, readings: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
